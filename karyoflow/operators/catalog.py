@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from karyoflow.functions.bases import as_base
 from karyoflow.operators.intervals import positions
-from karyoflow.operators.range_join import as_base
 from karyoflow.sources import vcf
 
 # The INFO key with which the catalog marks variants inside introns.
@@ -78,10 +78,10 @@ def _substitutions(records: DataFrame) -> DataFrame:
         records.select(
             "contig",
             F.col("start_pos").alias("pos"),
-            as_base(F.col("ref")).alias("ref"),
+            as_base("ref").alias("ref"),
             F.explode("alts").alias("alt"),
             F.array_max(frequencies).alias("frequency"),
         )
-        .withColumn("alt", as_base(F.col("alt")))
+        .withColumn("alt", as_base("alt"))
         .where(F.col("ref") != F.col("alt"))
     )

@@ -17,6 +17,7 @@ from karyoflow.operators.range_join import LocusIndex, RangeIndex
 from karyoflow.operators.sizing import Lookup
 
 LOCUS = ["contig", "pos"]
+ALLELES = ["ref", "alt"]
 ALLELE_COUNTS = ["depth", "ref_count", "alt_count"]
 
 
@@ -38,12 +39,13 @@ def allele_counts(reads: DataFrame, variants: LocusIndex) -> DataFrame:
     """
     return (
         variants.bases(reads)
-        .groupBy("sample_id", *variants.loci.columns)
+        .withColumns({allele: F.ascii(allele) for allele in ALLELES})
+        .groupBy("sample_id", *variants.columns)
         .agg(
             F.count("*").alias("depth"),
-            F.count_if(F.col("base") == F.col("ref")).alias("ref_count"),
-            F.count_if(F.col("base") == F.col("alt")).alias("alt_count"),
+            *(F.count_if(F.col("base_code") == F.col(allele)).alias(f"{allele}_count") for allele in ALLELES),
         )
+        .withColumns({allele: F.char(allele) for allele in ALLELES})
     )
 
 

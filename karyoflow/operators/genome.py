@@ -9,8 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from karyoflow.functions.bases import count_letters
 from karyoflow.functions.contigs import bin_of
-from karyoflow.functions.text import as_column, ascii_upper
+from karyoflow.functions.text import ascii_upper
 from karyoflow.operators.intervals import cut, width
 
 CHUNK = 1000
@@ -77,14 +78,6 @@ def genome_pieces(ranges: DataFrame, genome: DataFrame) -> DataFrame:
     )
 
 
-def count_letters(bases: Column | str, letters: str) -> Column:
-    """How many characters of a text are among ``letters``."""
-    rest = as_column(bases)
-    for letter in letters:
-        rest = F.replace(rest, F.lit(letter))
-    return F.octet_length(bases) - F.octet_length(rest)
-
-
 def gc_aggregates(bases: Column | str, known: str, share: str) -> Sequence[Column]:
     """Aggregates over pieces: how many bases are ``known`` as A, C, G or T, and G and C's ``share``."""
     strong = F.sum(count_letters(bases, "GC"))

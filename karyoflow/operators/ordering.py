@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from karyoflow.functions.contigs import bin_of, contig_order
 from karyoflow.functions.text import as_column
+from karyoflow.operators.tasks import spread
 
 # Positions per tile: a human genome has about 3,000 tiles, and each fits a task with ease.
 TILE = 1 << 20
@@ -118,6 +119,6 @@ def with_neighbors(
 
 def in_blocks(numbered: DataFrame, group: Sequence[str], fields: Sequence[str], block_rows: int) -> DataFrame:
     """Pack rows that have an ``ordinal`` into one sorted array ``points`` per group and ``block_no``."""
-    return numbered.groupBy(*group, bin_of(F.col("ordinal") - 1, block_rows).alias("block_no")).agg(
-        F.sort_array(F.collect_list(F.struct("ordinal", *fields))).alias("points")
-    )
+    placed = spread(numbered.withColumn("block_no", bin_of(F.col("ordinal") - 1, block_rows)), *group, "block_no")
+    points = F.sort_array(F.collect_list(F.struct("ordinal", *fields)))
+    return placed.groupBy(*group, "block_no").agg(points.alias("points"))

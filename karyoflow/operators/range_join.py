@@ -10,80 +10,78 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from karyoflow.functions import cigar
 from karyoflow.functions.alignments import QUALITY_OFFSET
+from karyoflow.functions.bases import as_base_code, byte_at
 from karyoflow.functions.contigs import bin_of, bins_of
 from karyoflow.operators.intervals import width
 from karyoflow.operators.ordering import along, with_earlier_max
+from karyoflow.operators.reads import read_pieces
 from karyoflow.operators.sizing import Lookup
 
-BASES = "ACGT"
-LOCUS_BIN = 256
+LOCUS_BIN = 512
 RANGE_BINS = [1 << bits for bits in range(10, 61, 10)]
 
 
 class LocusIndex:
-    """Rows with ``contig`` and ``pos``, prepared for joins with mapped reads.
+    """The distinct rows of a table with ``contig`` and ``pos``, prepared for joins with mapped reads.
 
-    Their other columns are carried into the results, and a row that is there twice matches twice.
-    ``keys`` are further columns that must be equal on both sides, such as the sample.
+    Its other columns are carried into the results. ``keys`` names those that must be equal on both
+    sides instead, such as the sample. The loci of a bin are one row of arrays, which keeps the index
+    small and costs a read one lookup per bin.
     """
 
     def __init__(self, loci: DataFrame, keys: Sequence[str] = (), bin_width: int = LOCUS_BIN):
-        self._keys = ["_bin", "contig", *keys]
+        self.columns = loci.columns
+        self._keys = ["bin", "contig", *keys]
+        self._fields = ["pos", *(name for name in self.columns if name not in ("pos", *self._keys))]
         self._bin_width = bin_width
-        self._lookup = Lookup(loci)
-        self.loci = self._lookup.rows
+        packed = F.sort_array(F.collect_set(F.struct(*self._fields)))
+        bins = loci.withColumn("bin", bin_of("pos", bin_width)).groupBy(*self._keys)
+        self._lookup = Lookup(bins.agg(*(packed[name].alias(f"_all_{name}") for name in self._fields)))
+
+    @property
+    def loci(self) -> DataFrame:
+        """The indexed rows."""
+        return self._unpack(self._lookup.rows).select(*self.columns)
 
     def covering(self, reads: DataFrame) -> DataFrame:
         """One row per read and locus within its span."""
-        probes = reads.withColumn("_bin", F.explode(bins_of("start_pos", "end_pos", self._bin_width)))
+        probes = reads.withColumn("bin", F.explode(bins_of("start_pos", "end_pos", self._bin_width)))
         return self._join(probes, "start_pos", "end_pos")
 
     def bases(self, reads: DataFrame) -> DataFrame:
-        """Like `covering`, with the ``base`` that the read shows there and its ``base_quality``.
+        """Like `covering`, with the ``base`` that a read shows, its ``base_code`` and ``base_quality``.
 
-        ``base`` is A, C, G or T. It is null for other letters, within deletions and skips, and if
-        ``seq`` disagrees with the CIGAR. Reads are cut into one piece per CIGAR operation and bin
-        before the join, so a shuffle moves each base once and no CIGAR is walked per locus.
+        ``base`` is A, C, G or T, and ``base_code`` the same as an ASCII number. They are null for
+        other letters and wherever `read_pieces` has none. Joining pieces rather than reads means that
+        a shuffle moves each base once and that no CIGAR is walked per locus.
         """
-        start = F.col("start_pos") + F.col("_block.contig_offset")
-        end = start + F.col("_block.length")
-        edge = F.col("_bin") * self._bin_width
-        first = (F.col("_block.read_offset") + F.col("_start") - start + 1).try_cast("int")
-        length = (F.col("_end") - F.col("_start")).cast("int")
-        qual = F.col("qual") if "qual" in reads.columns else F.lit(None).cast("string")
-        pieces = (
-            reads.withColumn("_seq", F.when(F.length("seq") == cigar.read_length(), F.col("seq")))
-            .withColumn("_qual", F.when(F.length(qual) == F.length("_seq"), qual))
-            .withColumn("_block", F.explode(cigar.contig_blocks()))
-            .withColumn("_bin", F.explode(bins_of(start, end, self._bin_width)))
-            .withColumns({"_start": F.greatest(start, edge), "_end": F.least(end, edge + self._bin_width)})
-            .withColumns({"_seq": F.substr("_seq", first, length), "_qual": F.substr("_qual", first, length)})
-        )
-        place = (F.col("pos") - F.col("_start") + 1).cast("int")
+        place = (F.col("pos") - F.col("piece_start") + 1).cast("int")
         return (
-            self._join(pieces, "_start", "_end")
-            .withColumn("_letter", F.substr("_seq", place, F.lit(1)))
-            .withColumn("base", as_base(F.col("_letter")))
-            .withColumn("base_quality", F.ascii(F.substr("_qual", place, F.lit(1))) - QUALITY_OFFSET)
-            .drop("_seq", "_qual", "_block", "_start", "_end", "_letter")
+            self._join(read_pieces(reads, self._bin_width), "piece_start", "piece_end")
+            .withColumn("base_quality", byte_at("piece_qual", place) - QUALITY_OFFSET)
+            .withColumn("_letter", byte_at("piece_seq", place))
+            .withColumn("base_code", as_base_code("_letter"))
+            .withColumn("base", F.char("base_code"))
+            .drop("piece_start", "piece_end", "piece_seq", "piece_qual", "_letter")
         )
 
     def mark(self, rows: DataFrame, name: str) -> DataFrame:
         """Add a boolean column that tells whether a row's ``contig`` and ``pos`` are among the loci."""
-        marks = self._lookup.side.select("contig", "pos", F.lit(True).alias(name))
-        return rows.join(marks, ["contig", "pos"], "left").fillna(False, [name])
+        joined = rows.withColumn("bin", bin_of("pos", self._bin_width)).join(self._lookup.side, self._keys, "left")
+        is_listed = F.coalesce(F.array_contains("_all_pos", F.col("pos")), F.lit(False))
+        return joined.select(*rows.columns, is_listed.alias(name))
 
     def _join(self, probes: DataFrame, start: str, end: str) -> DataFrame:
-        loci = self._lookup.side.withColumn("_bin", bin_of("pos", self._bin_width))
         inside = (F.col(start) <= F.col("pos")) & (F.col("pos") < F.col(end))
-        return probes.join(loci, self._keys).where(inside).drop("_bin")
-
+        return self._unpack(probes.join(self._lookup.side, self._keys)).where(inside)
 
-def as_base(letter: Column) -> Column:
-    """A letter in upper case if it is A, C, G or T in either case, else null."""
-    return F.coalesce(*(F.when(letter.isin(base, base.lower()), base) for base in BASES))
+    def _unpack(self, bins: DataFrame) -> DataFrame:
+        return (
+            bins.select("*", F.posexplode("_all_pos").alias("_place", "pos"))
+            .withColumns({name: F.get(f"_all_{name}", "_place") for name in self._fields[1:]})
+            .drop("bin", "_place", *(f"_all_{name}" for name in self._fields))
+        )
 
 
 class RangeIndex:
@@ -99,10 +97,10 @@ class RangeIndex:
         binned = (
             ranges.where(width() > 0)
             .withColumn("_size", F.coalesce(*fitting, F.lit(RANGE_BINS[-1])))
-            .withColumn("_bin", F.explode(bins_of("start_pos", "end_pos", F.col("_size"))))
+            .withColumn("bin", F.explode(bins_of("start_pos", "end_pos", F.col("_size"))))
             .withColumnsRenamed({"start_pos": "range_start", "end_pos": "range_end"})
         )
-        self._keys = ["_bin", "_size", "contig", *keys]
+        self._keys = ["bin", "_size", "contig", *keys]
         self._lookup = Lookup(binned, sizes=F.bit_or("_size"))
 
     def overlapping(self, reads: DataFrame, keep_unmatched: bool = False) -> DataFrame:
@@ -113,18 +111,18 @@ class RangeIndex:
         sizes = [size for size in RANGE_BINS if size & (self._lookup.measures["sizes"] or RANGE_BINS[0])]
         size = F.col("_size")
         probes = reads.withColumn("_size", F.explode(F.lit(sizes)) if len(sizes) > 1 else F.lit(sizes[0]))
-        probes = probes.withColumn("_bin", F.explode(bins_of("start_pos", "end_pos", size)))
+        probes = probes.withColumn("bin", F.explode(bins_of("start_pos", "end_pos", size)))
         theirs = {key: f"_range_{key}" for key in self._keys}
         conditions = [
             *(F.col(key) == F.col(their) for key, their in theirs.items()),
             F.col("start_pos") < F.col("range_end"),
             F.col("range_start") < F.col("end_pos"),
             # Of all bins that the two share, only the one with their first common position counts.
-            bin_of(F.greatest("start_pos", "range_start"), size) == F.col("_bin"),
+            bin_of(F.greatest("start_pos", "range_start"), size) == F.col("bin"),
         ]
         ranges = self._lookup.side.withColumnsRenamed(theirs)
         joined = probes.join(ranges, conditions, "left" if keep_unmatched else "inner")
-        return joined.drop("_size", "_bin", *theirs.values())
+        return joined.drop("_size", "bin", *theirs.values())
 
     def clip(self, reads: DataFrame) -> DataFrame:
         """Like `overlapping`, with ``start_pos`` and ``end_pos`` narrowed to the common positions."""

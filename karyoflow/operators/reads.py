@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from karyoflow.functions import cigar
 from karyoflow.functions.alignments import end_position, is_mapped
-from karyoflow.functions.contigs import is_autosome, strip_chr
+from karyoflow.functions.bases import byte_per_letter
+from karyoflow.functions.contigs import bins_of, is_autosome, strip_chr
 from karyoflow.operators.cohort import Cohort, with_pair_values
 
 
@@ -19,6 +21,31 @@ def mapped_reads(alignments: DataFrame) -> DataFrame:
     return alignments.where(is_mapped()).withColumns({"contig": strip_chr("contig"), "end_pos": end_pos})
 
 
+def read_pieces(reads: DataFrame, bin_width: int) -> DataFrame:
+    """Cut mapped reads into one piece per CIGAR operation and ``bin`` that they cover.
+
+    A piece runs from ``piece_start`` to ``piece_end``. ``piece_seq`` and ``piece_qual`` hold one byte
+    per position. They are null within deletions and skips, and if their text disagrees with the CIGAR.
+    """
+    qual = F.col("qual") if "qual" in reads.columns else F.lit(None).cast("string")
+    texts = {"piece_seq": F.col("seq"), "piece_qual": qual}
+    start = F.col("start_pos") + F.col("_block.contig_offset")
+    end = start + F.col("_block.length")
+    edge = F.col("bin") * bin_width
+    first = (F.col("_block.read_offset") + F.col("piece_start") - start + 1).try_cast("int")
+    length = (F.col("piece_end") - F.col("piece_start")).cast("int")
+    return (
+        reads.withColumns({"_length": cigar.read_length(), "_blocks": cigar.contig_blocks()})
+        .withColumns({name: byte_per_letter(text, F.col("_length")) for name, text in texts.items()})
+        # Before a plain explode Spark would test for an empty array, and so walk the CIGAR again.
+        .withColumn("_block", F.explode_outer("_blocks"))
+        .withColumn("bin", F.explode(bins_of(start, end, bin_width)))
+        .withColumns({"piece_start": F.greatest(start, edge), "piece_end": F.least(end, edge + bin_width)})
+        .withColumns({name: F.substr(name, first, length) for name in texts})
+        .drop("_length", "_blocks", "_block")
+    )
+
+
 def contigs_from_reads(reads: DataFrame) -> DataFrame:
     """A stand-in for a sequence dictionary: each contig is as long as the sample's reads reach."""
     return reads.groupBy("sample_id", "contig").agg(

@@ -1,4 +1,4 @@
-"""Running a Python function over rows that each stand for a piece of work."""
+"""Rows that each stand for a piece of work: spreading them, and running Python on them."""
 
 from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
@@ -12,6 +12,14 @@ from pyspark.sql.types import StructType
 Record = dict[str, Any]
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows by keys over all cores, for steps that compute much per byte.
+
+    Left to itself, adaptive execution sizes partitions by their bytes and would use too few.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def map_rows(
     rows: DataFrame, function: Callable[[Record], Iterable[Record]], schema: StructType | str, batch_rows: int = 64
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from karyoflow.functions.contigs import bin_of, is_autosome
 from karyoflow.functions.ratios import MIN_ALLELE_DEPTH, allele_depth, alt_copies, baf, is_heterozygous
 from karyoflow.operators.cohort import Cohort, of_samples, sample_ids_in, with_sample_number
 from karyoflow.operators.components import connected_components
-from karyoflow.operators.depth import LOCUS, allele_counts, depth_at, pair_allele_counts
+from karyoflow.operators.depth import ALLELES, LOCUS, allele_counts, depth_at, pair_allele_counts
 from karyoflow.operators.ordering import TILE, along, with_running_sum
 from karyoflow.operators.range_join import LocusIndex
 from karyoflow.operators.statistics import gram_matrix
@@ -34,13 +34,13 @@ def fragment_allele_counts(reads: DataFrame, sites: DataFrame, min_quality: int
     votes = (
         LocusIndex(sites)
         .bases(reads.where(is_primary()))
-        .where(F.col("base").isNotNull() & (F.col("base_quality") >= min_quality))
+        .where(F.col("base_code").isNotNull() & (F.col("base_quality") >= min_quality))
+        .withColumns({allele: F.ascii(allele) for allele in ALLELES})
     )
-    letter = F.ascii("base")
-    fragments = votes.groupBy("sample_id", *LOCUS, "ref", "alt", "read_name").agg(
-        F.when(F.min(letter) == F.max(letter), F.min(letter)).alias("vote")
+    fragments = votes.groupBy("sample_id", *LOCUS, *ALLELES, "read_name").agg(
+        F.when(F.min("base_code") == F.max("base_code"), F.min("base_code")).alias("vote")
     )
-    vote, ref, alt = F.col("vote"), F.ascii("ref"), F.ascii("alt")
+    vote, ref, alt = F.col("vote"), F.col("ref"), F.col("alt")
     counts = fragments.groupBy("sample_id", *LOCUS).agg(
         F.count_if(vote == ref).alias("ref_fragments"),
         F.count_if(vote == alt).alias("alt_fragments"),
@@ -162,7 +162,7 @@ def phase_blocks(reads: DataFrame, sites: DataFrame, cohort: Cohort) -> DataFram
     normals = of_samples(reads, cohort.normal_ids)
     counts = allele_counts(normals, LocusIndex(sites))
     heterozygous = LocusIndex(counts.where(is_heterozygous()).select(*group, "pos", "ref", "alt"), ["sample_id"])
-    shown = heterozygous.bases(normals).where(F.col("base").isin(F.col("ref"), F.col("alt")))
+    shown = heterozygous.bases(normals).where(F.col("base_code").isin(F.ascii("ref"), F.ascii("alt")))
 
     roots = connected_components(_fragment_links(shown), group).withColumnRenamed("node", "pos")
     members = heterozygous.loci.join(roots, [*group, "pos"], "left")

@@ -10,6 +10,7 @@ from karyoflow.operators.intervals import depth_steps, merge_pieces, sweep, widt
 from karyoflow.operators.ordering import along, with_earlier_max
 from karyoflow.operators.range_join import RangeIndex
 from karyoflow.operators.targets import Targets
+from karyoflow.operators.tasks import spread
 
 
 def compare_intron_rules(lines: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def site_gc_content(sites: DataFrame, genome: DataFrame, near: int = 50, wide: i
     near_start = F.greatest(pos - near, start)
     near_bases = F.substr("bases", (near_start - start + 1).cast("int"), (pos + near + 1 - near_start).cast("int"))
     contents = (
-        genome_pieces(windows, genome)
+        genome_pieces(spread(windows, *LOCUS), genome)
         .withColumn("near_bases", near_bases)
         .groupBy(*LOCUS)
         .agg(*gc_aggregates("near_bases", "known_near", "gc_near"), *gc_aggregates("bases", "known_wide", "gc_wide"))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from karyoflow.operators.cohort import with_pair_values
+from karyoflow.operators.tasks import spread
 from karyoflow.storage.scratch import materialize
 
 PURITY_PERCENT = (20, 100, 1)
@@ -39,7 +40,7 @@ def allele_specific_copy_number(segments: DataFrame) -> DataFrame:
     is reported as 1.
     """
     observed = _observations(materialize(segments))
-    grid = observed.withColumn("purity", _steps(*PURITY_PERCENT)).repartition("purity", "tumor_id", "contig")
+    grid = spread(observed, "tumor_id", "contig", "first_pos").withColumn("purity", _steps(*PURITY_PERCENT))
     scored = _with_copies(grid.withColumn("ploidy", _steps(*PLOIDY_PERCENT)))
     changes = F.abs(F.col("major_copies") - 1) + F.abs(F.col("minor_copies") - 1)
     cost = _OUTLIER_SCALE / 2 * F.log1p(F.col("misfit") / _OUTLIER_SCALE) + _COST_PER_CHANGE * changes

@@ -3,14 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from karyoflow.functions import cigar
 from karyoflow.functions.alignments import REVERSE, has_flag, is_trusted
+from karyoflow.functions.bases import BASES, as_base_code, byte_at, byte_per_letter
+from karyoflow.functions.contigs import bin_of
 from karyoflow.operators.cohort import Cohort, of_samples
-from karyoflow.operators.depth import LOCUS
-from karyoflow.operators.genome import genome_pieces
-from karyoflow.operators.intervals import width
+from karyoflow.operators.depth import ALLELES, LOCUS
+from karyoflow.operators.genome import CHUNK
 from karyoflow.operators.pileups import count_reads, flat_map_pileups, pair_pileups
-from karyoflow.operators.range_join import BASES, LocusIndex, as_base
+from karyoflow.operators.range_join import LocusIndex
+from karyoflow.operators.reads import read_pieces
 from karyoflow.storage.scratch import materialize
 
 _STRETCH = 10
@@ -37,43 +38,33 @@ def _letters_seen(tumor: Column, normal: Column, genome_base: Column) -> Column:
     return F.transform(F.array_compact(F.array_union(tumor.base, normal.base)), support)
 
 
-def mismatches(reads: DataFrame, genome: DataFrame) -> DataFrame:
-    """One row per read and position at which it shows a base ``alt`` and the genome another, ``ref``.
+def mismatch_counts(reads: DataFrame, genome: DataFrame) -> DataFrame:
+    """How many (``n_reads``) of a sample's reads show a base ``alt`` where the genome has another, ``ref``.
 
     Reads mostly agree with the genome, so they are compared in whole pieces first, then in short
     stretches, and only the stretches that differ are taken apart.
     """
-    block = F.col("block")
-    start = F.col("start_pos") + block.contig_offset
-    aligned = (
-        reads.where(F.length("seq") == cigar.read_length())
-        .withColumn("block", F.explode(cigar.contig_blocks()))
-        .where(block.read_offset.isNotNull())
-        .select(
-            "sample_id",
-            "contig",
-            start.alias("first_pos"),
-            (start + block.length).alias("end_pos"),
-            F.substr("seq", (block.read_offset + 1).cast("int"), block.length.cast("int")).alias("shown"),
-        )
-        .withColumn("start_pos", F.col("first_pos"))
-    )
-    shown = F.substr("shown", (F.col("start_pos") - F.col("first_pos") + 1).cast("int"), width().cast("int"))
-    pieces = genome_pieces(aligned, genome).select(
-        "sample_id", "contig", F.col("start_pos").alias("pos"), shown.alias("shown"), "bases"
+    chunks = genome.select(
+        "contig", bin_of("chunk_start", CHUNK).alias("bin"), byte_per_letter(F.col("bases"), F.lit(CHUNK)).alias("chunk")
     )
-    letters = _differing_parts(_differing_parts(pieces, _STRETCH), 1)
-    changes = letters.select("sample_id", *LOCUS, as_base(F.col("bases")).alias("ref"), as_base(F.col("shown")).alias("alt"))
-    return changes.where(F.col("ref") != F.col("alt"))
-
-
-def _differing_parts(pieces: DataFrame, size: int) -> DataFrame:
-    offset = F.col("offset")
-    parts = {name: F.substr(name, offset + 1, F.lit(size)) for name in ("shown", "bases")}
+    expected = F.substr("chunk", (F.col("piece_start") % CHUNK + 1).cast("int"), F.length("piece_seq"))
+    pieces = read_pieces(reads, CHUNK).join(chunks, ["bin", "contig"])
+    parts = pieces.withColumns({"pos": F.col("piece_start"), "ref": expected, "alt": F.col("piece_seq")})
+    for size in (_STRETCH, 1):
+        offset = F.col("offset")
+        parts = (
+            parts.where(F.col("ref") != F.col("alt"))
+            .withColumn("offset", F.explode(F.sequence(F.lit(0), F.length("alt") - 1, F.lit(size))))
+            .withColumn("pos", F.col("pos") + offset)
+            .withColumns({allele: F.substr(allele, offset + 1, F.lit(size)) for allele in ALLELES})
+        )
     return (
-        pieces.where((F.col("shown") != F.col("bases")) & (F.trim("bases") != ""))
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.length("shown") - 1, F.lit(size))))
-        .withColumns({"pos": F.col("pos") + offset, **parts})
+        parts.where(F.col("ref") != F.col("alt"))
+        .withColumns({allele: as_base_code(byte_at(allele, F.lit(1))) for allele in ALLELES})
+        .where(F.col("ref") != F.col("alt"))
+        .groupBy("sample_id", *LOCUS, *ALLELES)
+        .agg(F.count("*").alias("n_reads"))
+        .withColumns({allele: F.char(allele) for allele in ALLELES})
     )
 
 
@@ -93,16 +84,16 @@ def somatic_candidates(
     those positions does a second pass count both pileups, so no row per sequenced base is shuffled.
     """
     trusted = reads.where(is_trusted())
-    change = [*LOCUS, "ref", "alt"]
-    repeated = mismatches(of_samples(trusted, cohort.pairs), genome).groupBy("sample_id", *change).count()
-    leads = materialize(repeated.where(F.col("count") >= min_tumor_reads).withColumnRenamed("sample_id", "tumor_id"))
+    repeated = mismatch_counts(of_samples(trusted, cohort.pairs), genome).where(F.col("n_reads") >= min_tumor_reads)
+    leads = materialize(repeated.withColumnRenamed("sample_id", "tumor_id"))
 
     wanted = leads.join(F.broadcast(cohort.members), "tumor_id")
-    index = LocusIndex(wanted.select("sample_id", *LOCUS).distinct(), ["sample_id"])
+    per_base = F.array(*(F.count_if(F.col("base_code") == ord(base)) for base in BASES))
     letters = (
-        index.bases(cohort.paired(trusted))
+        LocusIndex(wanted.select("sample_id", *LOCUS), ["sample_id"])
+        .bases(cohort.paired(trusted))
         .groupBy("sample_id", *LOCUS)
-        .agg(F.count("base").alias("total"), F.array(*(F.count_if(F.col("base") == base) for base in BASES)).alias("per_base"))
+        .agg(F.count("base_code").alias("total"), per_base.alias("per_base"))
     )
     alt_reads, is_tumor = F.element_at("per_base", F.instr(F.lit(BASES), F.col("alt"))), F.col("is_tumor")
     evidence = (
@@ -120,5 +111,5 @@ def somatic_candidates(
         & (F.col("normal_total") >= min_normal_reads)
         & (F.try_divide("normal_alt", "normal_total") <= max_normal_share)
     )
-    marked = candidates.join(known_variants.withColumn("in_catalog", F.lit(True)), change, "left")
+    marked = candidates.join(known_variants.withColumn("in_catalog", F.lit(True)), [*LOCUS, *ALLELES], "left")
     return marked.select(*evidence.columns, "in_catalog").fillna(False)

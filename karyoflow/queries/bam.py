@@ -14,7 +14,7 @@ from karyoflow.sources.tracks import read_logr
 def preprocess(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """From BAM and VCF files to each pair's sorted logR and depths; returns the written lines."""
     study = Study(spark, data_dir)
-    options = Options(vcf=study.text_files("vcf_lines").paths)
+    options = Options(vcf=study.vcf_files().paths)
     report = preprocess_cohort(study.bam_files(), study.cohort(), study.folder(out_dir), options)
     return read_logr(spark, report.outputs.values())
 
@@ -22,7 +22,7 @@ def preprocess(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 def preprocess_from_loci(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """From BAM and loci files to each pair's sorted logR without depths; returns the written lines."""
     study = Study(spark, data_dir)
-    options = Options(loci_file=study.text_files("loci_lines").paths, with_depths=False)
+    options = Options(loci_file=study.loci_files().paths, with_depths=False)
     report = preprocess_cohort(study.bam_files(), study.cohort(), study.folder(out_dir), options)
     return read_logr(spark, report.outputs.values()).drop("tumor_depth", "normal_depth")
 

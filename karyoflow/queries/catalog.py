@@ -1,7 +1,6 @@
 """Jobs on the variant catalog and the genome. None of them needs reads."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from karyoflow.operators.genome import fill_unknown
 from karyoflow.operators.thinning import thin_sites
@@ -19,27 +18,23 @@ READ_LENGTH = 100
 def loci_from_vcf(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write a loci file of each VCF's non-intronic variants; returns its lines under the VCF's name."""
     study = Study(spark, data_dir)
-    sources = study.text_files("vcf_lines")
+    sources = study.vcf_files()
     written = vcf_files.loci_from_vcf(spark, sources.paths, study.folder(out_dir))
-    return sources.with_source_names(_read_back(spark, written, vcf_files.LOCI_SUFFIX))
+    return sources.with_source_names(read_lines(spark, written), vcf_files.LOCI_SUFFIX)
 
 
 def write_filtered_vcf(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each VCF without its intronic lines; returns the new lines under the old file's name."""
     study = Study(spark, data_dir)
-    sources = study.text_files("vcf_lines")
+    sources = study.vcf_files()
     written = vcf_files.write_filtered_vcf(spark, sources.paths, study.folder(out_dir))
-    return sources.with_source_names(_read_back(spark, written, vcf_files.FILTERED_SUFFIX))
-
-
-def _read_back(spark: SparkSession, paths: list[str], suffix: str) -> DataFrame:
-    return read_lines(spark, paths).withColumn("file_name", F.left("file_name", F.length("file_name") - len(suffix)))
+    return sources.with_source_names(read_lines(spark, written), vcf_files.FILTERED_SUFFIX)
 
 
 def read_variants(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the VCF files as a typed table with one row per alternate allele."""
     study = Study(spark, data_dir)
-    sources = study.text_files("vcf_lines")
+    sources = study.vcf_files()
     return sources.with_source_lines(vcf_files.load_variants(spark, sources.paths, study.folder(out_dir)))
 
 

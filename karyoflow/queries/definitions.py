@@ -7,20 +7,21 @@ Spark jobs. The tests compare each job with its definition.
 import re
 from importlib import resources
 
-_TERMS = "terms"
+_FOLDER = resources.files(__package__) / "sql"
+_TERMS = "terms.sql"
 
 
 def sql_definitions() -> dict[str, str]:
-    """One complete statement per query that has a file in ``sql/``, with the shared terms it uses."""
-    folder = resources.files(__package__) / "sql"
-    texts = {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in folder.iterdir()}
-    terms = dict(re.findall(r"(?ms)^CREATE VIEW (\w+) AS\n(.*?);$", texts.pop(_TERMS)))
-    return {name: _with_terms(text, terms) for name, text in sorted(texts.items())}
+    """One complete statement for each query that has a file in ``sql/``."""
+    names = sorted(file.name for file in _FOLDER.iterdir() if file.name != _TERMS)
+    return {name.removesuffix(".sql"): with_terms((_FOLDER / name).read_text("utf-8")) for name in names}
 
 
-def _with_terms(query: str, terms: dict[str, str]) -> str:
+def with_terms(query: str) -> str:
+    """Put those views of ``sql/terms.sql`` in front of a query that it uses, directly or not."""
+    terms = re.findall(r"(?ms)^CREATE VIEW (\w+) AS\n(.*?);$", (_FOLDER / _TERMS).read_text("utf-8"))
     clauses = [f"result AS (\n{query})"]
-    for name, definition in reversed(terms.items()):
+    for name, definition in reversed(terms):
         if any(re.search(rf"\b{name}\b", clause) for clause in clauses):
             clauses.insert(0, f"{name} AS (\n{definition}\n)")
     return "WITH " + ",\n".join(clauses) + "\nSELECT * FROM result"

@@ -13,7 +13,7 @@ from karyoflow.sources import loci as loci_files
 
 def read_loci(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every token of the loci files, parsed into a range or marked as malformed."""
-    sources = Study(spark, data_dir).text_files("loci_lines")
+    sources = Study(spark, data_dir).loci_files()
     return sources.with_source_lines(loci_files.read_loci(spark, sources.paths))
 
 

@@ -1,15 +1,2 @@
-WITH closed AS (
-    SELECT contig, start_pos, coalesce(end_pos, longest) AS end_pos
-    FROM loci_tokens
-    LEFT JOIN (SELECT contig, max(contig_length) AS longest FROM declared_lengths GROUP BY ALL) USING (contig)
-    WHERE start_pos < coalesce(end_pos, longest)
-), run_starts AS (
-    SELECT DISTINCT contig, start_pos
-    FROM closed a
-    WHERE NOT EXISTS (
-        FROM closed b WHERE b.contig = a.contig AND b.start_pos < a.start_pos AND a.start_pos <= b.end_pos
-    )
-)
-SELECT s.contig, s.start_pos, max(end_pos) AS end_pos, count(*) AS n_ranges
-FROM closed c ASOF JOIN run_starts s ON c.contig = s.contig AND c.start_pos >= s.start_pos
-GROUP BY ALL
+SELECT contig, start_pos, end_pos, n_ranges
+FROM merged_ranges

@@ -1,0 +1,9 @@
+SELECT source, spelling, count(*) AS n_rows, regexp_replace(spelling, '^chr', '') AS contig
+FROM (
+    SELECT 'vcf_lines' AS source, chrom AS spelling FROM vcf_records
+    UNION ALL SELECT 'aligned_reads', contig FROM aligned_reads
+    UNION ALL SELECT 'contig_dicts', contig FROM contig_dicts
+    UNION ALL SELECT 'capture_targets', contig FROM capture_targets
+)
+WHERE spelling IS NOT NULL
+GROUP BY source, spelling

@@ -120,15 +120,6 @@ JOIN site_counts t ON t.sample_id = tumor_id
 JOIN site_counts n ON n.sample_id = normal_id AND n.contig = t.contig AND n.pos = t.pos
 WHERE t.contig IN (FROM autosomes) AND t.allele_depth >= 10 AND n.allele_depth >= 10 AND n.baf BETWEEN 0.25 AND 0.75;
 
--- The rank of every contig that has reads; null for those that come last.
-CREATE VIEW contig_ranks AS
-SELECT DISTINCT contig,
-    CASE WHEN regexp_full_match(contig, '[0-9]{1,9}') THEN try_cast(contig AS INTEGER)
-        WHEN regexp_full_match(contig, '[Xx]') THEN 23
-        WHEN regexp_full_match(contig, '[Yy]') THEN 24
-        WHEN regexp_full_match(contig, '[Mm][Tt]?') THEN 25 END AS contig_rank
-FROM mapped_reads;
-
 CREATE VIEW loci_tokens AS
 SELECT file_name, line_no, token_no::INTEGER AS token_no, token, kind,
     CASE WHEN kind <> 'malformed' THEN regexp_replace(parts[1], '^chr', '') END AS contig,
@@ -149,6 +140,32 @@ FROM (
     )
 );
 
+CREATE VIEW merged_ranges AS
+WITH closed AS (
+    SELECT contig, start_pos, coalesce(end_pos, longest) AS end_pos
+    FROM loci_tokens
+    LEFT JOIN (SELECT contig, max(contig_length) AS longest FROM declared_lengths GROUP BY ALL) USING (contig)
+    WHERE start_pos < coalesce(end_pos, longest)
+), run_starts AS (
+    SELECT DISTINCT contig, start_pos
+    FROM closed a
+    WHERE NOT EXISTS (
+        FROM closed b WHERE b.contig = a.contig AND b.start_pos < a.start_pos AND a.start_pos <= b.end_pos
+    )
+)
+SELECT s.contig, s.start_pos, max(end_pos) AS end_pos, count(*) AS n_ranges
+FROM closed c ASOF JOIN run_starts s ON c.contig = s.contig AND c.start_pos >= s.start_pos
+GROUP BY ALL;
+
+-- The rank of every contig that has reads or is requested; null for those that come last.
+CREATE VIEW contig_ranks AS
+SELECT contig,
+    CASE WHEN regexp_full_match(contig, '[0-9]{1,9}') THEN try_cast(contig AS INTEGER)
+        WHEN regexp_full_match(contig, '[Xx]') THEN 23
+        WHEN regexp_full_match(contig, '[Yy]') THEN 24
+        WHEN regexp_full_match(contig, '[Mm][Tt]?') THEN 25 END AS contig_rank
+FROM (SELECT contig FROM mapped_reads UNION SELECT contig FROM loci_tokens);
+
 -- The requested positions that any read covers.
 CREATE VIEW requested_loci AS
 SELECT d.contig, pos

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from karyoflow.operators import catalog
 from karyoflow.operators.cohort import Cohort
@@ -81,9 +82,14 @@ class Study:
         """The delivered BAM files, unpacked to scratch space."""
         return unpack_bam_files(self.table("bam_files"), self.folder())
 
-    def text_files(self, name: str) -> UnpackedText:
-        """The files in a table of lines, unpacked to scratch space."""
-        return unpack_lines(self.table(name), self.folder())
+    def vcf_files(self) -> UnpackedText:
+        """The catalog's files, unpacked to scratch space."""
+        return unpack_lines(self.table("vcf_lines"), self.folder())
+
+    def loci_files(self) -> UnpackedText:
+        """The users' loci files, unpacked to scratch space. A line feed within a line is mere white space."""
+        lines = self.table("loci_lines").withColumn("line_text", F.replace("line_text", F.lit("\n"), F.lit(" ")))
+        return unpack_lines(lines, self.folder())
 
     def folder(self, chosen: str | None = None) -> str:
         """The folder that a caller has chosen, or else a new one in scratch space."""

@@ -23,6 +23,12 @@ def logr_outputs(tumor_ids: Iterable[int]) -> dict[int, str]:
     return {tumor_id: f"{tumor_id}/{LOGR_OUTPUT}" for tumor_id in tumor_ids}
 
 
+def logr_fields(with_depths: bool) -> Column:
+    """What follows the locus in a line of logR, starting with the tab."""
+    depths = [count_text("tumor_depth"), count_text("normal_depth")] if with_depths else []
+    return tsv_line(F.lit(""), value_text(log_ratio()), *depths)
+
+
 def write_logr(depths: DataFrame, out_dir: str, names: Mapping[int, str], with_depths: bool = True) -> int:
     """Write one folder per ``tumor_id`` with lines of locus, logR and both depths; return their count.
 
@@ -31,8 +37,7 @@ def write_logr(depths: DataFrame, out_dir: str, names: Mapping[int, str], with_d
     """
     if "pos" in depths.columns:
         depths = depths.withColumns({"start_pos": F.col("pos"), "end_pos": F.col("pos") + 1})
-    counts = [count_text("tumor_depth"), count_text("normal_depth")] if with_depths else []
-    before, after = locus_prefix(), tsv_line(F.lit(""), value_text(log_ratio()), *counts)
+    before, after = locus_prefix(), logr_fields(with_depths)
     numbers = F.sequence("start_pos", F.col("end_pos") - 1).cast("array<string>")
     between = F.call_function("array_join", numbers, F.concat(after, F.lit("\n"), before))
     return write_text(

@@ -33,9 +33,10 @@ class UnpackedText:
     names: DataFrame
     line_numbers: DataFrame | None
 
-    def with_source_names(self, rows: DataFrame) -> DataFrame:
-        """Replace ``file_name``, a name on disk, by the name in the table."""
-        renamed = rows.withColumnRenamed("file_name", "disk_name").join(F.broadcast(self.names), "disk_name")
+    def with_source_names(self, rows: DataFrame, suffix: str = "") -> DataFrame:
+        """Replace ``file_name``, a name on disk followed by ``suffix``, by the name in the table."""
+        names = self.names.withColumn("disk_name", F.concat("disk_name", F.lit(suffix)))
+        renamed = rows.withColumnRenamed("file_name", "disk_name").join(F.broadcast(names), "disk_name")
         return renamed.select(*rows.columns)
 
     def with_source_lines(self, rows: DataFrame) -> DataFrame:

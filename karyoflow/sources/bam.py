@@ -95,7 +95,7 @@ def scan_bam(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> BamScan:
     listed = files.select("file_id", "sample_id", "path").repartition(cores)
     headers, seen = materialize_measured(map_rows(listed, _inspect_file, _HEADER_SCHEMA), n_bytes=F.sum("size"))
     n_bytes = seen["n_bytes"] or 0
-    n_tasks = max(n_bytes // split_bytes + 1, min(n_bytes // _MIN_TASK_BYTES, cores))
+    n_tasks = min(max(n_bytes // split_bytes + 1, cores), n_bytes // _MIN_TASK_BYTES + 1)
 
     unchecked = (
         headers.where(F.col("problem").isNull())

@@ -127,7 +127,7 @@ def _entries(statuses) -> list[Entry]:
 
 def task_filesystem(qualified_path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """Inside a task: the Arrow filesystem of a path from `Files.qualify`, and the path within it."""
-    scheme, _, rest = qualified_path.partition(":")
+    scheme, _, rest = ("file:" + qualified_path if qualified_path.startswith("/") else qualified_path).partition(":")
     if scheme == "file":
         return pyarrow.fs.LocalFileSystem(), "/" + rest.lstrip("/")
     authority, _, path = rest[2:].partition("/") if rest.startswith("//") else rest.partition("/")

@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 from karyoflow.functions import cigar
 from karyoflow.functions.alignments import is_mapped
 from karyoflow.functions.ratios import log_ratio
-from karyoflow.operators.cohort import Cohort, of_samples
+from karyoflow.operators.cohort import Cohort, of_samples, sample_ids_in
 from karyoflow.operators.depth import LOCUS, depth_at
 from karyoflow.operators.range_join import LocusIndex
 from karyoflow.operators.reads import mapped_reads
 from karyoflow.operators.targets import RANGE, Targets
 from karyoflow.sources.tables import SCHEMAS
 from karyoflow.storage.batches import AppendTable, MergeTable
-from karyoflow.storage.scratch import materialize_measured
 from karyoflow.streaming.job import StreamJob, latest_by
 
 _SPAN = ["sample_id", "contig", "start_pos", "end_pos", "loaded_at"]
@@ -71,9 +70,8 @@ class ReadLanding(StreamJob):
 
     def store(self, batch: DataFrame, number: int) -> None:
         values = F.to_json(F.array(*(F.col(name).cast("string") for name in batch.columns)))
-        distinct = batch.distinct().withColumn("digest", F.unhex(F.sha2(values, 256)))
-        arrived, seen = materialize_measured(distinct, sample_ids=F.collect_set("sample_id"))
-        known = of_samples(self._rows.read(), seen["sample_ids"])
+        arrived = batch.withColumn("digest", F.unhex(F.sha2(values, 256))).dropDuplicates(["digest"])
+        known = of_samples(self._rows.read(), sample_ids_in(batch))
         self._rows.append(str(number), arrived.join(known, "digest", "left_anti"))
 
     def result(self) -> DataFrame:
