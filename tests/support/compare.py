@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 import pytest
 from pyspark.sql import DataFrame
 
+from karyoflow.queries.definitions import with_terms
 from karyoflow.sources.tables import SCHEMAS
 
 TOLERANCE = 1e-9
@@ -24,6 +25,11 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(data_dir: str, query: str) -> list[tuple]:
+    """The rows of a query that may use the shared terms of the SQL definitions."""
+    return connect(data_dir).sql(with_terms(query)).fetchall()
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows in any order. Real numbers may differ by `TOLERANCE`."""
     assert actual.column_names == expected.column_names
@@ -61,6 +67,9 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
-def close_to(rows: Iterable[tuple], tolerance: float = TOLERANCE) -> list:
-    """What `rows_of` must equal if real numbers may differ a little."""
-    return [pytest.approx(row, rel=0, abs=tolerance) for row in in_order(rows)]
+def close_to(rows: Iterable[tuple]) -> list[tuple]:
+    """What `rows_of` must equal if real numbers may differ by `TOLERANCE`."""
+    return [
+        tuple(pytest.approx(value, rel=0, abs=TOLERANCE) if isinstance(value, float) else value for value in row)
+        for row in in_order(rows)
+    ]
