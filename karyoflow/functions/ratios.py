@@ -27,7 +27,7 @@ def baf(prefix: str = "") -> Column:
 
 
 def is_heterozygous(prefix: str = "") -> Column:
-    """Whether a site is deep enough to judge and clearly shows both alleles."""
+    """Whether a site is deep enough to tell and clearly shows both alleles."""
     return (allele_depth(prefix) >= MIN_ALLELE_DEPTH) & baf(prefix).between(*HETEROZYGOUS_RANGE)
 
 

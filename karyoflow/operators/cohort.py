@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from karyoflow.operators.sizing import collect_bounded, local_table
+from karyoflow.operators.tasks import spread
 
 MAX_SAMPLES = 100_000
 ROLES = ("tumor", "normal")
@@ -96,9 +97,16 @@ def sample_ids_in(rows: DataFrame) -> list[int]:
     return sorted(row.sample_id for row in found)
 
 
-def for_each_sample(rows: DataFrame, sample_ids: Iterable[int], name: str = "sample_id") -> DataFrame:
-    """Repeat each row once per sample, for results that list uncovered places too."""
-    return rows.withColumn(name, F.explode(F.lit(sorted(set(sample_ids))).cast("array<long>")))
+def for_each_sample(rows: DataFrame, sample_ids: Iterable[int]) -> DataFrame:
+    """Repeat each row once for each of some samples of a `Cohort`."""
+    return rows.withColumn("sample_id", F.explode(F.lit(sorted(set(sample_ids))).cast("array<long>")))
+
+
+def with_zeros(values: DataFrame, places: DataFrame, keys: Sequence[str], sample_ids: Iterable[int]) -> DataFrame:
+    """One row per sample and place, with the sample's ``values`` there, or 0 where it has none."""
+    every = for_each_sample(spread(places), sample_ids)
+    measures = [name for name in values.columns if name not in every.columns]
+    return every.join(values, ["sample_id", *keys], "left").fillna(0, measures)
 
 
 def with_sample_number(rows: DataFrame, sample_ids: Iterable[int]) -> DataFrame:

@@ -74,11 +74,12 @@ def sweep(steps: DataFrame, keys: Sequence[str], levels: Mapping[str, Column]) -
 
 def merge_ranges(ranges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Unite ranges that overlap or touch. Empty ones vanish; ``n_ranges`` counts the others."""
-    distinct = (
-        ranges.where(width() > 0).groupBy(*keys, "contig", "start_pos", "end_pos").agg(F.count("*").alias("n_ranges"))
+    # Keeping the longest piece per start leaves a tile at most one row per position.
+    pieces = (
+        cut(ranges.where(width() > 0).withColumn("first_pos", F.col("start_pos")))
+        .groupBy("tile", *keys, "contig", "start_pos")
+        .agg(F.max("end_pos").alias("end_pos"), F.count_if(F.col("start_pos") == F.col("first_pos")).alias("n_ranges"))
     )
-    counted_once = F.when(F.col("start_pos") == F.col("first_pos"), F.col("n_ranges")).otherwise(0)
-    pieces = cut(distinct.withColumn("first_pos", F.col("start_pos"))).withColumn("n_ranges", counted_once)
     return merge_pieces(pieces, keys, ["n_ranges"])
 
 

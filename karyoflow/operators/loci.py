@@ -29,7 +29,7 @@ def merge_loci(tokens: DataFrame, lengths: DataFrame) -> DataFrame:
 
 
 def bind_loci(tokens: DataFrame, lengths: DataFrame, normal_ids: Iterable[int], strict: bool = False) -> DataFrame:
-    """Close whole-contig tokens and judge all well-formed tokens against the normals' lengths.
+    """Close whole-contig tokens and check all well-formed tokens against the normals' lengths.
 
     There is one row per token and distinct ``contig_length``, with the ``normal_ids`` that share
     it, so a cohort aligned to one genome costs no more than one sample. ``verdict`` is

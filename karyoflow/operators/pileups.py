@@ -31,8 +31,10 @@ def pair_pileups(
     fields: Sequence[str] = DEFAULT_FIELDS,
 ) -> DataFrame:
     """The pileups ``tumor`` and ``normal``, and the ``genome_base``, at distinct loci that a pair covers."""
-    loci = loci.select(*LOCUS)
-    loci = loci.withColumn("genome_base", F.lit(None).cast("string")) if genome is None else with_genome_base(loci, genome)
+    if genome is None:
+        loci = loci.select(*LOCUS, F.lit(None).cast("string").alias("genome_base"))
+    else:
+        loci = with_genome_base(loci.select(*LOCUS), genome)
     elements = (
         LocusIndex(loci)
         .bases(cohort.paired(reads))

@@ -7,7 +7,7 @@ built and can serve any number of joins, such as one per batch of a stream.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from karyoflow.functions.alignments import QUALITY_OFFSET
@@ -103,11 +103,8 @@ class RangeIndex:
         self._keys = ["bin", "_size", "contig", *keys]
         self._lookup = Lookup(binned, sizes=F.bit_or("_size"))
 
-    def overlapping(self, reads: DataFrame, keep_unmatched: bool = False) -> DataFrame:
-        """One row per read and range that share a position.
-
-        With ``keep_unmatched`` every read appears at least once; rows without a range hold nulls.
-        """
+    def overlapping(self, reads: DataFrame) -> DataFrame:
+        """One row per read and range that share a position."""
         sizes = [size for size in RANGE_BINS if size & (self._lookup.measures["sizes"] or RANGE_BINS[0])]
         size = F.col("_size")
         probes = reads.withColumn("_size", F.explode(F.lit(sizes)) if len(sizes) > 1 else F.lit(sizes[0]))
@@ -121,8 +118,7 @@ class RangeIndex:
             bin_of(F.greatest("start_pos", "range_start"), size) == F.col("bin"),
         ]
         ranges = self._lookup.side.withColumnsRenamed(theirs)
-        joined = probes.join(ranges, conditions, "left" if keep_unmatched else "inner")
-        return joined.drop("_size", "bin", *theirs.values())
+        return probes.join(ranges, conditions).drop("_size", "bin", *theirs.values())
 
     def clip(self, reads: DataFrame) -> DataFrame:
         """Like `overlapping`, with ``start_pos`` and ``end_pos`` narrowed to the common positions."""
@@ -134,11 +130,11 @@ class RangeIndex:
 def touching_once(reads: DataFrame, ranges: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     """One row per read and ``group`` of ranges that it touches, however many of them it touches.
 
-    A read is matched only with the first range that it overlaps, which is the one that no earlier
-    range reaches past the read's start for. So reads need neither an id nor a shuffle to count once.
+    A read is matched only with the first range that it overlaps: the one before which no range
+    reaches past the read's start. So reads need neither an id nor a shuffle to count once.
     """
-    distinct = ranges.where(width() > 0).select(*group, "contig", "start_pos", "end_pos").distinct()
-    reached = with_earlier_max(distinct, along([*group, "contig"], "start_pos", "end_pos"), "_reach", "end_pos")
+    longest = ranges.where(width() > 0).groupBy(*group, "contig", "start_pos").agg(F.max("end_pos").alias("end_pos"))
+    reached = with_earlier_max(longest, along([*group, "contig"], "start_pos"), "_reach", "end_pos")
     extending = reached.fillna(-1, ["_reach"]).where(F.col("end_pos") > F.col("_reach"))
     matches = RangeIndex(extending).overlapping(reads)
     return matches.where(F.col("_reach") <= F.col("start_pos")).drop("_reach", "range_start", "range_end")

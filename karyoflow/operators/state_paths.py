@@ -38,8 +38,10 @@ def with_cheapest_states(
     solve = partial(_solve_block, value=value, levels=np.array(list(levels.values())), changes=changes)
     solved = materialize(map_rows(blocks, solve, extend_schema(blocks, blocks.columns, found), batch_rows=4))
 
-    summaries = solved.groupBy(*group).agg(F.sort_array(F.collect_list(F.struct("block_no", "options"))).alias("blocks"))
-    picks = map_rows(summaries, partial(_pick, changes=changes), extend_schema(blocks, group, "block_no long, pick int"))
+    summary = F.struct("block_no", "options")
+    summaries = solved.groupBy(*group).agg(F.sort_array(F.collect_list(summary)).alias("blocks"))
+    schema = extend_schema(blocks, [*group, "block_no"], "pick int")
+    picks = map_rows(summaries, partial(_pick, changes=changes), schema)
     labelled = (
         solved.join(picks, [*group, "block_no"])
         .withColumn("state", F.col("paths")[F.col("pick")])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from karyoflow.operators.ordering import Ordering, with_running_sum
 
-_BLOCKS_PER_UNIT = 64
+_BLOCKS_PER_UNIT = 256
 _CELLS_PER_TASK = 1 << 22
 
 

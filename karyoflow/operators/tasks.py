@@ -13,7 +13,7 @@ Record = dict[str, Any]
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition rows by keys over all cores, for steps that compute much per byte.
+    """Partition rows over all cores, by keys if any, for steps that compute much per byte.
 
     Left to itself, adaptive execution sizes partitions by their bytes and would use too few.
     """

@@ -170,15 +170,17 @@ def phase_blocks(reads: DataFrame, sites: DataFrame, cohort: Cohort) -> DataFram
     blocks = members.groupBy(*group, "block_start").agg(
         F.max("pos").alias("block_last"), F.count("*").alias("block_sites")
     )
-    return members.join(materialize(blocks), [*group, "block_start"]).select(*members.columns, "block_last", "block_sites")
+    described = members.join(materialize(blocks), [*group, "block_start"])
+    return described.select(*members.columns, "block_last", "block_sites")
 
 
 def _fragment_links(shown: DataFrame) -> DataFrame:
     """Edges that connect each fragment's sites: to its first in their tile, and those to its very first."""
     fragment = ["sample_id", "contig", "read_name"]
-    tiles = shown.groupBy(*fragment, bin_of("pos", TILE)).agg(F.collect_set("pos").alias("sites"), F.min("pos").alias("first"))
     return (
-        tiles.withColumn("very_first", F.min("first").over(Window.partitionBy(*fragment)))
+        shown.groupBy(*fragment, bin_of("pos", TILE))
+        .agg(F.collect_set("pos").alias("sites"), F.min("pos").alias("first"))
+        .withColumn("very_first", F.min("first").over(Window.partitionBy(*fragment)))
         .withColumn("high", F.explode("sites"))
         .withColumn("low", F.when(F.col("high") > F.col("first"), F.col("first")).otherwise(F.col("very_first")))
         .where(F.col("low") < F.col("high"))

@@ -38,7 +38,7 @@ def check_ref_alleles(records: DataFrame, genome: DataFrame) -> DataFrame:
 def site_gc_content(sites: DataFrame, genome: DataFrame, near: int = 50, wide: int = 500) -> DataFrame:
     """The GC content within ``near`` and within ``wide`` positions of each site, and the bases behind it."""
     pos, start = F.col("pos"), F.col("start_pos")
-    windows = sites.select(*LOCUS, F.greatest(pos - wide, F.lit(0)).alias("start_pos"), (pos + wide + 1).alias("end_pos"))
+    windows = sites.withColumns({"start_pos": F.greatest(pos - wide, F.lit(0)), "end_pos": pos + wide + 1})
     near_start = F.greatest(pos - near, start)
     near_bases = F.substr("bases", (near_start - start + 1).cast("int"), (pos + near + 1 - near_start).cast("int"))
     contents = (
@@ -65,7 +65,8 @@ def loci_target_overlap(ranges: DataFrame, targets: Targets) -> DataFrame:
 def nearest_target(sites: DataFrame, targets: Targets) -> DataFrame:
     """Each site's nearest target on its contig, however far away; the lowest ``target_id`` in a tie."""
     sites = sites.select(*LOCUS)
-    ranges = targets.rows.groupBy("contig", "start_pos", "end_pos").agg(F.min(F.struct("target_id", "gene")).alias("target"))
+    lowest = F.min(F.struct("target_id", "gene"))
+    ranges = targets.rows.groupBy("contig", "start_pos", "end_pos").agg(lowest.alias("target"))
     points = sites.withColumns({"start_pos": F.col("pos"), "end_pos": F.col("pos") + 1})
     candidates = (
         RangeIndex(ranges)

@@ -75,7 +75,9 @@ def segment_logr_baf(informative: DataFrame, penalty: float = 2.3, baf_weight: f
     )
 
 
-def call_copy_states(points: DataFrame, levels: Mapping[str, float] = STATE_LEVELS, change_cost: float = 0.37) -> DataFrame:
+def call_copy_states(
+    points: DataFrame, levels: Mapping[str, float] = STATE_LEVELS, change_cost: float = 0.37
+) -> DataFrame:
     """Label each point with a ``copy_state`` near its centered logR, favoring long stretches of one state."""
     called = with_cheapest_states(centered(points), target_ordering(), "log_r", levels, change_cost)
     return called.select("tumor_id", "target_id", "log_r", F.col("state").alias("copy_state"))
@@ -105,9 +107,10 @@ def copy_level_clusters(points: DataFrame, n_levels: int = 4) -> DataFrame:
     distinct = points.groupBy("tumor_id", "log_r").agg(F.count("*").alias("n_points"))
     ranks = ranked_values(distinct, ["tumor_id"], "log_r")
     log_r, n_points = F.col("log_r"), F.col("n_points")
+    rank_bucket = bin_of(F.col("n_up_to") * _BUCKETS_BY_RANK, F.col("n_values"))
     buckets = (
         distinct.join(ranks, ["tumor_id", "log_r"])
-        .groupBy("tumor_id", F.floor(log_r * _BUCKETS_PER_UNIT), bin_of(F.col("n_up_to") * _BUCKETS_BY_RANK, F.col("n_values")))
+        .groupBy("tumor_id", F.floor(log_r * _BUCKETS_PER_UNIT), rank_bucket)
         .agg(F.array(F.min(log_r), F.sum(n_points), F.sum(log_r * n_points)).alias("bucket"))
         .groupBy("tumor_id")
         .agg(F.sort_array(F.collect_list("bucket")).alias("buckets"))
@@ -117,7 +120,8 @@ def copy_level_clusters(points: DataFrame, n_levels: int = 4) -> DataFrame:
     return (
         with_pair_values(points, levels)
         .withColumn("level_no", F.size(F.filter("floors", lambda floor: floor <= log_r)))
-        .select("tumor_id", "target_id", "log_r", "level_no", F.element_at("centers", F.col("level_no")).alias("center"))
+        .withColumn("center", F.element_at("centers", F.col("level_no")))
+        .select("tumor_id", "target_id", "log_r", "level_no", "center")
     )
 
 

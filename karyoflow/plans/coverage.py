@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from karyoflow.functions.contigs import bin_of
 from karyoflow.functions.ratios import log_ratio
-from karyoflow.operators.cohort import ROLES, Cohort, for_each_sample, of_samples, sample_ids_in
+from karyoflow.operators.cohort import ROLES, Cohort, of_samples, sample_ids_in, with_zeros
 from karyoflow.operators.depth import LOCUS, depth_at, depth_runs, pair_depth_runs
 from karyoflow.operators.intervals import merge_pieces, merge_ranges, stitch, width
 from karyoflow.operators.ordering import BLOCK_ROWS, Ordering, with_running_sum
@@ -23,9 +23,7 @@ def locus_depth(reads: DataFrame, loci: LocusIndex, sample_ids: Iterable[int], s
     """The given samples' ``depth`` at every locus; 0 where uncovered, unless ``skip_empty``."""
     sample_ids = list(sample_ids)
     covered = depth_at(of_samples(reads, sample_ids), loci)
-    if skip_empty:
-        return covered
-    return for_each_sample(loci.loci, sample_ids).join(covered, ["sample_id", *LOCUS], "left").fillna(0, ["depth"])
+    return covered if skip_empty else with_zeros(covered, loci.loci, LOCUS, sample_ids)
 
 
 def depth_track(reads: DataFrame) -> DataFrame:
@@ -115,5 +113,4 @@ def target_coverage(reads: DataFrame, targets: Targets, breadth_depth: int = 10)
     figures = ["read_count", "mean_depth", "min_depth", "max_depth", breadth]
     covered = depths.join(pieces.groupBy(*keys).agg(F.count("*").alias("read_count")), keys)
     ranges = targets.rows.withColumnsRenamed({"start_pos": "range_start", "end_pos": "range_end"})
-    every = for_each_sample(ranges, sample_ids_in(reads)).join(covered, keys, "left")
-    return every.select("sample_id", "target_id", *figures).fillna(0)
+    return with_zeros(covered, ranges, RANGE, sample_ids_in(reads)).select("sample_id", "target_id", *figures)

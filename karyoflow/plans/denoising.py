@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 
 from karyoflow.errors import TooManyRowsError
 from karyoflow.functions.ratios import log_ratio
-from karyoflow.operators.cohort import Cohort, for_each_sample, of_samples, sample_ids_in, with_pair_values, with_sample_number
+from karyoflow.operators.cohort import (
+    Cohort,
+    of_samples,
+    sample_ids_in,
+    with_pair_values,
+    with_sample_number,
+    with_zeros,
+)
 from karyoflow.operators.genome import gc_aggregates, genome_pieces
 from karyoflow.operators.sizing import collect_bounded, local_table
 from karyoflow.operators.statistics import gram_matrix
@@ -15,15 +22,16 @@ from karyoflow.storage.scratch import materialize
 
 MAX_PATTERN_NORMALS = 4096
 _NO_VARIATION = 1e-20
+_COUNTS = ["sample_id", "target_id", "read_count"]
 
 
 def coverage_shares(reads: DataFrame, targets: Targets, cohort: Cohort) -> DataFrame:
     """Each autosomal target's ``share`` of a sample's read counts, for the samples that have any."""
     autosomal = targets.autosomal()
-    counts = materialize(autosomal.read_counts(of_samples(reads, cohort.samples)).select("sample_id", "target_id", "read_count"))
+    counts = materialize(autosomal.read_counts(of_samples(reads, cohort.samples)).select(*_COUNTS))
     totals = collect_bounded(counts.groupBy("sample_id").agg(F.sum("read_count")), len(cohort.samples), "samples")
     return (
-        _with_zeros(counts, autosomal, [sample_id for sample_id, _ in totals])
+        with_zeros(counts, autosomal.rows, ["target_id"], [sample_id for sample_id, _ in totals])
         .join(F.broadcast(local_table(cohort.spark, totals, "sample_id long, total long")), "sample_id")
         .select("sample_id", "target_id", (F.col("read_count") / F.col("total")).alias("share"))
     )
@@ -42,11 +50,6 @@ def logr_against_panel(shares: DataFrame, panel: DataFrame, cohort: Cohort) -> D
     )
 
 
-def _with_zeros(counts: DataFrame, targets: Targets, sample_ids: list[int]) -> DataFrame:
-    every = for_each_sample(targets.rows.select("target_id"), sample_ids)
-    return every.join(counts, ["sample_id", "target_id"], "left").fillna(0, ["read_count"])
-
-
 def pca_denoised_logr(reads: DataFrame, targets: Targets, cohort: Cohort) -> DataFrame:
     """Each tumor's log coverage relative to the normals, before and after removing their main pattern.
 
@@ -74,7 +77,8 @@ def _residuals(reads: DataFrame, targets: Targets, normal_ids: list[int], tumor_
     sample_ids = normal_ids + tumor_ids
     level = F.log2(F.col("read_count") + 1)
     baseline = F.avg(F.when(F.col("sample_id").isin(normal_ids), level)).over(Window.partitionBy("target_id"))
-    counts = _with_zeros(targets.read_counts(of_samples(reads, sample_ids)), targets, sample_ids)
+    covered = targets.read_counts(of_samples(reads, sample_ids)).select(*_COUNTS)
+    counts = with_zeros(covered, targets.rows, ["target_id"], sample_ids)
     relative = materialize(counts.select("sample_id", "target_id", (level - baseline).alias("log_r")))
     means = relative.groupBy("sample_id").agg(F.avg("log_r").alias("mean"))
     centered = relative.join(F.broadcast(means), "sample_id").withColumn("log_r", F.col("log_r") - F.col("mean"))

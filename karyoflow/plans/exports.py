@@ -73,7 +73,8 @@ def write_caller_inputs(reads: DataFrame, sites: LocusIndex, cohort: Cohort, out
 
 def logr_matrix(reads: DataFrame, loci: LocusIndex, cohort: Cohort) -> DataFrame:
     """One row per covered locus, with arrays that hold a logR for each pair by ascending ``tumor_id``."""
-    rows = pair_depth_at(reads, loci, cohort).groupBy(*LOCUS).agg(F.collect_list(F.struct("tumor_id", "log_r")).alias("seen"))
+    seen = F.collect_list(F.struct("tumor_id", "log_r"))
+    rows = pair_depth_at(reads, loci, cohort).groupBy(*LOCUS).agg(seen.alias("seen"))
     unseen = F.transform(
         F.array_except(F.lit(list(cohort.pairs)).cast("array<long>"), "seen.tumor_id"),
         lambda tumor_id: F.struct(tumor_id.alias("tumor_id"), F.lit(None).cast("double").alias("log_r")),
@@ -91,7 +92,8 @@ def logr_matrix(reads: DataFrame, loci: LocusIndex, cohort: Cohort) -> DataFrame
 def write_logr_matrix(matrix: DataFrame, cohort: Cohort, out_dir: str) -> int:
     """Write a `logr_matrix` as the two `MATRICES`, each under a line that names the pairs' columns."""
     titles = "\t".join(["locus", *map(str, cohort.pairs)])
-    headers = local_table(cohort.spark, [(0, name, titles) for name in MATRICES], "ordinal long, name string, line string")
+    first_lines = [(0, name, titles) for name in MATRICES]
+    headers = local_table(cohort.spark, first_lines, "ordinal long, name string, line string")
     entries = [
         F.struct(F.lit(name).alias("name"), tsv_line(locus_label(), F.transform(name, value_text)).alias("line"))
         for name in MATRICES

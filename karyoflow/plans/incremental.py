@@ -51,10 +51,11 @@ class CatalogStore:
             .when(F.col("line_text").isNull() | ~vcf.is_record(), "malformed_line")
             .when(vcf.field("ID") != F.col("variant_id"), "other_id")
         )
-        judged = updates.withColumn("problem", problem)
-        self.quarantine.append(batch_id, judged.where(F.col("problem").isNotNull()))
-        valid = judged.where(F.col("problem").isNull()).withColumn("line_text", F.when(kind == "put", F.col("line_text")))
-        return self._entries.merge(batch_id, self._winners(valid))
+        checked = updates.withColumn("problem", problem)
+        self.quarantine.append(batch_id, checked.where(F.col("problem").isNotNull()))
+        valid = checked.where(F.col("problem").isNull())
+        entries = valid.withColumn("line_text", F.when(kind == "put", F.col("line_text")))
+        return self._entries.merge(batch_id, self._winners(entries))
 
     def read(self) -> DataFrame:
         """The current records, whether each is ``kept`` as non-intronic, and the update behind it."""

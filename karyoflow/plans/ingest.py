@@ -38,9 +38,10 @@ class ReadStore:
             logger.info("all files are loaded already")
             return False
         scan = scan_bam(new, split_bytes)
-        contig = strip_chr("contig")
-        reads = scan.alignments().withColumns(
-            {"end_pos": F.when(is_mapped(), end_position()), "contig": F.when(contig == "", _EMPTY_NAME).otherwise(contig)}
+        reads = (
+            scan.alignments()
+            .withColumns({"end_pos": F.when(is_mapped(), end_position()), "contig": strip_chr("contig")})
+            .replace("", _EMPTY_NAME, "contig")
         )
         with self._table.adding(uuid.uuid4().hex) as path:
             reads.write.partitionBy("sample_id", "contig").parquet(path)

@@ -99,11 +99,12 @@ def sex_adjusted_logr(reads: DataFrame, loci: LocusIndex, cohort: Cohort) -> Dat
         stated = (cohort.samples[key].sex for key in sample_ids if key in cohort.samples)
         return next((sex for sex in stated if sex in ("XX", "XY")), None)
 
-    sexes = [(tumor_id, sex_of(normal_id, tumor_id)) for tumor_id, normal_id in cohort.pairs.items()]
+    pairs = [(tumor_id, sex_of(normal_id, tumor_id)) for tumor_id, normal_id in cohort.pairs.items()]
+    sexes = local_table(cohort.spark, pairs, "tumor_id long, sex string")
     sex, contig = F.col("sex"), F.col("contig")
     single_copy = (sex == "XY") & contig.isin("X", "x", "Y", "y")
     return (
-        with_pair_values(pair_depth_at(reads, loci, cohort), local_table(cohort.spark, sexes, "tumor_id long, sex string"))
+        with_pair_values(pair_depth_at(reads, loci, cohort), sexes)
         .where(~(sex.eqNullSafe("XX") & contig.isin("Y", "y")))
         .withColumn("adjusted_log_r", F.col("log_r") - F.when(single_copy, 1).otherwise(0))
         .select("tumor_id", *LOCUS, "sex", "log_r", "adjusted_log_r")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from karyoflow.functions.ratios import allele_depth, alt_copies, baf, copy_state
 from karyoflow.operators.depth import LOCUS
 from karyoflow.operators.ordering import with_neighbors
 from karyoflow.operators.targets import centered, target_ordering
-from karyoflow.storage.scratch import materialize_measured
+from karyoflow.storage.scratch import materialize, materialize_measured
 
 logger = logging.getLogger(__name__)
 
@@ -24,7 +24,6 @@ COPY_STATES = ["loss", "neutral", "gain"]
 # One position in this many is held out. Splitting by position keeps a place out of training in all samples.
 HOLD_OUT_EVERY = 5
 
-_TYPICAL_DEPTH = 30
 _NEIGHBORHOODS = (2, 6)
 
 
@@ -46,7 +45,7 @@ class Classified:
 def genotype_model(counts: DataFrame, array_genotypes: DataFrame) -> Classified:
     """Call genotypes from ``ref_count`` and ``alt_count``, trained on an array's unambiguous calls.
 
-    The model is multinomial naive Bayes: each genotype has a prior and a rate of alternate reads.
+    The model is a small decision tree, which learns limits for BAF that depend on the allele depth.
     """
     site = ["sample_id", *LOCUS]
     calls = array_genotypes.where(F.col("alt_copies").isin(GENOTYPES)).withColumn("contig", strip_chr("contig"))
@@ -54,10 +53,8 @@ def genotype_model(counts: DataFrame, array_genotypes: DataFrame) -> Classified:
     return _classify(
         rows.withColumn("held_out", F.col("pos") % HOLD_OUT_EVERY == 0),
         GENOTYPES,
-        NaiveBayes(weightCol="weight"),
-        features=[F.col("ref_count"), F.col("alt_count")],
-        # Without this a few extremely deep sites, or one wrong label at them, would set the rates.
-        weight=F.least(F.lit(1.0), _TYPICAL_DEPTH / allele_depth()),
+        DecisionTreeClassifier(maxDepth=4, maxBins=128, minWeightFractionPerNode=0.003, seed=0),
+        features=[baf(), allele_depth()],
         rule=alt_copies(baf()),
     )
 
@@ -85,9 +82,8 @@ def copy_state_model(points: DataFrame, assay_copies: DataFrame) -> Classified:
     return _classify(
         described.join(labels, point, "left").withColumn("held_out", F.col("start_pos") % HOLD_OUT_EVERY == 0),
         COPY_STATES,
-        LogisticRegression(weightCol="weight", regParam=0.001, maxIter=25, tol=1e-4),
+        LogisticRegression(regParam=0.001, maxIter=25, tol=1e-4),
         features=[F.col("log_r"), *(F.col(name) for name in described.columns if name not in points.columns)],
-        weight=F.lit(1.0),
         rule=copy_state("log_r"),
     )
 
@@ -98,44 +94,50 @@ def _agreed(calls: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return agreed.where(F.col("label").isNotNull())
 
 
-def _classify(
-    rows: DataFrame, classes: list, estimator: Estimator, features: Sequence[Column], weight: Column, rule: Column
-) -> Classified:
+def _classify(rows: DataFrame, classes: list, estimator: Estimator, features: list[Column], rule: Column) -> Classified:
     """Train on the rows with a ``label`` that are not ``held_out``, and predict all rows."""
     label = F.col("label")
-    in_training, in_test = label.isNotNull() & ~F.col("held_out"), label.isNotNull() & F.col("held_out")
-    stored, seen = materialize_measured(
+    parts = {"training": label.isNotNull() & ~F.col("held_out"), "test": label.isNotNull() & F.col("held_out")}
+
+    def hits(call: Column) -> dict[str, Column]:
+        return {part: F.count_if(member & (call == label)) for part, member in parts.items()}
+
+    stored, by_rule = materialize_measured(
         rows,
-        n_rarest=F.least(*(F.count_if(in_training & (label == name)) for name in classes)),
-        n_training=F.count_if(in_training),
-        n_test=F.count_if(in_test),
-        rule_training=F.count_if(in_training & (rule == label)),
-        rule_test=F.count_if(in_test & (rule == label)),
+        n_rarest=F.least(*(F.count_if(parts["training"] & (label == name)) for name in classes)),
+        n_training=F.count_if(parts["training"]),
+        n_test=F.count_if(parts["test"]),
+        **hits(rule),
     )
-    rule_confidence = (seen["rule_training"] + 1) / (seen["n_training"] + len(classes))
+    rule_confidence = (by_rule["training"] + 1) / (by_rule["n_training"] + len(classes))
     called = stored.withColumns({"predicted": rule, "confidence": F.lit(rule_confidence)})
-    learned, n_right = False, seen["rule_test"]
-
-    if seen["n_rarest"]:
-        examples = stored.withColumns(
-            {
-                "features": array_to_vector(F.array(*features).cast("array<double>")),
-                "class_no": (F.array_position(F.lit(classes), label) - 1).cast("double"),
-                "weight": weight,
-            }
-        )
-        model = estimator.fit(examples.where(in_training), {estimator.labelCol: "class_no"})
-        scored = model.transform(examples).select(
-            *stored.columns,
-            F.lit(classes)[F.col("prediction").cast("int")].alias("predicted"),
-            F.array_max(vector_to_array("probability")).alias("confidence"),
-        )
-        is_right = F.col("predicted") == label
-        training_hits, test_hits = scored.agg(F.count_if(in_training & is_right), F.count_if(in_test & is_right)).first()
-        if training_hits >= seen["rule_training"]:
-            called, learned, n_right = scored, True, test_hits
-
-    n_test = seen["n_test"]
-    accuracy, rule_accuracy = (n_right / n_test, seen["rule_test"] / n_test) if n_test else (None, None)
-    logger.info("accuracy on %d held-out rows: %s (fixed rule: %s, learned: %s)", n_test, accuracy, rule_accuracy, learned)
+    learned, n_right = False, by_rule["test"]
+    if by_rule["n_rarest"]:
+        predictions = _fit_and_predict(stored, parts["training"], classes, estimator, features)
+        predictions, by_model = materialize_measured(predictions, **hits(F.col("predicted")))
+        if by_model["training"] >= by_rule["training"]:
+            called, learned, n_right = predictions, True, by_model["test"]
+
+    n_test = by_rule["n_test"]
+    accuracy, rule_accuracy = (n_right / n_test, by_rule["test"] / n_test) if n_test else (None, None)
+    logger.info("accuracy on %d held-out rows: %s, by the fixed rule: %s", n_test, accuracy, rule_accuracy)
     return Classified(called, learned, n_test, accuracy, rule_accuracy)
+
+
+def _fit_and_predict(
+    rows: DataFrame, in_training: Column, classes: list, estimator: Estimator, features: list[Column]
+) -> DataFrame:
+    values = F.array(*features).cast("array<double>")
+    # Equal examples are counted, not repeated: billions of sites have few distinct read counts.
+    examples = (
+        rows.where(in_training)
+        .groupBy(values.alias("features"), (F.array_position(F.lit(classes), F.col("label")) - 1).alias("label"))
+        .count()
+        .withColumn("features", array_to_vector("features"))
+    )
+    model = estimator.fit(materialize(examples), {estimator.weightCol: "count"})
+    return model.transform(rows.withColumn("features", array_to_vector(values))).select(
+        *rows.columns,
+        F.lit(classes)[F.col("prediction").cast("int")].alias("predicted"),
+        F.array_max(vector_to_array("probability")).alias("confidence"),
+    )

@@ -18,6 +18,7 @@ from karyoflow.operators.cohort import with_pair_values
 from karyoflow.operators.tasks import spread
 from karyoflow.storage.scratch import materialize
 
+# The grid's first value, last value and step, in hundredths.
 PURITY_PERCENT = (20, 100, 1)
 PLOIDY_PERCENT = (150, 500, 2)
 
@@ -29,7 +30,10 @@ _BAF_FLOOR = 0.015
 # Doubling all copy numbers, or lowering purity, always fits at least as well. Charging for each copy
 # gained or lost prefers the simplest history among explanations that fit alike.
 _COST_PER_CHANGE = 1.0
+# Beyond this squared misfit a segment's cost grows only slowly, so no single one decides the fit.
 _OUTLIER_SCALE = 8.0
+# Even a region that a pure tumor has lost catches a few misplaced reads.
+_STRAY_COPIES = 0.01
 
 
 def allele_specific_copy_number(segments: DataFrame) -> DataFrame:
@@ -45,15 +49,12 @@ def allele_specific_copy_number(segments: DataFrame) -> DataFrame:
     changes = F.abs(F.col("major_copies") - 1) + F.abs(F.col("minor_copies") - 1)
     cost = _OUTLIER_SCALE / 2 * F.log1p(F.col("misfit") / _OUTLIER_SCALE) + _COST_PER_CHANGE * changes
     explained = F.when(F.col("misfit") <= 9, F.col("n_sites")).otherwise(0)
+    preference = F.struct(F.round("cost", 6), -F.col("purity"), "ploidy")
     fits = (
         scored.groupBy("tumor_id", "purity", "ploidy")
         .agg(F.sum(cost).alias("cost"), (F.sum(explained) / F.sum("n_sites")).alias("goodness_of_fit"))
         .groupBy("tumor_id")
-        .agg(
-            F.min_by(
-                F.struct("purity", "ploidy", "goodness_of_fit"), F.struct(F.round("cost", 6), -F.col("purity"), "ploidy")
-            ).alias("best")
-        )
+        .agg(F.min_by(F.struct("purity", "ploidy", "goodness_of_fit"), preference).alias("best"))
         .select("tumor_id", "best.*")
     )
     return _with_copies(with_pair_values(observed, fits)).select(
@@ -83,6 +84,7 @@ def _observations(segments: DataFrame) -> DataFrame:
     return with_pair_values(segments, segments.groupBy("tumor_id").agg(average.alias("average"))).withColumns(
         {
             "log_r": F.col("mean_log_r") - F.col("average"),
+            "ratio": F.pow(2.0, F.col("mean_log_r") - F.col("average")),
             "major_baf": 0.5 + F.when(is_imbalanced, F.sqrt(imbalance)).otherwise(0),
             "log_r_variance": _LOG_RATIO_VARIANCE / n_reads + _LOG_RATIO_FLOOR**2,
             "baf_variance": 0.25 / n_reads + _BAF_FLOOR**2,
@@ -91,20 +93,26 @@ def _observations(segments: DataFrame) -> DataFrame:
 
 
 def _with_copies(segments: DataFrame) -> DataFrame:
-    """At each row's purity and ploidy: the nearest whole copy numbers, and their squared ``misfit``."""
+    """At each row's purity and ploidy: the nearest whole copy numbers, and their squared ``misfit``.
+
+    LogR decides the total, and BAF how it divides between the alleles.
+    """
     purity, frequency = F.col("purity"), F.col("major_baf")
+    total, minor = F.col("total_copies"), F.col("minor_copies")
 
-    def per_cell(tumor_copies: Column, normal_copies: int) -> Column:
-        return (1 - purity) * normal_copies + purity * tumor_copies
+    def per_cell(in_tumor: Column, in_normal: int) -> Column:
+        return purity * in_tumor + (1 - purity) * in_normal
 
-    def whole(share: Column) -> Column:
-        copies = F.pow(2.0, "log_r") * per_cell(F.col("ploidy"), 2) * share
-        return F.greatest(F.floor((copies - (1 - purity)) / purity + 0.5), F.lit(0)).cast("int")
+    def in_tumor(copies_per_cell: Column, in_normal: int) -> Column:
+        return F.greatest(F.rint((copies_per_cell - (1 - purity) * in_normal) / purity), F.lit(0)).cast("long")
 
-    major, minor = F.col("major_copies"), F.col("minor_copies")
-    total = F.greatest(per_cell(major + minor, 2), F.lit(0.01))
-    log_r_error = F.col("log_r") - F.log2(total / per_cell(F.col("ploidy"), 2))
-    baf_error = frequency - per_cell(major, 1) / total
+    average = per_cell(F.col("ploidy"), 2)
+    expected = F.greatest(per_cell(total, 2), F.lit(_STRAY_COPIES))
+    log_r_error = F.col("log_r") - F.log2(expected / average)
+    baf_error = frequency - per_cell(total - minor, 1) / expected
     misfit = log_r_error * log_r_error / F.col("log_r_variance") + baf_error * baf_error / F.col("baf_variance")
-    called = segments.withColumns({"major_copies": whole(frequency), "minor_copies": whole(1 - frequency)})
-    return called.withColumn("misfit", misfit)
+    return (
+        segments.withColumn("total_copies", in_tumor(F.col("ratio") * average, 2))
+        .withColumn("minor_copies", F.least(in_tumor((1 - frequency) * expected, 1), F.shiftright(total, 1)))
+        .withColumns({"major_copies": total - minor, "misfit": misfit})
+    )

@@ -37,7 +37,8 @@ def with_verdicts(alignments: DataFrame, declared: DataFrame) -> DataFrame:
         .when(qual.isNotNull() & ~F.length(qual).eqNullSafe(F.length(seq)), "bad_qual")
         .otherwise("ok")
     )
-    placed = alignments.withColumn("bare_name", strip_chr("contig")).join(lengths.side, ["sample_id", "bare_name"], "left")
+    named = alignments.withColumn("bare_name", strip_chr("contig"))
+    placed = named.join(lengths.side, ["sample_id", "bare_name"], "left")
     return placed.select(*alignments.columns, verdict.alias("verdict"))
 
 
@@ -50,14 +51,14 @@ def validate_alignments(alignments: DataFrame, declared: DataFrame, out_dir: str
     files = Files(spark)
     tables = {name: f"{out_dir}/{name}" for name in ("accepted", "quarantine")}
     files.refuse_existing(tables.values())
-    judged = with_verdicts(alignments, declared)
+    checked = with_verdicts(alignments, declared)
     table = F.when(F.col("verdict").isin(ACCEPTED_VERDICTS), "accepted").otherwise("quarantine")
     with files.staging(out_dir) as staging:
-        judged.withColumn("table", table).write.partitionBy("table", "verdict").parquet(f"{staging}/rows")
+        checked.withColumn("table", table).write.partitionBy("table", "verdict").parquet(f"{staging}/rows")
         for name, path in tables.items():
             files.touch(f"{staging}/rows/table={name}/{DONE_MARKER}")
             files.rename(f"{staging}/rows/table={name}", path)
-    accepted, quarantine = (spark.read.schema(judged.schema).parquet(path) for path in tables.values())
+    accepted, quarantine = (spark.read.schema(checked.schema).parquet(path) for path in tables.values())
     return accepted.unionByName(quarantine).groupBy("sample_id", "verdict").agg(F.count("*").alias("n_rows"))
 
 

@@ -44,9 +44,8 @@ def mismatch_counts(reads: DataFrame, genome: DataFrame) -> DataFrame:
     Reads mostly agree with the genome, so they are compared in whole pieces first, then in short
     stretches, and only the stretches that differ are taken apart.
     """
-    chunks = genome.select(
-        "contig", bin_of("chunk_start", CHUNK).alias("bin"), byte_per_letter(F.col("bases"), F.lit(CHUNK)).alias("chunk")
-    )
+    chunk = byte_per_letter(F.col("bases"), F.lit(CHUNK))
+    chunks = genome.select("contig", bin_of("chunk_start", CHUNK).alias("bin"), chunk.alias("chunk"))
     expected = F.substr("chunk", (F.col("piece_start") % CHUNK + 1).cast("int"), F.length("piece_seq"))
     pieces = read_pieces(reads, CHUNK).join(chunks, ["bin", "contig"])
     parts = pieces.withColumns({"pos": F.col("piece_start"), "ref": expected, "alt": F.col("piece_seq")})

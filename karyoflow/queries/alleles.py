@@ -43,7 +43,8 @@ def fragment_allele_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def allelic_imbalance_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which a tumor has lost the balance of alleles that its normal has."""
     study = Study(spark, data_dir)
-    return alleles.allelic_imbalance_regions(alleles.informative_sites(study.reads(), study.snp_sites(), study.cohort()))
+    informative = alleles.informative_sites(study.reads(), study.snp_sites(), study.cohort())
+    return alleles.allelic_imbalance_regions(informative)
 
 
 def somatic_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

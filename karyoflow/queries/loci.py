@@ -18,7 +18,7 @@ def read_loci(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_loci(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each distinct token against each matched normal's contig lengths."""
+    """Check each distinct token against each matched normal's contig lengths."""
     study = Study(spark, data_dir)
     return loci.resolve_loci(study.loci_tokens(), study.contig_lengths(), study.cohort().pairs.values())
 

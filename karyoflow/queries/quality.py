@@ -50,7 +50,7 @@ def logr_noise(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_library_complexity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct fragments and places per sample, to judge whether more sequencing would pay."""
+    """Estimated distinct fragments and places per sample, to tell whether more sequencing would pay."""
     return quality.library_complexity(Study(spark, data_dir).reads())
 
 

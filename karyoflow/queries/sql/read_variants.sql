@@ -1,6 +1,6 @@
 WITH last_entries AS (
     SELECT file_name, line_no, split_part(entry, '=', 1) AS info_key, arg_max(entry, place) AS entry
-    FROM (SELECT file_name, line_no, unnest(entries) AS entry, generate_subscripts(entries, 1) AS place FROM vcf_records)
+    FROM (SELECT *, unnest(entries) AS entry, generate_subscripts(entries, 1) AS place FROM vcf_records)
     WHERE entry NOT IN ('', '.')
     GROUP BY 1, 2, 3
 ), infos AS (

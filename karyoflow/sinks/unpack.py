@@ -78,7 +78,8 @@ def unpack_bam_files(files: DataFrame, folder: str) -> DataFrame:
     storage = Files(files.sparkSession)
     storage.make_folder(folder)
     rows = files.select("file_id", "sample_id", "file_name", "file_bytes")
-    return materialize(map_rows(rows, partial(_write_file, folder=storage.qualify(folder)), FILE_SCHEMA))
+    write = partial(_write_file, folder=storage.qualify(folder))
+    return materialize(map_rows(rows, write, FILE_SCHEMA, batch_rows=4))
 
 
 def _write_file(file: Record, folder: str) -> Iterator[Record]:

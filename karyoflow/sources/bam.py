@@ -96,6 +96,8 @@ def scan_bam(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> BamScan:
     headers, seen = materialize_measured(map_rows(listed, _inspect_file, _HEADER_SCHEMA), n_bytes=F.sum("size"))
     n_bytes = seen["n_bytes"] or 0
     n_tasks = min(max(n_bytes // split_bytes + 1, cores), n_bytes // _MIN_TASK_BYTES + 1)
+    # Where files are few, smaller splits keep the largest of them from holding up one task.
+    split_bytes = min(split_bytes, max(n_bytes // (4 * cores), _MIN_TASK_BYTES))
 
     unchecked = (
         headers.where(F.col("problem").isNull())

@@ -13,7 +13,9 @@ SCHEMAS = {
     "sample_sheet": "sample_id long, case_id long, sample_role string, normal_id long, sex string",
     "contig_dicts": "sample_id long, contig string, contig_length long",
     "vcf_lines": _LINES,
-    "vcf_updates": "update_id long, variant_id string, change_kind string, line_text string, published_at timestamp_ntz",
+    "vcf_updates": (
+        "update_id long, variant_id string, change_kind string, line_text string, published_at timestamp_ntz"
+    ),
     "loci_lines": _LINES,
     "fasta_records": "record_id long, record_text string",
     "capture_targets": "target_id long, contig string, start_pos long, end_pos long, gene string",

@@ -4,8 +4,11 @@ Totals per sample and hour are few and live in Spark's state store. State per lo
 row grows without end, so it lives in tables instead and the executors stay stateless.
 """
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from karyoflow.functions import cigar
 from karyoflow.functions.alignments import is_mapped
@@ -19,6 +22,7 @@ from karyoflow.sources.tables import SCHEMAS
 from karyoflow.storage.batches import AppendTable, MergeTable
 from karyoflow.streaming.job import StreamJob, latest_by
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _SPAN = ["sample_id", "contig", "start_pos", "end_pos", "loaded_at"]
 
 
@@ -48,7 +52,9 @@ class LiveLogR(StreamJob):
 
     @staticmethod
     def _add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("sample_id", *LOCUS).agg(F.sum("depth").alias("depth"), F.max("loaded_at").alias("loaded_at"))
+        return rows.groupBy("sample_id", *LOCUS).agg(
+            F.sum("depth").alias("depth"), F.max("loaded_at").alias("loaded_at")
+        )
 
 
 class ReadLanding(StreamJob):
@@ -84,15 +90,26 @@ class HourlyYield(StreamJob):
     input_schema = SCHEMAS["aligned_reads"]
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, path: str, late_after_hours: int = 2):
+    def __init__(self, spark: SparkSession, path: str, late_after_hours: int = 2, state_partitions: int = 8):
         super().__init__(spark, path)
         self._late_after_hours = late_after_hours
+        self._state_partitions = state_partitions
         schema = (
             "sample_id long, hour_start timestamp_ntz, n_rows long, n_mapped long, covered_bases long, n_late long, "
             "batch_no long"
         )
         self._hours = MergeTable(spark, f"{path}/hours", schema, latest_by(["sample_id", "hour_start"]))
 
+    def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
+        # A query keeps the setting that it starts with, and every partition saves state files after
+        # every batch. A number that suits the reads would be far too large for these totals.
+        usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
+        self.spark.conf.set(_SHUFFLE_PARTITIONS, self._state_partitions)
+        try:
+            return super().start(stream, **trigger)
+        finally:
+            self.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+
     def transform(self, stream: DataFrame) -> DataFrame:
         due = F.col("sequenced_at") + F.make_dt_interval(hours=F.lit(self._late_after_hours))
         return (
@@ -138,8 +155,8 @@ class TargetReadiness(StreamJob):
 
     def store(self, batch: DataFrame, number: int) -> None:
         self._fragments.append(str(number), self._first_arrivals(self._index.overlapping(batch)))
-        touched = self._fragments.read_batch(str(number)).select(*self._PLACE).distinct()
-        fragments = self._first_arrivals(self._fragments.read().join(touched, self._PLACE, "left_semi"))
+        arrived = self._fragments.read_batch(str(number))
+        fragments = self._first_arrivals(of_samples(self._fragments.read(), sample_ids_in(arrived)))
         # Spark cuts a ranking off at such a limit within each task, so a deep target is no burden.
         rank = F.row_number().over(Window.partitionBy(*self._PLACE).orderBy("loaded_at"))
         ready = fragments.withColumn("rank", rank).where(F.col("rank") == self._enough)
@@ -147,6 +164,7 @@ class TargetReadiness(StreamJob):
             fragments.groupBy(*self._PLACE)
             .agg(F.count("loaded_at").alias("n_fragments"))
             .join(ready.select(*self._PLACE, F.col("loaded_at").alias("ready_at")), self._PLACE, "left")
+            .join(arrived.select(*self._PLACE).distinct(), self._PLACE, "left_semi")
         )
         self._status.merge(str(number), status.withColumn("batch_no", F.lit(number).cast("long")))
 

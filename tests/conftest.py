@@ -37,7 +37,10 @@ def configure(spark):
         def change(settings):
             for key, value in settings.items():
                 previous = spark.conf.get(key, None)
-                undo.callback(spark.conf.unset, key) if previous is None else undo.callback(spark.conf.set, key, previous)
+                if previous is None:
+                    undo.callback(spark.conf.unset, key)
+                else:
+                    undo.callback(spark.conf.set, key, previous)
                 spark.conf.set(key, value)
 
         yield change

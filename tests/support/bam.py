@@ -85,7 +85,9 @@ def decode(content):
             return None
         stream = io.BytesIO(data[4:])
         stream.read(_take(stream, "i"))
-        contigs = [(stream.read(_take(stream, "i"))[:-1].decode(), _take(stream, "i")) for _ in range(_take(stream, "i"))]
+        contigs = [
+            (stream.read(_take(stream, "i"))[:-1].decode(), _take(stream, "i")) for _ in range(_take(stream, "i"))
+        ]
         records = []
         while stream.tell() < len(data) - 4:
             records.append(_decode_record(io.BytesIO(_take(stream, f"{_take(stream, 'i')}s")), contigs))

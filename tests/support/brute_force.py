@@ -18,7 +18,9 @@ def segments(values, penalty):
     for end in range(1, len(values) + 1):
         errors = [((values[start:end] - values[start:end].mean(axis=0)) ** 2).sum() for start in range(end)]
         best.append(
-            cheapest([(cost + error + penalty, count + 1, (*cuts, end)) for (cost, count, cuts), error in zip(best, errors)])
+            cheapest(
+                [(cost + error + penalty, count + 1, (*cuts, end)) for (cost, count, cuts), error in zip(best, errors)]
+            )
         )
     cuts = best[-1][2]
     return [slice(start, end) for start, end in zip(cuts, cuts[1:])]
@@ -46,7 +48,9 @@ def least_cluster_error(values, n_levels):
     error = {(a, b): values[a:b].var() * (b - a) for b in range(len(values) + 1) for a in range(b)}
     best = [0.0] + [np.inf] * len(values)
     for _ in range(n_levels):
-        best = [min([best[end], *(best[start] + error[start, end] for start in range(end))]) for end in range(len(best))]
+        best = [
+            min([best[end], *(best[start] + error[start, end] for start in range(end))]) for end in range(len(best))
+        ]
     return best[-1]
 
 

@@ -21,7 +21,9 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in SCHEMAS:
         path = Path(data_dir, f"{name}.parquet")
-        connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{path / '*.parquet' if path.is_dir() else path}')")
+        connection.execute(
+            f"CREATE VIEW {name} AS FROM read_parquet('{path / '*.parquet' if path.is_dir() else path}')"
+        )
     return connection
 
 
@@ -34,7 +36,9 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows in any order. Real numbers may differ by `TOLERANCE`."""
     assert actual.column_names == expected.column_names
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
-    exact = [field.name for field in actual.schema if not (pa.types.is_floating(field.type) or pa.types.is_nested(field.type))]
+    exact = [
+        field.name for field in actual.schema if not (pa.types.is_floating(field.type) or pa.types.is_nested(field.type))
+    ]
     actual, expected = (table.sort_by([(name, "ascending") for name in exact]) for table in (actual, expected))
     for name in actual.column_names:
         _assert_same_values(name, actual[name].combine_chunks(), expected[name].combine_chunks())

@@ -90,7 +90,9 @@ def _bases(contig: str, start: int, end: int) -> str:
 
 
 def _sites() -> list[tuple[str, int]]:
-    return [(contig, pos) for contig, start in DEEP + SHALLOW for pos in range(start, start + REGION + 60) if pos % 8 == 0]
+    return [
+        (contig, pos) for contig, start in DEEP + SHALLOW for pos in range(start, start + REGION + 60) if pos % 8 == 0
+    ]
 
 
 def _copies(sample: int, contig: str, pos: int) -> int:
@@ -105,7 +107,8 @@ def _reads(rng: random.Random) -> list[dict]:
             alt_share = {}
             for pos in range(start, start + len(genome)):
                 if pos % 8 == 0:
-                    alt_share[pos] = [0, 0.88 if sample == 2 and contig != "10" else 0.5, 0.97][_copies(sample, contig, pos)]
+                    heterozygous = 0.88 if sample == 2 and contig != "10" else 0.5
+                    alt_share[pos] = [0, heterozygous, 0.97][_copies(sample, contig, pos)]
                 elif pos % 37 == 0 and sample in (2, 5):
                     alt_share[pos] = 0.4
             for _ in range(rng.randrange(70, 130) if (contig, start) in DEEP else rng.randrange(4)):
@@ -117,7 +120,9 @@ def _reads(rng: random.Random) -> list[dict]:
                     pos += length if kind in "MDN=X" else 0
                 qual = "".join(rng.choice("IIIII54#") for _ in seq)
                 mapq, group = rng.choice([60] * 12 + [0, 19, 20, 254, 255]), rng.choice(["a", "b", "", None])
-                values = [f"r{rng.randrange(400)}", rng.choice(FLAGS), "chr" + contig, first, mapq, cigar, seq, qual, group]
+                values = [
+                    f"r{rng.randrange(400)}", rng.choice(FLAGS), "chr" + contig, first, mapq, cigar, seq, qual, group
+                ]
                 reads.append({"sample_id": sample, **dict(zip(bam.FIELDS, values, strict=True))})
     return reads
 
@@ -148,11 +153,15 @@ def _spoiled(reads: list[dict], rng: random.Random) -> list[tuple]:
 
 def _lengths(sample: int) -> list[tuple[str, int]]:
     lengths = {"1": TILE + (40 if sample == 4 else 9000), "2": 3 * TILE, "10": 10_000, "X": 2000, "MT": 560}
-    return [("chr" + contig, lengths.get(contig, 900)) for contig in dict(DEEP + SHALLOW) if contig != "Y" or sample != 4]
+    return [
+        ("chr" + contig, lengths.get(contig, 900)) for contig in dict(DEEP + SHALLOW) if contig != "Y" or sample != 4
+    ]
 
 
 def _dictionaries() -> list[tuple]:
-    rows = [(sample, contig, length) for sample in (1, 2, 4, 5, 11) for contig, length in _lengths(sample)[: 9 + sample]]
+    rows = [
+        (sample, contig, length) for sample in (1, 2, 4, 5, 11) for contig, length in _lengths(sample)[: 9 + sample]
+    ]
     return [*rows, (1, "10", 10_020), (1, "empty", 0), (77, "MT", 700)]
 
 

@@ -79,7 +79,9 @@ def test_data_that_imitate_records_and_blocks_fool_no_split(spark, tmp_path):
 def test_rare_encodings(spark, tmp_path):
     steps_in_tag = b"CGBI" + struct.pack("<iIII", 3, 1 << 4, 5 << 4 | 2, 2 << 4)
     long_cigar = read(contig="chr1", cigar="3S8N", seq="ACG", tags=steps_in_tag)
-    others = [read(contig="chrX", cigar="2M", seq="AC", qual="Iğ"), read(contig=None, start_pos=None, cigar=None, flag=4)]
+    others = [
+        read(contig="chrX", cigar="2M", seq="AC", qual="Iğ"), read(contig=None, start_pos=None, cigar=None, flag=4)
+    ]
     found = scan(spark, tmp_path, {"rare": bam.encode(CONTIGS, [long_cigar, *others])})
     assert rows_of(found.alignments(), *bam.FIELDS) == values([{**long_cigar, "cigar": "1M5D2M"}, *others])
 
@@ -104,7 +106,9 @@ def test_damaged_files_give_nothing_and_name_their_problem(spark, tmp_path, spli
         "endless tag": bam.encode(CONTIGS, [read(contig="chr1", tags=b"XAZabc"), *records]),
     }
     found = scan(spark, tmp_path, {"good": good, **damaged}, split_bytes=split_bytes)
-    assert sorted(row.path.rsplit("/")[-1] for row in found.damaged().collect()) == sorted(f"{name}.bam" for name in damaged)
+    assert sorted(row.path.rsplit("/")[-1] for row in found.damaged().collect()) == sorted(
+        f"{name}.bam" for name in damaged
+    )
     assert rows_of(found.alignments(), *bam.FIELDS) == values(records)
     assert found.dictionaries().count() == len(CONTIGS)
 

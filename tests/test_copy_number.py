@@ -17,7 +17,9 @@ from tests.support.brute_force import grouped
 from tests.support.compare import close_to, rows_of, sql_rows
 from tests.support.frames import POINTS, alignments, read
 
-CENTERED_POINTS = "SELECT tumor_id, contig, start_pos, end_pos, target_id, centered_log_r FROM target_points ORDER BY ALL"
+CENTERED_POINTS = """
+    SELECT tumor_id, contig, start_pos, end_pos, target_id, centered_log_r FROM target_points ORDER BY ALL
+"""
 
 
 def test_segment_logr(spark, data_dir):
@@ -25,7 +27,9 @@ def test_segment_logr(spark, data_dir):
     for key, points in grouped(sql_rows(data_dir, CENTERED_POINTS), 2).items():
         starts, ends, _, values = zip(*points)
         for number, part in enumerate(brute_force.segments(values, 0.7), start=1):
-            expected.append((*key, number, min(starts[part]), max(ends[part]), len(values[part]), np.mean(values[part])))
+            expected.append(
+                (*key, number, min(starts[part]), max(ends[part]), len(values[part]), np.mean(values[part]))
+            )
     assert rows_of(copy_number.segment_logr(spark, data_dir)) == close_to(expected)
 
 
@@ -76,8 +80,12 @@ def test_gc_fit_with_too_few_distinct_contents(spark):
 
 
 def test_pca_denoised_logr(spark, data_dir):
-    roles = dict(sql_rows(data_dir, "SELECT sample_id, sample_role FROM sample_sheet SEMI JOIN mapped_reads USING (sample_id)"))
-    targets = [key for (key,) in sql_rows(data_dir, "SELECT target_id FROM valid_targets JOIN autosomes USING (contig)")]
+    roles = dict(
+        sql_rows(data_dir, "SELECT sample_id, sample_role FROM sample_sheet SEMI JOIN mapped_reads USING (sample_id)")
+    )
+    targets = [
+        key for (key,) in sql_rows(data_dir, "SELECT target_id FROM valid_targets JOIN autosomes USING (contig)")
+    ]
     counts = {row[:2]: row[2] for row in sql_rows(data_dir, "FROM target_counts")}
     levels = {sample: np.log2([counts.get((sample, target), 0) + 1 for target in targets]) for sample in roles}
     profiles = {sample: values - values.mean() for sample, values in levels.items()}
@@ -94,8 +102,12 @@ def test_pca_denoised_logr(spark, data_dir):
 @pytest.mark.parametrize("normal_ids", [[], [1, 3]])
 def test_pca_without_variation_among_the_normals(spark, normal_ids):
     counts = {1: [2, 4, 0], 3: [8, 14, 2], 2: [5, 1, 1]}
-    rows = [read(sample, "1", 100 * target) for sample in counts for target in range(3) for _ in range(counts[sample][target])]
-    targets = Targets(local_table(spark, [(n, "1", 100 * n, 100 * n + 5, None) for n in range(3)], SCHEMAS["capture_targets"]))
+    rows = [
+        read(sample, "1", 100 * target) for sample in counts for target in range(3) for _ in range(counts[sample][target])
+    ]
+    targets = Targets(
+        local_table(spark, [(n, "1", 100 * n, 100 * n + 5, None) for n in range(3)], SCHEMAS["capture_targets"])
+    )
     cohort = Cohort(spark, [Sample(2, "tumor"), *(Sample(key, "normal") for key in normal_ids)])
     found = denoising.pca_denoised_logr(mapped_reads(alignments(spark, rows)), targets, cohort).collect()
     assert len(found) == (3 if normal_ids else 0)

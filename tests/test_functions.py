@@ -17,7 +17,9 @@ def test_only_one_lower_case_prefix_is_stripped(spark):
 
 
 def test_contig_ranks(spark):
-    cases = {"1": 1, "007": 7, "x": 23, "Y": 24, "M": 25, "mT": 25, "1234567890": None, "1\n": None, "-1": None, "": None}
+    cases = {
+        "1": 1, "007": 7, "x": 23, "Y": 24, "M": 25, "mT": 25, "1234567890": None, "1\n": None, "-1": None, "": None
+    }
     assert evaluate(spark, contigs.contig_rank("value"), cases) == list(cases.values())
 
 

@@ -95,7 +95,9 @@ def test_library_complexity_is_within_five_percent(spark, data_dir):
 
 def test_downsampling_keeps_a_quarter_of_the_fragments_whole(spark, data_dir, tmp_path):
     found = rows_of(quality.downsample_reads(spark, data_dir, str(tmp_path)))
-    assert set(found) <= set(sql_rows(data_dir, "SELECT sample_id, read_name, count(*) FROM aligned_reads GROUP BY ALL"))
+    assert set(found) <= set(
+        sql_rows(data_dir, "SELECT sample_id, read_name, count(*) FROM aligned_reads GROUP BY ALL")
+    )
 
     kept = {row[:2] for row in found}
     query = "SELECT sample_id, grouping(contig), contig, read_name FROM aligned_reads GROUP BY 1, 4, ROLLUP (contig)"

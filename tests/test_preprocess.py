@@ -31,7 +31,9 @@ LINES = [
 def folder(tmp_path):
     """A tumor with a duplicate, a deletion and an unmapped read, and a normal with a soft clip."""
     samples = {
-        "tumor": [("2", 10, "3M", 0), ("2", 10, "1M", 1024), ("2", 9, "1M1D1M", 0), ("2", 10, "3M", 4), ("10", 5, "1M", 0)],
+        "tumor": [
+            ("2", 10, "3M", 0), ("2", 10, "1M", 1024), ("2", 9, "1M1D1M", 0), ("2", 10, "3M", 4), ("10", 5, "1M", 0)
+        ],
         "normal": [("2", 10, "3M", 0), ("2", 10, "2S3M", 0), ("X", 7, "1M", 0)],
     }
     for name, rows in samples.items():
@@ -113,8 +115,12 @@ def test_command_line_for_a_pair(spark, folder, capsys):
 
 
 def test_command_line_for_a_cohort(spark, folder, capsys):
-    (folder / "files.csv").write_text(f"file_id,sample_id,path\n1,5,{folder}/tumor.bam\n2,4,file://{folder}/normal.bam\n")
-    (folder / "sheet.csv").write_text("sample_id,case_id,sample_role,normal_id,sex\n4,1,normal,,\n5,1,tumor,4,\n6,1,tumor,4,\n")
+    (folder / "files.csv").write_text(
+        f"file_id,sample_id,path\n1,5,{folder}/tumor.bam\n2,4,file://{folder}/normal.bam\n"
+    )
+    (folder / "sheet.csv").write_text(
+        "sample_id,case_id,sample_role,normal_id,sex\n4,1,normal,,\n5,1,tumor,4,\n6,1,tumor,4,\n"
+    )
     cli.main(f"cohort --files {folder}/files.csv --sample-sheet {folder}/sheet.csv --out-dir {folder}/out".split())
     assert json.loads(capsys.readouterr().out)["skipped_pairs"] == [6]
     assert text_lines(folder / "out/5" / LOGR_OUTPUT)[1:] == LINES

@@ -69,7 +69,9 @@ def test_a_run_may_span_many_tiles(spark):
 
 
 def test_ranges_of_every_width_match_each_read_once(spark):
-    ranges = [("1", 1020, 1020 + 10**power) for power in range(0, 19, 3)] + [("1", 0, OPEN_END), ("2", 0, 9), ("1", 7, 7)]
+    ranges = [("1", 1020, 1020 + 10**power) for power in range(0, 19, 3)] + [
+        ("1", 0, OPEN_END), ("2", 0, 9), ("1", 7, 7)
+    ]
     spans = [("1", start, start + width) for start in (0, 1019, TILE - 5, 2**30 - 1, 2**41) for width in (1, 2, 5000)]
     found = RangeIndex(local_table(spark, ranges, RANGES)).overlapping(local_table(spark, spans, RANGES))
     assert rows_of(found, "start_pos", "end_pos", "range_start", "range_end") == sorted(

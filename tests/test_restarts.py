@@ -22,15 +22,31 @@ from karyoflow.streaming.deliveries import LiveAlleleCounts
 from karyoflow.streaming.reads import HourlyYield, LiveLogR, ReadLanding, TargetReadiness
 from tests.support import bam
 from tests.support.compare import close_to, rows_of, sql_rows
-from tests.support.frames import LOCI, NOON, NORMAL, RANGES, TUMOR, alignments, one_pair, read, snapshot, text_lines, vcf_line
+from tests.support.frames import (
+    LOCI,
+    NOON,
+    NORMAL,
+    RANGES,
+    TUMOR,
+    alignments,
+    one_pair,
+    read,
+    snapshot,
+    text_lines,
+    vcf_line,
+)
 
 LATER = NOON + timedelta(days=1)
 
 
 def test_merge_table_takes_each_batch_once_and_compacts(spark, tmp_path):
-    table = MergeTable(spark, str(tmp_path), "key long, n long", lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")))
+    table = MergeTable(
+        spark, str(tmp_path), "key long, n long", lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n"))
+    )
     assert rows_of(table.read()) == []
-    applied = [table.merge(f"a/{n}.x", local_table(spark, [(0, 1), (n, 1)], table.schema)) for n in (1, 2, 2, 3, 4, 5, 1)]
+    applied = [
+        table.merge(f"a/{n}.x", local_table(spark, [(0, 1), (n, 1)], table.schema)) for n in (1, 2, 2, 3, 4, 5, 1)
+    ]
     assert applied == [True, True, False, True, True, True, False]
     assert "snapshot" in [batch.kind for batch in table.batches()]
     assert rows_of(table.read()) == [(0, 5), (1, 1), (2, 1), (3, 1), (4, 1), (5, 1)]
@@ -64,12 +80,15 @@ def test_cohort_run_keeps_finished_pairs_and_replaces_half_written_ones(spark, t
 def test_catalog_ignores_late_older_updates_and_repeated_batches(spark, tmp_path):
     store = CatalogStore(spark, str(tmp_path))
     lines = [("a.vcf", number, vcf_line("1", 5, name=name)) for number, name in enumerate(["v1", "v1", "v2"])]
-    first = local_table(spark, [(1, "v1", "withdraw", None, LATER), (2, "v2", "put", "cut off", NOON)], SCHEMAS["vcf_updates"])
+    first = local_table(
+        spark, [(1, "v1", "withdraw", None, LATER), (2, "v2", "put", "cut off", NOON)], SCHEMAS["vcf_updates"]
+    )
     second = local_table(spark, [(3, "v1", "put", vcf_line("1", 9, name="v1"), NOON)], SCHEMAS["vcf_updates"])
     store.load("release", local_table(spark, lines, SCHEMAS["vcf_lines"]))
 
-    assert [store.update(*batch) for batch in [("a", first), ("b", second), ("a", first), ("c", second)]] == [True, True, False, True]
+    applied = [store.update(*batch) for batch in [("a", first), ("b", second), ("a", first), ("c", second)]]
 
+    assert applied == [True, True, False, True]
     assert rows_of(store.read(), "variant_id", "update_id") == [("v2", None)]
     assert rows_of(store.quarantine.read(), "update_id", "problem") == [(2, "malformed_line")]
 
@@ -127,7 +146,8 @@ def test_read_landing(spark, tmp_path, stop_at_rename):
 
 
 def test_hourly_yield(spark, tmp_path, stop_at_rename):
-    deliveries = alignments(spark, [read()]), alignments(spark, [read(loaded_at=LATER, flag=4), read(sequenced_at=None)])
+    late_and_undated = [read(loaded_at=LATER, flag=4), read(sequenced_at=None)]
+    deliveries = alignments(spark, [read()]), alignments(spark, late_and_undated)
     assert deliver_with_stops(HourlyYield(spark, str(tmp_path)), *deliveries, stop_at_rename) == (
         [(TUMOR, NOON, 1, 1, 10, 0)],
         [(TUMOR, NOON, 2, 1, 10, 1)],

@@ -55,8 +55,8 @@ def test_depth_reads_only_the_columns_and_samples_it_needs(spark, configure, odd
 
 def test_loci_beyond_the_broadcast_limit_are_joined_with_hot_bins_split(spark, configure):
     start = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") * 100)
-    reads = spark.range(0, 60_000, 1, 8).select(
-        F.xxhash64("id").alias("sample_id"), F.lit("1").alias("contig"), start.alias("start_pos"), (start + 9).alias("end_pos")
+    reads = spark.range(0, 60_000, 1, 8).withColumns(
+        {"sample_id": F.xxhash64("id"), "contig": F.lit("1"), "start_pos": start, "end_pos": start + 9}
     )
     sites = local_table(spark, [("1", pos) for pos in range(0, 50_000, 50)], LOCI)
     assert "BroadcastHashJoin" in final_plan(depth_at(reads, LocusIndex(sites)))

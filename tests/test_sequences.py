@@ -36,7 +36,9 @@ def as_points(spark, sequences):
 @pytest.mark.parametrize("block_rows", [13, 1000])
 def test_segments_are_the_cheapest(spark, block_rows):
     sequences = series(block_rows)
-    found = with_segments(as_points(spark, sequences), along(["group"], "pos"), [F.col("x"), F.col("y")], 0.5, block_rows)
+    found = with_segments(
+        as_points(spark, sequences), along(["group"], "pos"), [F.col("x"), F.col("y")], 0.5, block_rows
+    )
     assert rows_of(found, "group", "pos", "segment_no") == [
         (group, 10 * place, number)
         for group, points in enumerate(sequences)

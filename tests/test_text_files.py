@@ -39,7 +39,9 @@ def test_lines_are_numbered_across_splits_parts_and_compression(spark, configure
     (tmp_path / "b.gz").write_bytes(b"".join(gzip.compress(f"{line}\n".encode()) for line in lines))
     (tmp_path / "c").mkdir()
     for part, start in enumerate(range(0, len(lines), 400)):
-        (tmp_path / f"c/part-{part:05}").write_bytes("".join(f"{line}\n" for line in lines[start : start + 400]).encode())
+        (tmp_path / f"c/part-{part:05}").write_bytes(
+            "".join(f"{line}\n" for line in lines[start : start + 400]).encode()
+        )
     assert rows_of(read_lines(spark, str(tmp_path))) == [
         (name, *numbered) for name in ("a [1].txt", "b.gz", "c") for numbered in enumerate(lines, start=1)
     ]
@@ -54,7 +56,7 @@ def test_a_missing_input_is_an_error(spark, tmp_path):
 def test_outputs_are_sorted_across_their_parts(spark, configure, tmp_path, single_file):
     configure(MANY_TASKS)
     number = F.col("id") * 7919 % 3000
-    rows = spark.range(3000).select(number.alias("number"), F.when(number % 3 == 0, "a/b=%").otherwise("c").alias("key"))
+    rows = spark.range(3000).withColumns({"number": number, "key": F.when(number % 3 == 0, "a/b=%").otherwise("c")})
     names = {"a/b=%": "thirds", "c": "deep/others", "unused": "empty"}
 
     count = write_text(rows, str(tmp_path), names, "key", ["number"], F.col("number").cast("string"), single_file)
@@ -130,16 +132,20 @@ def test_a_chromosome_is_read_by_many_tasks(spark, configure, tmp_path):
 
 
 def test_text_of_tracks_and_matrices(spark, tmp_path):
-    rows = [read(TUMOR, "10", 5, "1M", seq=base) for base in "ACCC"] + [read(NORMAL, name, 5, "1M", seq="A") for name in ("10", "2")]
+    rows = [read(TUMOR, "10", 5, "1M", seq=base) for base in "ACCC"]
+    rows += [read(NORMAL, name, 5, "1M", seq="A") for name in ("10", "2")]
     reads, cohort = mapped_reads(alignments(spark, rows)), one_pair(spark)
-    sites = LocusIndex(local_table(spark, [("2", 5, "A", "C"), ("10", 5, "A", "C")], "contig string, pos long, ref string, alt string"))
+    sites = LocusIndex(
+        local_table(spark, [("2", 5, "A", "C"), ("10", 5, "A", "C")], "contig string, pos long, ref string, alt string")
+    )
 
     counts = exports.write_metrics(reads, sites, cohort, f"{tmp_path}/metrics")
     exports.write_caller_inputs(reads, sites, cohort, f"{tmp_path}/caller")
     exports.write_logr_matrix(exports.logr_matrix(reads, sites, cohort), cohort, str(tmp_path))
 
     assert list(counts.values()) == [2, 2, 2]
-    assert {str(marker.parent.relative_to(tmp_path)): text_lines(marker.parent) for marker in tmp_path.rglob("_SUCCESS")} == {
+    outputs = [marker.parent for marker in tmp_path.rglob("_SUCCESS")]
+    assert {str(output.relative_to(tmp_path)): text_lines(output) for output in outputs} == {
         "metrics/2/tumor_logR.txt": ["chr2:5\tNA", "chr10:5\t2.0"],
         "metrics/2/tumor_readDepth.txt": ["chr2:5\t0.0", "chr10:5\t4.0"],
         "metrics/2/normal_readDepth.txt": ["chr2:5\t1.0", "chr10:5\t1.0"],
