@@ -97,6 +97,12 @@ def sample_ids_in(rows: DataFrame) -> list[int]:
     return sorted(row.sample_id for row in found)
 
 
+def sequenced_samples(reads: DataFrame, counts: DataFrame) -> list[int]:
+    """The samples that have reads. Those in stored ``counts`` of the reads are not scanned for again."""
+    counted = sample_ids_in(counts)
+    return sorted(counted + sample_ids_in(reads.where(~F.col("sample_id").isin(counted))))
+
+
 def for_each_sample(rows: DataFrame, sample_ids: Iterable[int]) -> DataFrame:
     """Repeat each row once for each of some samples of a `Cohort`."""
     return rows.withColumn("sample_id", F.explode(F.lit(sorted(set(sample_ids))).cast("array<long>")))

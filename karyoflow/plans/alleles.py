@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from karyoflow.functions.alignments import is_primary
 from karyoflow.functions.contigs import bin_of, is_autosome
 from karyoflow.functions.ratios import MIN_ALLELE_DEPTH, allele_depth, alt_copies, baf, is_heterozygous
-from karyoflow.operators.cohort import Cohort, of_samples, sample_ids_in, with_sample_number
+from karyoflow.operators.cohort import Cohort, of_samples, sequenced_samples, with_sample_number
 from karyoflow.operators.components import connected_components
 from karyoflow.operators.depth import ALLELES, LOCUS, allele_counts, depth_at, pair_allele_counts
 from karyoflow.operators.ordering import TILE, along, with_running_sum
@@ -116,9 +116,10 @@ def select_snp_panel(
 ) -> DataFrame:
     """The sites with a common ``frequency`` at which most sequenced normals reach ``min_depth``."""
     normals = of_samples(reads, cohort.normal_ids)
-    n_normals = len(sample_ids_in(normals))
     common = LocusIndex(sites.where(F.col("frequency").between(*frequencies)))
-    covered = depth_at(normals, common).groupBy(*LOCUS).agg(
+    depths = materialize(depth_at(normals, common))
+    n_normals = len(sequenced_samples(normals, depths))
+    covered = depths.groupBy(*LOCUS).agg(
         F.count_if(F.col("depth") >= min_depth).alias("n_covered"),
         F.sort_array(F.collect_list("depth"), asc=False).alias("depths"),
     )

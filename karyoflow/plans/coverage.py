@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from karyoflow.functions.contigs import bin_of
 from karyoflow.functions.ratios import log_ratio
-from karyoflow.operators.cohort import ROLES, Cohort, of_samples, sample_ids_in, with_zeros
+from karyoflow.operators.cohort import ROLES, Cohort, of_samples, sequenced_samples, with_zeros
 from karyoflow.operators.depth import LOCUS, depth_at, depth_runs, pair_depth_runs
 from karyoflow.operators.intervals import merge_pieces, merge_ranges, stitch, width
 from karyoflow.operators.ordering import BLOCK_ROWS, Ordering, with_running_sum
 from karyoflow.operators.range_join import LocusIndex, RangeIndex
+from karyoflow.operators.sizing import local_table
 from karyoflow.operators.targets import RANGE, Targets
-from karyoflow.storage.scratch import materialize_measured
+from karyoflow.storage.scratch import materialize, materialize_measured
 
 TRACK_SCHEMA = "sample_id long, contig string, start_pos long, end_pos long, depth long"
 RUN = ["contig", "start_pos", "end_pos"]
@@ -61,9 +62,9 @@ def depth_histogram(reads: DataFrame, targets: Targets) -> DataFrame:
     """How many targeted bases each sample covers at each depth, and the share with at least that depth."""
     territory, seen = materialize_measured(merge_ranges(targets.rows).select(*RUN), size=F.sum(width()))
     size = F.lit(seen["size"] or 0)
-    runs = depth_runs(RangeIndex(territory).clip(reads)).select("sample_id", "depth", width().alias("n_bases"))
-    uncovered = reads.select("sample_id").distinct().withColumns({"depth": F.lit(0), "n_bases": F.lit(0)})
-    histogram = _cumulative_depths(runs.unionByName(uncovered))
+    covered = materialize(_bases_per_depth(depth_runs(RangeIndex(territory).clip(reads))))
+    zeros = [(sample_id, 0, 0) for sample_id in sequenced_samples(reads, covered)]
+    histogram = _cumulative(covered.union(local_table(reads.sparkSession, zeros, covered.schema.toDDL())))
     is_zero = F.col("depth") == 0
     at_least = F.when(is_zero, size).otherwise(F.col("n_covered") - F.col("n_up_to") + F.col("n_bases"))
     return histogram.select(
@@ -79,7 +80,7 @@ def depth_quantiles(reads: DataFrame, percentiles: Sequence[int] = (5, 25, 50, 7
 
     Depths are small whole numbers, so their histogram is as compact as a sketch and has no error.
     """
-    histogram = _cumulative_depths(depth_runs(reads).withColumn("n_bases", width()))
+    histogram = _cumulative(_bases_per_depth(depth_runs(reads)))
     rank = F.greatest(bin_of(F.col("percentile") * F.col("n_covered") + 99, 100), F.lit(1))
     return (
         histogram.withColumn("percentile", F.explode(F.lit(list(percentiles))))
@@ -88,8 +89,11 @@ def depth_quantiles(reads: DataFrame, percentiles: Sequence[int] = (5, 25, 50, 7
     )
 
 
-def _cumulative_depths(runs: DataFrame) -> DataFrame:
-    histogram = runs.groupBy("sample_id", "depth").agg(F.sum("n_bases").alias("n_bases"))
+def _bases_per_depth(runs: DataFrame) -> DataFrame:
+    return runs.groupBy("sample_id", "depth").agg(F.sum(width()).alias("n_bases"))
+
+
+def _cumulative(histogram: DataFrame) -> DataFrame:
     ordering = Ordering(["sample_id"], [bin_of("depth", BLOCK_ROWS)], ["depth"])
     return with_running_sum(histogram, ordering, "n_up_to", "n_bases", total="n_covered")
 
@@ -111,6 +115,7 @@ def target_coverage(reads: DataFrame, targets: Targets, breadth_depth: int = 10)
         )
     )
     figures = ["read_count", "mean_depth", "min_depth", "max_depth", breadth]
-    covered = depths.join(pieces.groupBy(*keys).agg(F.count("*").alias("read_count")), keys)
+    counts = materialize(pieces.groupBy(*keys).agg(F.count("*").alias("read_count")))
     ranges = targets.rows.withColumnsRenamed({"start_pos": "range_start", "end_pos": "range_end"})
-    return with_zeros(covered, ranges, RANGE, sample_ids_in(reads)).select("sample_id", "target_id", *figures)
+    every = with_zeros(depths.join(counts, keys), ranges, RANGE, sequenced_samples(reads, counts))
+    return every.select("sample_id", "target_id", *figures)

@@ -9,7 +9,7 @@ from karyoflow.functions.ratios import log_ratio
 from karyoflow.operators.cohort import (
     Cohort,
     of_samples,
-    sample_ids_in,
+    sequenced_samples,
     with_pair_values,
     with_sample_number,
     with_zeros,
@@ -56,11 +56,13 @@ def pca_denoised_logr(reads: DataFrame, targets: Targets, cohort: Cohort) -> Dat
     The pattern is the first principal component of the normals. It is found from the small matrix of
     their dot products, so the long profiles stay distributed.
     """
-    sequenced = set(sample_ids_in(of_samples(reads, cohort.samples)))
+    autosomal, reads = targets.autosomal(), of_samples(reads, cohort.normal_ids + cohort.tumor_ids)
+    counts = materialize(autosomal.read_counts(reads).select(*_COUNTS))
+    sequenced = set(sequenced_samples(reads, counts))
     normal_ids, tumor_ids = (sorted(sequenced.intersection(ids)) for ids in (cohort.normal_ids, cohort.tumor_ids))
     if len(normal_ids) > MAX_PATTERN_NORMALS:
         raise TooManyRowsError(f"more than {MAX_PATTERN_NORMALS} normals; choose a panel among them")
-    residuals = _residuals(reads, targets.autosomal(), normal_ids, tumor_ids if normal_ids else [])
+    residuals = _residuals(with_zeros(counts, autosomal.rows, ["target_id"], sequenced if normal_ids else []), cohort)
 
     normals = with_sample_number(residuals, normal_ids)
     weights = _pattern_weights(normals.withColumnsRenamed({"sample_no": "column", "log_r": "value"}), len(normal_ids))
@@ -73,12 +75,10 @@ def pca_denoised_logr(reads: DataFrame, targets: Targets, cohort: Cohort) -> Dat
     return with_pair_values(tumors, loadings).select("tumor_id", "target_id", "log_r", denoised.alias("denoised_log_r"))
 
 
-def _residuals(reads: DataFrame, targets: Targets, normal_ids: list[int], tumor_ids: list[int]) -> DataFrame:
-    sample_ids = normal_ids + tumor_ids
+def _residuals(counts: DataFrame, cohort: Cohort) -> DataFrame:
+    """Log counts less the normals' mean at each target, and then less each sample's own mean."""
     level = F.log2(F.col("read_count") + 1)
-    baseline = F.avg(F.when(F.col("sample_id").isin(normal_ids), level)).over(Window.partitionBy("target_id"))
-    covered = targets.read_counts(of_samples(reads, sample_ids)).select(*_COUNTS)
-    counts = with_zeros(covered, targets.rows, ["target_id"], sample_ids)
+    baseline = F.avg(F.when(F.col("sample_id").isin(cohort.normal_ids), level)).over(Window.partitionBy("target_id"))
     relative = materialize(counts.select("sample_id", "target_id", (level - baseline).alias("log_r")))
     means = relative.groupBy("sample_id").agg(F.avg("log_r").alias("mean"))
     centered = relative.join(F.broadcast(means), "sample_id").withColumn("log_r", F.col("log_r") - F.col("mean"))

@@ -1,7 +1,7 @@
 """Stored tables that follow batches of changes: the variant catalog and the depths at its loci."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,7 +95,7 @@ class DepthStore:
         self._table = MergeTable(spark, path, self._SCHEMA, self._add_up)
 
     def applied_loads(self) -> list[date]:
-        """The days whose reads are counted."""
+        """The days whose reads have added to the table."""
         return sorted(map(date.fromisoformat, self._table.applied()))
 
     def add_loads(self, reads: DataFrame) -> Sequence[date]:
@@ -103,13 +103,13 @@ class DepthStore:
 
         A day must be complete when it is submitted. However many are due, reads are counted in one pass.
         """
-        day = F.col("loaded_at").cast("date")
-        new = reads.where(~day.isin(self.applied_loads())).withColumn("last_load", day)
-        days = sorted(row.last_load for row in collect_bounded(new.select("last_load").distinct(), MAX_LOADS, "loads"))
-        if not days:
-            return days
+        new = reads.withColumn("last_load", F.col("loaded_at").cast("date"))
+        # Ranges of days, unlike a list of them, reach the scan and let it skip the earlier loads.
+        for first, last in _consecutive(self.applied_loads()):
+            new = new.where(~F.col("last_load").between(first, last))
         depths = self._loci.covering(new).groupBy("sample_id", *LOCUS, "last_load").agg(F.count("*").alias("depth"))
-        loads = materialize(depths.withColumn("n_loads", F.lit(1).cast("long")), partition_by=["last_load"])
+        loads = materialize(depths, partition_by=["last_load"]).withColumn("n_loads", F.lit(1))
+        days = sorted(day for (day,) in collect_bounded(loads.select("last_load").distinct(), MAX_LOADS, "loads"))
         for load in days:
             self._table.merge(load.isoformat(), loads.where(F.col("last_load") == load))
         return days
@@ -123,3 +123,11 @@ class DepthStore:
         return rows.groupBy("sample_id", *LOCUS).agg(
             F.sum("depth").alias("depth"), F.sum("n_loads").alias("n_loads"), F.max("last_load").alias("last_load")
         )
+
+
+def _consecutive(days: Sequence[date]) -> list[tuple[date, date]]:
+    """The first and last day of each unbroken run among sorted days."""
+    known, one_day = set(days), timedelta(days=1)
+    firsts = [day for day in days if day - one_day not in known]
+    lasts = [day for day in days if day + one_day not in known]
+    return list(zip(firsts, lasts, strict=True))

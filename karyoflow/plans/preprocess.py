@@ -24,7 +24,7 @@ from karyoflow.sources.loci import parse_loci, read_loci, reject_tokens
 from karyoflow.sources.sam import read_sequence_dictionary
 from karyoflow.sources.text import read_lines
 from karyoflow.storage.files import Files, Paths
-from karyoflow.storage.scratch import materialize
+from karyoflow.storage.scratch import materialize, scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -89,7 +89,8 @@ def preprocess(spark: SparkSession, tumor: Paths, normal: Paths, out_dir: str, o
     normal_id, tumor_id = 0, 1
     cohort = Cohort(spark, [Sample(normal_id, "normal"), Sample(tumor_id, "tumor", normal_id)])
     files = list_bam_files(spark, tumor, tumor_id).unionByName(list_bam_files(spark, normal, normal_id))
-    report = _run(files, cohort, out_dir, {tumor_id: LOGR_OUTPUT}, options)
+    with scratch_scope(spark):
+        report = _run(files, cohort, out_dir, {tumor_id: LOGR_OUTPUT}, options)
     if report.skipped_pairs:
         raise DamagedFileError(f"the tumor or the normal has no intact BAM file; see {report.set_aside}")
     return report
@@ -100,7 +101,8 @@ def preprocess_cohort(bam_files: DataFrame, cohort: Cohort, out_dir: str, option
 
     ``bam_files`` lists ``file_id``, ``sample_id`` and ``path``; a sample may have many files.
     """
-    return _run(cohort.paired(bam_files), cohort, out_dir, logr_outputs(cohort.pairs), options)
+    with scratch_scope(cohort.spark):
+        return _run(cohort.paired(bam_files), cohort, out_dir, logr_outputs(cohort.pairs), options)
 
 
 def _run(bam_files: DataFrame, cohort: Cohort, out_dir: str, names: Mapping[int, str], options: Options) -> Report:

@@ -17,6 +17,9 @@ from karyoflow.storage.files import DONE_MARKER, Files, task_filesystem
 
 logger = logging.getLogger(__name__)
 
+# Spark numbers part files with five digits; with more parts their names would sort out of order.
+_MAX_PARTS = 100_000
+
 
 def write_text(
     rows: DataFrame,
@@ -43,17 +46,18 @@ def write_text(
         return 0
 
     sort_keys = {"output": as_column(key), **{f"_order_{n}": as_column(by) for n, by in enumerate(order)}}
+    limit = [_MAX_PARTS] if int(spark.conf.get("spark.sql.shuffle.partitions")) > _MAX_PARTS else []
     written = Observation()
     lines = (
         rows.withColumns(sort_keys)
-        .repartitionByRange(*sort_keys)
+        .repartitionByRange(*limit, *sort_keys)
         .observe(written, F.sum(F.lit(1) if n_lines is None else n_lines).alias("n_lines"))
         .sortWithinPartitions(*sort_keys)
         .select("output", as_column(text).alias("text"))
     )
     with files.staging(out_dir) as staging:
         lines.write.partitionBy("output").text(f"{staging}/parts")
-        staged = {unquote(entry.name.partition("=")[2]): entry.path for entry in files.children(f"{staging}/parts")}
+        staged = {unquote(name.partition("=")[2]): path for name, path in files.children(f"{staging}/parts").items()}
         if unnamed := staged.keys() - targets.keys():
             raise ValueError(f"no output is named for the keys {sorted(unnamed)}")
         if single_file:
@@ -73,7 +77,7 @@ def write_text(
 def _join_parts(spark: SparkSession, folders: Mapping[str, str]) -> dict[str, str]:
     """One file per folder of sorted parts. Sorting was parallel; only copying the bytes is not."""
     files = Files(spark)
-    parts = {key: [entry.path for entry in files.children(folder)] for key, folder in folders.items()}
+    parts = {key: list(files.children(folder).values()) for key, folder in folders.items()}
     joined = {key: paths[0] for key, paths in parts.items() if len(paths) == 1}
     several = [(key, folders[key], paths) for key, paths in parts.items() if len(paths) > 1]
     if several:

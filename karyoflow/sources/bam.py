@@ -53,11 +53,11 @@ def list_bam_files(spark: SparkSession, paths: Paths, sample_id: int) -> DataFra
     """One sample's files as input for `scan_bam`. A folder stands for the ``.bam`` files in it."""
     files = Files(spark)
     found = set()
-    for entry in files.match(paths):
-        if entry.is_folder:
-            found.update(child.path for child in files.children(entry.path) if child.name.endswith(".bam"))
+    for path in files.match(paths):
+        if files.is_folder(path):
+            found.update(child for child in files.children(path).values() if child.endswith(".bam"))
         else:
-            found.add(entry.path)
+            found.add(path)
     listed = local_table(spark, [(sample_id, path) for path in sorted(found)], "sample_id long, path string")
     return listed.select(F.xxhash64("sample_id", "path").alias("file_id"), "sample_id", "path")
 

@@ -18,12 +18,9 @@ def list_sources(spark: SparkSession, paths: Paths) -> list[str]:
     """The sources that paths or glob patterns name. Any other folder stands for what it holds."""
     files = Files(spark)
     sources = []
-    for entry in files.match(paths):
-        children = files.children(entry.path) if entry.is_folder else []
-        if all(re.fullmatch(_PART, child.name) for child in children):
-            sources.append(entry.path)
-        else:
-            sources += [child.path for child in children]
+    for path in files.match(paths):
+        children = files.children(path) if files.is_folder(path) else {}
+        sources += [path] if all(re.fullmatch(_PART, name) for name in children) else children.values()
     return list(dict.fromkeys(sources))
 
 

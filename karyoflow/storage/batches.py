@@ -39,9 +39,9 @@ class BatchFolder:
     def batches(self) -> list[Batch]:
         """The applied batches, oldest first."""
         found = []
-        for entry in self.files.children(self.path):
-            number, kind, batch_id = entry.name.removeprefix("batch=").split(".", 2)
-            found.append(Batch(int(number), kind, unquote(batch_id), entry.path))
+        for name, path in self.files.children(self.path).items():
+            number, kind, batch_id = name.removeprefix("batch=").split(".", 2)
+            found.append(Batch(int(number), kind, unquote(batch_id), path))
         return sorted(found)
 
     def applied(self) -> set[str]:
@@ -70,7 +70,7 @@ class AppendTable(BatchFolder):
         if batch_id in self.applied():
             return False
         with self.adding(batch_id) as path:
-            rows.write.partitionBy(*self.partition_by).parquet(path)
+            _columns(rows, self.schema).write.partitionBy(*self.partition_by).parquet(path)
         return True
 
     def read(self) -> DataFrame:
@@ -82,7 +82,7 @@ class AppendTable(BatchFolder):
         return self._scan([batch.path for batch in self.batches() if batch.batch_id == batch_id])
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*paths).select(*StructType.fromDDL(self.schema).names)
+        return _columns(self.spark.read.schema(self.schema).parquet(*paths), self.schema)
 
 
 class MergeTable(BatchFolder):
@@ -111,6 +111,7 @@ class MergeTable(BatchFolder):
         """Apply changes unless this batch has been applied. Returns whether they were applied."""
         if batch_id in self.applied():
             return False
+        changes = _columns(changes, self.schema)
         kind = _SNAPSHOT if self._needs_snapshot() else _CHANGES
         rows = self.combine(self._stored().unionByName(changes)) if kind == _SNAPSHOT else changes
         with self.adding(batch_id, kind) as path:
@@ -132,3 +133,8 @@ class MergeTable(BatchFolder):
     def _needs_snapshot(self) -> bool:
         sizes = [self.files.size(batch.path) for batch in self._live()]
         return len(sizes) > self.max_pending or sum(sizes[1:]) > sum(sizes[:1])
+
+
+def _columns(rows: DataFrame, schema: str) -> DataFrame:
+    """Just the columns of a schema, in its order and with its types."""
+    return rows.to(StructType.fromDDL(schema))

@@ -8,7 +8,6 @@ import posixpath
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from typing import NamedTuple
 
 import pyarrow.fs
 from pyspark.sql import SparkSession
@@ -21,23 +20,12 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 Paths = str | Iterable[str]
 
 
-class Entry(NamedTuple):
-    """A file or folder with its fully qualified path."""
-
-    path: str
-    is_folder: bool
-
-    @property
-    def name(self) -> str:
-        """The last component of the path."""
-        return posixpath.basename(self.path)
-
-
 class Files:
     """Metadata operations. No file contents pass through here."""
 
     def __init__(self, spark: SparkSession):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
 
     def _resolve(self, path: str):
@@ -59,24 +47,37 @@ class Files:
         filesystem, resolved = self._resolve(path)
         return filesystem.getContentSummary(resolved).getLength()
 
-    def children(self, folder: str) -> list[Entry]:
-        """A folder's entries by name, except hidden ones. A missing folder has none."""
+    def is_folder(self, path: str) -> bool:
+        """Whether what is there is a folder."""
+        filesystem, resolved = self._resolve(path)
+        return filesystem.getFileStatus(resolved).isDirectory()
+
+    def children(self, folder: str) -> dict[str, str]:
+        """The names and full paths in a folder, by name and without hidden ones. A missing folder has none."""
         filesystem, resolved = self._resolve(folder)
-        entries = _entries(filesystem.listStatus(resolved)) if filesystem.exists(resolved) else []
-        return [entry for entry in entries if not entry.name.startswith(("_", "."))]
+        paths = self._paths(filesystem.listStatus(resolved)) if filesystem.exists(resolved) else []
+        named = {posixpath.basename(path): path for path in paths}
+        return {name: path for name, path in named.items() if not name.startswith(("_", "."))}
 
-    def match(self, patterns: Paths) -> list[Entry]:
-        """The entries that paths or glob patterns name. Each must name at least one."""
+    def match(self, patterns: Paths) -> list[str]:
+        """The full paths that paths or glob patterns name. Each must name at least one."""
         found = []
         for pattern in [patterns] if isinstance(patterns, str) else patterns:
             filesystem, resolved = self._resolve(pattern)
-            is_literal = filesystem.exists(resolved)
-            statuses = [filesystem.getFileStatus(resolved)] if is_literal else filesystem.globStatus(resolved)
-            if not statuses:
+            if filesystem.exists(resolved):
+                found.append(filesystem.makeQualified(resolved).toString())
+            elif statuses := filesystem.globStatus(resolved):
+                found += self._paths(statuses)
+            else:
                 raise FileNotFoundError(pattern)
-            found += _entries(statuses)
         return list(dict.fromkeys(found))
 
+    def _paths(self, statuses) -> list[str]:
+        # Joined within the JVM, so that a listing of any length costs the same few calls.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(filter(None, joined.split("\0")))
+
     def make_folder(self, folder: str) -> None:
         """Create a folder and its parents."""
         filesystem, resolved = self._resolve(folder)
@@ -121,10 +122,6 @@ class Files:
         return folder
 
 
-def _entries(statuses) -> list[Entry]:
-    return sorted(Entry(status.getPath().toString(), status.isDirectory()) for status in statuses)
-
-
 def task_filesystem(qualified_path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """Inside a task: the Arrow filesystem of a path from `Files.qualify`, and the path within it."""
     scheme, _, rest = ("file:" + qualified_path if qualified_path.startswith("/") else qualified_path).partition(":")

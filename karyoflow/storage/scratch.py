@@ -6,7 +6,9 @@ tell the planner their true size.
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,15 +18,31 @@ from karyoflow.storage.files import Files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str], str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in shared storage. What is put there lasts until the application ends."""
+    """An unused path in shared storage. It lasts until the `scratch_scope` ends, or else the application."""
+    return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that a block uses when it ends. Its DataFrames must not outlive it."""
+    with Files(spark).staging(_application_folder(spark)) as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
+
+
+def _application_folder(spark: SparkSession) -> str:
     shared = _shared_folder(spark)
     key = (spark.sparkContext.applicationId, shared)
     if key not in _application_folders:
         _application_folders[key] = Files(spark).temporary_folder(shared)
-    return f"{_application_folders[key]}/{label}-{uuid.uuid4().hex}"
+    return _application_folders[key]
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -61,7 +61,7 @@ class ReadLanding(StreamJob):
     """A table of alignment rows without redeliveries, which differ from a stored row only in ``loaded_at``.
 
     Each row is stored with a SHA-256 digest of its values. A batch is compared with the digests
-    alone, and only with those of its own samples.
+    alone, and only with those of its own samples and period of sequencing.
     """
 
     input_schema = SCHEMAS["aligned_reads"]
@@ -77,7 +77,10 @@ class ReadLanding(StreamJob):
     def store(self, batch: DataFrame, number: int) -> None:
         values = F.to_json(F.array(*(F.col(name).cast("string") for name in batch.columns)))
         arrived = batch.withColumn("digest", F.unhex(F.sha2(values, 256))).dropDuplicates(["digest"])
-        known = of_samples(self._rows.read(), sample_ids_in(batch))
+        time = F.col("sequenced_at")
+        sample_ids, earliest, latest = batch.agg(F.collect_set("sample_id"), F.min(time), F.max(time)).first()
+        period = (F.lit(moment and moment.isoformat()).cast("timestamp_ntz") for moment in (earliest, latest))
+        known = of_samples(self._rows.read(), sample_ids).where(time.isNull() | time.between(*period))
         self._rows.append(str(number), arrived.join(known, "digest", "left_anti"))
 
     def result(self) -> DataFrame:
@@ -124,8 +127,8 @@ class HourlyYield(StreamJob):
         )
 
     def store(self, batch: DataFrame, number: int) -> None:
-        changed = batch.withColumns({"hour_start": F.col("window.start"), "batch_no": F.lit(number).cast("long")})
-        if not self._hours.merge(str(number), changed.drop("window")):
+        changed = batch.withColumns({"hour_start": F.col("window.start"), "batch_no": F.lit(number)})
+        if not self._hours.merge(str(number), changed):
             # Spark saves a batch's state as its rows are computed, so a repeated batch must run too.
             batch.write.format("noop").mode("append").save()
 
@@ -166,7 +169,7 @@ class TargetReadiness(StreamJob):
             .join(ready.select(*self._PLACE, F.col("loaded_at").alias("ready_at")), self._PLACE, "left")
             .join(arrived.select(*self._PLACE).distinct(), self._PLACE, "left_semi")
         )
-        self._status.merge(str(number), status.withColumn("batch_no", F.lit(number).cast("long")))
+        self._status.merge(str(number), status.withColumn("batch_no", F.lit(number)))
 
     def result(self) -> DataFrame:
         return self._targets.per_target(self._status.read()).select("sample_id", "target_id", "n_fragments", "ready_at")

@@ -18,7 +18,7 @@ def replay(job: StreamJob, rows: DataFrame, spread_by: str, n_deliveries: int =
     with files.staging(job.path) as staging:
         parts = rows.withColumn("delivery", F.pmod(F.xxhash64(spread_by), n_deliveries))
         parts.write.partitionBy("delivery").parquet(f"{staging}/parts")
-        for number, part in enumerate(files.children(f"{staging}/parts")):
-            files.rename(part.path, f"{inbox}/delivery-{number}")
+        for number, part in enumerate(files.children(f"{staging}/parts").values()):
+            files.rename(part, f"{inbox}/delivery-{number}")
             job.watch(inbox).awaitTermination()
     return job.result()

@@ -36,9 +36,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows in any order. Real numbers may differ by `TOLERANCE`."""
     assert actual.column_names == expected.column_names
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
-    exact = [
-        field.name for field in actual.schema if not (pa.types.is_floating(field.type) or pa.types.is_nested(field.type))
-    ]
+    unsortable = pa.types.is_floating, pa.types.is_nested
+    exact = [field.name for field in actual.schema if not any(is_kind(field.type) for is_kind in unsortable)]
     actual, expected = (table.sort_by([(name, "ascending") for name in exact]) for table in (actual, expected))
     for name in actual.column_names:
         _assert_same_values(name, actual[name].combine_chunks(), expected[name].combine_chunks())

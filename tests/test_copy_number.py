@@ -103,7 +103,10 @@ def test_pca_denoised_logr(spark, data_dir):
 def test_pca_without_variation_among_the_normals(spark, normal_ids):
     counts = {1: [2, 4, 0], 3: [8, 14, 2], 2: [5, 1, 1]}
     rows = [
-        read(sample, "1", 100 * target) for sample in counts for target in range(3) for _ in range(counts[sample][target])
+        read(sample, "1", 100 * target)
+        for sample in counts
+        for target, count in enumerate(counts[sample])
+        for _ in range(count)
     ]
     targets = Targets(
         local_table(spark, [(n, "1", 100 * n, 100 * n + 5, None) for n in range(3)], SCHEMAS["capture_targets"])

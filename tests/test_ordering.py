@@ -50,7 +50,8 @@ def test_neighbors_reach_across_blocks(sequences, block_rows):
 def test_medians_are_exact(spark):
     rng = random.Random(3)
     groups = {
-        size: [rng.choice([0.0, -1.5, rng.gauss(0, 1), rng.gauss(0, 1e-3)]) for _ in range(size)] for size in range(1, 40)
+        size: [rng.choice([0.0, -1.5, rng.gauss(0, 1), rng.gauss(0, 1e-3)]) for _ in range(size)]
+        for size in range(1, 40)
     }
     rows = [(size, value) for size, values in groups.items() for value in [*values, None]]
     found = medians(local_table(spark, [*rows, (0, None)], "size long, value double"), ["size"], "value")
