@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 from karyoflow.functions.ratios import log_ratio
 from karyoflow.operators.cohort import ROLES, Cohort, of_role
 from karyoflow.operators.intervals import depth_steps, merge_ranges, sweep
-from karyoflow.operators.range_join import LocusIndex, RangeIndex
+from karyoflow.operators.range_join import ALLELES, LocusIndex, RangeIndex, VariantIndex
 from karyoflow.operators.sizing import Lookup
 
 LOCUS = ["contig", "pos"]
-ALLELES = ["ref", "alt"]
 ALLELE_COUNTS = ["depth", "ref_count", "alt_count"]
 
 
@@ -32,14 +31,10 @@ def pair_depth_at(reads: DataFrame, loci: LocusIndex, cohort: Cohort) -> DataFra
     return depths.select("tumor_id", *LOCUS, log_ratio().alias("log_r"), "tumor_depth", "normal_depth")
 
 
-def allele_counts(reads: DataFrame, variants: LocusIndex) -> DataFrame:
-    """Each sample's ``depth``, ``ref_count`` and ``alt_count`` at the variants that it covers.
-
-    The variants need one-letter, upper-case columns ``ref`` and ``alt``.
-    """
+def allele_counts(reads: DataFrame, variants: VariantIndex) -> DataFrame:
+    """Each sample's ``depth``, ``ref_count`` and ``alt_count`` at the variants that it covers."""
     return (
         variants.bases(reads)
-        .withColumns({allele: F.ascii(allele) for allele in ALLELES})
         .groupBy("sample_id", *variants.columns)
         .agg(
             F.count("*").alias("depth"),
@@ -49,7 +44,7 @@ def allele_counts(reads: DataFrame, variants: LocusIndex) -> DataFrame:
     )
 
 
-def pair_allele_counts(reads: DataFrame, sites: LocusIndex, cohort: Cohort) -> DataFrame:
+def pair_allele_counts(reads: DataFrame, sites: VariantIndex, cohort: Cohort) -> DataFrame:
     """The `allele_counts` of both samples of each pair, at sites that have one variant each."""
     return cohort.pair_up(allele_counts(cohort.paired(reads), sites), LOCUS, ALLELE_COUNTS)
 

@@ -7,7 +7,7 @@ built and can serve any number of joins, such as one per batch of a stream.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from karyoflow.functions.alignments import QUALITY_OFFSET
@@ -18,7 +18,8 @@ from karyoflow.operators.ordering import along, with_earlier_max
 from karyoflow.operators.reads import read_pieces
 from karyoflow.operators.sizing import Lookup
 
-LOCUS_BIN = 512
+ALLELES = ["ref", "alt"]
+LOCUS_BIN = 4096
 RANGE_BINS = [1 << bits for bits in range(10, 61, 10)]
 
 
@@ -26,18 +27,21 @@ class LocusIndex:
     """The distinct rows of a table with ``contig`` and ``pos``, prepared for joins with mapped reads.
 
     Its other columns are carried into the results. ``keys`` names those that must be equal on both
-    sides instead, such as the sample. The loci of a bin are one row of arrays, which keeps the index
-    small and costs a read one lookup per bin.
+    sides instead, such as the sample. The loci of a bin are one row with two bytes per position, so
+    even 30 million loci across a human genome can be broadcast and the reads need no shuffle.
     """
 
     def __init__(self, loci: DataFrame, keys: Sequence[str] = (), bin_width: int = LOCUS_BIN):
+        if not 0 < bin_width <= 2**15:
+            raise ValueError("bin_width must be from 1 to 32,768")
         self.columns = loci.columns
         self._keys = ["bin", "contig", *keys]
-        self._fields = ["pos", *(name for name in self.columns if name not in ("pos", *self._keys))]
+        self._carried = [name for name in self.columns if name not in ("pos", *self._keys)]
         self._bin_width = bin_width
-        packed = F.sort_array(F.collect_set(F.struct(*self._fields)))
+        offset = (F.col("pos") % bin_width).cast("smallint").alias("pos")
+        packed = F.sort_array(F.collect_set(F.struct(offset, *self._carried)))
         bins = loci.withColumn("bin", bin_of("pos", bin_width)).groupBy(*self._keys)
-        self._lookup = Lookup(bins.agg(*(packed[name].alias(f"_all_{name}") for name in self._fields)))
+        self._lookup = Lookup(bins.agg(*(packed[name].alias(f"_all_{name}") for name in ["pos", *self._carried])))
 
     @property
     def loci(self) -> DataFrame:
@@ -69,7 +73,8 @@ class LocusIndex:
     def mark(self, rows: DataFrame, name: str) -> DataFrame:
         """Add a boolean column that tells whether a row's ``contig`` and ``pos`` are among the loci."""
         joined = rows.withColumn("bin", bin_of("pos", self._bin_width)).join(self._lookup.side, self._keys, "left")
-        is_listed = F.coalesce(F.array_contains("_all_pos", F.col("pos")), F.lit(False))
+        offset = (F.col("pos") % self._bin_width).cast("smallint")
+        is_listed = F.coalesce(F.array_contains("_all_pos", offset), F.lit(False))
         return joined.select(*rows.columns, is_listed.alias(name))
 
     def _join(self, probes: DataFrame, start: str, end: str) -> DataFrame:
@@ -79,17 +84,27 @@ class LocusIndex:
     def _unpack(self, bins: DataFrame) -> DataFrame:
         return (
             bins.select("*", F.posexplode("_all_pos").alias("_place", "pos"))
-            .withColumns({name: F.get(f"_all_{name}", "_place") for name in self._fields[1:]})
-            .drop("bin", "_place", *(f"_all_{name}" for name in self._fields))
+            .withColumn("pos", F.col("bin") * self._bin_width + F.col("pos"))
+            .withColumns({name: F.get(f"_all_{name}", "_place") for name in self._carried})
+            .drop("bin", "_place", "_all_pos", *(f"_all_{name}" for name in self._carried))
         )
 
 
+class VariantIndex(LocusIndex):
+    """Loci with one-letter `ALLELES`. It holds them as ASCII numbers, to be compared with ``base_code``."""
+
+    def __init__(self, variants: DataFrame, keys: Sequence[str] = (), bin_width: int = LOCUS_BIN):
+        coded = variants.withColumns({allele: F.ascii(allele).cast("tinyint") for allele in ALLELES})
+        super().__init__(coded, keys, bin_width)
+
+
 class RangeIndex:
     """Ranges of any width, prepared for joins with reads or other short ranges.
 
     A range goes into the finest of several bin sizes that cuts it into about a thousand pieces at
-    most, and reads probe only the sizes in use. In results the range is ``range_start`` and
-    ``range_end``. ``keys`` are further columns that must be equal on both sides.
+    most. Reads probe only the sizes in use, and coarse ones only on contigs that may have them. In
+    results the range is ``range_start`` and ``range_end``. ``keys`` are further columns that must be
+    equal on both sides.
     """
 
     def __init__(self, ranges: DataFrame, keys: Sequence[str] = ()):
@@ -101,13 +116,13 @@ class RangeIndex:
             .withColumnsRenamed({"start_pos": "range_start", "end_pos": "range_end"})
         )
         self._keys = ["bin", "_size", "contig", *keys]
-        self._lookup = Lookup(binned, sizes=F.bit_or("_size"))
+        coarse_contig = F.when(F.col("_size") > RANGE_BINS[0], _contig_bit())
+        self._lookup = Lookup(binned, sizes=F.bit_or("_size"), coarse_contigs=F.bit_or(coarse_contig))
 
     def overlapping(self, reads: DataFrame) -> DataFrame:
         """One row per read and range that share a position."""
-        sizes = [size for size in RANGE_BINS if size & (self._lookup.measures["sizes"] or RANGE_BINS[0])]
         size = F.col("_size")
-        probes = reads.withColumn("_size", F.explode(F.lit(sizes)) if len(sizes) > 1 else F.lit(sizes[0]))
+        probes = reads.withColumn("_size", self._sizes_to_probe())
         probes = probes.withColumn("bin", F.explode(bins_of("start_pos", "end_pos", size)))
         theirs = {key: f"_range_{key}" for key in self._keys}
         conditions = [
@@ -126,6 +141,19 @@ class RangeIndex:
             {"start_pos": F.greatest("start_pos", "range_start"), "end_pos": F.least("end_pos", "range_end")}
         )
 
+    def _sizes_to_probe(self) -> Column:
+        measures = self._lookup.measures
+        if not measures["coarse_contigs"]:
+            return F.lit(RANGE_BINS[0])
+        in_use = F.lit([size for size in RANGE_BINS if size & measures["sizes"]])
+        may_be_coarse = _contig_bit().bitwiseAND(measures["coarse_contigs"]) != 0
+        return F.explode(F.when(may_be_coarse, in_use).otherwise(F.lit(RANGE_BINS[:1])))
+
+
+def _contig_bit() -> Column:
+    """A contig's bit in a Bloom filter of one word."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash("contig"), 64))
+
 
 def touching_once(reads: DataFrame, ranges: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     """One row per read and ``group`` of ranges that it touches, however many of them it touches.

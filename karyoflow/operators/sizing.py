@@ -6,14 +6,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, AtomicType, BooleanType, DataType, NumericType, StructType
 
 from karyoflow.errors import TooManyRowsError
 from karyoflow.storage.scratch import materialize_measured
 
 BROADCAST_SETTING = "spark.karyoflow.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
 _WORD = 8
+_ELEMENT_BYTES = {"tinyint": 1, "smallint": 2, "int": 4, "bigint": 8, "double": 8}
 
 
 class Lookup:
@@ -32,13 +33,21 @@ class Lookup:
 
 
 def _row_bytes(rows: DataFrame) -> Column:
-    size = F.lit(_WORD * (len(rows.columns) + 1)).cast("long")
-    for field in rows.schema:
-        if isinstance(field.dataType, StringType):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
-        elif isinstance(field.dataType, ArrayType):
-            size += F.coalesce(F.array_size(field.name), F.lit(0)) * _WORD
-    return size
+    """About what a row takes in Spark's memory: a word per field, plus the values that need more."""
+    extras = (_extra_bytes(F.col(field.name), field.dataType) for field in rows.schema)
+    return sum((extra for extra in extras if extra is not None), F.lit(_WORD * (len(rows.columns) + 1)).cast("long"))
+
+
+def _extra_bytes(value: Column, kind: DataType) -> Column | None:
+    if isinstance(kind, NumericType | BooleanType):
+        return None
+    if isinstance(kind, ArrayType) and kind.elementType.simpleString() in _ELEMENT_BYTES:
+        size = 2 * _WORD + F.array_size(value) * _ELEMENT_BYTES[kind.elementType.simpleString()]
+    elif isinstance(kind, AtomicType):
+        size = F.octet_length(value.cast("string"))
+    else:
+        size = _WORD * F.octet_length(value.cast("string"))
+    return F.coalesce(size, F.lit(0))
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:

@@ -8,21 +8,21 @@ from karyoflow.functions.contigs import bin_of, is_autosome
 from karyoflow.functions.ratios import MIN_ALLELE_DEPTH, allele_depth, alt_copies, baf, is_heterozygous
 from karyoflow.operators.cohort import Cohort, of_samples, sequenced_samples, with_sample_number
 from karyoflow.operators.components import connected_components
-from karyoflow.operators.depth import ALLELES, LOCUS, allele_counts, depth_at, pair_allele_counts
+from karyoflow.operators.depth import LOCUS, allele_counts, depth_at, pair_allele_counts
 from karyoflow.operators.ordering import TILE, along, with_running_sum
-from karyoflow.operators.range_join import LocusIndex
+from karyoflow.operators.range_join import ALLELES, LocusIndex, VariantIndex
 from karyoflow.operators.statistics import gram_matrix
 from karyoflow.storage.scratch import materialize
 
 
 def b_allele_frequency(reads: DataFrame, variants: DataFrame) -> DataFrame:
     """Each sample's depth, allele counts and ``baf`` at the single-base variants that it covers."""
-    return allele_counts(reads, LocusIndex(variants)).withColumn("baf", baf())
+    return allele_counts(reads, VariantIndex(variants)).withColumn("baf", baf())
 
 
 def germline_genotypes(reads: DataFrame, sites: DataFrame, cohort: Cohort) -> DataFrame:
     """Each normal's ``alt_copies`` at the sites where it shows an allele; null if they are too few."""
-    counts = allele_counts(of_samples(reads, cohort.normal_ids), LocusIndex(sites)).where(allele_depth() > 0)
+    counts = allele_counts(of_samples(reads, cohort.normal_ids), VariantIndex(sites)).where(allele_depth() > 0)
     return counts.drop("depth").withColumn("alt_copies", F.when(allele_depth() >= MIN_ALLELE_DEPTH, alt_copies(baf())))
 
 
@@ -32,10 +32,9 @@ def fragment_allele_counts(reads: DataFrame, sites: DataFrame, min_quality: int
     A fragment whose reads disagree at a site counts as discordant there.
     """
     votes = (
-        LocusIndex(sites)
+        VariantIndex(sites)
         .bases(reads.where(is_primary()))
         .where(F.col("base_code").isNotNull() & (F.col("base_quality") >= min_quality))
-        .withColumns({allele: F.ascii(allele) for allele in ALLELES})
     )
     fragments = votes.groupBy("sample_id", *LOCUS, *ALLELES, "read_name").agg(
         F.when(F.min("base_code") == F.max("base_code"), F.min("base_code")).alias("vote")
@@ -58,7 +57,7 @@ def sample_concordance(reads: DataFrame, sites: DataFrame, cohort: Cohort, same_
     """
     sample_ids = F.lit(list(cohort.samples)).cast("array<long>")
     case_ids = F.lit([sample.case_id for sample in cohort.samples.values()]).cast("array<long>")
-    counts = allele_counts(of_samples(reads, cohort.samples), LocusIndex(sites.where(is_autosome())))
+    counts = allele_counts(of_samples(reads, cohort.samples), VariantIndex(sites.where(is_autosome())))
     cells = with_sample_number(counts.where(allele_depth() >= MIN_ALLELE_DEPTH), cohort.samples).select(
         *LOCUS, (F.col("sample_no") * 3 + alt_copies(baf())).alias("column"), F.lit(1.0).alias("value")
     )
@@ -94,7 +93,7 @@ def contamination_estimate(reads: DataFrame, sites: DataFrame, min_baf: float =
     """
     usable = sites.where(is_autosome() & F.col("frequency").isNotNull())
     return (
-        allele_counts(reads, LocusIndex(usable))
+        allele_counts(reads, VariantIndex(usable))
         .where((allele_depth() >= MIN_ALLELE_DEPTH) & (baf() >= min_baf))
         .groupBy("sample_id")
         .agg(
@@ -131,7 +130,7 @@ def select_snp_panel(
 
 def informative_sites(reads: DataFrame, sites: DataFrame, cohort: Cohort) -> DataFrame:
     """Both samples' counts at the autosomal sites where the normal is heterozygous and the tumor deep."""
-    counts = pair_allele_counts(reads, LocusIndex(sites.where(is_autosome())), cohort)
+    counts = pair_allele_counts(reads, VariantIndex(sites.where(is_autosome())), cohort)
     return counts.where(is_heterozygous("normal_") & (allele_depth("tumor_") >= MIN_ALLELE_DEPTH))
 
 
@@ -161,9 +160,9 @@ def phase_blocks(reads: DataFrame, sites: DataFrame, cohort: Cohort) -> DataFram
     """Group each normal's heterozygous sites into blocks that chains of shared fragments connect."""
     group = ["sample_id", "contig"]
     normals = of_samples(reads, cohort.normal_ids)
-    counts = allele_counts(normals, LocusIndex(sites))
-    heterozygous = LocusIndex(counts.where(is_heterozygous()).select(*group, "pos", "ref", "alt"), ["sample_id"])
-    shown = heterozygous.bases(normals).where(F.col("base_code").isin(F.ascii("ref"), F.ascii("alt")))
+    counts = allele_counts(normals, VariantIndex(sites))
+    heterozygous = VariantIndex(counts.where(is_heterozygous()).select(*group, "pos", "ref", "alt"), ["sample_id"])
+    shown = heterozygous.bases(normals).where(F.col("base_code").isin(F.col("ref"), F.col("alt")))
 
     roots = connected_components(_fragment_links(shown), group).withColumnRenamed("node", "pos")
     members = heterozygous.loci.join(roots, [*group, "pos"], "left")

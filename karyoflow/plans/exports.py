@@ -11,7 +11,7 @@ from karyoflow.functions.text import count_text, tsv_line, value_text
 from karyoflow.operators.cohort import Cohort
 from karyoflow.operators.depth import LOCUS, pair_allele_counts, pair_depth_at
 from karyoflow.operators.ordering import genome_ordering, with_row_number
-from karyoflow.operators.range_join import LocusIndex
+from karyoflow.operators.range_join import LocusIndex, VariantIndex
 from karyoflow.operators.sizing import collect_bounded, local_table
 from karyoflow.sinks.text import write_text
 from karyoflow.sinks.tracks import write_tracks
@@ -50,7 +50,7 @@ def write_metrics(reads: DataFrame, loci: LocusIndex, cohort: Cohort, out_dir: s
     return counts
 
 
-def write_caller_inputs(reads: DataFrame, sites: LocusIndex, cohort: Cohort, out_dir: str) -> DataFrame:
+def write_caller_inputs(reads: DataFrame, sites: VariantIndex, cohort: Cohort, out_dir: str) -> DataFrame:
     """Write the four `CALLER_TRACKS` of each pair at its covered SNP sites; return them side by side.
 
     The normal is its own baseline, so its logR is 0 throughout.

@@ -1,6 +1,7 @@
 """Loading delivered BAM files into a table of reads, each file once."""
 
 import logging
+import math
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 
 from karyoflow.functions.alignments import end_position, is_mapped
 from karyoflow.functions.contigs import strip_chr
-from karyoflow.sources.bam import FILE_SCHEMA, SPLIT_BYTES, scan_bam
+from karyoflow.sources.bam import FILE_SCHEMA, SPLIT_BYTES, BamScan, scan_bam
 from karyoflow.storage.batches import AppendTable
+from karyoflow.storage.scratch import materialize_measured, scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -27,17 +29,22 @@ class ReadStore:
     def __init__(self, spark: SparkSession, path: str):
         self._table = AppendTable(spark, path, READ_SCHEMA)
 
-    def ingest(self, bam_files: DataFrame, split_bytes: int = SPLIT_BYTES) -> bool:
-        """Load the files whose ``file_id`` is new. Returns whether there were any.
+    def ingest(self, bam_files: DataFrame, files_per_step: int = 10_000, split_bytes: int = SPLIT_BYTES) -> int:
+        """Load the files whose ``file_id`` is new, and return their number.
 
-        Their reads and their entries in the list become visible in one step, so a run that is
-        stopped and started again loads no file twice.
+        A step's reads and its entries in the list become visible together. So a stop loses at most
+        one step, and a restart loads no file twice.
         """
-        new = bam_files.dropDuplicates(["file_id"]).join(self.files(), "file_id", "left_anti")
-        if new.isEmpty():
-            logger.info("all files are loaded already")
-            return False
-        scan = scan_bam(new, split_bytes)
+        with scratch_scope(self._table.spark):
+            unseen = bam_files.dropDuplicates(["file_id"]).join(self.files(), "file_id", "left_anti")
+            new, measures = materialize_measured(unseen, n_files=F.count("*"))
+            n_steps = math.ceil(measures["n_files"] / files_per_step)
+            for step in range(n_steps):
+                self._load(scan_bam(new.where(F.pmod(F.xxhash64("file_id"), n_steps) == step), split_bytes))
+        logger.info("%d files were new", measures["n_files"])
+        return measures["n_files"]
+
+    def _load(self, scan: BamScan) -> None:
         reads = (
             scan.alignments()
             .withColumns({"end_pos": F.when(is_mapped(), end_position()), "contig": strip_chr("contig")})
@@ -46,7 +53,6 @@ class ReadStore:
         with self._table.adding(uuid.uuid4().hex) as path:
             reads.write.partitionBy("sample_id", "contig").parquet(path)
             scan.files.drop("contigs").write.parquet(f"{path}/_files/list")
-        return True
 
     def reads(self) -> DataFrame:
         """All records of the intact files. Filters on ``sample_id`` and ``contig`` skip folders."""

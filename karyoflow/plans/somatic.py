@@ -7,10 +7,10 @@ from karyoflow.functions.alignments import REVERSE, has_flag, is_trusted
 from karyoflow.functions.bases import BASES, as_base_code, byte_at, byte_per_letter
 from karyoflow.functions.contigs import bin_of
 from karyoflow.operators.cohort import Cohort, of_samples
-from karyoflow.operators.depth import ALLELES, LOCUS
+from karyoflow.operators.depth import LOCUS
 from karyoflow.operators.genome import CHUNK
 from karyoflow.operators.pileups import count_reads, flat_map_pileups, pair_pileups
-from karyoflow.operators.range_join import LocusIndex
+from karyoflow.operators.range_join import ALLELES, LocusIndex
 from karyoflow.operators.reads import read_pieces
 from karyoflow.storage.scratch import materialize
 

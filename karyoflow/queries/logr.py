@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from karyoflow.operators.range_join import LocusIndex
+from karyoflow.operators.range_join import VariantIndex
 from karyoflow.plans import exports, logr
 from karyoflow.plans.cohort_run import CohortRun
 from karyoflow.queries.study import Study
@@ -87,7 +87,7 @@ def write_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def copy_number_inputs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the logR and BAF tracks that an allele-specific caller takes; returns them side by side."""
     study = Study(spark, data_dir)
-    sites = LocusIndex(study.snp_sites())
+    sites = VariantIndex(study.snp_sites())
     return exports.write_caller_inputs(study.reads(), sites, study.cohort(), study.folder(out_dir))
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from karyoflow.operators.range_join import LocusIndex
+from karyoflow.operators.range_join import VariantIndex
 from karyoflow.queries.study import Study
 from karyoflow.streaming.deliveries import LiveAlleleCounts
 from karyoflow.streaming.reads import HourlyYield, LiveLogR, ReadLanding, TargetReadiness
@@ -38,5 +38,5 @@ def stream_target_ready(spark: SparkSession, data_dir: str, out_dir: str | None
 def stream_bam_allele_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Update allele counts and BAF at the SNP sites as BAM files are delivered."""
     study = Study(spark, data_dir)
-    job = LiveAlleleCounts(spark, study.folder(out_dir), LocusIndex(study.snp_sites()))
+    job = LiveAlleleCounts(spark, study.folder(out_dir), VariantIndex(study.snp_sites()))
     return replay(job, study.bam_files(), spread_by="file_id")

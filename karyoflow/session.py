@@ -1,28 +1,35 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""A Spark session with the settings that the jobs are tuned for.
+
+The jobs give the same results on any session; these settings only make them faster.
+"""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# The jobs give the same results on any session; these settings only make them faster.
-SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+STARTUP_SETTINGS = {
+    # The jobs share most of their stages; keep the generated classes of all of them.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+# These apply only where neither the cluster nor the caller says otherwise.
+DEFAULTS = {
     # Very deep loci are the norm in sequencing data, so splitting them is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Reads compress well and are costly per byte, so even small files deserve several tasks.
     "spark.sql.files.openCostInBytes": str(512 * 1024),
     # Writing a few partition folders at once saves sorting whole reads by folder.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
-    # The jobs share most of their stages; keep the generated classes of all of them.
-    "spark.sql.codegen.cache.maxEntries": "4000",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.ui.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one from ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("karyoflow").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    chosen = {**STARTUP_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("karyoflow").config(map=chosen)
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in DEFAULTS.items():
+        if key not in chosen and not spark.sparkContext.getConf().contains(key):
+            spark.conf.set(key, value)
+    return spark

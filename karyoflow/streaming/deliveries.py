@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from karyoflow.functions.ratios import baf
 from karyoflow.operators.depth import ALLELE_COUNTS, LOCUS, allele_counts
-from karyoflow.operators.range_join import LocusIndex
+from karyoflow.operators.range_join import VariantIndex
 from karyoflow.operators.reads import mapped_reads
 from karyoflow.sources.bam import FILE_SCHEMA, scan_bam
 from karyoflow.storage.batches import AppendTable, MergeTable
@@ -18,7 +18,7 @@ class LiveAlleleCounts(StreamJob):
 
     input_schema = FILE_SCHEMA
 
-    def __init__(self, spark: SparkSession, path: str, sites: LocusIndex):
+    def __init__(self, spark: SparkSession, path: str, sites: VariantIndex):
         super().__init__(spark, path)
         self._sites = sites
         schema = "sample_id long, contig string, pos long, depth long, ref_count long, alt_count long"

@@ -77,15 +77,20 @@ class ReadLanding(StreamJob):
     def store(self, batch: DataFrame, number: int) -> None:
         values = F.to_json(F.array(*(F.col(name).cast("string") for name in batch.columns)))
         arrived = batch.withColumn("digest", F.unhex(F.sha2(values, 256))).dropDuplicates(["digest"])
-        time = F.col("sequenced_at")
-        sample_ids, earliest, latest = batch.agg(F.collect_set("sample_id"), F.min(time), F.max(time)).first()
-        period = (F.lit(moment and moment.isoformat()).cast("timestamp_ntz") for moment in (earliest, latest))
-        known = of_samples(self._rows.read(), sample_ids).where(time.isNull() | time.between(*period))
-        self._rows.append(str(number), arrived.join(known, "digest", "left_anti"))
+        self._rows.append(str(number), arrived.join(self._stored_like(batch), "digest", "left_anti"))
 
     def result(self) -> DataFrame:
         return self._rows.read().drop("digest")
 
+    def _stored_like(self, batch: DataFrame) -> DataFrame:
+        """The stored rows of a batch's samples and period, by filters that skip all other files."""
+        time = F.col("sequenced_at")
+        sample_ids, *period = batch.agg(
+            F.collect_set("sample_id"), F.min(time).cast("string"), F.max(time).cast("string")
+        ).first()
+        in_period = time.between(*(F.lit(moment).cast("timestamp_ntz") for moment in period))
+        return of_samples(self._rows.read(), sample_ids).where(time.isNull() | in_period)
+
 
 class HourlyYield(StreamJob):
     """Each sample's rows, mapped reads and covered bases per hour of ``sequenced_at``, and how many came late."""
@@ -163,6 +168,7 @@ class TargetReadiness(StreamJob):
         # Spark cuts a ranking off at such a limit within each task, so a deep target is no burden.
         rank = F.row_number().over(Window.partitionBy(*self._PLACE).orderBy("loaded_at"))
         ready = fragments.withColumn("rank", rank).where(F.col("rank") == self._enough)
+        # Counting the times, not the rows, lets both uses of the fragments share one shuffle.
         status = (
             fragments.groupBy(*self._PLACE)
             .agg(F.count("loaded_at").alias("n_fragments"))

@@ -47,8 +47,8 @@ FLAGS = [0, 16, 99, 147] * 6 + [4, 256, 512, 1024, 2048]
 START = datetime(2024, 3, 10)
 
 
-def tables() -> dict[str, list[tuple]]:
-    rng = random.Random(1)
+def tables(seed: int = 1) -> dict[str, list[tuple]]:
+    rng = random.Random(seed)
     reads = _reads(rng)
     targets = _targets()
     return {

@@ -148,12 +148,12 @@ def test_a_stopped_or_repeated_ingest_loads_no_file_twice(spark, tmp_path, stop_
     files = local_table(spark, [(number, 7, f"{tmp_path}/{number}.bam") for number in (0, 1, 2, 2)], FILE_SCHEMA)
     store = ReadStore(spark, str(tmp_path / "store"))
 
-    assert store.ingest(files.where(F.col("file_id") < 2))
+    assert store.ingest(files.where(F.col("file_id") < 2), files_per_step=1) == 2
     with stop_at_rename(1):
         store.ingest(files)
     assert store.reads().count() == 2
-    assert store.ingest(files)
-    assert not store.ingest(files)
+    assert store.ingest(files) == 1
+    assert store.ingest(files) == 0
 
     assert rows_of(store.reads(), "file_id", "contig") == [(0, "1"), (0, "X"), (2, "1"), (2, "X")]
     assert rows_of(store.quarantine(), "file_id", "problem") == [(1, "no end-of-file block")]

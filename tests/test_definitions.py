@@ -1,5 +1,7 @@
 """Every query that has a SQL definition returns exactly what the definition says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from karyoflow.operators.sizing import BROADCAST_SETTING
@@ -22,9 +24,17 @@ def check(spark, name, data_dir):
     assert_same_rows(QUERIES[name](spark, data_dir).toArrow(), expected)
 
 
+@pytest.fixture(scope="module")
+def checks_on_odd_rows(request, spark, odd_dir):
+    """The selected checks, run side by side: with so few rows, each mostly waits for its planning."""
+    selected = [item.callspec.params["name"] for item in request.session.items if item.obj is test_on_odd_rows]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, spark, name, odd_dir) for name in selected}
+
+
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_odd_rows(spark, odd_dir, name):
-    check(spark, name, odd_dir)
+def test_on_odd_rows(checks_on_odd_rows, name):
+    checks_on_odd_rows[name].result()
 
 
 @pytest.mark.parametrize("name", ["tumor_normal_logr", "b_allele_frequency", "depth_track", "gene_logr", "merge_loci"])

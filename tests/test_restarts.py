@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from karyoflow.operators.cohort import Cohort, Sample
-from karyoflow.operators.range_join import LocusIndex, RangeIndex
+from karyoflow.operators.range_join import LocusIndex, RangeIndex, VariantIndex
 from karyoflow.operators.reads import mapped_reads
 from karyoflow.operators.sizing import local_table
 from karyoflow.operators.targets import Targets
@@ -169,7 +169,7 @@ def test_live_allele_counts(spark, tmp_path, stop_at_rename):
     (tmp_path / "good.bam").write_bytes(bam.encode([("1", 99)], [read(cigar="1M", seq=base) for base in "ACCG"]))
     (tmp_path / "bad.bam").write_bytes(b"")
     notices = [(number, TUMOR, f"{tmp_path}/{name}.bam") for number, name in enumerate(["good", "good", "bad"])]
-    sites = LocusIndex(local_table(spark, [("1", 0, "A", "C")], f"{LOCI}, ref string, alt string"))
+    sites = VariantIndex(local_table(spark, [("1", 0, "A", "C")], f"{LOCI}, ref string, alt string"))
     job = LiveAlleleCounts(spark, f"{tmp_path}/job", sites)
     deliveries = local_table(spark, notices[:1], FILE_SCHEMA), local_table(spark, notices * 2, FILE_SCHEMA)
     assert deliver_with_stops(job, *deliveries, stop_at_rename, n_tables=2) == (

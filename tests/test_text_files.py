@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from karyoflow.errors import InvalidLociError
 from karyoflow.operators.genome import CHUNK
-from karyoflow.operators.range_join import LocusIndex
+from karyoflow.operators.range_join import VariantIndex
 from karyoflow.operators.reads import mapped_reads
 from karyoflow.operators.sizing import local_table
 from karyoflow.plans import exports, vcf_files
@@ -135,7 +135,7 @@ def test_text_of_tracks_and_matrices(spark, tmp_path):
     rows = [read(TUMOR, "10", 5, "1M", seq=base) for base in "ACCC"]
     rows += [read(NORMAL, name, 5, "1M", seq="A") for name in ("10", "2")]
     reads, cohort = mapped_reads(alignments(spark, rows)), one_pair(spark)
-    sites = LocusIndex(
+    sites = VariantIndex(
         local_table(spark, [("2", 5, "A", "C"), ("10", 5, "A", "C")], "contig string, pos long, ref string, alt string")
     )
 
