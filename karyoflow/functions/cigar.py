@@ -20,6 +20,7 @@ _ONE_MATCH = rf"\A{_LENGTH}M\z"
 # The possessive quantifier keeps the JVM's matcher from recursing once per operation.
 _VALID_AND_ADVANCING = rf"\A(?=.*?[1-9][0-9]{{0,8}}[{CONTIG_OPERATIONS}])(?:{_LENGTH}[{OPERATIONS}])++\z"
 _BLOCKS = "array<struct<contig_offset: long, length: long, read_offset: long>>"
+_OPERATIONS_PER_STRETCH = 24
 
 
 def advances(cigar: Column | str = "cigar") -> Column:
@@ -43,27 +44,43 @@ def contig_blocks(cigar: Column | str = "cigar") -> Column:
     Offsets count from the read's first aligned position and from its first base. ``read_offset``
     is null for deletions and skips, which cover positions without showing a base.
     """
-    cigar = as_column(cigar)
-    zero = F.lit(0).cast("long")
-
-    def state(on_contig: Column, on_read: Column, blocks: Column) -> Column:
-        return F.struct(on_contig.alias("on_contig"), on_read.alias("on_read"), blocks.alias("blocks"))
-
-    def step(seen: Column, operation: Column) -> Column:
-        kind = F.substring(operation, -1, 1)
-        length = F.left(operation, F.length(operation) - 1).cast("long")
-        along_contig = F.when(kind.isin(*CONTIG_OPERATIONS), length).otherwise(zero)
-        along_read = F.when(kind.isin(*READ_OPERATIONS), length).otherwise(zero)
-        block = F.array(F.struct(seen.on_contig, length, F.when(along_read > 0, seen.on_read))).cast(_BLOCKS)
-        blocks = F.when(along_contig > 0, F.concat(seen.blocks, block)).otherwise(seen.blocks)
-        return state(seen.on_contig + along_contig, seen.on_read + along_read, blocks)
-
-    operations = F.regexp_extract_all(cigar, F.lit(f"{_LENGTH}[{OPERATIONS}]"), 0)
-    walked = F.aggregate(operations, state(zero, zero, F.array().cast(_BLOCKS)), step).blocks
+    cigar, zero = as_column(cigar), F.lit(0).cast("long")
+
+    # Appending to an array copies it, so a long read's thousands of operations go in short stretches.
+    def add_stretch(seen: Column, stretch: Column) -> Column:
+        return F.aggregate(
+            _stretches(stretch, 1),
+            _progress(seen.on_contig, seen.on_read, F.array().cast(_BLOCKS)),
+            _add_operation,
+            lambda done: _progress(done.on_contig, done.on_read, F.concat(seen.blocks, F.array(done.blocks))),
+        )
+
+    start = _progress(zero, zero, F.array().cast(f"array<{_BLOCKS}>"))
+    walked = F.flatten(F.aggregate(_stretches(cigar, _OPERATIONS_PER_STRETCH), start, add_stretch).blocks)
     whole = F.array(F.struct(zero, _match_length(cigar), zero)).cast(_BLOCKS)
     return F.when(cigar.rlike(_ONE_MATCH), whole).otherwise(walked)
 
 
+def _stretches(cigar: Column, n_operations: int) -> Column:
+    return F.regexp_extract_all(cigar, F.lit(f"(?:{_LENGTH}[{OPERATIONS}]){{1,{n_operations}}}"), 0)
+
+
+def _progress(on_contig: Column, on_read: Column, blocks: Column) -> Column:
+    return F.struct(on_contig.alias("on_contig"), on_read.alias("on_read"), blocks.alias("blocks"))
+
+
+def _add_operation(seen: Column, operation: Column) -> Column:
+    kind = F.substring(operation, -1, 1)
+    length = F.left(operation, F.length(operation) - 1).cast("long")
+    on_contig, on_read = kind.isin(*CONTIG_OPERATIONS), kind.isin(*READ_OPERATIONS)
+    block = F.array(F.struct(seen.on_contig, length, F.when(on_read, seen.on_read))).cast(_BLOCKS)
+    return _progress(
+        seen.on_contig + F.when(on_contig, length).otherwise(0),
+        seen.on_read + F.when(on_read, length).otherwise(0),
+        F.when(on_contig & (length > 0), F.concat(seen.blocks, block)).otherwise(seen.blocks),
+    )
+
+
 def _match_length(cigar: Column) -> Column:
     return F.substring_index(cigar, "M", 1).try_cast("long")
 

@@ -66,14 +66,13 @@ def with_genome_base(loci: DataFrame, genome: DataFrame) -> DataFrame:
 
 
 def genome_pieces(ranges: DataFrame, genome: DataFrame) -> DataFrame:
-    """Cut ranges at chunk edges and add each piece's ``bases``, with `NO_BASE` where unknown."""
-    length = width().cast("int")
-    known = F.substr("bases", (F.col("start_pos") - F.col("chunk_start") + 1).cast("int"), length)
+    """Cut ranges at chunk edges and add each piece's ``bases``, which are empty if its chunk is missing."""
+    bases = F.substr("bases", (F.col("start_pos") - F.col("chunk_start") + 1).cast("int"), width().cast("int"))
     return (
         cut(ranges, CHUNK, "chunk_start")
         .withColumn("chunk_start", F.col("chunk_start") * CHUNK)
         .join(genome, ["contig", "chunk_start"], "left")
-        .withColumn("bases", F.coalesce(known, F.repeat(F.lit(NO_BASE), length)))
+        .withColumn("bases", F.coalesce(bases, F.lit("")))
         .drop("chunk_start")
     )
 

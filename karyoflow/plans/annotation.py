@@ -24,7 +24,8 @@ def check_ref_alleles(records: DataFrame, genome: DataFrame) -> DataFrame:
     spans = records.withColumn("record_start", F.col("start_pos")).select(*record, "start_pos", "end_pos")
     pieces = F.sort_array(F.collect_list(F.struct("start_pos", "bases")))
     found = genome_pieces(spans, genome).groupBy(*record).agg(F.array_join(pieces.bases, "").alias("bases"))
-    genome_ref = F.when(~F.col("bases").contains(NO_BASE), F.col("bases"))
+    is_complete = (F.length("bases") == F.length("ref")) & ~F.col("bases").contains(NO_BASE)
+    genome_ref = F.when(is_complete, F.col("bases"))
     verdict = (
         F.when(genome_ref.isNull() | genome_ref.contains("N"), "unknown")
         .when(genome_ref == F.col("ref"), "match")

@@ -81,6 +81,7 @@ def _residuals(counts: DataFrame, cohort: Cohort) -> DataFrame:
     baseline = F.avg(F.when(F.col("sample_id").isin(cohort.normal_ids), level)).over(Window.partitionBy("target_id"))
     relative = materialize(counts.select("sample_id", "target_id", (level - baseline).alias("log_r")))
     means = relative.groupBy("sample_id").agg(F.avg("log_r").alias("mean"))
+    # One row per sample of the cohort, whose size is checked.
     centered = relative.join(F.broadcast(means), "sample_id").withColumn("log_r", F.col("log_r") - F.col("mean"))
     return centered.drop("mean")
 

@@ -19,8 +19,6 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Reads compress well and are costly per byte, so even small files deserve several tasks.
     "spark.sql.files.openCostInBytes": str(512 * 1024),
-    # Writing a few partition folders at once saves sorting whole reads by folder.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
 }
 
 

@@ -19,6 +19,7 @@ logger = logging.getLogger(__name__)
 
 # Spark numbers part files with five digits; with more parts their names would sort out of order.
 _MAX_PARTS = 100_000
+_CONCURRENT_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def write_text(
@@ -45,18 +46,8 @@ def write_text(
     if not targets:
         return 0
 
-    sort_keys = {"output": as_column(key), **{f"_order_{n}": as_column(by) for n, by in enumerate(order)}}
-    limit = [_MAX_PARTS] if int(spark.conf.get("spark.sql.shuffle.partitions")) > _MAX_PARTS else []
-    written = Observation()
-    lines = (
-        rows.withColumns(sort_keys)
-        .repartitionByRange(*limit, *sort_keys)
-        .observe(written, F.sum(F.lit(1) if n_lines is None else n_lines).alias("n_lines"))
-        .sortWithinPartitions(*sort_keys)
-        .select("output", as_column(text).alias("text"))
-    )
     with files.staging(out_dir) as staging:
-        lines.write.partitionBy("output").text(f"{staging}/parts")
+        count = _write_sorted_parts(rows, f"{staging}/parts", [key, *order], text, n_lines)
         staged = {unquote(name.partition("=")[2]): path for name, path in files.children(f"{staging}/parts").items()}
         if unnamed := staged.keys() - targets.keys():
             raise ValueError(f"no output is named for the keys {sorted(unnamed)}")
@@ -69,11 +60,33 @@ def write_text(
                 files.touch(target)
             if not single_file:
                 files.touch(f"{target}/{DONE_MARKER}")
-    count = written.get["n_lines"] or 0
     logger.info("wrote %d lines to %d outputs in %s", count, len(targets), out_dir)
     return count
 
 
+def _write_sorted_parts(
+    rows: DataFrame, path: str, order: Sequence[Column | str], text: Column | str, n_lines: Column | None
+) -> int:
+    """Sort all rows and write a folder of parts for each value of the first sort key."""
+    settings = rows.sparkSession.conf
+    if int(settings.get(_CONCURRENT_WRITERS)) > 0:
+        # When they run out, Spark sorts the remaining rows again by folder alone, and not stably.
+        logger.warning("switching off %s for this session, since it scrambles sorted output", _CONCURRENT_WRITERS)
+        settings.set(_CONCURRENT_WRITERS, 0)
+    limit = [_MAX_PARTS] if int(settings.get("spark.sql.shuffle.partitions")) > _MAX_PARTS else []
+    sort_keys = {f"key_{place}": as_column(by) for place, by in enumerate(order)}
+    written = Observation()
+    lines = (
+        rows.withColumns(sort_keys)
+        .repartitionByRange(*limit, *sort_keys)
+        .observe(written, F.sum(F.lit(1) if n_lines is None else n_lines).alias("n_lines"))
+        .sortWithinPartitions(*sort_keys)
+        .select("key_0", as_column(text).alias("text"))
+    )
+    lines.write.partitionBy("key_0").text(path)
+    return written.get["n_lines"] or 0
+
+
 def _join_parts(spark: SparkSession, folders: Mapping[str, str]) -> dict[str, str]:
     """One file per folder of sorted parts. Sorting was parallel; only copying the bytes is not."""
     files = Files(spark)

@@ -52,7 +52,7 @@ def read_header(stream: BlockStream) -> list[tuple[str, int]]:
 
 
 def skip_to_likely_record(stream: BlockStream, end: int, n_contigs: int) -> bool:
-    """Advance to the first place, in a block before ``end``, where three records seem to follow."""
+    """Advance to the first place nearby, in a block before ``end``, where three records seem to follow."""
 
     def looks_like_records(at: int) -> bool:
         for _ in range(3):
@@ -70,12 +70,11 @@ def skip_to_likely_record(stream: BlockStream, end: int, n_contigs: int) -> bool
                 return False
         return True
 
-    place = 0
-    while stream.fill(place + 1) and place < stream.bytes_before(end):
+    stream.fill(_BATCH_BYTES, before=end)
+    for place in range(stream.bytes_before(end)):
         if looks_like_records(place):
             stream.take(place)
             return True
-        place += 1
     return False
 
 

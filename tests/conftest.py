@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # A zone with daylight saving time exposes any step that lets the zone touch a timestamp.
         "spark.sql.session.timeZone": "America/St_Johns",
+        # Sorts of more rows than this spill, as they do on real data.
+        "spark.shuffle.spill.numElementsForceSpillThreshold": "20000",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }

@@ -52,8 +52,9 @@ def test_cigar_of_a_very_long_read(spark):
 
 
 def test_cigar_blocks(spark):
-    blocks = evaluate(spark, cigar.contig_blocks("value"), ["7M", "2S3M1I2D4="])
-    assert blocks == [[(0, 7, 0)], [(0, 3, 2), (3, 2, None), (5, 4, 6)]]
+    blocks = evaluate(spark, cigar.contig_blocks("value"), ["7M", "2S3M1I0M2D4=", "2M1I" * 5000])
+    assert blocks[:2] == [[(0, 7, 0)], [(0, 3, 2), (3, 2, None), (5, 4, 6)]]
+    assert blocks[2] == [(2 * number, 2, 3 * number) for number in range(5000)]
 
 
 def test_log_ratio_divides_real_numbers_and_is_null_at_zero(spark):

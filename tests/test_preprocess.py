@@ -126,6 +126,22 @@ def test_command_line_for_a_cohort(spark, folder, capsys):
     assert text_lines(folder / "out/5" / LOGR_OUTPUT)[1:] == LINES
 
 
+def test_command_line_for_the_smaller_jobs(spark, folder, capsys):
+    def outcome(arguments):
+        cli.main(arguments.split())
+        return json.loads(capsys.readouterr().out)
+
+    lines = [vcf_line("1", 5, info="INT"), vcf_line("1", 6, info="GENE=HINT1")]
+    (folder / "a.vcf").write_text("\n".join(lines))
+    (folder / "files.csv").write_text(f"file_id,sample_id,path\n1,5,{folder}/tumor.bam\n2,5,{folder}/a.vcf\n")
+
+    (loci,) = outcome(f"loci {folder}/a.vcf --intron-match flag --out-dir {folder}/loci")["outputs"]
+    (filtered,) = outcome(f"filter-vcf {folder}/a.vcf --parts --intron-match flag --out-dir {folder}/vcf")["outputs"]
+
+    assert (text_lines(loci), text_lines(filtered)) == (["1:5-6,"], lines[1:])
+    assert outcome(f"ingest --files {folder}/files.csv --out-dir {folder}/reads") == {"n_files": 2, "n_damaged": 1}
+
+
 def expected_lines(data_dir, spans):
     def genome_order(locus):
         name = locus[0]

@@ -70,6 +70,15 @@ def test_outputs_are_sorted_across_their_parts(spark, configure, tmp_path, singl
     assert not list(tmp_path.glob("_staging*"))
 
 
+@pytest.mark.parametrize("concurrent_writers", ["0", "2"])
+def test_order_survives_spills(spark, configure, tmp_path, concurrent_writers):
+    configure({"spark.sql.shuffle.partitions": "1", "spark.sql.maxConcurrentOutputFileWriters": concurrent_writers})
+    rows = spark.range(100_000).select((F.col("id") * 7919 % 100_000).alias("number"))
+    number = F.col("number")
+    write_text(rows, str(tmp_path), {key: str(key) for key in range(7)}, number % 7, [number], number.cast("string"))
+    assert all(text_lines(tmp_path / str(key)) == [str(n) for n in range(key, 100_000, 7)] for key in range(7))
+
+
 @pytest.mark.parametrize("single_file", [False, True])
 def test_filtering_a_vcf_again_changes_nothing(spark, configure, catalog, tmp_path, single_file):
     configure(MANY_TASKS)
