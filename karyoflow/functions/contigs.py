@@ -60,10 +60,9 @@ def locus_label(contig: Column | str = "contig", pos: Column | str = "pos") -> C
 
 def parse_locus_label(label: Column | str) -> list[Column]:
     """The ``contig`` and ``pos`` of a `locus_label`. The contig's name may hold colons."""
-    return [
-        F.regexp_extract(label, rf"(?s)\A{PREFIX}(.*):", 1).alias("contig"),
-        F.substring_index(label, ":", -1).cast("long").alias("pos"),
-    ]
+    digits = F.substring_index(label, ":", -1)
+    name = F.left(label, F.length(label) - F.length(digits) - 1)
+    return [strip_chr(name).alias("contig"), digits.cast("long").alias("pos")]
 
 
 def interval_label(

@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame, group: Sequence[str], tile: int = TIL
         .agg(F.collect_list(F.array("low", "high")).alias("edges"))
     )
     schema = extend_schema(edges, group, "roots map<long, long>")
-    local = map_rows(tiles, _unite, schema).select(*group, F.explode("roots").alias("node", "root"))
+    local = map_rows(tiles, _unite, schema, batch_rows=8).select(*group, F.explode("roots").alias("node", "root"))
     if not seen["n_crossing"]:
         return local
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from karyoflow.functions.contigs import bin_of
 from karyoflow.operators.ordering import TILE
 from karyoflow.operators.tasks import Record, map_rows
+from karyoflow.storage.scratch import materialize
 
 _REPORT = "contig string, tile long, n_sites long, firsts array<long>, lasts array<long>, n_chosen array<long>"
 _PLAN = "contig string, tile long, first long, n_chosen_before long, n_skipped_after long"
@@ -29,13 +30,12 @@ def thin_sites(sites: DataFrame, distance: int, tile: int = TILE) -> DataFrame:
     """
     if distance < 1:
         raise ValueError("distance must be at least 1")
-    tiles = sites.groupBy("contig", bin_of("pos", tile).alias("tile")).agg(
-        F.sort_array(F.collect_set("pos")).alias("sites")
-    )
-    reports = map_rows(tiles, partial(_try_every_start, distance=distance), _REPORT)
+    packed = F.sort_array(F.collect_set("pos")).alias("sites")
+    tiles = materialize(sites.groupBy("contig", bin_of("pos", tile).alias("tile")).agg(packed))
+    reports = map_rows(tiles, partial(_try_every_start, distance=distance), _REPORT, batch_rows=8)
     contigs = reports.groupBy("contig").agg(F.sort_array(F.collect_list(F.struct(*reports.columns))).alias("reports"))
     planned = tiles.join(map_rows(contigs, partial(_chain, distance=distance), _PLAN), ["contig", "tile"])
-    chosen = map_rows(planned, partial(_replay, distance=distance), _CHOICES)
+    chosen = map_rows(planned, partial(_replay, distance=distance), _CHOICES, batch_rows=8)
     return chosen.select("*", F.posexplode(F.arrays_zip("pos", "n_skipped")).alias("place", "site")).select(
         "contig", "site.pos", (F.col("n_chosen_before") + F.col("place") + 1).alias("site_no"), "site.n_skipped"
     )

@@ -11,6 +11,7 @@ from karyoflow.operators.ordering import along, with_earlier_max
 from karyoflow.operators.range_join import RangeIndex
 from karyoflow.operators.targets import Targets
 from karyoflow.operators.tasks import spread
+from karyoflow.storage.scratch import materialize
 
 
 def compare_intron_rules(lines: DataFrame) -> DataFrame:
@@ -65,7 +66,7 @@ def loci_target_overlap(ranges: DataFrame, targets: Targets) -> DataFrame:
 
 def nearest_target(sites: DataFrame, targets: Targets) -> DataFrame:
     """Each site's nearest target on its contig, however far away; the lowest ``target_id`` in a tie."""
-    sites = sites.select(*LOCUS)
+    sites = materialize(sites.select(*LOCUS))
     lowest = F.min(F.struct("target_id", "gene"))
     ranges = targets.rows.groupBy("contig", "start_pos", "end_pos").agg(lowest.alias("target"))
     points = sites.withColumns({"start_pos": F.col("pos"), "end_pos": F.col("pos") + 1})

@@ -5,13 +5,12 @@ import uuid
 from itertools import batched
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from karyoflow.operators.cohort import Cohort, with_pair_values
 from karyoflow.operators.depth import pair_depth_runs
 from karyoflow.operators.range_join import RangeIndex
 from karyoflow.sinks.tracks import logr_outputs, write_logr
-from karyoflow.sources.tracks import read_logr
+from karyoflow.sources.tracks import LOGR_TOTALS, summarize_logr
 from karyoflow.storage.batches import BatchFolder
 from karyoflow.storage.files import DONE_MARKER, Files
 
@@ -58,17 +57,8 @@ class CohortRun:
         if unfinished := self.pending():
             raise RuntimeError(f"pairs {unfinished} are not finished")
         spark = self.cohort.spark
-        counts = {
-            "n_lines": F.count("*"),
-            "n_missing": F.count_if(F.col("log_r").isNull()),
-            "tumor_depth_sum": F.sum("tumor_depth"),
-            "normal_depth_sum": F.sum("normal_depth"),
-        }
-        ends = [F.min_by("locus", "line_no").alias("first_locus"), F.max_by("locus", "line_no").alias("last_locus")]
-        lines = read_logr(spark, self.outputs.values())
-        written = lines.groupBy("tumor_id").agg(*(value.alias(name) for name, value in counts.items()), *ends)
         pairs = self.cohort.members.where("is_tumor").select("tumor_id", "normal_id")
-        manifest = with_pair_values(pairs, written).fillna(0, list(counts))
+        manifest = with_pair_values(pairs, summarize_logr(spark, self.outputs.values())).fillna(0, LOGR_TOTALS)
         versions = BatchFolder(spark, f"{self.out_dir}/manifest")
         with versions.adding(uuid.uuid4().hex, "manifest") as path:
             manifest.write.parquet(path)

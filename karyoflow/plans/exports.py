@@ -1,8 +1,9 @@
-"""The text files that copy-number callers and reviews take as input."""
+"""The text files that copy-number callers take as input."""
 
 import logging
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from karyoflow.functions.contigs import locus_label, parse_locus_label
@@ -50,8 +51,8 @@ def write_metrics(reads: DataFrame, loci: LocusIndex, cohort: Cohort, out_dir: s
     return counts
 
 
-def write_caller_inputs(reads: DataFrame, sites: VariantIndex, cohort: Cohort, out_dir: str) -> DataFrame:
-    """Write the four `CALLER_TRACKS` of each pair at its covered SNP sites; return them side by side.
+def write_caller_inputs(reads: DataFrame, sites: VariantIndex, cohort: Cohort, out_dir: str) -> list[str]:
+    """Write the four `CALLER_TRACKS` of each pair at its covered SNP sites, and return their paths.
 
     The normal is its own baseline, so its logR is 0 throughout.
     """
@@ -62,12 +63,16 @@ def write_caller_inputs(reads: DataFrame, sites: VariantIndex, cohort: Cohort, o
         "normal_baf": baf("normal_"),
     }
     tracks = {CALLER_TRACKS[name]: value_text(value) for name, value in values.items()}
-    paths = write_tracks(pair_allele_counts(reads, sites, cohort), out_dir, cohort.pairs, tracks)
+    return write_tracks(pair_allele_counts(reads, sites, cohort), out_dir, cohort.pairs, tracks)
+
+
+def read_caller_inputs(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    """The tracks of `write_caller_inputs` side by side, with each site's line number as ``ordinal``."""
     columns = [
         F.max(F.when(F.col("output_name") == track, F.col("metric_value"))).alias(name)
         for name, track in CALLER_TRACKS.items()
     ]
-    aligned = read_tracks(cohort.spark, paths).groupBy("tumor_id", "line_no", "locus").agg(*columns)
+    aligned = read_tracks(spark, paths).groupBy("tumor_id", "line_no", "locus").agg(*columns)
     return aligned.select("tumor_id", *parse_locus_label("locus"), F.col("line_no").alias("ordinal"), *CALLER_TRACKS)
 
 

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import reduce
+from os import PathLike
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +39,7 @@ class Options:
     Attributes:
         vcf: A variant catalog, whose non-intronic variants are the loci.
         loci_file: With ``vcf``, where its loci are written, or reused from if the file exists
-            (default ``<out_dir>/loci.txt``). Without ``vcf``, the loci files to read.
+            (default ``<out_dir>/catalog_loci.txt``). Without ``vcf``, the loci files to read.
         loci: An inline list such as ``"20:100-200, X"``.
         with_depths: Whether lines hold both depths after the logR.
         strict: Whether a malformed or out-of-bounds locus stops the run instead of being set aside.
@@ -59,7 +60,7 @@ class Options:
     split_bytes: int = SPLIT_BYTES
 
     def __post_init__(self):
-        if self.vcf is not None and (self.loci is not None or not isinstance(self.loci_file, str | None)):
+        if self.vcf is not None and (self.loci is not None or not isinstance(self.loci_file, str | PathLike | None)):
             raise ValueError("a catalog takes at most one loci file and no inline loci")
         if self.sequence_dict and self.lengths_from_reads:
             raise ValueError("contig lengths come from a dictionary or from the reads, not both")
@@ -108,6 +109,8 @@ def preprocess_cohort(bam_files: DataFrame, cohort: Cohort, out_dir: str, option
 def _run(bam_files: DataFrame, cohort: Cohort, out_dir: str, names: Mapping[int, str], options: Options) -> Report:
     spark = bam_files.sparkSession
     Files(spark).refuse_existing(f"{out_dir}/{name}" for name in names.values())
+    tokens, findings = _requested_tokens(spark, out_dir, options)
+
     scan = scan_bam(bam_files, options.split_bytes)
     readable = set(sample_ids_in(scan.intact()))
     running = cohort.with_pairs(tumor for tumor, normal in cohort.pairs.items() if {tumor, normal} <= readable)
@@ -115,7 +118,6 @@ def _run(bam_files: DataFrame, cohort: Cohort, out_dir: str, names: Mapping[int,
     reads = mapped_reads(scan.alignments(["flag", "contig", "start_pos", "cigar"]))
     lengths = _contig_lengths(scan, reads, normal_ids, options)
 
-    tokens, findings = _requested_tokens(spark, out_dir, options)
     findings.append(_finding(scan.damaged(), F.lit("damaged_file"), "path", "problem", samples=F.array("sample_id")))
     ranges = None
     if tokens is not None:
@@ -144,7 +146,7 @@ def _requested_tokens(spark: SparkSession, out_dir: str, options: Options) -> tu
     """The tokens of the run's loci, None for the whole genome, and what could not be parsed."""
     findings = []
     if options.vcf is not None:
-        path = options.loci_file or f"{out_dir}/loci.txt"
+        path = options.loci_file or f"{out_dir}/catalog_loci.txt"
         if Files(spark).exists(path):
             logger.info("reusing the loci in %s", path)
         else:
@@ -158,7 +160,6 @@ def _requested_tokens(spark: SparkSession, out_dir: str, options: Options) -> tu
     else:
         return None, findings
 
-    tokens = materialize(tokens)
     malformed = tokens.where(F.col("kind") == "malformed").withColumn("verdict", F.lit("malformed_token"))
     if options.strict:
         reject_tokens(malformed)

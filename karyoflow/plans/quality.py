@@ -1,6 +1,8 @@
 """Checks of alignments and samples, to run before trusting any logR."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from karyoflow.functions import alignments as sam
@@ -168,7 +170,10 @@ def hot_windows(reads: DataFrame, width: int = 1000, min_share: float = 0.005) -
     """
     counts = window_counts(reads, width)
     totals = counts.groupBy("sample_id").agg(F.sum("reads").alias("sample_reads"))
-    return counts.join(totals, "sample_id").where(F.col("reads") / F.col("sample_reads") >= min_share)
+    # No more than 1 / min_share windows can hold that share each, so tasks pass on only their fullest.
+    rank = F.row_number().over(Window.partitionBy("sample_id").orderBy(F.desc("reads")))
+    fullest = counts.withColumn("rank", rank).where(F.col("rank") <= math.ceil(1 / min_share)).drop("rank")
+    return fullest.join(totals, "sample_id").where(F.col("reads") / F.col("sample_reads") >= min_share)
 
 
 def downsample(alignments: DataFrame, fraction: float, seed: int = 0) -> DataFrame:

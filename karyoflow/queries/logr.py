@@ -88,7 +88,8 @@ def copy_number_inputs(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Write the logR and BAF tracks that an allele-specific caller takes; returns them side by side."""
     study = Study(spark, data_dir)
     sites = VariantIndex(study.snp_sites())
-    return exports.write_caller_inputs(study.reads(), sites, study.cohort(), study.folder(out_dir))
+    written = exports.write_caller_inputs(study.reads(), sites, study.cohort(), study.folder(out_dir))
+    return exports.read_caller_inputs(spark, written)
 
 
 def cohort_logr_resume(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ import io
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import Any, BinaryIO
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from karyoflow.errors import DamagedFileError
 from karyoflow.operators.sizing import local_table
-from karyoflow.operators.tasks import map_rows
+from karyoflow.operators.tasks import Record, map_rows
 from karyoflow.sources.bam_records import read_header, record_batches, skip_to_likely_record
 from karyoflow.sources.bgzf import END_BLOCK, MAX_BLOCK, BlockStream, stream_from_next_block
 from karyoflow.storage.files import Files, Paths, task_filesystem
@@ -39,7 +39,9 @@ RECORD_TYPES = {
     "read_group": "string",
 }
 
+_FREE_TEXT = ("read_name", "read_group")
 _MIN_TASK_BYTES = 512 * 1024
+_OPEN_COST_BYTES = 32 * 1024
 _HEADER_SCHEMA = (
     f"{FILE_SCHEMA}, size long, first_record long, "
     "contigs array<struct<contig: string, contig_length: long>>, problem string"
@@ -86,14 +88,16 @@ class BamScan:
     def alignments(self, columns: Sequence[str] = tuple(RECORD_TYPES)) -> DataFrame:
         """All records of the intact files, with ``contig`` as written. Only ``columns`` are decoded."""
         schema = ", ".join(["file_id long", "sample_id long", *(f"{name} {RECORD_TYPES[name]}" for name in columns)])
-        return self.splits.repartition(self.n_tasks).mapInArrow(partial(_decode_splits, columns=columns), schema)
+        decoded = self.splits.repartition(self.n_tasks).mapInArrow(partial(_decode_splits, columns=columns), schema)
+        return decoded.withColumns({name: F.make_valid_utf8(name) for name in _FREE_TEXT if name in columns})
 
 
 def scan_bam(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> BamScan:
     """Check files given as a unique ``file_id``, a ``sample_id`` and a fully qualified ``path``."""
     cores = files.sparkSession.sparkContext.defaultParallelism
     listed = files.select("file_id", "sample_id", "path").repartition(cores)
-    headers, seen = materialize_measured(map_rows(listed, _inspect_file, _HEADER_SCHEMA), n_bytes=F.sum("size"))
+    inspected = map_rows(listed, _inspect_file, _HEADER_SCHEMA)
+    headers, seen = materialize_measured(inspected, n_bytes=F.sum(F.col("size") + _OPEN_COST_BYTES))
     n_bytes = seen["n_bytes"] or 0
     n_tasks = min(max(n_bytes // split_bytes + 1, cores), n_bytes // _MIN_TASK_BYTES + 1)
     # Where files are few, smaller splits keep the largest of them from holding up one task.
@@ -140,7 +144,7 @@ def _open(path: str) -> BinaryIO:
     return io.BufferedReader(filesystem.open_input_file(inner), 1 << 20)
 
 
-def _inspect_file(file: dict[str, Any]) -> Iterator[dict[str, Any]]:
+def _inspect_file(file: Record) -> Iterator[Record]:
     try:
         with _open(file["path"]) as handle:
             size = handle.seek(0, io.SEEK_END)
@@ -154,7 +158,7 @@ def _inspect_file(file: dict[str, Any]) -> Iterator[dict[str, Any]]:
         yield {**file, "problem": str(error)}
 
 
-def _check_split(split: dict[str, Any]) -> Iterator[dict[str, Any]]:
+def _check_split(split: Record) -> Iterator[Record]:
     entry, end, n_contigs = split["entry"], split["end"], split["n_contigs"]
     with _open(split["path"]) as handle:
         if entry is None:

@@ -39,6 +39,7 @@ _TAG_SIZE_BY_CODE = np.array([TAG_SIZES.get(chr(code), 0) for code in range(256)
 _LETTER_PAIRS = np.array([(high, low) for high in BASE_LETTERS for low in BASE_LETTERS], np.uint8)
 _BATCH_BYTES = 1 << 21
 _LARGEST_LIKELY_RECORD = 1 << 24
+_UNKNOWN_CONTIG = "record on a contig that the header lacks"
 
 
 def read_header(stream: BlockStream) -> list[tuple[str, int]]:
@@ -92,6 +93,9 @@ def record_batches(stream: BlockStream, end: int, n_contigs: int) -> Iterator["R
             starts.append(at)
             at += 4 + size_at(data, at)[0]
         _check(bool(starts), "stray bytes after the last record")
+        # Garbage may claim to be a record of gigabytes; look at its start before inflating the rest.
+        stream.require(starts[-1] + _FIXED.itemsize)
+        _check(-1 <= struct.unpack_from(_FIXED_FORMAT, data, starts[-1])[1] < n_contigs, _UNKNOWN_CONTIG)
         yield Records(np.frombuffer(stream.take(at), np.uint8), np.array(starts), n_contigs)
 
 
@@ -111,7 +115,7 @@ class Records:
         self._qual_at = self._seq_at + (n_bases + 1) // 2
         tags_at = self._qual_at + n_bases
         _check((cigar_at > self._name_at) & (n_bases >= 0) & (tags_at <= self._ends), "record sizes disagree")
-        _check((contig_no >= -1) & (contig_no < n_contigs), "record on a contig that the header lacks")
+        _check((contig_no >= -1) & (contig_no < n_contigs), _UNKNOWN_CONTIG)
         self._group, long_cigar = self._find_tags(tags_at, b"RGZ", b"CGB")
         # A CIGAR of over 65,535 operations is stored in a tag, after that array's type and count.
         in_tag = (long_cigar[0] > 0) & (data[long_cigar[0]] == ord("I"))

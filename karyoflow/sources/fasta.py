@@ -15,7 +15,6 @@ from karyoflow.operators.ordering import BLOCK_ROWS, Ordering, with_earlier_max,
 from karyoflow.sources.loci import with_token_fields
 from karyoflow.sources.text import read_lines
 from karyoflow.storage.files import Paths
-from karyoflow.storage.scratch import materialize
 
 
 def read_genome(spark: SparkSession, paths: Paths) -> DataFrame:
@@ -33,7 +32,7 @@ def read_genome(spark: SparkSession, paths: Paths) -> DataFrame:
         F.when(is_title, "").otherwise(strip_blanks(line)).alias("bases"),
     )
     ordering = Ordering(["file_name"], [bin_of("line_no", BLOCK_ROWS)], ["line_no"])
-    counted = with_running_sum(materialize(lines), ordering, "bases_so_far", F.length("bases"))
+    counted = with_running_sum(lines, ordering, "bases_so_far", F.length("bases"))
     title = F.struct("line_no", "contig", (F.col("start_pos") - F.col("bases_so_far")).alias("shift"))
     titled = with_earlier_max(with_token_fields(counted), ordering, "title", F.when(F.col("token").isNotNull(), title))
     stretches = titled.select(

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from karyoflow.storage.files import Files, Paths
+from karyoflow.storage.scratch import materialize
 
 _PART = r"part-[0-9]{5}[^/]*"
 
@@ -33,40 +34,45 @@ def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
 def numbered_lines(spark: SparkSession, sources: Iterable[str]) -> DataFrame:
     """Like `read_lines` for exact paths, with the ``folder_name`` that each source lies in.
 
-    Lines are numbered without a shuffle: one pass counts the lines of each input split, and the
-    second adds the lines of earlier splits to a line's place in its own.
+    Lines are numbered without a shuffle, by adding the lines of earlier input splits to a line's
+    place in its own. They are stored first: Spark sizes splits by the cores that it has at the
+    moment, so a second scan might cut the files differently.
     """
-    lines = scan_lines(spark, sources).select(
-        F.col("value").alias("line_text"),
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("serial"),
-    )
-    source = F.regexp_replace("path", rf"/{_PART}\z", "")
-    earlier = Window.partitionBy(source).orderBy("path", "split").rowsBetween(Window.unboundedPreceding, -1)
+    lines = materialize(placed_lines(spark, sources))
+    earlier = Window.partitionBy(_source()).orderBy("path", "split").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("n_lines").over(earlier), F.lit(0)) + 1 - F.col("first")
     splits = (
         lines.groupBy("path", "split")
         .agg(F.count("*").alias("n_lines"), F.min("serial").alias("first"))
-        .select(
-            "path",
-            "split",
-            _path_component(source, -2).alias("folder_name"),
-            _path_component(source, -1).alias("file_name"),
-            (F.coalesce(F.sum("n_lines").over(earlier), F.lit(0)) + 1 - F.col("first")).alias("shift"),
-        )
+        .select("path", "split", *source_names(), shift.alias("shift"))
     )
-    # One row per input split: no larger than the list of tasks that Spark keeps for this scan.
+    # One row per input split: no larger than the list of tasks that Spark kept for the scan.
     return lines.join(F.broadcast(splits), ["path", "split"]).select(
         "folder_name", "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text"
     )
 
 
+def placed_lines(spark: SparkSession, sources: Iterable[str]) -> DataFrame:
+    """``line_text`` with the keys ``path``, ``split`` and ``serial``, which order lines within one scan."""
+    return scan_lines(spark, sources).select(
+        F.col("value").alias("line_text"),
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("serial"),
+    )
+
+
 def scan_lines(spark: SparkSession, sources: Iterable[str]) -> DataFrame:
     """The lines of exact paths in a column ``value``. Only LF ends a line, and nothing is trimmed."""
     escaped = [re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", source) for source in sources]
     return spark.read.schema("value string").text(escaped, lineSep="\n")
 
 
-def _path_component(uri: Column, place: int) -> Column:
-    component = F.try_element_at(F.split(uri, "/"), F.lit(place))
-    return F.url_decode(F.replace(component, F.lit("+"), F.lit("%2B")))
+def source_names() -> list[Column]:
+    """The ``folder_name`` and ``file_name`` of the source that a ``path`` of `placed_lines` belongs to."""
+    components = F.split(F.url_decode(F.replace(_source(), F.lit("+"), F.lit("%2B"))), "/")
+    return [F.element_at(components, -2).alias("folder_name"), F.element_at(components, -1).alias("file_name")]
+
+
+def _source() -> Column:
+    return F.regexp_replace("path", rf"/{_PART}\z", "")

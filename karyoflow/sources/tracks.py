@@ -8,13 +8,16 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from karyoflow.functions.text import parse_value
-from karyoflow.sources.text import numbered_lines
+from karyoflow.functions.contigs import locus_label, parse_locus_label
+from karyoflow.functions.text import MISSING, parse_value
+from karyoflow.sources.text import numbered_lines, placed_lines, source_names
+
+LOGR_TOTALS = ["n_lines", "n_missing", "tumor_depth_sum", "normal_depth_sum"]
 
 
 def read_logr(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     """``line_no``, ``locus``, ``log_r`` and the depths, which are null if they were not written."""
-    return numbered_lines(spark, paths).select(
+    return _with_fields(numbered_lines(spark, paths)).select(
         _tumor_id(),
         "line_no",
         _field(0).alias("locus"),
@@ -24,9 +27,41 @@ def read_logr(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     )
 
 
+def summarize_logr(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    """The `LOGR_TOTALS` of each logR output and its ``first_locus`` and ``last_locus``, in one pass."""
+    totals = [
+        F.count("*"),
+        F.count_if(_field(1) == MISSING),
+        F.sum(parse_value(_field(2)).cast("long")),
+        F.sum(parse_value(_field(3)).cast("long")),
+    ]
+    # Per contig, a locus is just a number. Keeping text in this aggregate would make Spark sort all lines.
+    stretches = (
+        _with_fields(placed_lines(spark, paths))
+        .select("*", *parse_locus_label(_field(0)))
+        .groupBy("path", "split", "contig")
+        .agg(
+            *(total.alias(name) for name, total in zip(LOGR_TOTALS, totals, strict=True)),
+            F.min("serial").alias("first_line"),
+            F.max("serial").alias("last_line"),
+            F.min_by("pos", "serial").alias("first_pos"),
+            F.max_by("pos", "serial").alias("last_pos"),
+        )
+    )
+    return (
+        stretches.select("*", *source_names())
+        .groupBy(_tumor_id())
+        .agg(
+            *(F.sum(name).alias(name) for name in LOGR_TOTALS),
+            F.min_by(locus_label(pos="first_pos"), F.struct("path", "split", "first_line")).alias("first_locus"),
+            F.max_by(locus_label(pos="last_pos"), F.struct("path", "split", "last_line")).alias("last_locus"),
+        )
+    )
+
+
 def read_tracks(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     """``output_name``, ``line_no``, ``locus`` and ``metric_value`` of tracks with one value per line."""
-    return numbered_lines(spark, paths).select(
+    return _with_fields(numbered_lines(spark, paths)).select(
         _tumor_id(),
         F.col("file_name").alias("output_name"),
         "line_no",
@@ -39,5 +74,9 @@ def _tumor_id() -> Column:
     return F.col("folder_name").try_cast("long").alias("tumor_id")
 
 
+def _with_fields(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("fields", F.split("line_text", "\t"))
+
+
 def _field(place: int) -> Column:
-    return F.get(F.split("line_text", "\t"), place)
+    return F.get("fields", place)

@@ -52,7 +52,8 @@ class BatchFolder:
     def adding(self, batch_id: str, kind: str = _CHANGES) -> Iterator[str]:
         """Yield a path to write a batch to. It joins the folder if the block ends without error."""
         with self.files.staging(self.path) as staging:
-            name = f"batch={len(self.batches()):08d}.{kind}.{quote(batch_id, safe='')}"
+            number = max((batch.number for batch in self.batches()), default=-1) + 1
+            name = f"batch={number:08d}.{kind}.{quote(batch_id, safe='')}"
             yield f"{staging}/batch"
             self.files.rename(f"{staging}/batch", f"{self.path}/{name}")
 

@@ -4,7 +4,9 @@ Jobs list, check and rename through Hadoop, with the session's configuration. Ta
 file's raw bytes open it through Arrow, since Python workers have no JVM.
 """
 
+import os
 import posixpath
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -17,7 +19,7 @@ DONE_MARKER = "_SUCCESS"
 # Hadoop's URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
-Paths = str | Iterable[str]
+Paths = str | os.PathLike | Iterable[str | os.PathLike]
 
 
 class Files:
@@ -29,7 +31,7 @@ class Files:
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
 
     def _resolve(self, path: str):
-        resolved = self._path(path)
+        resolved = self._path(os.fspath(path))
         return resolved.getFileSystem(self._configuration), resolved
 
     def qualify(self, path: str) -> str:
@@ -62,7 +64,7 @@ class Files:
     def match(self, patterns: Paths) -> list[str]:
         """The full paths that paths or glob patterns name. Each must name at least one."""
         found = []
-        for pattern in [patterns] if isinstance(patterns, str) else patterns:
+        for pattern in [patterns] if isinstance(patterns, str | os.PathLike) else patterns:
             filesystem, resolved = self._resolve(pattern)
             if filesystem.exists(resolved):
                 found.append(filesystem.makeQualified(resolved).toString())
@@ -124,7 +126,9 @@ class Files:
 
 def task_filesystem(qualified_path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """Inside a task: the Arrow filesystem of a path from `Files.qualify`, and the path within it."""
-    scheme, _, rest = ("file:" + qualified_path if qualified_path.startswith("/") else qualified_path).partition(":")
+    scheme, rest = re.fullmatch(r"(?s)(?:(\w+):)?(.*)", qualified_path).groups("file")
+    if not rest.startswith("/"):
+        raise ValueError(f"tasks need an absolute path or a URI, not {qualified_path}")
     if scheme == "file":
         return pyarrow.fs.LocalFileSystem(), "/" + rest.lstrip("/")
     authority, _, path = rest[2:].partition("/") if rest.startswith("//") else rest.partition("/")

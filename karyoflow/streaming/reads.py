@@ -167,13 +167,12 @@ class TargetReadiness(StreamJob):
         fragments = self._first_arrivals(of_samples(self._fragments.read(), sample_ids_in(arrived)))
         # Spark cuts a ranking off at such a limit within each task, so a deep target is no burden.
         rank = F.row_number().over(Window.partitionBy(*self._PLACE).orderBy("loaded_at"))
-        ready = fragments.withColumn("rank", rank).where(F.col("rank") == self._enough)
+        deciding = fragments.withColumn("rank", rank).where(F.col("rank") == self._enough)
         # Counting the times, not the rows, lets both uses of the fragments share one shuffle.
         status = (
-            fragments.groupBy(*self._PLACE)
-            .agg(F.count("loaded_at").alias("n_fragments"))
-            .join(ready.select(*self._PLACE, F.col("loaded_at").alias("ready_at")), self._PLACE, "left")
-            .join(arrived.select(*self._PLACE).distinct(), self._PLACE, "left_semi")
+            fragments.unionByName(deciding.withColumnRenamed("loaded_at", "ready_at"), allowMissingColumns=True)
+            .groupBy(*self._PLACE)
+            .agg(F.count("loaded_at").alias("n_fragments"), F.max("ready_at").alias("ready_at"))
         )
         self._status.merge(str(number), status.withColumn("batch_no", F.lit(number)))
 

@@ -113,6 +113,26 @@ def test_damaged_files_give_nothing_and_name_their_problem(spark, tmp_path, spli
     assert found.dictionaries().count() == len(CONTIGS)
 
 
+def test_random_corruption_never_fails_the_job_or_depends_on_the_splits(spark, tmp_path):
+    rng = random.Random(0)
+    records = [record for record in random_records(30) if len(record["seq"]) < 80]
+    data = bam.encode_header(CONTIGS) + b"".join(bam.encode_record(record, CONTIGS) for record in records)
+
+    def corrupted(content):
+        at = rng.randrange(len(content))
+        return content[:at] + rng.randbytes(rng.choice([1, 1, 1, 0, 4])) + content[at + 1 :]
+
+    contents = [bam.compress(corrupted(data), 200) for _ in range(500)]
+    contents += [corrupted(bam.compress(data, 200)) for _ in range(200)]
+    whole = scan(spark, tmp_path, dict(enumerate(contents)))
+    split = scan(spark, tmp_path, {}, split_bytes=250)
+
+    assert 0 < whole.damaged().count() < len(contents)
+    assert rows_of(whole.damaged(), "path") == rows_of(split.damaged(), "path")
+    assert rows_of(whole.alignments()) == rows_of(split.alignments())
+    whole.alignments().toArrow().validate(full=True)
+
+
 def test_ingest_alignments(spark, data_dir):
     expected = []
     for file_id, sample_id, _, records in bam.intact_files(data_dir):

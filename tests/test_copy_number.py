@@ -127,9 +127,9 @@ def check_levels(found, slack):
         assert ((values - centers) ** 2).sum() <= slack(values) + 1e-9
 
 
-def test_copy_level_clusters_are_optimal(spark, stored_dir):
-    found = copy_number.copy_level_clusters(spark, stored_dir)
-    points = sql_rows(stored_dir, "SELECT tumor_id, target_id, log_r FROM target_points")
+def test_copy_level_clusters_are_optimal(spark, data_dir):
+    found = copy_number.copy_level_clusters(spark, data_dir)
+    points = sql_rows(data_dir, "SELECT tumor_id, target_id, log_r FROM target_points")
     assert rows_of(found, "tumor_id", "target_id", "log_r") == close_to(points)
     check_levels(found, lambda values: brute_force.least_cluster_error(values, 4))
 
@@ -143,6 +143,14 @@ def test_copy_level_clusters_with_few_close_or_many_values(spark):
     check_levels(found, lambda values: ((values - values.round()) ** 2).sum())
 
 
+def test_every_segment_of_a_study_gets_whole_copy_numbers(spark, data_dir):
+    found = copy_number.allele_specific_copy_number(spark, data_dir)
+    rows = rows_of(found, "tumor_id", "purity", "ploidy", "n_sites", "major_copies", "minor_copies")
+    sites_per_fit = [(fit[0], sum(segment[0] for segment in segments)) for fit, segments in grouped(rows, 3).items()]
+    assert sites_per_fit == sql_rows(data_dir, "SELECT tumor_id, count(*) FROM informative_sites GROUP BY 1 ORDER BY 1")
+    assert all(0 < share <= 1 and major >= minor >= 0 for _, share, _, _, major, minor in rows)
+
+
 def test_purity_ploidy_and_copy_numbers_of_simulated_tumors(spark):
     near_diploid = [(1, 1)] * 6 + [(1, 0), (2, 1), (2, 0), (1, 0), (3, 1), (2, 1)]
     doubled = [(2, 2)] * 4 + [(2, 1), (2, 1), (2, 0), (3, 2), (3, 1), (1, 1), (2, 1), (4, 2)]

@@ -76,7 +76,8 @@ def test_catalog_run_reports_what_it_sets_aside_and_its_loci_are_reused(spark, f
     report, lines = run(spark, folder, vcf=f"{folder}/catalog.vcf")
 
     assert lines == [LINES[0], LINES[1], LINES[3]]
-    assert text_lines(folder / "out/loci.txt") == ["chr2:10-12,", "X:7-101,", "7:0-1,", "10:5-6,", "10:5-6,"]
+    loci_file = folder / "out/catalog_loci.txt"
+    assert text_lines(loci_file) == ["chr2:10-12,", "X:7-101,", "7:0-1,", "10:5-6,", "10:5-6,"]
     assert rows_of(spark.read.parquet(report.set_aside), "problem", "detail") == [
         ("damaged_file", "no end-of-file block"),
         ("malformed_line", "cut off"),
@@ -86,7 +87,7 @@ def test_catalog_run_reports_what_it_sets_aside_and_its_loci_are_reused(spark, f
     assert sum(report.n_set_aside.values()) == 4
 
     (folder / "catalog.vcf").write_text("#CHROM\n")
-    assert run(spark, folder, "again", vcf=f"{folder}/catalog.vcf", loci_file=f"{folder}/out/loci.txt")[1] == lines
+    assert run(spark, folder, "again", vcf=folder / "catalog.vcf", loci_file=loci_file)[1] == lines
 
 
 @pytest.mark.parametrize("token", ["2:9-3", "7:1-2", "2:99-101"])

@@ -47,6 +47,14 @@ def test_lines_are_numbered_across_splits_parts_and_compression(spark, configure
     ]
 
 
+def test_line_numbers_are_fixed_by_one_scan(spark, configure, catalog):
+    configure(MANY_TASKS)
+    lines = read_lines(spark, catalog)
+    configure({"spark.sql.files.maxPartitionBytes": "777"})
+    assert rows_of(lines, "line_no", "line_text") == list(enumerate(text_lines(catalog), start=1))
+    assert all(path.endswith(".parquet") for path in lines.inputFiles())
+
+
 def test_a_missing_input_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_lines(spark, f"{tmp_path}/*.vcf")
