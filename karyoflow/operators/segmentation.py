@@ -2,7 +2,7 @@
 
 This is optimal partitioning with pruning (Killick et al., JASA 2012; Maidstone et al., Statistics
 and Computing 2017). It runs from a group's last point to its first and needs to remember only the
-few cuts that can still turn out best. So a long group is taken one block per Spark pass, with
+cuts that can still turn out best. So a long group is taken one block per Spark pass, with
 those cuts handed from pass to pass, while all groups advance in parallel.
 """
 
@@ -48,6 +48,7 @@ def with_segments(
     segments = handover.select(*group, F.posexplode("segments").alias("place", "segment"))
     spans = segments.select(*group, (F.col("place") + 1).alias("segment_no"), "segment.*")
     members = positions(cut(spans)).withColumnRenamed("pos", "ordinal")
+    # There are as many members as points, which the planner cannot tell; they must not be broadcast.
     return numbered.join(members.hint("merge"), [*group, "ordinal"]).drop("ordinal")
 
 
@@ -63,6 +64,7 @@ def _candidate_type(n_values: int) -> np.dtype:
 
 
 def _advance(block: Record, penalty: float) -> Iterator[Record]:
+    """Take in one block. ``links`` maps a point to the end of the best segment that starts there."""
     points = block["points"]
     kind = _candidate_type(len(points[0]["values"]))
     if block.get("candidates"):
