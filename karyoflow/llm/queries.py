@@ -8,9 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from karyoflow.llm.exact_dedup import find_exact_duplicates
+from karyoflow.llm.labels import is_held_out
 from karyoflow.llm.mixing import plan_mix
+from karyoflow.llm.near_dedup import ChosenPaths, find_near_duplicates
+from karyoflow.llm.pieces import PieceModel, encode_pieces
+from karyoflow.llm.quality import fit_quality_model
 
 MIX = {"weights": (3, 1, 2), "budget": 1.5, "max_repeats": 2}
+QUALITY_THRESHOLD = 0.3
 
 EXACT_DUPLICATE_GROUPS_SQL = r"""
 WITH normalized AS (
@@ -33,6 +38,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that may be learned from: all but those of the held-out fifth."""
+    return read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the longest of those that equal it apart from white space."""
     return find_exact_duplicates(read_corpus_table(spark, data_dir, "documents")).drop("row_key")
@@ -43,3 +53,22 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = plan_mix(read_corpus_table(spark, data_dir, "documents"), **MIX)
     taken = F.col("size") * F.col("copies")
     return plan.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "copies")
+
+
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of each document under links of 0.85 or more between sets of three-word shingles."""
+    settings = ChosenPaths(shingle_words=3, threshold=0.85)
+    return find_near_duplicates(read_corpus_table(spark, data_dir, "documents"), settings).drop("row_key")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is of good quality."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    model = fit_quality_model(docs, training_labels(spark, data_dir))
+    scores = docs.select("doc_id", is_held_out().alias("held_out"), model.score("text").alias("score"))
+    return scores.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
+
+
+def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SentencePiece ids of each document with a tenth of the merges dropped, and whether they decode to it."""
+    return encode_pieces(read_corpus_table(spark, data_dir, "documents"), PieceModel(), dropout=0.1)
