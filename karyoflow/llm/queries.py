@@ -7,15 +7,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from karyoflow.llm.embedding_dedup import find_similar_vectors
 from karyoflow.llm.exact_dedup import find_exact_duplicates
 from karyoflow.llm.labels import is_held_out
 from karyoflow.llm.mixing import plan_mix
 from karyoflow.llm.near_dedup import ChosenPaths, find_near_duplicates
 from karyoflow.llm.pieces import PieceModel, encode_pieces
 from karyoflow.llm.quality import fit_quality_model
+from karyoflow.llm.substring_dedup import remove_repeated_passages
+from karyoflow.llm.toxicity import fit_toxicity_model
 
 MIX = {"weights": (3, 1, 2), "budget": 1.5, "max_repeats": 2}
 QUALITY_THRESHOLD = 0.3
+TOXICITY_THRESHOLD = 0.5
 
 EXACT_DUPLICATE_GROUPS_SQL = r"""
 WITH normalized AS (
@@ -61,6 +65,16 @@ def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_duplicates(read_corpus_table(spark, data_dir, "documents"), settings).drop("row_key")
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages of 50 words or more that an earlier one has too, and those passages."""
+    return remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"))
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of links and the class of each embedding, under a cosine of 0.95 or more."""
+    return find_similar_vectors(read_corpus_table(spark, data_dir, "embeddings"), min_cosine=0.95)
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each document is of good quality."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -69,6 +83,15 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is toxic, and the sentences that make it so."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    model = fit_toxicity_model(docs, training_labels(spark, data_dir))
+    found = docs.select("doc_id", is_held_out().alias("held_out"), model.assess("text").alias("toxicity"))
+    predicted = (F.col("toxicity.score") >= TOXICITY_THRESHOLD).cast("int")
+    return found.select("doc_id", "held_out", "toxicity.score", predicted.alias("predicted"), "toxicity.sentences")
+
+
 def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SentencePiece ids of each document with a tenth of the merges dropped, and whether they decode to it."""
     return encode_pieces(read_corpus_table(spark, data_dir, "documents"), PieceModel(), dropout=0.1)

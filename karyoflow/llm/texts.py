@@ -32,6 +32,7 @@ NON_ASCII = bytes(range(128, 256))
 LETTERS = UPPER_CASE + UPPER_CASE.lower() + NON_ASCII
 NOT_SPACE = byte_class(bytes(byte for byte in range(256) if byte not in SPACES))
 ALPHANUMERIC = byte_class(LETTERS + DIGITS)
+_CONTINUATION = byte_class(bytes(range(0x80, 0xC0)))
 
 
 def clean_text(text: Column | str) -> Column:
@@ -89,18 +90,30 @@ class TextChunk:
         return Words(starts, ends, np.searchsorted(starts, self.offsets))
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """A 64-bit hash of all the bytes in each range, taken eight at a time."""
-        eights = np.ndarray(len(self.bytes) - 7, "<u8", self.bytes, strides=1)
-        lengths = ends - starts
-        hashes = mix(eights[starts] & _LOW_BYTES[np.minimum(lengths, 8)])
-        longer = np.flatnonzero(lengths > 8)
-        if len(longer):
-            counts = (lengths[longer] - 1) // 8
-            skip = ranges(np.ones_like(counts), counts) * 8
-            word = np.repeat(longer, counts)
-            blocks = mix(eights[starts[word] + skip] & _LOW_BYTES[np.minimum(lengths[word] - skip, 8)])
-            hashes[longer] += np.add.reduceat(mix(blocks + skip.astype(np.uint64)), offsets_of(counts)[:-1])
-        return hashes + lengths.astype(np.uint64)
+        """A 64-bit hash of each range of bytes."""
+        return range_hashes(self.bytes, starts, ends)
+
+    def locate(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The text that each range of bytes lies in, and its start and end there in code points."""
+        continuations = np.flatnonzero(self.mask(_CONTINUATION))
+        rows = np.searchsorted(self.offsets, starts, side="right") - 1
+        origins, starts, ends = (at - np.searchsorted(continuations, at) for at in (self.offsets[rows], starts, ends))
+        return rows, starts - origins, ends - origins
+
+
+def range_hashes(padded: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of all the bytes in each range. They are read eight at a time, so seven more must follow."""
+    eights = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
+    lengths = ends - starts
+    hashes = mix(eights[starts] & _LOW_BYTES.take(lengths, mode="clip"))
+    longer = np.flatnonzero(lengths > 8)
+    if len(longer):
+        counts = (lengths[longer] - 1) // 8
+        skip = ranges(np.ones_like(counts), counts) * 8
+        word = np.repeat(longer, counts)
+        blocks = mix(eights[starts[word] + skip] & _LOW_BYTES.take(lengths[word] - skip, mode="clip"))
+        hashes[longer] += np.add.reduceat(mix(blocks + skip.view(np.uint64)), offsets_of(counts)[:-1])
+    return hashes + lengths.view(np.uint64)
 
 
 def ngram_hashes(hashes: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
