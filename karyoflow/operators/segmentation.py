@@ -13,6 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from karyoflow.functions.contigs import bin_of
 from karyoflow.operators.intervals import cut, positions
 from karyoflow.operators.ordering import BLOCK_ROWS, Ordering, in_blocks, with_row_number
 from karyoflow.operators.tasks import Record, extend_schema, map_rows
@@ -34,13 +35,20 @@ def with_segments(
     """
     group = list(ordering.group)
     numbered, seen = materialize_measured(with_row_number(points, ordering), longest=F.max("ordinal"))
-    vectors = numbered.withColumn("values", F.array(*values).cast("array<double>"))
+    n_passes = -(-(seen["longest"] or 1) // block_rows)
+    vectors = numbered.select(
+        *group,
+        "ordinal",
+        F.array(*values).cast("array<double>").alias("values"),
+        bin_of(F.col("ordinal") - 1, block_rows).alias("pass_no"),
+    )
+    if n_passes > 1:
+        vectors = materialize(vectors, partition_by=["pass_no"])
     schema = extend_schema(points, group, _HANDOVER)
 
     handover = None
-    for first in reversed(range(1, (seen["longest"] or 1) + 1, block_rows)):
-        current = vectors.where(F.col("ordinal").between(first, first + block_rows - 1))
-        blocks = in_blocks(current, group, ["values"], block_rows)
+    for pass_no in reversed(range(n_passes)):
+        blocks = in_blocks(vectors.where(F.col("pass_no") == pass_no), group, ["values"], block_rows)
         if handover is not None:
             blocks = blocks.join(materialize(handover), group, "left")
         handover = map_rows(blocks, partial(_advance, penalty=penalty), schema, batch_rows=4)

@@ -5,7 +5,7 @@ its best path for every such combination, and one small step per group picks a p
 """
 
 from collections.abc import Iterator, Mapping
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -57,17 +57,19 @@ def _solve_block(block: Record, value: str, levels: np.ndarray, changes: np.ndar
     states = np.arange(n_states)
 
     # rest[i, s, e]: the least cost from point i on, if it has state s and the last point state e.
-    rest = np.full((n_points, n_states, n_states), np.inf)
-    rest[-1, states, states] = misfit[-1]
-    for i in range(n_points - 2, -1, -1):
-        rest[i] = misfit[i, :, None] + (changes[:, :, None] + rest[i + 1]).min(axis=1)
+    # It is a min-plus product of one matrix per point, taken for all points at once by doubling.
+    rest = misfit[:, :, None] + changes
+    rest[-1] = np.where(states[:, None] == states, misfit[-1], np.inf)
+    for reach in _doublings(n_points):
+        rest[:-reach] = reduce(np.minimum, (rest[:-reach, :, via, None] + rest[reach:, None, via] for via in states))
 
     onward = changes[None, :, :, None] + rest[1:, None]
     successor = (onward <= onward.min(axis=2, keepdims=True) + TIE).argmax(axis=2)
     paths = np.empty((n_points, n_states, n_states), np.int8)
     paths[0] = states[:, None]
-    for i in range(n_points - 1):
-        paths[i + 1] = successor[i, paths[i], states]
+    paths[1:] = successor
+    for reach in _doublings(n_points):
+        paths[reach:] = np.take_along_axis(paths[reach:], paths[:-reach], axis=1)
 
     ends = sorted(np.argwhere(np.isfinite(rest[0])).tolist(), key=lambda end: paths[:, end[0], end[1]].tobytes())
     yield {
@@ -77,6 +79,10 @@ def _solve_block(block: Record, value: str, levels: np.ndarray, changes: np.ndar
     }
 
 
+def _doublings(n_points: int) -> list[int]:
+    return [1 << bit for bit in range((n_points - 1).bit_length())]
+
+
 def _pick(group: Record, changes: np.ndarray) -> Iterator[Record]:
     def totals(options: list[Record], previous_change: np.ndarray) -> np.ndarray:
         return np.array([previous_change[option["first"]] + option["to_end"] for option in options])

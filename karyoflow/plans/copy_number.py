@@ -100,9 +100,10 @@ def recurrent_changes(points: DataFrame, cohort: Cohort, limit: float = CHANGE_L
 def copy_level_clusters(points: DataFrame, n_levels: int = 4) -> DataFrame:
     """Divide each pair's points into the levels of logR that leave the least squared error.
 
-    Values are first pooled into buckets that are narrow both in logR and in rank, which leaves a few
-    thousand per pair however many points there are. The best division of the buckets is then found
-    exactly, so the result depends on no random start. Up to 1,024 distinct values are not pooled.
+    At every size, values are first pooled into buckets that are narrow both in logR (1/256) and in rank
+    (1/1,024 of the distinct values), which leaves a few thousand per pair at most. The best division of
+    the buckets is then found exactly, so the result depends on no random start. Only points within
+    one bucket of a border between levels can be placed otherwise than in the best division of all.
     """
     distinct = points.groupBy("tumor_id", "log_r").agg(F.count("*").alias("n_points"))
     ranks = ranked_values(distinct, ["tumor_id"], "log_r")

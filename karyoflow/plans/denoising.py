@@ -4,7 +4,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from karyoflow.errors import TooManyRowsError
 from karyoflow.functions.ratios import log_ratio
 from karyoflow.operators.cohort import (
     Cohort,
@@ -15,12 +14,11 @@ from karyoflow.operators.cohort import (
     with_zeros,
 )
 from karyoflow.operators.genome import gc_aggregates, genome_pieces
+from karyoflow.operators.principal import leading_eigenvector
 from karyoflow.operators.sizing import collect_bounded, local_table
-from karyoflow.operators.statistics import gram_matrix
 from karyoflow.operators.targets import Targets
 from karyoflow.storage.scratch import materialize
 
-MAX_PATTERN_NORMALS = 4096
 _NO_VARIATION = 1e-20
 _COUNTS = ["sample_id", "target_id", "read_count"]
 
@@ -53,21 +51,20 @@ def logr_against_panel(shares: DataFrame, panel: DataFrame, cohort: Cohort) -> D
 def pca_denoised_logr(reads: DataFrame, targets: Targets, cohort: Cohort) -> DataFrame:
     """Each tumor's log coverage relative to the normals, before and after removing their main pattern.
 
-    The pattern is the first principal component of the normals. It is found from the small matrix of
-    their dot products, so the long profiles stay distributed.
+    The pattern is the first principal component of the normals. It is found by iteration over the
+    distributed profiles, for any number of normals.
     """
     autosomal, reads = targets.autosomal(), of_samples(reads, cohort.normal_ids + cohort.tumor_ids)
     counts = materialize(autosomal.read_counts(reads).select(*_COUNTS))
     sequenced = set(sequenced_samples(reads, counts))
     normal_ids, tumor_ids = (sorted(sequenced.intersection(ids)) for ids in (cohort.normal_ids, cohort.tumor_ids))
-    if len(normal_ids) > MAX_PATTERN_NORMALS:
-        raise TooManyRowsError(f"more than {MAX_PATTERN_NORMALS} normals; choose a panel among them")
     residuals = _residuals(with_zeros(counts, autosomal.rows, ["target_id"], sequenced if normal_ids else []), cohort)
 
     normals = with_sample_number(residuals, normal_ids)
     weights = _pattern_weights(normals.withColumnsRenamed({"sample_no": "column", "log_r": "value"}), len(normal_ids))
-    weight = F.lit(weights.tolist()).cast("array<double>")[F.col("sample_no")]
-    pattern = normals.groupBy("target_id").agg(F.sum(F.col("log_r") * weight).alias("pattern"))
+    weights = local_table(cohort.spark, enumerate(weights), "sample_no int, weight double")
+    weighted = normals.join(F.broadcast(weights), "sample_no")
+    pattern = weighted.groupBy("target_id").agg(F.sum(F.col("log_r") * F.col("weight")).alias("pattern"))
 
     tumors = of_samples(residuals, tumor_ids).withColumnRenamed("sample_id", "tumor_id").join(pattern, "target_id")
     loadings = tumors.groupBy("tumor_id").agg(F.sum(F.col("log_r") * F.col("pattern")).alias("loading"))
@@ -88,13 +85,8 @@ def _residuals(counts: DataFrame, cohort: Cohort) -> DataFrame:
 
 def _pattern_weights(cells: DataFrame, n_normals: int) -> np.ndarray:
     """The mix of the normals' residuals that is their first principal component, at unit length."""
-    products = gram_matrix(cells, ["target_id"], n_normals).toArrow()
-    matrix = np.zeros((n_normals, n_normals))
-    matrix[products["i"].to_numpy(), products["j"].to_numpy()] = products["product"].to_numpy()
-    if matrix.trace() <= _NO_VARIATION:
-        return np.zeros(n_normals)
-    values, vectors = np.linalg.eigh(matrix, UPLO="U")
-    return vectors[:, -1] / np.sqrt(values[-1])
+    variation, mix = leading_eigenvector(cells, "target_id", n_normals) if n_normals else (0, None)
+    return mix / np.sqrt(variation) if variation > _NO_VARIATION else np.zeros(n_normals)
 
 
 def gc_corrected_logr(points: DataFrame, targets: Targets, genome: DataFrame) -> DataFrame:

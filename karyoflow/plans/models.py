@@ -118,6 +118,9 @@ def _classify(rows: DataFrame, classes: list, estimator: Estimator, features: li
         if by_model["training"] >= by_rule["training"]:
             called, learned, n_right = predictions, True, by_model["test"]
 
+    if not learned:
+        reason = "the rule fits the training labels better" if by_rule["n_rarest"] else "a class has no training labels"
+        logger.warning("predicting by the fixed rule and not by a model, because %s", reason)
     n_test = by_rule["n_test"]
     accuracy, rule_accuracy = (n_right / n_test, by_rule["test"] / n_test) if n_test else (None, None)
     logger.info("accuracy on %d held-out rows: %s, by the fixed rule: %s", n_test, accuracy, rule_accuracy)

@@ -6,21 +6,26 @@ segment with ``major`` and ``minor`` copies then has, per cell,
     total = 2 (1 - purity) + purity (major + minor)
 
 copies. Its depth ratio is ``total`` over the same sum at the tumor's average ``ploidy``, and its
-major allele's frequency is (1 - purity + purity major) / total (Van Loo et al., PNAS 2010). Every
-segment is scored at every point of a fixed grid of purities and ploidies; the scores add up before
-the shuffle, and each tumor takes the point at which whole copy numbers explain it best.
+major allele's frequency is (1 - purity + purity major) / total (Van Loo et al., PNAS 2010). Segments
+are scored on a coarse grid of purities and ploidies, and then on a fine one around each tumor's best
+few points. The scores add up before the shuffle, and each tumor takes the point at which whole copy
+numbers explain it best.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from karyoflow.operators.cohort import with_pair_values
+from karyoflow.operators.sizing import Lookup
 from karyoflow.operators.tasks import spread
 from karyoflow.storage.scratch import materialize
 
-# The grid's first value, last value and step, in hundredths.
-PURITY_PERCENT = (20, 100, 1)
-PLOIDY_PERCENT = (150, 500, 2)
+# What is searched, in hundredths: the least and greatest value, the coarse step and the fine step.
+SEARCHED = {"purity": (5, 100, 5, 1), "ploidy": (100, 800, 10, 2)}
+# The fine search looks around this many coarse points, of which only a few may have a similar ploidy.
+_N_LEADS, _LEADS_PER_PLOIDY = 10, 3
+# A fit is ambiguous if one whose ploidy differs by more than this costs less than so much more.
+_OTHER_PLOIDY, _CLEAR_MARGIN = 0.5, 5.0
 
 # The variance of a log2 ratio of two counts is about this over the reads behind either.
 _LOG_RATIO_VARIANCE = 4.2
@@ -28,8 +33,10 @@ _LOG_RATIO_VARIANCE = 4.2
 _LOG_RATIO_FLOOR = 0.05
 _BAF_FLOOR = 0.015
 # Doubling all copy numbers, or lowering purity, always fits at least as well. Charging for each copy
-# gained or lost prefers the simplest history among explanations that fit alike.
+# gained or lost, and for each doubling of the genome, prefers the simplest history among explanations
+# that fit alike. The second charge does not grow with the data, so it matters most when sites are few.
 _COST_PER_CHANGE = 1.0
+_COST_PER_DOUBLING = 8.0
 # Beyond this squared misfit a segment's cost grows only slowly, so no single one decides the fit.
 _OUTLIER_SCALE = 8.0
 # Even a region that a pure tumor has lost catches a few misplaced reads.
@@ -41,21 +48,25 @@ def allele_specific_copy_number(segments: DataFrame) -> DataFrame:
 
     ``goodness_of_fit`` is the share of a tumor's sites in segments within three standard errors of
     their copy numbers. If all its segments are unchanged, the data say nothing about purity and it
-    is reported as 1.
+    is reported as 1. Two flags mark fits not to be trusted: ``at_search_limit``, if the truth may lie
+    beyond what is `SEARCHED`, and ``is_ambiguous``, if a clearly different ploidy fits nearly as well.
     """
-    observed = _observations(materialize(segments))
-    grid = spread(observed, "tumor_id", "contig", "first_pos").withColumn("purity", _steps(*PURITY_PERCENT))
-    scored = _with_copies(grid.withColumn("ploidy", _steps(*PLOIDY_PERCENT)))
-    changes = F.abs(F.col("major_copies") - 1) + F.abs(F.col("minor_copies") - 1)
-    cost = _OUTLIER_SCALE / 2 * F.log1p(F.col("misfit") / _OUTLIER_SCALE) + _COST_PER_CHANGE * changes
-    explained = F.when(F.col("misfit") <= 9, F.col("n_sites")).otherwise(0)
-    preference = F.struct(F.round("cost", 6), -F.col("purity"), "ploidy")
+    observed = spread(materialize(_observations(materialize(segments))), "tumor_id", "contig", "first_pos")
+    coarse = observed
+    for name, (least, greatest, step, _) in SEARCHED.items():
+        coarse = coarse.withColumn(name, F.explode(F.lit([value / 100 for value in range(least, greatest + 1, step)])))
+    fine = observed.join(Lookup(_around_leads(_costs(coarse))).side, "tumor_id")
+
+    best = F.min_by(F.struct("purity", "ploidy", "goodness_of_fit", "cost"), _preference())
+    is_rival = F.abs(F.col("ploidy") - F.col("best.ploidy")) > _OTHER_PLOIDY
+    is_close = F.col("cost") < F.col("best.cost") + _CLEAR_MARGIN
+    at_limit = F.col("best.ploidy").isin([value / 100 for value in SEARCHED["ploidy"][:2]])
+    at_limit |= F.col("best.purity") == SEARCHED["purity"][0] / 100
     fits = (
-        scored.groupBy("tumor_id", "purity", "ploidy")
-        .agg(F.sum(cost).alias("cost"), (F.sum(explained) / F.sum("n_sites")).alias("goodness_of_fit"))
-        .groupBy("tumor_id")
-        .agg(F.min_by(F.struct("purity", "ploidy", "goodness_of_fit"), preference).alias("best"))
-        .select("tumor_id", "best.*")
+        _costs(fine)
+        .withColumn("best", best.over(Window.partitionBy("tumor_id")))
+        .groupBy("tumor_id", "best.purity", "best.ploidy", "best.goodness_of_fit", at_limit.alias("at_search_limit"))
+        .agg(F.bool_or(is_rival & is_close).alias("is_ambiguous"))
     )
     return _with_copies(with_pair_values(observed, fits)).select(
         "tumor_id",
@@ -71,8 +82,32 @@ def allele_specific_copy_number(segments: DataFrame) -> DataFrame:
     )
 
 
-def _steps(first: int, last: int, step: int) -> Column:
-    return F.explode(F.lit([percent / 100 for percent in range(first, last + 1, step)]))
+def _costs(trials: DataFrame) -> DataFrame:
+    """Add up, over each tumor's segments, how well each purity and ploidy explains them."""
+    unchanged = F.greatest(F.rint(F.col("ploidy") / 2), F.lit(1))
+    changes = F.abs(F.col("major_copies") - unchanged) + F.abs(F.col("minor_copies") - unchanged)
+    cost = _OUTLIER_SCALE / 2 * F.log1p(F.col("misfit") / _OUTLIER_SCALE) + _COST_PER_CHANGE * changes
+    explained = F.when(F.col("misfit") <= 9, F.col("n_sites")).otherwise(0)
+    return _with_copies(trials).groupBy("tumor_id", *SEARCHED).agg(
+        (F.sum(cost) + _COST_PER_DOUBLING * F.abs(F.log2(F.col("ploidy") / 2))).alias("cost"),
+        (F.sum(explained) / F.sum("n_sites")).alias("goodness_of_fit"),
+    )
+
+
+def _preference() -> Column:
+    return F.struct(F.round("cost", 6), -F.col("purity"), "ploidy")
+
+
+def _around_leads(costs: DataFrame) -> DataFrame:
+    """The points of the fine grid within a coarse step of each tumor's best coarse points."""
+    for rivals, n_best in (([F.rint(F.col("ploidy") / _OTHER_PLOIDY)], _LEADS_PER_PLOIDY), ([], _N_LEADS)):
+        rank = F.row_number().over(Window.partitionBy("tumor_id", *rivals).orderBy(_preference()))
+        costs = costs.withColumn("rank", rank).where(F.col("rank") <= n_best)
+    for name, (least, greatest, coarse, fine) in SEARCHED.items():
+        center = F.round(F.col(name) * 100).cast("int")
+        first, last = F.greatest(center - coarse + fine, F.lit(least)), F.least(center + coarse - fine, F.lit(greatest))
+        costs = costs.withColumn(name, F.explode(F.sequence(first, last, F.lit(fine)))).withColumn(name, F.col(name) / 100)
+    return costs.select("tumor_id", *SEARCHED).distinct()
 
 
 def _observations(segments: DataFrame) -> DataFrame:

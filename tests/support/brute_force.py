@@ -45,12 +45,12 @@ def states(values, levels, change_cost):
 def least_cluster_error(values, n_levels):
     """The least sum of squared errors of any division into levels."""
     values = np.sort(values)
-    error = {(a, b): values[a:b].var() * (b - a) for b in range(len(values) + 1) for a in range(b)}
-    best = [0.0] + [np.inf] * len(values)
+    sums, squares = np.append(0, values.cumsum()), np.append(0, (values**2).cumsum())
+    best = np.append(0, np.full(len(values), np.inf))
     for _ in range(n_levels):
-        best = [
-            min([best[end], *(best[start] + error[start, end] for start in range(end))]) for end in range(len(best))
-        ]
+        for end in range(len(values), 0, -1):
+            errors = squares[end] - squares[:end] - (sums[end] - sums[:end]) ** 2 / np.arange(end, 0, -1)
+            best[end] = min(best[end], (best[:end] + errors).min())
     return best[-1]
 
 

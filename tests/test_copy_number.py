@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from karyoflow.operators.cohort import Cohort, Sample
+from karyoflow.operators.principal import leading_eigenvector
 from karyoflow.operators.reads import mapped_reads
 from karyoflow.operators.sizing import local_table
 from karyoflow.operators.targets import Targets
@@ -143,6 +144,23 @@ def test_copy_level_clusters_with_few_close_or_many_values(spark):
     check_levels(found, lambda values: ((values - values.round()) ** 2).sum())
 
 
+def test_pooled_copy_levels_come_within_a_tenth_of_the_optimum(spark):
+    rng = np.random.default_rng(2)
+    tight = np.append(rng.choice([0, 1e-3, 2e-3], 4000) + rng.normal(0, 1e-4, 4000), 5.0)
+    pairs = [rng.normal(0, 0.4, 4000), rng.standard_cauchy(4000).clip(-9, 9), tight]
+    rows = [(tumor, key, "1", 0, 1, value) for tumor, values in enumerate(pairs) for key, value in enumerate(values)]
+    found = plans.copy_level_clusters(local_table(spark, rows, POINTS))
+    check_levels(found, lambda values: 1.1 * brute_force.least_cluster_error(values, 4))
+
+
+def test_iteration_finds_the_first_component_of_more_columns_than_it_holds(spark):
+    matrix = np.random.default_rng(3).normal(size=(12, 5000))
+    cells = [(row, column, value) for (row, column), value in np.ndenumerate(matrix)]
+    value, vector = leading_eigenvector(local_table(spark, cells, "target long, column int, value double"), "target", 5000)
+    _, singular, directions = np.linalg.svd(matrix, full_matrices=False)
+    assert (value, abs(vector @ directions[0])) == pytest.approx((singular[0] ** 2, 1), rel=1e-10)
+
+
 def test_every_segment_of_a_study_gets_whole_copy_numbers(spark, data_dir):
     found = copy_number.allele_specific_copy_number(spark, data_dir)
     rows = rows_of(found, "tumor_id", "purity", "ploidy", "n_sites", "major_copies", "minor_copies")
@@ -151,26 +169,43 @@ def test_every_segment_of_a_study_gets_whole_copy_numbers(spark, data_dir):
     assert all(0 < share <= 1 and major >= minor >= 0 for _, share, _, _, major, minor in rows)
 
 
-def test_purity_ploidy_and_copy_numbers_of_simulated_tumors(spark):
-    near_diploid = [(1, 1)] * 6 + [(1, 0), (2, 1), (2, 0), (1, 0), (3, 1), (2, 1)]
-    doubled = [(2, 2)] * 4 + [(2, 1), (2, 1), (2, 0), (3, 2), (3, 1), (1, 1), (2, 1), (4, 2)]
-    truths = {1: (0.45, near_diploid), 2: (0.9, near_diploid), 3: (0.7, doubled), 4: (1.0, [(1, 1)] * 12)}
+def fit_simulated(spark, truths, depth=35):
     rng = np.random.default_rng(1)
     rows = []
     for tumor, (share, contigs) in truths.items():
         for contig, copies in enumerate(contigs, start=1):
             for pos in range(200):
-                ref, alt = rng.poisson(35 * (1 - share + share * rng.permutation(copies))).tolist()
+                ref, alt = rng.poisson(depth * (1 - share + share * rng.permutation(copies))).tolist()
                 rows.append((tumor, str(contig), pos, ref + alt, int(rng.poisson(60)), ref, alt))
     counts = "tumor_depth long, normal_depth long, tumor_ref_count long, tumor_alt_count long"
     sites = local_table(spark, rows, f"tumor_id long, contig string, pos long, {counts}")
-
     segments = purity.allele_specific_copy_number(plans.segment_logr_baf(sites)).collect()
-
     assert sum(segment.n_sites for segment in segments) == len(rows)
-    for segment in segments:
+    return segments
+
+
+NEAR_DIPLOID = [(1, 1)] * 6 + [(1, 0), (2, 1), (2, 0), (1, 0), (3, 1), (2, 1)]
+
+
+def test_purity_ploidy_and_copy_numbers_of_simulated_tumors(spark):
+    doubled = [(2, 2)] * 4 + [(2, 1), (2, 1), (2, 0), (3, 2), (3, 1), (1, 1), (2, 1), (4, 2)]
+    sixfold = [(3, 3)] * 5 + [(4, 3), (3, 2), (4, 2), (5, 3), (4, 0), (3, 2), (5, 2)]
+    truths = {1: (0.45, NEAR_DIPLOID), 2: (0.9, NEAR_DIPLOID), 3: (0.7, doubled), 4: (1.0, [(1, 1)] * 12)}
+    truths[5] = (0.8, sixfold)
+    for segment in fit_simulated(spark, truths):
         share, contigs = truths[segment.tumor_id]
         assert (segment.major_copies, segment.minor_copies) == contigs[int(segment.contig) - 1]
         assert segment.purity == pytest.approx(share, abs=0.03)
         assert segment.ploidy == pytest.approx(np.sum(contigs) / len(contigs), abs=0.1)
         assert segment.goodness_of_fit > 0.9
+        assert not segment.at_search_limit and (segment.tumor_id == 5 or not segment.is_ambiguous)
+
+
+def test_a_dilute_tumor_is_recovered_and_one_beyond_the_search_is_flagged(spark):
+    beyond = [(5, 4)] * 4 + [(8, 0), (9, 0), (7, 1), (6, 3), (5, 0), (7, 2), (4, 4), (6, 1)]
+    for segment in fit_simulated(spark, {1: (0.15, NEAR_DIPLOID), 2: (0.9, beyond * 2)}, depth=100):
+        if segment.tumor_id == 1:
+            assert segment.purity == pytest.approx(0.15, abs=0.02)
+            assert (segment.major_copies, segment.minor_copies) == NEAR_DIPLOID[int(segment.contig) - 1]
+        else:
+            assert segment.at_search_limit or segment.is_ambiguous
