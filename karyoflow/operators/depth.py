@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from karyoflow.functions.ratios import log_ratio
 from karyoflow.operators.cohort import ROLES, Cohort, of_role
-from karyoflow.operators.intervals import depth_steps, merge_ranges, sweep
-from karyoflow.operators.range_join import ALLELES, LocusIndex, RangeIndex, VariantIndex
+from karyoflow.operators.intervals import depth_steps, sweep
+from karyoflow.operators.range_join import ALLELES, LocusIndex, SpanIndex, VariantIndex
 from karyoflow.operators.sizing import Lookup
 
 LOCUS = ["contig", "pos"]
@@ -76,8 +76,7 @@ def pair_depth_runs_within(
         inside = placed.where(F.col("start_pos") < F.col("contig_length"))
         inside = inside.withColumn("end_pos", F.least("end_pos", "contig_length"))
     else:
-        disjoint = merge_ranges(ranges, ["contig_length"]).drop("n_ranges")
-        inside = RangeIndex(disjoint, ["contig_length"]).clip(placed)
+        inside = SpanIndex(ranges, ["contig_length"]).clip(placed)
     return _sweep_pairs(depth_steps(inside, ["tumor_id", "is_tumor"]))
 
 

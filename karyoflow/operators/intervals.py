@@ -91,8 +91,27 @@ def merge_pieces(pieces: DataFrame, keys: Sequence[str], sums: Sequence[str] = (
 def stitch(runs: DataFrame, keys: Sequence[str], sums: Sequence[str] = ()) -> DataFrame:
     """Join runs with equal ``keys`` across tile edges. Within a tile they must not touch."""
     runs = runs.select(*keys, "contig", "start_pos", "end_pos", *sums)
-    at_edge = (F.col("start_pos") % TILE == 0) | (F.col("end_pos") % TILE == 0)
-    return runs.where(~at_edge).unionByName(_merge(runs.where(at_edge), [*keys, "contig"], sums))
+    return runs.where(~_at_edge()).unionByName(_merge(runs.where(_at_edge()), [*keys, "contig"], sums))
+
+
+def maximal_runs(steps: DataFrame, keys: Sequence[str], level: str) -> DataFrame:
+    """The result of `sweep` and `stitch` for one level, with the steps sorted only once.
+
+    The runs that touch the edges of a tile follow from its two first and two last steps, which an
+    aggregate finds without a second sweep.
+    """
+    inner = sweep(steps, keys, {level: F.col("step")}).where(~_at_edge()).drop("tile")
+    pos, step, low, high = F.col("pos"), F.col("step"), F.col("tile") * TILE, (F.col("tile") + 1) * TILE
+    first = [low, F.min(F.when(pos > low, pos)), F.sum(F.when(pos == low, step))]
+    last = [F.max(F.when((pos > low) & (pos < high), pos)), high, -F.sum(F.when(pos == high, step))]
+    ends = [F.struct(start.alias("start_pos"), end.alias("end_pos"), n.alias(level)) for start, end, n in (first, last)]
+    outer = steps.groupBy("tile", *keys, "contig").agg(F.array(*ends).alias("ends"))
+    outer = outer.select(*keys, "contig", F.inline("ends")).where((F.col(level) > 0) & (width() > 0))
+    return inner.unionByName(_merge(outer, [*keys, level, "contig"], []))
+
+
+def _at_edge() -> Column:
+    return (F.col("start_pos") % TILE == 0) | (F.col("end_pos") % TILE == 0)
 
 
 def _merge(ranges: DataFrame, partition: Sequence[str], sums: Sequence[str]) -> DataFrame:

@@ -1,8 +1,9 @@
 """Joins between reads and the loci or ranges that they cover.
 
 Spark would compare every read with every locus of its contig. Both sides are put into bins
-instead, which makes it an equi-join with a cheap residual condition. An index is stored when it is
-built and can serve any number of joins, such as one per batch of a stream.
+instead, which makes it an equi-join. Where a bin holds many loci, a binary search finds those under
+the read. An index is stored when it is built and can serve any number of joins, such as one per
+batch of a stream.
 """
 
 from collections.abc import Sequence
@@ -13,13 +14,14 @@ from pyspark.sql import functions as F
 from karyoflow.functions.alignments import QUALITY_OFFSET
 from karyoflow.functions.bases import as_base_code, byte_at
 from karyoflow.functions.contigs import bin_of, bins_of
-from karyoflow.operators.intervals import width
+from karyoflow.operators.intervals import cut, width
 from karyoflow.operators.ordering import along, with_earlier_max
 from karyoflow.operators.reads import read_pieces
 from karyoflow.operators.sizing import Lookup
 
 ALLELES = ["ref", "alt"]
 LOCUS_BIN = 4096
+SPAN_BIN = 16384
 RANGE_BINS = [1 << bits for bits in range(10, 61, 10)]
 
 
@@ -41,12 +43,14 @@ class LocusIndex:
         offset = (F.col("pos") % bin_width).cast("smallint").alias("pos")
         packed = F.sort_array(F.collect_set(F.struct(offset, *self._carried)))
         bins = loci.withColumn("bin", bin_of("pos", bin_width)).groupBy(*self._keys)
-        self._lookup = Lookup(bins.agg(*(packed[name].alias(f"_all_{name}") for name in ["pos", *self._carried])))
+        bins = bins.agg(*(packed[name].alias(f"_all_{name}") for name in ["pos", *self._carried]))
+        self._lookup = Lookup(bins, longest=F.max(F.size("_all_pos")))
 
     @property
     def loci(self) -> DataFrame:
         """The indexed rows."""
-        return self._unpack(self._lookup.rows).select(*self.columns)
+        whole = self._lookup.rows.withColumns({"_first": F.lit(0), "_last": F.size("_all_pos")})
+        return self._unpack(whole).select(*self.columns)
 
     def covering(self, reads: DataFrame) -> DataFrame:
         """One row per read and locus within its span."""
@@ -73,23 +77,82 @@ class LocusIndex:
     def mark(self, rows: DataFrame, name: str) -> DataFrame:
         """Add a boolean column that tells whether a row's ``contig`` and ``pos`` are among the loci."""
         joined = rows.withColumn("bin", bin_of("pos", self._bin_width)).join(self._lookup.side, self._keys, "left")
-        offset = (F.col("pos") % self._bin_width).cast("smallint")
-        is_listed = F.coalesce(F.array_contains("_all_pos", offset), F.lit(False))
-        return joined.select(*rows.columns, is_listed.alias(name))
+        offset = f"pos % {self._bin_width}"
+        searched = _with_ranks(joined, self._lookup, _first=("_all_pos", offset))
+        is_listed = F.get("_all_pos", "_first").eqNullSafe(F.expr(offset))
+        # Passing the answer through a generator keeps a later filter from being pushed into the search.
+        return searched.select(*rows.columns, F.explode(F.array(is_listed)).alias(name))
 
     def _join(self, probes: DataFrame, start: str, end: str) -> DataFrame:
-        inside = (F.col(start) <= F.col("pos")) & (F.col("pos") < F.col(end))
-        return self._unpack(probes.join(self._lookup.side, self._keys)).where(inside)
+        first, last = (("_all_pos", f"{edge} - bin * {self._bin_width}") for edge in (start, end))
+        joined = probes.join(self._lookup.side, self._keys)
+        return self._unpack(_with_ranks(joined, self._lookup, _first=first, _last=last))
 
     def _unpack(self, bins: DataFrame) -> DataFrame:
+        """One row for each locus of a bin from place ``_first`` up to ``_last``."""
+        carried = {name: F.get(f"_all_{name}", F.col("_first") + F.col("_place")) for name in self._carried}
         return (
-            bins.select("*", F.posexplode("_all_pos").alias("_place", "pos"))
-            .withColumn("pos", F.col("bin") * self._bin_width + F.col("pos"))
-            .withColumns({name: F.get(f"_all_{name}", "_place") for name in self._carried})
-            .drop("bin", "_place", "_all_pos", *(f"_all_{name}" for name in self._carried))
+            bins.select("*", _between_ranks("_all_pos").alias("_place", "pos"))
+            .withColumns({"pos": F.col("bin") * self._bin_width + F.col("pos"), **carried})
+            .drop("bin", "_first", "_last", "_place", "_all_pos", *(f"_all_{name}" for name in self._carried))
         )
 
 
+def _with_ranks(rows: DataFrame, lookup: Lookup, **searches: tuple[str, str]) -> DataFrame:
+    """For each pair of a sorted array of the lookup and a value, add how many elements are below the value.
+
+    The binary search is unrolled to the depth that the lookup's ``longest`` array needs, which keeps
+    it within generated code.
+    """
+    rows = rows.withColumns(dict.fromkeys(searches, F.lit(0)))
+    for bit in reversed(range((lookup.measures["longest"] or 0).bit_length())):
+        rows = rows.withColumns(
+            {
+                rank: F.expr(f"{rank} + if(get({array}, {rank} + {2**bit - 1}) < {value}, {2**bit}, 0)")
+                for rank, (array, value) in searches.items()
+            }
+        )
+    return rows
+
+
+def _between_ranks(array: str) -> Column:
+    return F.posexplode(F.slice(array, F.col("_first") + 1, F.col("_last") - F.col("_first")))
+
+
+class SpanIndex:
+    """The union of ranges, prepared for clipping reads to it. ``keys`` must be equal on both sides too.
+
+    The disjoint spans of a bin are one row with four bytes per span, so 10 million across a human
+    genome take about 60 MB. Wide ranges cost a row per bin; open-ended ones need a `RangeIndex`.
+    """
+
+    def __init__(self, ranges: DataFrame, keys: Sequence[str] = ()):
+        self._keys = ["bin", "contig", *keys]
+        edges = [(F.col(edge) - F.col("bin") * SPAN_BIN).cast("smallint").alias(edge) for edge in ("start_pos", "end_pos")]
+        pieces = F.collect_set(F.struct(*edges))
+        bins = cut(ranges.where(width() > 0), SPAN_BIN, "bin").groupBy(*self._keys)
+        bins = bins.agg(F.sort_array(pieces["start_pos"]).alias("starts"), F.sort_array(pieces["end_pos"]).alias("ends"))
+        # With starts and ends sorted apart, the union has a gap wherever a start lies beyond the end before it.
+        starts = F.filter("starts", lambda start, at: F.coalesce(start > F.get("ends", at - 1), F.lit(True)))
+        ends = F.filter("ends", lambda end, at: F.coalesce(F.get("starts", at + 1) > end, F.lit(True)))
+        spans = bins.select(*self._keys, starts.alias("_starts"), ends.alias("_ends"))
+        self._lookup = Lookup(spans, longest=F.max(F.size("_starts")))
+
+    def clip(self, reads: DataFrame) -> DataFrame:
+        """The parts of reads within the union, as rows with a narrower ``start_pos`` and ``end_pos``."""
+        probes = reads.withColumn("bin", F.explode(bins_of("start_pos", "end_pos", SPAN_BIN)))
+        searched = _with_ranks(
+            probes.join(self._lookup.side, self._keys),
+            self._lookup,
+            _first=("_ends", f"start_pos + 1 - bin * {SPAN_BIN}"),
+            _last=("_starts", f"end_pos - bin * {SPAN_BIN}"),
+        )
+        edge, end = F.col("bin") * SPAN_BIN, F.get("_ends", F.col("_first") + F.col("_place"))
+        narrowed = {"start_pos": F.greatest("start_pos", edge + F.col("_start")), "end_pos": F.least("end_pos", edge + end)}
+        spans = searched.select("*", _between_ranks("_starts").alias("_place", "_start"))
+        return spans.withColumns(narrowed).select(*reads.columns)
+
+
 class VariantIndex(LocusIndex):
     """Loci with one-letter `ALLELES`. It holds them as ASCII numbers, to be compared with ``base_code``."""
 

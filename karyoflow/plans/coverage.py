@@ -9,7 +9,7 @@ from karyoflow.functions.contigs import bin_of
 from karyoflow.functions.ratios import log_ratio
 from karyoflow.operators.cohort import ROLES, Cohort, of_samples, sequenced_samples, with_zeros
 from karyoflow.operators.depth import LOCUS, depth_at, depth_runs, pair_depth_runs
-from karyoflow.operators.intervals import merge_pieces, merge_ranges, stitch, width
+from karyoflow.operators.intervals import depth_steps, maximal_runs, merge_pieces, merge_ranges, stitch, width
 from karyoflow.operators.ordering import BLOCK_ROWS, Ordering, with_running_sum
 from karyoflow.operators.range_join import LocusIndex, RangeIndex
 from karyoflow.operators.sizing import local_table
@@ -29,7 +29,7 @@ def locus_depth(reads: DataFrame, loci: LocusIndex, sample_ids: Iterable[int], s
 
 def depth_track(reads: DataFrame) -> DataFrame:
     """Each sample's maximal runs of constant positive ``depth`` over the whole genome."""
-    return stitch(depth_runs(reads), ["sample_id", "depth"]).select("sample_id", *RUN, "depth")
+    return maximal_runs(depth_steps(reads, ["sample_id"]), ["sample_id"], "depth").select("sample_id", *RUN, "depth")
 
 
 def write_depth_tracks(reads: DataFrame, path: str) -> None:
