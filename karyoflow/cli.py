@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from karyoflow.errors import DamagedFileError, InvalidLociError
 from karyoflow.operators.cohort import Cohort
 from karyoflow.plans import vcf_files
+from karyoflow.plans.discovery import discover_sites
 from karyoflow.plans.ingest import ReadStore
 from karyoflow.plans.preprocess import Options, preprocess, preprocess_cohort
 from karyoflow.session import build_session
@@ -51,7 +52,7 @@ def _parser() -> argparse.ArgumentParser:
     catalog = argparse.ArgumentParser(add_help=False, parents=[introns])
     catalog.add_argument("vcf", nargs="+", help="VCF files, folders or patterns")
     manifest = argparse.ArgumentParser(add_help=False)
-    manifest.add_argument("--files", required=True, help="CSV of file_id, sample_id and path (a full URI)")
+    manifest.add_argument("--files", required=True, help="CSV of file_id, sample_id and path")
 
     run = argparse.ArgumentParser(add_help=False, parents=[introns])
     loci = run.add_mutually_exclusive_group()
@@ -65,10 +66,14 @@ def _parser() -> argparse.ArgumentParser:
     lengths.add_argument("--lengths-from-reads", action="store_true", help="use no sequence dictionary")
 
     pair = command("preprocess", _preprocess, run)
-    pair.add_argument("--tumor", nargs="+", required=True, help="the tumor's BAM files, folders or patterns")
-    pair.add_argument("--normal", nargs="+", required=True, help="the normal's BAM files, folders or patterns")
+    pair.add_argument("--tumor", nargs="+", required=True, help="the tumor's BAM or SAM files, folders or patterns")
+    pair.add_argument("--normal", nargs="+", required=True, help="the normal's BAM or SAM files, folders or patterns")
     cohort = command("cohort", _cohort, run, manifest)
     cohort.add_argument("--sample-sheet", required=True, help="CSV of sample_id, case_id, sample_role, normal_id, sex")
+    sites = command("discover", _discover)
+    sites.add_argument("--tumor", nargs="+", required=True, help="the tumor's BAM files, folders or patterns")
+    sites.add_argument("--normal", nargs="+", required=True, help="the normal's BAM files, folders or patterns")
+    sites.add_argument("--genome", nargs="+", required=True, help="FASTA files of the whole genome or parts of it")
     command("ingest", _ingest, manifest)
     command("loci", _loci, catalog)
     filtering = command("filter-vcf", _filter_vcf, catalog)
@@ -87,6 +92,11 @@ def _cohort(spark: SparkSession, given: argparse.Namespace) -> dict:
     return asdict(preprocess_cohort(_read_csv(spark, given.files, FILE_SCHEMA), cohort, given.out_dir, _options(given)))
 
 
+def _discover(spark: SparkSession, given: argparse.Namespace) -> dict:
+    """Write logR and BAF wherever the normal is heterozygous, without a catalog."""
+    return asdict(discover_sites(spark, given.tumor, given.normal, given.genome, given.out_dir))
+
+
 def _ingest(spark: SparkSession, given: argparse.Namespace) -> dict:
     """Decode the BAM files that are new into a Parquet table of reads."""
     store = ReadStore(spark, given.out_dir)

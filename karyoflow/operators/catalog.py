@@ -23,16 +23,21 @@ def has_intron_key() -> Column:
     return vcf.is_record() & vcf.field("INFO").rlike(rf"(?:\A|;){INTRON_KEY}(?:[=;]|\z)")
 
 
-def drop_intronic(lines: DataFrame, match: str = "line") -> DataFrame:
-    """Drop intronic lines.
+def is_intronic(match: str = "line") -> Column:
+    """Whether ``line_text`` is intronic.
 
-    ``match="line"`` drops every line that `mentions_intron`, which also hits genes such as HINT1.
-    ``match="flag"`` drops only records that have the INFO key.
+    ``match="line"`` takes every line that `mentions_intron`, which also hits genes such as HINT1.
+    ``match="flag"`` takes only records that have the INFO key.
     """
     rules = {"line": mentions_intron, "flag": has_intron_key}
     if match not in rules:
         raise ValueError(f"match must be one of {sorted(rules)}, not {match!r}")
-    return lines.where(~rules[match]())
+    return rules[match]()
+
+
+def drop_intronic(lines: DataFrame, match: str = "line") -> DataFrame:
+    """Drop the lines that `is_intronic` takes."""
+    return lines.where(~is_intronic(match))
 
 
 def kept_records(lines: DataFrame, match: str = "line") -> DataFrame:

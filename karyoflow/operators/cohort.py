@@ -4,13 +4,15 @@ from collections.abc import Iterable, Sequence
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from karyoflow.operators.sizing import collect_bounded, local_table
 from karyoflow.operators.tasks import spread
 
-MAX_SAMPLES = 100_000
+# The sample sheet is broadcast, at about 200 bytes a sample. Raise this setting if memory allows more.
+MAX_SAMPLES_SETTING = "spark.karyoflow.maxSamples"
+DEFAULT_MAX_SAMPLES = 100_000
 ROLES = ("tumor", "normal")
 
 
@@ -25,7 +27,7 @@ class Sample(NamedTuple):
 
 
 class Cohort:
-    """A sample sheet of at most `MAX_SAMPLES` rows, which makes it safe to broadcast.
+    """A sample sheet within `MAX_SAMPLES_SETTING`, which makes it safe to broadcast.
 
     A pair is a tumor with a ``normal_id``, together with that sample, and is named by its
     ``tumor_id``. Several tumors may share a normal.
@@ -42,14 +44,17 @@ class Cohort:
     @classmethod
     def from_sheet(cls, sheet: DataFrame) -> "Cohort":
         """Load a DataFrame with the columns of `Sample`."""
-        rows = collect_bounded(sheet.select(*Sample._fields), MAX_SAMPLES, "samples")
-        return cls(sheet.sparkSession, map(Sample._make, rows))
+        return cls(sheet.sparkSession, map(Sample._make, _one_per_sample(sheet.select(*Sample._fields))))
 
     def with_pairs(self, tumor_ids: Iterable[int]) -> "Cohort":
         """The cohort without the tumors of all other pairs."""
         others = self.pairs.keys() - set(tumor_ids)
         return Cohort(self.spark, (sample for key, sample in self.samples.items() if key not in others))
 
+    def with_samples(self, present: set[int]) -> "Cohort":
+        """The cohort without the pairs that lack one of their samples."""
+        return self.with_pairs(tumor for tumor, normal in self.pairs.items() if {tumor, normal} <= present)
+
     @cached_property
     def sheet(self) -> DataFrame:
         """The samples as a DataFrame."""
@@ -93,8 +98,12 @@ def of_samples(rows: DataFrame, sample_ids: Iterable[int]) -> DataFrame:
 
 def sample_ids_in(rows: DataFrame) -> list[int]:
     """The distinct values of ``sample_id``, ascending."""
-    found = collect_bounded(rows.select("sample_id").distinct(), MAX_SAMPLES, "samples")
-    return sorted(row.sample_id for row in found)
+    return sorted(row.sample_id for row in _one_per_sample(rows.select("sample_id").distinct()))
+
+
+def _one_per_sample(rows: DataFrame) -> list[Row]:
+    limit = int(rows.sparkSession.conf.get(MAX_SAMPLES_SETTING, str(DEFAULT_MAX_SAMPLES)))
+    return collect_bounded(rows, limit, f"samples, the value of {MAX_SAMPLES_SETTING}")
 
 
 def sequenced_samples(reads: DataFrame, counts: DataFrame) -> list[int]:

@@ -1,10 +1,13 @@
 """Rows that each stand for a piece of work: spreading them, and running Python on them."""
 
 from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from itertools import islice
 from typing import Any
 
 import pyarrow as pa
+from pyspark import SparkContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,6 +23,22 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
+def concurrently(*steps: Callable[[], Any]) -> list[Any]:
+    """Submit the Spark jobs of independent steps together, so that neither leaves the cluster idle.
+
+    They share the caller's job group and scratch scope. If one fails, its error is raised once all have ended.
+    """
+    context = SparkContext.getOrCreate()._jsc.sc()
+
+    def run(step: Callable[[], Any], properties) -> Any:
+        context.setLocalProperties(properties)
+        return step()
+
+    with ThreadPoolExecutor(len(steps)) as pool:
+        futures = [pool.submit(copy_context().run, run, step, context.getLocalProperties().clone()) for step in steps]
+    return [future.result() for future in futures]
+
+
 def map_rows(
     rows: DataFrame, function: Callable[[Record], Iterable[Record]], schema: StructType | str, batch_rows: int = 64
 ) -> DataFrame:

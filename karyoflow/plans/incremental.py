@@ -1,7 +1,7 @@
 """Stored tables that follow batches of changes: the variant catalog and the depths at its loci."""
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,13 +9,10 @@ from pyspark.sql import functions as F
 from karyoflow.operators.catalog import mentions_intron
 from karyoflow.operators.depth import LOCUS
 from karyoflow.operators.range_join import LocusIndex
-from karyoflow.operators.sizing import collect_bounded
 from karyoflow.sources import vcf
 from karyoflow.sources.tables import SCHEMAS
 from karyoflow.storage.batches import AppendTable, MergeTable
-from karyoflow.storage.scratch import materialize
-
-MAX_LOADS = 100_000
+from karyoflow.storage.scratch import materialize, scratch_scope
 
 
 class CatalogStore:
@@ -71,8 +68,10 @@ class CatalogStore:
     @classmethod
     def _latest(cls, entries: DataFrame) -> DataFrame:
         updates = entries.where(F.col("update_id").isNotNull())
-        untouched = entries.where(F.col("update_id").isNull()).join(updates, "variant_id", "left_anti")
-        return untouched.unionByName(cls._winners(updates))
+        loaded, has_id = entries.where(F.col("update_id").isNull()), F.col("variant_id") != vcf.MISSING
+        # No update can concern a record without an ID, and in a join all such records would share one key.
+        untouched = loaded.where(has_id).join(updates, "variant_id", "left_anti")
+        return untouched.unionByName(loaded.where(~has_id)).unionByName(cls._winners(updates))
 
 
 def arrival_batches(updates: DataFrame, n_batches: int) -> dict[str, DataFrame]:
@@ -98,22 +97,29 @@ class DepthStore:
         """The days whose reads have added to the table."""
         return sorted(map(date.fromisoformat, self._table.applied()))
 
-    def add_loads(self, reads: DataFrame) -> Sequence[date]:
-        """Merge each day of ``loaded_at`` that is not counted yet, one after another; return those days.
+    def add_load(self, day: date, reads: DataFrame) -> bool:
+        """Merge the complete load of one day unless it is counted already. No other reads are touched."""
+        return self._table.merge(day.isoformat(), self._depths(reads.withColumn("last_load", F.lit(day))))
+
+    def add_loads(self, reads: DataFrame, day: str = "loaded_at") -> Sequence[date]:
+        """Merge each ``day`` of a table of reads that is not counted yet, one after another; return those days.
 
         A day must be complete when it is submitted. However many are due, reads are counted in one pass.
+        If ``day`` is a partition column, earlier loads are not even read; by a timestamp they are, and dropped.
         """
-        new = reads.withColumn("last_load", F.col("loaded_at").cast("date"))
-        # Ranges of days, unlike a list of them, reach the scan and let it skip the earlier loads.
-        for first, last in _consecutive(self.applied_loads()):
-            new = new.where(~F.col("last_load").between(first, last))
-        depths = self._loci.covering(new).groupBy("sample_id", *LOCUS, "last_load").agg(F.count("*").alias("depth"))
-        loads = materialize(depths, partition_by=["last_load"]).withColumn("n_loads", F.lit(1))
-        days = sorted(day for (day,) in collect_bounded(loads.select("last_load").distinct(), MAX_LOADS, "loads"))
-        for load in days:
-            self._table.merge(load.isoformat(), loads.where(F.col("last_load") == load))
+        dated = reads.withColumn("last_load", F.col(day).cast("date"))
+        with scratch_scope(reads.sparkSession):
+            new = self._depths(dated.where(~F.col("last_load").isin(self.applied_loads())))
+            loads = materialize(new, partition_by=["last_load"])
+            days = sorted(load for (load,) in loads.select("last_load").distinct().collect())
+            for load in days:
+                self._table.merge(load.isoformat(), loads.where(F.col("last_load") == load))
         return days
 
+    def _depths(self, reads: DataFrame) -> DataFrame:
+        loci = self._loci.covering(reads).groupBy("sample_id", *LOCUS, "last_load")
+        return loci.agg(F.count("*").alias("depth"), F.lit(1).alias("n_loads"))
+
     def read(self) -> DataFrame:
         """``depth``, the number of loads that added to it, and the last of them."""
         return self._table.read()
@@ -123,11 +129,3 @@ class DepthStore:
         return rows.groupBy("sample_id", *LOCUS).agg(
             F.sum("depth").alias("depth"), F.sum("n_loads").alias("n_loads"), F.max("last_load").alias("last_load")
         )
-
-
-def _consecutive(days: Sequence[date]) -> list[tuple[date, date]]:
-    """The first and last day of each unbroken run among sorted days."""
-    known, one_day = set(days), timedelta(days=1)
-    firsts = [day for day in days if day - one_day not in known]
-    lasts = [day for day in days if day + one_day not in known]
-    return list(zip(firsts, lasts, strict=True))

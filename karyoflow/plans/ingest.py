@@ -50,7 +50,7 @@ class ReadStore:
             .withColumns({"end_pos": F.when(is_mapped(), end_position()), "contig": strip_chr("contig")})
             .replace("", _EMPTY_NAME, "contig")
         )
-        with self._table.adding(uuid.uuid4().hex) as path:
+        with self._table.adding(uuid.uuid4().hex, self._table.batches()) as path:
             reads.write.partitionBy("sample_id", "contig").parquet(path)
             scan.files.drop("contigs").write.parquet(f"{path}/_files/list")
 

@@ -1,36 +1,34 @@
-"""The main job, from files to files: BAM files and loci in, sorted logR and depths out."""
+"""The main job, from files to files: BAM or SAM files and loci in, sorted logR and depths out."""
 
 import logging
-import uuid
-from collections.abc import Mapping
-from dataclasses import dataclass
-from datetime import UTC, datetime
-from functools import reduce
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
+from functools import partial
 from os import PathLike
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from karyoflow.errors import DamagedFileError
-from karyoflow.functions.text import as_column
-from karyoflow.operators.cohort import Cohort, Sample, for_each_sample, of_samples, sample_ids_in
+from karyoflow.operators.cohort import Cohort, Sample, for_each_sample, of_samples
 from karyoflow.operators.depth import pair_depth_runs_within
 from karyoflow.operators.loci import OUT_OF_BOUNDS, bind_loci
-from karyoflow.operators.reads import contigs_from_reads, declared_lengths, mapped_reads
-from karyoflow.plans.vcf_files import write_catalog_loci
+from karyoflow.operators.reads import contigs_from_reads, declared_lengths
+from karyoflow.operators.tasks import concurrently
+from karyoflow.plans.findings import Report, damaged_file_findings, finding, write_findings
+from karyoflow.plans.vcf_files import MALFORMED_SUFFIX, CatalogSpans
 from karyoflow.sinks.tracks import LOGR_OUTPUT, logr_outputs, write_logr
-from karyoflow.sources import vcf
-from karyoflow.sources.bam import SPLIT_BYTES, BamScan, list_bam_files, scan_bam
+from karyoflow.sources import sam
+from karyoflow.sources.alignments import Placements, read_placements
+from karyoflow.sources.bam import SPLIT_BYTES, list_bam_files
 from karyoflow.sources.loci import parse_loci, read_loci, reject_tokens
-from karyoflow.sources.sam import read_sequence_dictionary
+from karyoflow.sources.tables import SCHEMAS
 from karyoflow.sources.text import read_lines
 from karyoflow.storage.files import Files, Paths
 from karyoflow.storage.scratch import materialize, scratch_scope
 
 logger = logging.getLogger(__name__)
 
-PROBLEMS = ("damaged_file", "malformed_line", "malformed_token", *OUT_OF_BOUNDS)
-
 
 @dataclass(frozen=True, kw_only=True)
 class Options:
@@ -66,128 +64,121 @@ class Options:
             raise ValueError("contig lengths come from a dictionary or from the reads, not both")
 
 
-@dataclass(frozen=True)
-class Report:
-    """What a run did.
+def preprocess(spark: SparkSession, tumor: Paths, normal: Paths, out_dir: str, options: Options = Options()) -> Report:
+    """Write ``<out_dir>/logR_tumor_normal_depth.txt`` from the BAM or SAM files of one tumor and its normal.
 
-    Attributes:
-        outputs: The folder written for each ``tumor_id``.
-        n_rows: The lines in all of them.
-        skipped_pairs: The pairs in which a sample has no intact file.
-        set_aside: A Parquet table of every damaged file, malformed line and unusable locus.
-        n_set_aside: That table's rows per entry of `PROBLEMS`.
+    A normal whose SAM files declare no contig gets its contig lengths from its reads.
     """
+    files, cohort = single_pair(spark, tumor, normal, (".bam", *sam.ENDINGS))
+    with scratch_scope(spark):
+        return require_pair(_run(files, cohort, out_dir, dict.fromkeys(cohort.pairs, LOGR_OUTPUT), options))
 
-    outputs: dict[int, str]
-    n_rows: int
-    skipped_pairs: list[int]
-    set_aside: str
-    n_set_aside: dict[str, int]
 
+def preprocess_cohort(files: DataFrame, cohort: Cohort, out_dir: str, options: Options = Options()) -> Report:
+    """Write ``<out_dir>/<tumor_id>/logR_tumor_normal_depth.txt`` for all pairs in one pass.
 
-def preprocess(spark: SparkSession, tumor: Paths, normal: Paths, out_dir: str, options: Options = Options()) -> Report:
-    """Write ``<out_dir>/logR_tumor_normal_depth.txt`` from the BAM files of one tumor and its normal."""
+    ``files`` lists ``file_id``, ``sample_id`` and ``path``; a sample may have many BAM or SAM files.
+    """
+    with scratch_scope(cohort.spark):
+        return _run(cohort.paired(files), cohort, out_dir, logr_outputs(cohort.pairs), options)
+
+
+def single_pair(spark: SparkSession, tumor: Paths, normal: Paths, endings: tuple[str, ...]) -> tuple[DataFrame, Cohort]:
+    """The list of files and the cohort for a job on one tumor and its normal."""
     normal_id, tumor_id = 0, 1
-    cohort = Cohort(spark, [Sample(normal_id, "normal"), Sample(tumor_id, "tumor", normal_id)])
-    files = list_bam_files(spark, tumor, tumor_id).unionByName(list_bam_files(spark, normal, normal_id))
-    with scratch_scope(spark):
-        report = _run(files, cohort, out_dir, {tumor_id: LOGR_OUTPUT}, options)
+    files = list_bam_files(spark, tumor, tumor_id, endings).union(list_bam_files(spark, normal, normal_id, endings))
+    return files, Cohort(spark, [Sample(normal_id, "normal"), Sample(tumor_id, "tumor", normal_id)])
+
+
+def require_pair(report: Report) -> Report:
+    """The report of a job on one pair, or `DamagedFileError` if that pair could not run."""
     if report.skipped_pairs:
-        raise DamagedFileError(f"the tumor or the normal has no intact BAM file; see {report.set_aside}")
+        raise DamagedFileError(f"the tumor or the normal has no intact file; see {report.set_aside}")
     return report
 
 
-def preprocess_cohort(bam_files: DataFrame, cohort: Cohort, out_dir: str, options: Options = Options()) -> Report:
-    """Write ``<out_dir>/<tumor_id>/logR_tumor_normal_depth.txt`` for all pairs in one pass.
+@dataclass(frozen=True)
+class _Request:
+    """The tokens of a run's loci (None for the whole genome), what could not be parsed, and files yet to write."""
 
-    ``bam_files`` lists ``file_id``, ``sample_id`` and ``path``; a sample may have many files.
-    """
-    with scratch_scope(cohort.spark):
-        return _run(cohort.paired(bam_files), cohort, out_dir, logr_outputs(cohort.pairs), options)
+    tokens: DataFrame | None
+    findings: list[DataFrame] = field(default_factory=list)
+    chores: list[Callable[[], object]] = field(default_factory=list)
 
 
-def _run(bam_files: DataFrame, cohort: Cohort, out_dir: str, names: Mapping[int, str], options: Options) -> Report:
-    spark = bam_files.sparkSession
+def _run(files: DataFrame, cohort: Cohort, out_dir: str, names: Mapping[int, str], options: Options) -> Report:
+    spark = files.sparkSession
     Files(spark).refuse_existing(f"{out_dir}/{name}" for name in names.values())
-    tokens, findings = _requested_tokens(spark, out_dir, options)
-
-    scan = scan_bam(bam_files, options.split_bytes)
-    readable = set(sample_ids_in(scan.intact()))
-    running = cohort.with_pairs(tumor for tumor, normal in cohort.pairs.items() if {tumor, normal} <= readable)
+    request, placed = concurrently(
+        partial(_request, spark, out_dir, options), partial(read_placements, files, options.split_bytes)
+    )
+    running = cohort.with_samples(placed.readable)
     normal_ids = set(running.pairs.values())
-    reads = mapped_reads(scan.alignments(["flag", "contig", "start_pos", "cigar"]))
-    lengths = _contig_lengths(scan, reads, normal_ids, options)
+    lengths = materialize(_contig_lengths(placed, normal_ids, options))
 
-    findings.append(_finding(scan.damaged(), F.lit("damaged_file"), "path", "problem", samples=F.array("sample_id")))
+    findings = [*request.findings, damaged_file_findings(placed.damaged_files)]
+    if placed.faulty_lines is not None:
+        problem = F.lit("faulty_alignment")
+        findings.append(finding(placed.faulty_lines, problem, "source", "fault", "line_no", F.array("sample_id")))
     ranges = None
-    if tokens is not None:
-        bound = bind_loci(tokens, lengths, normal_ids, options.strict)
+    if request.tokens is not None:
+        bound = bind_loci(request.tokens, lengths, normal_ids, options.strict)
         ranges = bound.where(F.col("verdict") == "ok")
         outside = bound.where(F.col("verdict").isin(OUT_OF_BOUNDS))
-        findings.append(_finding(outside, "verdict", "file_name", "token", "line_no", "normal_ids"))
-    set_aside, n_set_aside = _write_findings(findings, out_dir)
+        findings.append(finding(outside, "verdict", "file_name", "token", "line_no", "normal_ids"))
 
+    # The output comes last: once it exists the run cannot be repeated, so all else must be stored by then.
+    depths, (set_aside, n_set_aside), *_ = concurrently(
+        partial(pair_depth_runs_within, placed.reads, running, lengths, ranges),
+        partial(write_findings, findings, out_dir),
+        *request.chores,
+    )
     outputs = {tumor_id: names[tumor_id] for tumor_id in running.pairs}
-    n_rows = write_logr(pair_depth_runs_within(reads, running, lengths, ranges), out_dir, outputs, options.with_depths)
+    n_rows = write_logr(depths, out_dir, outputs, options.with_depths)
     skipped = sorted(cohort.pairs.keys() - running.pairs.keys())
     return Report({key: f"{out_dir}/{name}" for key, name in outputs.items()}, n_rows, skipped, set_aside, n_set_aside)
 
 
-def _contig_lengths(scan: BamScan, reads: DataFrame, normal_ids: set[int], options: Options) -> DataFrame:
+def _contig_lengths(placed: Placements, normal_ids: set[int], options: Options) -> DataFrame:
+    def reached(sample_ids: set[int]) -> DataFrame:
+        return contigs_from_reads(of_samples(placed.reads, sample_ids)).drop("n_reads")
+
     if options.lengths_from_reads:
-        return materialize(contigs_from_reads(of_samples(reads, normal_ids)).drop("n_reads"))
+        return reached(normal_ids)
     if options.sequence_dict:
-        given = read_sequence_dictionary(reads.sparkSession, options.sequence_dict)
+        given = sam.read_sequence_dictionary(placed.reads.sparkSession, options.sequence_dict)
         return declared_lengths(for_each_sample(given, normal_ids))
-    return declared_lengths(scan.dictionaries())
+    declared = declared_lengths(placed.dictionaries)
+    return declared.unionByName(reached(normal_ids & placed.undeclared)) if placed.undeclared else declared
 
 
-def _requested_tokens(spark: SparkSession, out_dir: str, options: Options) -> tuple[DataFrame | None, list[DataFrame]]:
-    """The tokens of the run's loci, None for the whole genome, and what could not be parsed."""
-    findings = []
+def _request(spark: SparkSession, out_dir: str, options: Options) -> _Request:
     if options.vcf is not None:
-        path = options.loci_file or f"{out_dir}/catalog_loci.txt"
-        if Files(spark).exists(path):
-            logger.info("reusing the loci in %s", path)
-        else:
-            lines = read_lines(spark, options.vcf)
-            write_catalog_loci(lines, path, options.intron_match)
-            malformed = vcf.malformed_lines(lines)
-            findings.append(_finding(malformed, F.lit("malformed_line"), "file_name", "line_text", "line_no"))
-        tokens = parse_loci(read_lines(spark, path), url_encoded=True)
-    elif options.loci_file is not None or options.loci is not None:
-        tokens = read_loci(spark, options.loci_file, options.loci)
-    else:
-        return None, findings
+        return _catalog_request(spark, options.loci_file or f"{out_dir}/catalog_loci.txt", options)
+    if options.loci_file is None and options.loci is None:
+        return _Request(None)
+    return _checked(read_loci(spark, options.loci_file, options.loci), [], options.strict)
 
-    malformed = tokens.where(F.col("kind") == "malformed").withColumn("verdict", F.lit("malformed_token"))
-    if options.strict:
-        reject_tokens(malformed)
-    return tokens, [*findings, _finding(malformed, "verdict", "file_name", "token", "line_no")]
-
-
-def _finding(
-    rows: DataFrame,
-    problem: Column | str,
-    file: str,
-    detail: str,
-    line_no: str | None = None,
-    samples: Column | str | None = None,
-) -> DataFrame:
-    return rows.select(
-        as_column(problem).alias("problem"),
-        F.col(file).alias("file"),
-        (F.lit(None) if line_no is None else F.col(line_no)).cast("long").alias("line_no"),
-        F.col(detail).alias("detail"),
-        (F.lit(None) if samples is None else as_column(samples)).cast("array<long>").alias("sample_ids"),
-    )
 
+def _catalog_request(spark: SparkSession, path: str, options: Options) -> _Request:
+    """A catalog's malformed lines are stored beside its loci file and before it, so every reuse reports them too."""
+
+    def findings(tables: list[str]) -> list[DataFrame]:
+        lines = spark.read.schema(SCHEMAS["vcf_lines"]).parquet(*tables)
+        return [finding(lines, F.lit("malformed_line"), "file_name", "line_text", "line_no")]
+
+    files, beside = Files(spark), f"{path}{MALFORMED_SUFFIX}"
+    if files.exists(path):
+        logger.info("reusing the loci in %s", path)
+        latest = list(files.children(beside).values())[-1:]
+        return _checked(parse_loci(read_lines(spark, path), url_encoded=True), findings(latest), options.strict)
+    catalog = CatalogSpans(spark, options.vcf, options.intron_match)
+    return _Request(catalog.tokens(), findings([catalog.store_malformed(beside)]), [partial(catalog.write_loci, path)])
 
-def _write_findings(findings: list[DataFrame], out_dir: str) -> tuple[str, dict[str, int]]:
-    path = f"{out_dir}/set_aside/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    seen = Observation()
-    counts = [F.count_if(F.col("problem") == problem).alias(problem) for problem in PROBLEMS]
-    reduce(DataFrame.unionByName, findings).observe(seen, *counts).write.parquet(path)
-    if any(seen.get.values()):
-        logger.warning("set aside %s; see %s", seen.get, path)
-    return path, seen.get
+
+def _checked(tokens: DataFrame, findings: list[DataFrame], strict: bool) -> _Request:
+    tokens = materialize(tokens)
+    malformed = tokens.where(F.col("kind") == "malformed").withColumn("verdict", F.lit("malformed_token"))
+    if strict:
+        reject_tokens(malformed)
+    return _Request(tokens, [*findings, finding(malformed, "verdict", "file_name", "token", "line_no")])

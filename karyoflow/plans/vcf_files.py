@@ -2,24 +2,72 @@
 
 import logging
 import posixpath
-import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from karyoflow.functions.contigs import interval_label
-from karyoflow.operators.catalog import drop_intronic, kept_records
+from karyoflow.errors import DamagedFileError
+from karyoflow.functions.contigs import interval_label, strip_chr
+from karyoflow.operators.catalog import drop_intronic, is_intronic
+from karyoflow.plans.findings import run_name
 from karyoflow.sinks.tables import write_table
 from karyoflow.sinks.text import write_text
 from karyoflow.sources import vcf
 from karyoflow.sources.text import list_sources, read_lines
 from karyoflow.storage.files import Files, Paths
+from karyoflow.storage.scratch import scratch_scope
 
 logger = logging.getLogger(__name__)
 
 LOCI_SUFFIX = ".loci.txt"
 FILTERED_SUFFIX = ".no_introns.vcf"
+MALFORMED_SUFFIX = ".malformed"
+
+
+class CatalogSpans:
+    """VCF files read once and cut down to what loci need: the spans of kept records, and the malformed lines."""
+
+    def __init__(self, spark: SparkSession, paths: Paths, match: str = "line"):
+        span = {**vcf.span_columns(), "n_alleles": F.size(F.split(vcf.field("ALT"), ","))}
+        span = F.struct(*(value.alias(name) for name, value in span.items()))
+        columns = {
+            "span": F.when(~is_intronic(match) & vcf.is_record(), span),
+            "malformed": F.when(vcf.is_malformed(), F.col("line_text")),
+        }
+        self._lines = read_lines(spark, paths, columns)
+
+    def alleles(self) -> DataFrame:
+        """``chrom``, ``start_pos`` and ``end_pos`` once per alternate allele, with its ``file_name`` and ``line_no``."""
+        each = F.explode(F.array_repeat(F.lit(0), "span.n_alleles"))
+        return self._lines.select("file_name", "line_no", "span.chrom", "span.start_pos", "span.end_pos", each)
+
+    def tokens(self) -> DataFrame:
+        """What `parse_loci` would make of the file from `write_loci`, without reading it."""
+        token = F.rtrim(interval_label(F.url_encode("chrom")), F.lit(","))
+        return self.alleles().withColumns({"token": token, "kind": F.lit("range"), "contig": strip_chr("chrom")})
+
+    def store_malformed(self, folder: str) -> str:
+        """List the malformed lines in a new table under a folder and return its path.
+
+        If there are no other lines, the input is no VCF at all, and `DamagedFileError` is raised.
+        """
+        path, seen, is_sound = f"{folder}/{run_name()}", Observation(), F.col("malformed").isNull()
+        malformed = self._lines.observe(seen, F.bool_or(is_sound).alias("any_sound")).where(~is_sound)
+        malformed.select("file_name", "line_no", F.col("malformed").alias("line_text")).write.parquet(path)
+        if seen.get["any_sound"] is False:
+            raise DamagedFileError(f"the catalog has neither a header nor a record; see {path}")
+        return path
+
+    def write_loci(self, path: str) -> int:
+        """Write the loci of all files to one, and return its line count.
+
+        Contig names are URL-encoded. That leaves ordinary names as they are, and lets names with
+        colons, commas or spaces be read back exactly.
+        """
+        folder, name = posixpath.split(Files(self._lines.sparkSession).qualify(path))
+        text = interval_label(F.url_encode("chrom"))
+        return write_text(self.alleles(), folder, {0: name}, F.lit(0), ["file_name", "line_no"], text, single_file=True)
 
 
 def write_filtered_vcf(
@@ -31,8 +79,9 @@ def write_filtered_vcf(
     """
     sources = list_sources(spark, paths)
     names = _output_names(sources, FILTERED_SUFFIX)
-    kept = drop_intronic(read_lines(spark, sources), match)
-    write_text(kept, out_dir, names, "file_name", ["line_no"], "line_text", single_file)
+    with scratch_scope(spark):
+        kept = drop_intronic(read_lines(spark, sources), match)
+        write_text(kept, out_dir, names, "file_name", ["line_no"], "line_text", single_file)
     return [f"{out_dir}/{name}" for name in names.values()]
 
 
@@ -48,35 +97,20 @@ def loci_from_vcf(spark: SparkSession, paths: Paths, out_dir: str, match: str =
     pending = [source for source, output in zip(sources, outputs, strict=True) if not files.exists(output)]
     logger.info("%d of %d loci files exist already", len(sources) - len(pending), len(sources))
     if pending:
-        lines = read_lines(spark, pending)
-        write_table(vcf.malformed_lines(lines), f"{out_dir}/_malformed/{uuid.uuid4().hex}")
-        names = _output_names(pending, LOCI_SUFFIX)
-        spans = _allele_spans(lines, match)
-        write_text(spans, out_dir, names, "file_name", ["line_no"], interval_label("chrom"), single_file=True)
+        with scratch_scope(spark):
+            catalog, names = CatalogSpans(spark, pending, match), _output_names(pending, LOCI_SUFFIX)
+            catalog.store_malformed(f"{out_dir}/_malformed")
+            text = interval_label("chrom")
+            write_text(catalog.alleles(), out_dir, names, "file_name", ["line_no"], text, single_file=True)
     return outputs
 
 
-def write_catalog_loci(lines: DataFrame, path: str, match: str = "line") -> int:
-    """Write the loci of all VCF lines to one file and return its line count.
-
-    Contig names are URL-encoded. That leaves ordinary names as they are, and lets names with
-    colons, commas or spaces be read back exactly.
-    """
-    folder, name = posixpath.split(Files(lines.sparkSession).qualify(path))
-    text = interval_label(F.url_encode("chrom"))
-    spans = _allele_spans(lines, match)
-    return write_text(spans, folder, {0: name}, F.lit(0), ["file_name", "line_no"], text, single_file=True)
-
-
 def load_variants(spark: SparkSession, paths: Paths, out_dir: str) -> DataFrame:
     """Store VCF files as ``<out_dir>/variants``, and their malformed lines as ``<out_dir>/quarantine``."""
-    lines = read_lines(spark, paths)
-    write_table(vcf.malformed_lines(lines), f"{out_dir}/quarantine")
-    return write_table(vcf.parse_variants(lines), f"{out_dir}/variants")
-
-
-def _allele_spans(lines: DataFrame, match: str) -> DataFrame:
-    return kept_records(lines, match).select("file_name", "line_no", "chrom", "start_pos", "end_pos", F.explode("alts"))
+    with scratch_scope(spark):
+        lines = read_lines(spark, paths)
+        write_table(vcf.malformed_lines(lines), f"{out_dir}/quarantine")
+        return write_table(vcf.parse_variants(lines), f"{out_dir}/variants")
 
 
 def _output_names(sources: Iterable[str], suffix: str) -> dict[str, str]:

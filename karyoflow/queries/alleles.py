@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from karyoflow.plans import alleles, models, somatic
+from karyoflow.plans import alleles, haplotypes, models, somatic
 from karyoflow.queries.study import Study
 from karyoflow.sinks.tracks import write_loci
 from karyoflow.storage.scratch import materialize
@@ -68,6 +68,12 @@ def phase_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return alleles.phase_blocks(study.reads(), study.snp_sites(), study.cohort())
 
 
+def haplotype_baf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which alleles of each normal share a chromosome copy, and the tumor's BAF pooled over each block."""
+    study = Study(spark, data_dir)
+    return haplotypes.haplotype_baf(study.reads(), study.snp_sites(), study.cohort())
+
+
 def genotype_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every normal's genotypes by a model that learns from the genotyping array."""
     labels = Study(spark, data_dir).table("array_genotypes")

@@ -1,43 +1,80 @@
-"""Jobs that start from delivered BAM files."""
+"""Jobs that start from files of alignments."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from karyoflow.functions.contigs import strip_chr
+from karyoflow.operators.tasks import concurrently
+from karyoflow.plans.discovery import discover_cohort_sites, read_sites
 from karyoflow.plans.ingest import ReadStore
 from karyoflow.plans.preprocess import Options, preprocess_cohort
 from karyoflow.queries.study import Study
+from karyoflow.sinks.bgzf import block_gzip
+from karyoflow.sinks.sam import write_sam
+from karyoflow.sinks.unpack import unpack_fasta
 from karyoflow.sources.bam import scan_bam
 from karyoflow.sources.tracks import read_logr
+from karyoflow.storage.scratch import scratch_scope
 
 
 def preprocess(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """From BAM and VCF files to each pair's sorted logR and depths; returns the written lines."""
     study = Study(spark, data_dir)
-    options = Options(vcf=study.vcf_files().paths)
-    report = preprocess_cohort(study.bam_files(), study.cohort(), study.folder(out_dir), options)
+    folder = study.folder(out_dir)
+    with scratch_scope(spark):
+        files, cohort, catalog = concurrently(study.bam_files, study.cohort, study.vcf_files)
+        report = preprocess_cohort(files, cohort, folder, Options(vcf=catalog.paths))
     return read_logr(spark, report.outputs.values())
 
 
 def preprocess_from_loci(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """From BAM and loci files to each pair's sorted logR without depths; returns the written lines."""
     study = Study(spark, data_dir)
-    options = Options(loci_file=study.loci_files().paths, with_depths=False)
-    report = preprocess_cohort(study.bam_files(), study.cohort(), study.folder(out_dir), options)
+    folder = study.folder(out_dir)
+    with scratch_scope(spark):
+        files, cohort, loci = concurrently(study.bam_files, study.cohort, study.loci_files)
+        report = preprocess_cohort(files, cohort, folder, Options(loci_file=loci.paths, with_depths=False))
     return read_logr(spark, report.outputs.values()).drop("tumor_depth", "normal_depth")
 
 
+def preprocess_from_sam(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """From the stored reads as SAM text and a block-gzipped catalog to sorted logR; returns the written lines."""
+    study = Study(spark, data_dir)
+    folder = study.folder(out_dir)
+    with scratch_scope(spark):
+        files, cohort, catalog = concurrently(
+            lambda: write_sam(study.table("aligned_reads"), study.table("contig_dicts"), study.folder()),
+            study.cohort,
+            lambda: block_gzip(spark, study.vcf_files().paths, study.folder()),
+        )
+        report = preprocess_cohort(files, cohort, folder, Options(vcf=catalog))
+    return read_logr(spark, report.outputs.values())
+
+
+def discover_het_sites(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """From BAM and FASTA files to logR and BAF where each normal is heterozygous; returns the written lines."""
+    study = Study(spark, data_dir)
+    folder = study.folder(out_dir)
+    with scratch_scope(spark):
+        files, cohort, genome = concurrently(
+            study.bam_files, study.cohort, lambda: unpack_fasta(study.table("fasta_records"), study.folder())
+        )
+        report = discover_cohort_sites(files, cohort, genome, folder)
+    return read_sites(spark, report.outputs.values())
+
+
 def ingest_alignments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decode the intact BAM files into a stored table of reads and quarantine the damaged ones."""
     study = Study(spark, data_dir)
     store = ReadStore(spark, study.folder(out_dir))
-    store.ingest(study.bam_files())
+    with scratch_scope(spark):
+        store.ingest(study.bam_files())
     return store.reads()
 
 
 def read_contigs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sample's sequence dictionary by its intact BAM files, with one row per length they state."""
-    entries = scan_bam(Study(spark, data_dir).bam_files()).dictionaries()
+    entries = scan_bam(Study(spark, data_dir).bam_files(), columns=()).dictionaries()
     return entries.groupBy("sample_id", strip_chr("contig").alias("contig"), "contig_length").agg(
         F.min("header_index").alias("header_index"), F.count_distinct("file_id").alias("n_files")
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from karyoflow.plans import alleles, quality
+from karyoflow.plans import alleles, duplicates, quality
 from karyoflow.queries.study import Study
 from karyoflow.sinks.tables import write_table
 
@@ -64,3 +64,12 @@ def downsample_reads(spark: SparkSession, data_dir: str, out_dir: str | None = N
     study = Study(spark, data_dir)
     kept = write_table(quality.downsample(study.table("aligned_reads"), 0.25), f"{study.folder(out_dir)}/reads")
     return kept.groupBy("sample_id", "read_name").agg(F.count("*").alias("n_rows"))
+
+
+def mark_duplicates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the reads with all copies of a molecule but the best flagged; returns each fragment's verdict."""
+    study = Study(spark, data_dir)
+    alignments = study.table("aligned_reads")
+    families = duplicates.duplicate_families(alignments)
+    write_table(duplicates.with_duplicate_flags(alignments, families), f"{study.folder(out_dir)}/reads")
+    return families

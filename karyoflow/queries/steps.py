@@ -1,10 +1,13 @@
 """The single steps of the main job, each over its whole input, to see where a result comes from."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from karyoflow.functions import contigs
 from karyoflow.operators import catalog
+from karyoflow.operators.cohort import with_pair_values
 from karyoflow.operators.depth import pair_depth_at
 from karyoflow.operators.loci import merge_loci
 from karyoflow.plans import coverage, logr, vcf_files
@@ -12,6 +15,8 @@ from karyoflow.queries.study import Study
 from karyoflow.sinks import tracks
 from karyoflow.sources import vcf
 from karyoflow.sources.bam import scan_bam
+from karyoflow.sources.fasta import title_tokens
+from karyoflow.sources.loci import written_names
 from karyoflow.sources.text import read_lines
 from karyoflow.sources.tracks import read_logr
 
@@ -29,12 +34,21 @@ def mapped_reads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strip_chr(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each input spells each contig, and the bare name on which the spellings meet."""
+    """How each input spells each contig, and the bare name on which the spellings meet.
+
+    ``n_rows`` counts rows, records, well-formed tokens and titles, or entries in intact BAM headers.
+    """
     study = Study(spark, data_dir)
-    names = vcf.parse_records(study.table("vcf_lines")).select(F.lit("vcf_lines").alias("source"), "chrom")
-    for table in ("aligned_reads", "contig_dicts", "capture_targets"):
-        names = names.union(study.table(table).select(F.lit(table), "contig"))
-    spellings = names.dropna().groupBy("source", F.col("chrom").alias("spelling")).agg(F.count("*").alias("n_rows"))
+    mentions = {
+        "vcf_lines": vcf.parse_records(study.table("vcf_lines")).select("chrom"),
+        "loci_lines": written_names(study.loci_tokens()),
+        "fasta_records": written_names(title_tokens(study.table("fasta_records"))),
+        "bam_files": scan_bam(study.bam_files(), columns=()).dictionaries().select("contig"),
+    }
+    for table in ("aligned_reads", "contig_dicts", "capture_targets", "array_genotypes"):
+        mentions[table] = study.table(table).select("contig")
+    names = reduce(DataFrame.union, (rows.select(F.lit(source), "*") for source, rows in mentions.items()))
+    spellings = names.toDF("source", "spelling").dropna().groupBy("source", "spelling").agg(F.count("*").alias("n_rows"))
     return spellings.withColumn("contig", contigs.strip_chr("spelling"))
 
 
@@ -109,7 +123,8 @@ def select_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def record_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each pair's logR output would have, and how many of them without a value."""
     counts = [F.count("*").alias("n_lines"), F.count_if(F.col("log_r").isNull()).alias("n_missing")]
-    return log_ratio(spark, data_dir).groupBy("tumor_id").agg(*counts)
+    pairs = Study(spark, data_dir).cohort().members.where("is_tumor").select("tumor_id")
+    return with_pair_values(pairs, log_ratio(spark, data_dir).groupBy("tumor_id").agg(*counts)).fillna(0)
 
 
 def tsv_line(spark: SparkSession, data_dir: str) -> DataFrame:

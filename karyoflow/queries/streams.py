@@ -39,4 +39,4 @@ def stream_bam_allele_counts(spark: SparkSession, data_dir: str, out_dir: str |
     """Update allele counts and BAF at the SNP sites as BAM files are delivered."""
     study = Study(spark, data_dir)
     job = LiveAlleleCounts(spark, study.folder(out_dir), VariantIndex(study.snp_sites()))
-    return replay(job, study.bam_files(), spread_by="file_id")
+    return replay(job, study.bam_files(f"{job.path}/delivered"), spread_by="file_id")

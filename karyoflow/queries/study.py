@@ -78,9 +78,9 @@ class Study:
         """The genome's chunks, ready to be joined."""
         return Lookup(genome_from_records(self.table("fasta_records"))).side
 
-    def bam_files(self) -> DataFrame:
-        """The delivered BAM files, unpacked to scratch space."""
-        return unpack_bam_files(self.table("bam_files"), self.folder())
+    def bam_files(self, folder: str | None = None) -> DataFrame:
+        """The delivered BAM files, unpacked to a folder or else to scratch space."""
+        return unpack_bam_files(self.table("bam_files"), self.folder(folder))
 
     def vcf_files(self) -> UnpackedText:
         """The catalog's files, unpacked to scratch space."""

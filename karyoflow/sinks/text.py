@@ -2,8 +2,11 @@
 
 import logging
 import shutil
+import threading
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from functools import partial
 from typing import Any
 from urllib.parse import unquote
 
@@ -13,13 +16,15 @@ from pyspark.sql import functions as F
 from karyoflow.functions.text import as_column
 from karyoflow.operators.sizing import local_table
 from karyoflow.operators.tasks import Record, map_rows
-from karyoflow.storage.files import DONE_MARKER, Files, task_filesystem
+from karyoflow.storage.files import DONE_MARKER, Files
+from karyoflow.storage.task_files import TaskFiles, task_files
 
 logger = logging.getLogger(__name__)
 
 # Spark numbers part files with five digits; with more parts their names would sort out of order.
 _MAX_PARTS = 100_000
 _CONCURRENT_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+_changing_writers = threading.Lock()
 
 
 def write_text(
@@ -68,12 +73,8 @@ def _write_sorted_parts(
     rows: DataFrame, path: str, order: Sequence[Column | str], text: Column | str, n_lines: Column | None
 ) -> int:
     """Sort all rows and write a folder of parts for each value of the first sort key."""
-    settings = rows.sparkSession.conf
-    if int(settings.get(_CONCURRENT_WRITERS)) > 0:
-        # When they run out, Spark sorts the remaining rows again by folder alone, and not stably.
-        logger.warning("switching off %s for this session, since it scrambles sorted output", _CONCURRENT_WRITERS)
-        settings.set(_CONCURRENT_WRITERS, 0)
-    limit = [_MAX_PARTS] if int(settings.get("spark.sql.shuffle.partitions")) > _MAX_PARTS else []
+    spark = rows.sparkSession
+    limit = [_MAX_PARTS] if int(spark.conf.get("spark.sql.shuffle.partitions")) > _MAX_PARTS else []
     sort_keys = {f"key_{place}": as_column(by) for place, by in enumerate(order)}
     written = Observation()
     lines = (
@@ -83,10 +84,26 @@ def _write_sorted_parts(
         .sortWithinPartitions(*sort_keys)
         .select("key_0", as_column(text).alias("text"))
     )
-    lines.write.partitionBy("key_0").text(path)
+    with _one_writer_per_task(spark):
+        lines.write.partitionBy("key_0").text(path)
     return written.get["n_lines"] or 0
 
 
+@contextmanager
+def _one_writer_per_task(spark: SparkSession) -> Iterator[None]:
+    """Suspend concurrent writers. When they run out, Spark sorts the remaining rows again, and not stably."""
+    with _changing_writers:
+        usual = spark.conf.get(_CONCURRENT_WRITERS)
+        if int(usual) > 0:
+            spark.conf.set(_CONCURRENT_WRITERS, 0)
+            try:
+                yield
+            finally:
+                spark.conf.set(_CONCURRENT_WRITERS, usual)
+            return
+    yield
+
+
 def _join_parts(spark: SparkSession, folders: Mapping[str, str]) -> dict[str, str]:
     """One file per folder of sorted parts. Sorting was parallel; only copying the bytes is not."""
     files = Files(spark)
@@ -95,16 +112,16 @@ def _join_parts(spark: SparkSession, folders: Mapping[str, str]) -> dict[str, st
     several = [(key, folders[key], paths) for key, paths in parts.items() if len(paths) > 1]
     if several:
         work = local_table(spark, several, "key string, folder string, parts array<string>").repartition(len(several))
-        joined.update(map_rows(work, _concatenate, "key string, path string").collect())
+        concatenate = partial(_concatenate, files=task_files(spark))
+        joined.update(map_rows(work, concatenate, "key string, path string").collect())
     return joined
 
 
-def _concatenate(work: Record) -> Iterator[Record]:
+def _concatenate(work: Record, files: TaskFiles) -> Iterator[Record]:
     # Each attempt of the task writes a file of its own, so retries cannot disturb one another.
     path = f"{work['folder']}/joined-{uuid.uuid4().hex}"
-    filesystem, inner = task_filesystem(path)
-    with filesystem.open_output_stream(inner, compression=None) as joined:
+    with files.create(path) as joined:
         for part in work["parts"]:
-            with filesystem.open_input_stream(task_filesystem(part)[1], compression=None) as source:
+            with files.open(part) as source:
                 shutil.copyfileobj(source, joined, 1 << 23)
     yield {"key": work["key"], "path": path}

@@ -10,14 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from karyoflow.operators.ordering import along, with_row_number
-from karyoflow.operators.sizing import collect_bounded, local_table
+from karyoflow.operators.sizing import local_table
 from karyoflow.operators.tasks import Record, map_rows
 from karyoflow.sinks.text import write_text
 from karyoflow.sources.bam import FILE_SCHEMA
-from karyoflow.storage.files import Files, task_filesystem
+from karyoflow.storage.files import Files
 from karyoflow.storage.scratch import materialize
-
-MAX_TEXT_FILES = 100_000
+from karyoflow.storage.task_files import TaskFiles, task_files
 
 
 def safe_name(number: int, name: str) -> str:
@@ -36,7 +35,7 @@ class UnpackedText:
     def with_source_names(self, rows: DataFrame, suffix: str = "") -> DataFrame:
         """Replace ``file_name``, a name on disk followed by ``suffix``, by the name in the table."""
         names = self.names.withColumn("disk_name", F.concat("disk_name", F.lit(suffix)))
-        renamed = rows.withColumnRenamed("file_name", "disk_name").join(F.broadcast(names), "disk_name")
+        renamed = rows.withColumnRenamed("file_name", "disk_name").join(names, "disk_name")
         return renamed.select(*rows.columns)
 
     def with_source_lines(self, rows: DataFrame) -> DataFrame:
@@ -52,11 +51,12 @@ def unpack_lines(lines: DataFrame, folder: str) -> UnpackedText:
     """Write a table of ``file_name``, ``line_no`` and ``line_text`` as one text source per name."""
     number = F.col("line_no")
     is_gapless = (F.min(number) == 1) & (F.max(number) == F.count("*"))
-    listed = sorted(collect_bounded(lines.groupBy("file_name").agg(is_gapless), MAX_TEXT_FILES, "text files"))
+    # One row per file to write, as in the list that Spark itself keeps of a job's files.
+    listed = sorted(lines.groupBy("file_name").agg(is_gapless).collect())
     entries = [(place, name, safe_name(place, name)) for place, (name, _) in enumerate(listed)]
     names = local_table(lines.sparkSession, entries, "file_no int, file_name string, disk_name string")
     outputs = {place: disk_name for place, _, disk_name in entries}
-    write_text(lines.join(F.broadcast(names), "file_name"), folder, outputs, "file_no", ["line_no"], "line_text")
+    write_text(lines.join(names, "file_name"), folder, outputs, "file_no", ["line_no"], "line_text")
     line_numbers = None
     if not all(gapless for _, gapless in listed):
         line_numbers = with_row_number(lines.select("file_name", "line_no"), along(["file_name"], "line_no"))
@@ -74,19 +74,19 @@ def unpack_fasta(records: DataFrame, folder: str) -> str:
 
 
 def unpack_bam_files(files: DataFrame, folder: str) -> DataFrame:
-    """Write each row's ``file_bytes`` to a file; return ``file_id``, ``sample_id`` and ``path``."""
+    """Write each row's ``file_bytes`` to a file unless it is there; return ``file_id``, ``sample_id`` and ``path``."""
     storage = Files(files.sparkSession)
     storage.make_folder(folder)
     rows = files.select("file_id", "sample_id", "file_name", "file_bytes")
-    write = partial(_write_file, folder=storage.qualify(folder))
+    write = partial(_write_file, folder=storage.qualify(folder), files=task_files(files.sparkSession))
     return materialize(map_rows(rows, write, FILE_SCHEMA, batch_rows=4))
 
 
-def _write_file(file: Record, folder: str) -> Iterator[Record]:
-    path = f"{folder}/{safe_name(file['file_id'], file['file_name'])}"
-    filesystem, target = task_filesystem(path)
-    _, attempt = task_filesystem(f"{folder}/_{uuid.uuid4().hex}")
-    with filesystem.open_output_stream(attempt, compression=None) as stream:
-        stream.write(file["file_bytes"])
-    filesystem.move(attempt, target)
+def _write_file(file: Record, folder: str, files: TaskFiles) -> Iterator[Record]:
+    path, attempt = f"{folder}/{safe_name(file['file_id'], file['file_name'])}", f"{folder}/_{uuid.uuid4().hex}"
+    filesystem, target = files.resolve(path)
+    if not filesystem.get_file_info(target).is_file:
+        with files.create(attempt) as stream:
+            stream.write(file["file_bytes"])
+        filesystem.move(files.resolve(attempt)[1], target)
     yield {"file_id": file["file_id"], "sample_id": file["sample_id"], "path": path}

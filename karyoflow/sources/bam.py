@@ -1,29 +1,31 @@
 """Scanning BAM files in parallel, without an index.
 
-Files are cut into byte ranges, so one large file keeps a whole cluster busy. Since a damaged file
-must give no reads at all, a first pass checks every split and keeps only where its records begin
-and end. A split has to guess where its first record begins; the guess is accepted only if the
-previous split ends exactly there, and is otherwise replaced by that place. The second pass decodes
-the splits of intact files.
+Files are cut into byte ranges, so one large file keeps a whole cluster busy. Each split is inflated
+once, and its records are staged together with where they begin and end. A split has to guess where
+its first record begins; the guess is accepted only if the previous split ends exactly there, and
+otherwise the split is read again from that place. A damaged file must give no reads at all, so only
+the staged records of accepted splits in intact files are handed on.
 """
 
-import io
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from karyoflow.errors import DamagedFileError
-from karyoflow.operators.sizing import local_table
+from karyoflow.operators.sizing import Lookup, local_table
 from karyoflow.operators.tasks import Record, map_rows
 from karyoflow.sources.bam_records import read_header, record_batches, skip_to_likely_record
-from karyoflow.sources.bgzf import END_BLOCK, MAX_BLOCK, BlockStream, stream_from_next_block
-from karyoflow.storage.files import Files, Paths, task_filesystem
-from karyoflow.storage.scratch import materialize_measured
+from karyoflow.sources.bgzf import MAX_BLOCK, BlockStream, complete_size, stream_from_next_block
+from karyoflow.storage.files import Files, Paths
+from karyoflow.storage.scratch import materialize, materialize_measured
+from karyoflow.storage.task_files import TaskFiles, task_files
 
 SPLIT_BYTES = 64 * 1024 * 1024
 FILE_SCHEMA = "file_id long, sample_id long, path string"
@@ -46,18 +48,21 @@ _HEADER_SCHEMA = (
     f"{FILE_SCHEMA}, size long, first_record long, "
     "contigs array<struct<contig: string, contig_length: long>>, problem string"
 )
-_SPLIT_SCHEMA = (
-    f"{FILE_SCHEMA}, first_record long, n_contigs int, start long, end long, entry long, exit long, problem string"
+_SPLIT = (
+    "file_id: long, sample_id: long, path: string, first_record: long, start: long, end: long, "
+    "entry: long, exit: long, problem: string"
 )
+# What tells the records of one attempt at one split from all others.
+_ATTEMPT = ["file_id", "start", "entry"]
 
 
-def list_bam_files(spark: SparkSession, paths: Paths, sample_id: int) -> DataFrame:
-    """One sample's files as input for `scan_bam`. A folder stands for the ``.bam`` files in it."""
+def list_bam_files(spark: SparkSession, paths: Paths, sample_id: int, endings: tuple[str, ...] = (".bam",)) -> DataFrame:
+    """One sample's files as input for `scan_bam`. A folder stands for what it holds with one of the ``endings``."""
     files = Files(spark)
     found = set()
     for path in files.match(paths):
-        if files.is_folder(path):
-            found.update(child for child in files.children(path).values() if child.endswith(".bam"))
+        if files.is_folder(path) and not path.endswith(endings):
+            found.update(child for child in files.children(path).values() if child.endswith(endings))
         else:
             found.add(path)
     listed = local_table(spark, [(sample_id, path) for path in sorted(found)], "sample_id long, path string")
@@ -66,11 +71,14 @@ def list_bam_files(spark: SparkSession, paths: Paths, sample_id: int) -> DataFra
 
 @dataclass(frozen=True)
 class BamScan:
-    """Checked BAM files. ``files`` lists them with their ``problem``, which is null if intact."""
+    """Checked BAM files. ``files`` lists them with their ``problem``, which is null if intact.
+
+    ``sample_ids`` are the samples that have an intact file.
+    """
 
     files: DataFrame
-    splits: DataFrame
-    n_tasks: int
+    sample_ids: set[int]
+    records: DataFrame
 
     def damaged(self) -> DataFrame:
         """The files that do not decode completely, with the ``problem`` found first."""
@@ -85,18 +93,18 @@ class BamScan:
         entries = self.intact().select("file_id", "sample_id", F.posexplode("contigs").alias("header_index", "entry"))
         return entries.select("file_id", "sample_id", "header_index", "entry.*")
 
-    def alignments(self, columns: Sequence[str] = tuple(RECORD_TYPES)) -> DataFrame:
-        """All records of the intact files, with ``contig`` as written. Only ``columns`` are decoded."""
-        schema = ", ".join(["file_id long", "sample_id long", *(f"{name} {RECORD_TYPES[name]}" for name in columns)])
-        decoded = self.splits.repartition(self.n_tasks).mapInArrow(partial(_decode_splits, columns=columns), schema)
-        return decoded.withColumns({name: F.make_valid_utf8(name) for name in _FREE_TEXT if name in columns})
+    def alignments(self) -> DataFrame:
+        """All records of the intact files, with ``contig`` as written."""
+        texts = [name for name in _FREE_TEXT if name in self.records.columns]
+        return self.records.withColumns({name: F.make_valid_utf8(name) for name in texts})
 
 
-def scan_bam(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> BamScan:
-    """Check files given as a unique ``file_id``, a ``sample_id`` and a fully qualified ``path``."""
+def scan_bam(files: DataFrame, split_bytes: int = SPLIT_BYTES, columns: Sequence[str] = tuple(RECORD_TYPES)) -> BamScan:
+    """Check files given as a unique ``file_id``, a ``sample_id`` and a ``path``, and decode ``columns``."""
+    storage = task_files(files.sparkSession)
     cores = files.sparkSession.sparkContext.defaultParallelism
     listed = files.select("file_id", "sample_id", "path").repartition(cores)
-    inspected = map_rows(listed, _inspect_file, _HEADER_SCHEMA)
+    inspected = map_rows(listed, partial(_inspect_file, storage=storage), _HEADER_SCHEMA)
     headers, seen = materialize_measured(inspected, n_bytes=F.sum(F.col("size") + _OPEN_COST_BYTES))
     n_bytes = seen["n_bytes"] or 0
     n_tasks = min(max(n_bytes // split_bytes + 1, cores), n_bytes // _MIN_TASK_BYTES + 1)
@@ -106,73 +114,90 @@ def scan_bam(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> BamScan:
     unchecked = (
         headers.where(F.col("problem").isNull())
         .withColumn("start", F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(split_bytes))))
-        .withColumns({"end": F.least(F.col("start") + split_bytes, "size"), "n_contigs": F.size("contigs")})
+        .withColumn("end", F.least(F.col("start") + split_bytes, "size"))
         .withColumn("entry", F.when(F.col("start") * MAX_BLOCK <= F.col("first_record"), F.col("first_record")))
         .drop("contigs", "size")
     )
-    splits = _link_splits(map_rows(unchecked.repartition(n_tasks), _check_split, _SPLIT_SCHEMA), n_tasks)
-    verdicts = splits.where(F.col("start") == 0).select("file_id", F.col("fault.problem").alias("later_problem"))
+    attempts = [_stage(unchecked.repartition(n_tasks), columns, storage)]
+    splits = _link(_outcomes(attempts[0]))
+    while n_wrong := splits.measures["n_wrong"]:
+        again = splits.rows.where("guessed_wrong").withColumn("entry", F.col("expected"))
+        attempts.append(_stage(again.repartition(min(n_wrong, n_tasks)), columns, storage))
+        corrected = _outcomes(attempts[-1])
+        splits = _link(splits.rows.where(~F.col("guessed_wrong")).select(*corrected.columns).union(corrected))
+
+    verdicts = splits.side.where(F.col("start") == 0).select("file_id", F.col("fault.problem").alias("later_problem"))
     checked = headers.join(verdicts, "file_id", "left").select(
         "file_id", "sample_id", "path", "contigs", F.coalesce("problem", "later_problem").alias("problem")
     )
-    readable = splits.where(F.col("fault").isNull() & (F.col("exit") > F.col("entry")))
-    return BamScan(checked, readable.select("file_id", "sample_id", "path", "entry", "end"), n_tasks)
+    staged = reduce(DataFrame.union, attempts).select(*_ATTEMPT, "sample_id", *columns)
+    records = staged.join(splits.side.where(F.col("fault").isNull()), _ATTEMPT, "left_semi").drop("start", "entry")
+    return BamScan(checked, set(splits.measures["sample_ids"]), records)
+
+
+def _stage(splits: DataFrame, columns: Sequence[str], storage: TaskFiles) -> DataFrame:
+    """The records of splits. Each split ends with a row that is null but for its ``outcome``."""
+    keys = [f"{name} long" for name in (*_ATTEMPT, "sample_id")]
+    fields = [*keys, *(f"{name} {RECORD_TYPES[name]}" for name in columns), f"outcome struct<{_SPLIT}>"]
+    schema = StructType.fromDDL(", ".join(fields))
+    arrow_schema = to_arrow_schema(schema)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for split in (row for batch in batches for row in batch.to_pylist()):
+            with storage.open(split["path"]) as handle:
+                yield from _decode_split(handle, split, columns, arrow_schema)
+
+    return materialize(splits.mapInArrow(decode, schema))
+
 
+def _outcomes(staged: DataFrame) -> DataFrame:
+    # Parquet's page index knows where the few nulls are, so this reads little of the staged records.
+    return staged.where(F.col("file_id").isNull()).select("outcome.*")
 
-def _link_splits(checked: DataFrame, n_tasks: int) -> DataFrame:
-    """Correct wrong guesses until each file's first ``fault``, if it has one, is real damage."""
+
+def _link(outcomes: DataFrame) -> Lookup:
+    """Add each file's first ``fault``, if it has one, and mark the split if that is only a wrong guess."""
     file = Window.partitionBy("file_id")
     earlier = file.orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     expected = F.col("expected")
     is_linked = F.coalesce(F.col("entry") == expected, expected >= F.col("end") * MAX_BLOCK)
     fault = F.when(~is_linked | F.col("problem").isNotNull(), F.struct("start", "problem"))
-    guessed_wrong = ~is_linked & (F.col("start") == F.col("fault.start"))
-    while True:
-        linked = checked.withColumn(
-            "expected", F.coalesce(F.last("exit", ignorenulls=True).over(earlier), "first_record")
-        ).withColumn("fault", F.min(fault).over(file))
-        linked, seen = materialize_measured(linked, n_wrong=F.count_if(guessed_wrong))
-        if not seen["n_wrong"]:
-            return linked
-        again = linked.where(guessed_wrong).withColumn("entry", expected).repartition(min(seen["n_wrong"], n_tasks))
-        others = linked.where(~guessed_wrong).drop("expected", "fault")
-        checked = others.unionByName(map_rows(again, _check_split, _SPLIT_SCHEMA))
-
-
-def _open(path: str) -> BinaryIO:
-    filesystem, inner = task_filesystem(path)
-    return io.BufferedReader(filesystem.open_input_file(inner), 1 << 20)
+    linked = (
+        outcomes.withColumn("expected", F.coalesce(F.last("exit", ignorenulls=True).over(earlier), "first_record"))
+        .withColumn("fault", F.min(fault).over(file))
+        .withColumn("guessed_wrong", ~is_linked & (F.col("start") == F.col("fault.start")))
+    )
+    intact_sample = F.when(F.col("fault").isNull(), F.col("sample_id"))
+    return Lookup(linked, n_wrong=F.count_if("guessed_wrong"), sample_ids=F.collect_set(intact_sample))
 
 
-def _inspect_file(file: Record) -> Iterator[Record]:
+def _inspect_file(file: Record, storage: TaskFiles) -> Iterator[Record]:
     try:
-        with _open(file["path"]) as handle:
-            size = handle.seek(0, io.SEEK_END)
-            handle.seek(max(size - len(END_BLOCK), 0))
-            if handle.read(len(END_BLOCK)) != END_BLOCK:
-                raise DamagedFileError("no end-of-file block")
-            stream = BlockStream(handle, 0)
+        with storage.open(file["path"]) as handle:
+            size, stream = complete_size(handle), BlockStream(handle, 0)
             contigs = read_header(stream)
             yield {**file, "size": size, "contigs": contigs, "first_record": stream.address()}
     except DamagedFileError as error:
         yield {**file, "problem": str(error)}
 
 
-def _check_split(split: Record) -> Iterator[Record]:
-    entry, end, n_contigs = split["entry"], split["end"], split["n_contigs"]
-    with _open(split["path"]) as handle:
-        if entry is None:
-            entry = _guess_entry(handle, split["start"], end, n_contigs)
-        outcome = {"entry": entry, "exit": None, "problem": None}
-        if entry is not None:
-            try:
-                stream = BlockStream(handle, entry)
-                for _ in record_batches(stream, end, n_contigs):
-                    pass
-                outcome["exit"] = stream.address()
-            except DamagedFileError as error:
-                outcome["problem"] = str(error)
-    yield {**split, **outcome}
+def _decode_split(handle: BinaryIO, split: Record, columns: Sequence[str], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    names = pa.array([name for name, _ in read_header(BlockStream(handle, 0))], pa.string())
+    outcome = {**split, "exit": None, "problem": None}
+    if outcome["entry"] is None:
+        outcome["entry"] = _guess_entry(handle, split["start"], split["end"], len(names))
+    if outcome["entry"] is not None:
+        try:
+            stream = BlockStream(handle, outcome["entry"])
+            for records in record_batches(stream, split["end"], len(names)):
+                if columns:
+                    keys = [pa.repeat(outcome[name], len(records)) for name in (*_ATTEMPT, "sample_id")]
+                    values = [records.column(name, names) for name in columns]
+                    yield pa.record_batch([*keys, *values, pa.nulls(len(records), schema.types[-1])], schema=schema)
+            outcome["exit"] = stream.address()
+        except DamagedFileError as error:
+            outcome["problem"] = str(error)
+    yield pa.RecordBatch.from_pylist([{"outcome": outcome}], schema)
 
 
 def _guess_entry(handle: BinaryIO, start: int, end: int, n_contigs: int) -> int | None:
@@ -181,12 +206,3 @@ def _guess_entry(handle: BinaryIO, start: int, end: int, n_contigs: int) -> int
         return stream.address() if stream and skip_to_likely_record(stream, end, n_contigs) else None
     except DamagedFileError:
         return None
-
-
-def _decode_splits(batches: Iterator[pa.RecordBatch], columns: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    for split in (row for batch in batches for row in batch.to_pylist()):
-        with _open(split["path"]) as handle:
-            names = pa.array([name for name, _ in read_header(BlockStream(handle, 0))], pa.string())
-            for records in record_batches(BlockStream(handle, split["entry"]), split["end"], len(names)):
-                ids = {key: pa.repeat(split[key], len(records)) for key in ("file_id", "sample_id")}
-                yield pa.record_batch({**ids, **{name: records.column(name, names) for name in columns}})

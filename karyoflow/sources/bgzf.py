@@ -1,10 +1,12 @@
-"""Reading a byte range of a BGZF file, the blocked gzip container of BAM.
+"""Reading a byte range of a BGZF file, the blocked gzip container of BAM and of large text files.
 
 A place in the inflated data is an *address*: the file offset of its block shifted left by
 `BLOCK_BITS`, plus its offset within the inflated block.
 """
 
+import io
 import zlib
+from collections.abc import Iterator
 from typing import BinaryIO
 
 from karyoflow.errors import DamagedFileError
@@ -15,6 +17,23 @@ END_BLOCK = bytes.fromhex("1f8b08040000000000ff0600424302001b0003000000000000000
 BLOCK_BITS = 16
 MAX_BLOCK = 1 << BLOCK_BITS
 
+_SIZE_FIELD = b"BC\x02\x00"
+_TEXT_BATCH_BYTES = 1 << 22
+
+
+def is_block(head: bytes) -> bool:
+    """Whether bytes begin like a block, and not just like any gzip member."""
+    return head.startswith(BLOCK_MAGIC) and _SIZE_FIELD in head[12 : 12 + int.from_bytes(head[10:12], "little")]
+
+
+def complete_size(file: BinaryIO) -> int:
+    """The size of a file, or `DamagedFileError` if it was cut off."""
+    size = file.seek(0, io.SEEK_END)
+    file.seek(max(size - len(END_BLOCK), 0))
+    if file.read(len(END_BLOCK)) != END_BLOCK:
+        raise DamagedFileError("no end-of-file block")
+    return size
+
 
 class BlockStream:
     """The inflated bytes from an address on. ``data`` holds those that are read but not yet taken."""
@@ -74,7 +93,7 @@ def _inflate(packed: bytes, file: BinaryIO) -> tuple[bytes, int]:
     extra_end = 12 + int.from_bytes(packed[10:12], "little")
     packed += file.read(max(extra_end - len(packed), 0))
     at = 12
-    while at < extra_end and packed[at : at + 4] != b"BC\x02\x00":
+    while at < extra_end and packed[at : at + 4] != _SIZE_FIELD:
         at += 4 + int.from_bytes(packed[at + 2 : at + 4], "little")
     size = int.from_bytes(packed[at + 4 : at + 6], "little") + 1
     packed += file.read(max(size - len(packed), 0))
@@ -101,3 +120,30 @@ def stream_from_next_block(file: BinaryIO, offset: int) -> BlockStream | None:
         except DamagedFileError:
             at = nearby.find(BLOCK_MAGIC, at + 1)
     return None
+
+
+def lines_of_split(file: BinaryIO, start: int, end: int) -> Iterator[list[bytes]]:
+    """In batches, the lines that follow a line feed in the blocks that start from ``start`` up to ``end``.
+
+    The file's first line belongs to its first split. Every split also inflates the block after its
+    own, so a damaged block cannot hide at an edge between splits.
+    """
+    if start == 0:
+        complete_size(file)
+    stream = stream_from_next_block(file, start) if start else BlockStream(file, 0)
+    # The beginning of a line of this split, or None while still within one of the split before.
+    begun = None if start else b""
+    while stream and stream.address() < end * MAX_BLOCK and stream.data:
+        stream.fill(_TEXT_BATCH_BYTES, before=end)
+        first, *lines = stream.take(stream.bytes_before(end)).split(b"\n")
+        if begun is not None:
+            lines.insert(0, begun + first)
+        if lines:
+            begun = lines.pop()
+            yield lines
+    if begun is not None:
+        searched = 0
+        while stream.data.find(b"\n", searched) < 0 and stream.fill((searched := len(stream.data)) + 1):
+            pass
+        if begun or stream.data:
+            yield [begun + stream.data.partition(b"\n")[0]]

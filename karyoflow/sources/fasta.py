@@ -13,7 +13,7 @@ from karyoflow.functions.text import strip_blanks
 from karyoflow.operators.genome import assemble_chunks
 from karyoflow.operators.ordering import BLOCK_ROWS, Ordering, with_earlier_max, with_running_sum
 from karyoflow.sources.loci import with_token_fields
-from karyoflow.sources.text import read_lines
+from karyoflow.sources.text import BYTE_ORDER_MARK, read_lines
 from karyoflow.storage.files import Paths
 
 
@@ -23,7 +23,8 @@ def read_genome(spark: SparkSession, paths: Paths) -> DataFrame:
     A line's position follows from the bases between it and the last title before it. No index
     and no fixed line width is needed. Of several files, the first by name wins.
     """
-    line = F.col("line_text")
+    text = F.col("line_text")
+    line = F.when(F.col("line_no") == 1, F.ltrim(text, F.lit(BYTE_ORDER_MARK))).otherwise(text)
     is_title = line.startswith(">")
     lines = read_lines(spark, paths).select(
         "file_name",
@@ -46,12 +47,17 @@ def read_genome(spark: SparkSession, paths: Paths) -> DataFrame:
 
 def genome_from_records(records: DataFrame) -> DataFrame:
     """Parse a table with one FASTA record per row: ``record_id`` for the order, ``record_text``."""
+    return assemble_chunks(title_tokens(records))
+
+
+def title_tokens(records: DataFrame) -> DataFrame:
+    """The title of each record as a token of a loci list, with its ``bases`` and ``priority``."""
     text = F.col("record_text")
     body = F.substr(text, F.length(F.substring_index(text, "\n", 1)) + 1)
     stretches = records.select(
         F.col("record_id").alias("priority"), _title_token(text).alias("token"), strip_blanks(body).alias("bases")
     )
-    return assemble_chunks(with_token_fields(stretches))
+    return with_token_fields(stretches)
 
 
 def _title_token(text: Column) -> Column:

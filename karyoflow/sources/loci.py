@@ -66,6 +66,11 @@ def with_token_fields(tokens: DataFrame, url_encoded: bool = False) -> DataFrame
     )
 
 
+def written_names(tokens: DataFrame) -> DataFrame:
+    """The ``contig`` of each well-formed token as it is written there."""
+    return tokens.where(F.col("kind") != "malformed").select(F.substring_index("token", ":", 1).alias("contig"))
+
+
 def reject_tokens(faulty: DataFrame) -> None:
     """Raise `InvalidLociError` if there is a row, naming the least ``token`` and its ``verdict``."""
     for row in faulty.select("token", "verdict").orderBy("token", "verdict").take(1):

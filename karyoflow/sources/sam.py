@@ -1,63 +1,106 @@
 """SAM text: alignments, and the ``@SQ`` header lines that ``.dict`` files share with it."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from karyoflow.sources.text import list_sources, scan_lines
-from karyoflow.storage.files import Paths
+from karyoflow.functions.alignments import UNMAPPED, has_flag, is_mapped
+from karyoflow.operators.sizing import Lookup, local_table
+from karyoflow.sources.text import BYTE_ORDER_MARK, list_sources, numbered_lines, placed_lines
+from karyoflow.storage.files import Files, Paths
 
 # The mandatory fields of a SAM line, and its missing value.
 FIELDS = ["QNAME", "FLAG", "RNAME", "POS", "MAPQ", "CIGAR", "RNEXT", "PNEXT", "TLEN", "SEQ", "QUAL"]
 MISSING = "*"
+ENDINGS = (".sam", ".sam.gz", ".sam.bgz")
+PLACEMENT = ("flag", "contig", "start_pos", "cigar")
 
 
 def read_sam(spark: SparkSession, paths: Paths, sample_id: int) -> DataFrame:
     """One sample's alignments, with the columns that BAM files give. A broken line fails the job."""
-    line = F.col("line")
-    fields = F.split(line, "\t", len(FIELDS) + 1)
+    columns = _columns()
+    broken = F.raise_error(F.concat(F.lit("malformed SAM line: "), _line()))
+    has_numbers = columns["mapq"].isNotNull() & _number("POS", "long").isNotNull()
+    columns["flag"] = F.coalesce(F.when(has_numbers, columns["flag"]), broken)
+    records = placed_lines(spark, list_sources(spark, paths)).where(~_is_header() & (_line() != ""))
+    return records.withColumns({"sample_id": F.lit(sample_id).cast("long"), **columns}).select("sample_id", *columns)
 
-    def field(name: str) -> Column:
-        return F.get(fields, FIELDS.index(name))
 
-    def number(name: str, kind: str) -> Column:
-        complete = F.when(F.size(fields) >= len(FIELDS), field(name).try_cast(kind))
-        return F.coalesce(complete, F.raise_error(F.concat(F.lit("malformed SAM line: "), line)))
+def read_sequence_dictionary(spark: SparkSession, paths: Paths) -> DataFrame:
+    """``contig`` as written and ``contig_length`` from ``.dict`` files or the headers of SAM files."""
+    lines = placed_lines(spark, list_sources(spark, paths))
+    return lines.select(_declaration().alias("entry")).select("entry.*").dropna()
 
-    def optional(name: str) -> Column:
-        return F.nullif(field(name), F.lit(MISSING))
-
-    read_group = F.regexp_extract(F.get(fields, len(FIELDS)), r"(?:\A|\t)RG:Z:([^\t]*)", 1)
-    return (
-        _lines(spark, paths)
-        .where(~line.startswith("@") & (line != ""))
-        .select(
-            F.lit(sample_id).cast("long").alias("sample_id"),
-            field("QNAME").alias("read_name"),
-            number("FLAG", "int").alias("flag"),
-            optional("RNAME").alias("contig"),
-            (F.nullif(number("POS", "long"), F.lit(0)) - 1).alias("start_pos"),
-            number("MAPQ", "int").alias("mapq"),
-            optional("CIGAR").alias("cigar"),
-            optional("SEQ").alias("seq"),
-            optional("QUAL").alias("qual"),
-            F.nullif(read_group, F.lit("")).alias("read_group"),
-        )
-    )
 
+@dataclass(frozen=True)
+class SamScan:
+    """The lines of SAM files, parsed once. Unlike in BAM, a bad line does not spoil the others."""
 
-def read_sequence_dictionary(spark: SparkSession, paths: Paths) -> DataFrame:
-    """``contig`` as written and ``contig_length`` from ``.dict`` files or the headers of SAM files."""
-    line = F.col("line")
-    entries = (
-        _lines(spark, paths)
-        .where(line.startswith("@SQ\t"))
-        .select(
-            F.nullif(F.regexp_extract(line, r"\tSN:([^\t]+)", 1), F.lit("")).alias("contig"),
-            F.regexp_extract(line, r"\tLN:([^\t]+)", 1).try_cast("long").alias("contig_length"),
-        )
-    )
-    return entries.dropna()
-
-
-def _lines(spark: SparkSession, paths: Paths) -> DataFrame:
-    return scan_lines(spark, list_sources(spark, paths)).select(F.rtrim("value", F.lit("\r")).alias("line"))
+    lines: DataFrame
+
+    def alignments(self) -> DataFrame:
+        """The ``sample_id`` and the `PLACEMENT` of each record."""
+        return self.lines.where(F.col("flag").isNotNull()).select("sample_id", *PLACEMENT)
+
+    def dictionaries(self) -> DataFrame:
+        """``sample_id``, ``contig`` as written and ``contig_length`` of each ``@SQ`` line."""
+        return self.lines.select("sample_id", "entry.*").dropna()
+
+    def faulty_lines(self) -> DataFrame:
+        """The ``source`` and ``line_no`` of what is neither a header, a mapped read nor flagged as unmapped."""
+        is_sound = F.col("is_header") | (F.col("flag").isNotNull() & (has_flag(UNMAPPED) | is_mapped()))
+        fault = F.when(F.col("flag").isNull(), "not an alignment").otherwise("no valid position or CIGAR")
+        return self.lines.where(~is_sound).select("sample_id", "source", "line_no", fault.alias("fault"))
+
+
+def scan_sam(spark: SparkSession, files: Sequence[tuple[int, str]]) -> SamScan:
+    """Read files, given as pairs of sample and path, in one pass. Bases and qualities are not kept."""
+    storage, parsed = Files(spark), _columns()
+    owners = [(sample_id, storage.qualify(path)) for sample_id, path in files]
+    columns = {"is_header": _is_header(), "entry": _declaration(), **{name: parsed[name] for name in PLACEMENT}}
+    lines = numbered_lines(spark, dict.fromkeys(source for _, source in owners), columns)
+    return SamScan(lines.join(Lookup(local_table(spark, owners, "sample_id long, source string")).side, "source"))
+
+
+def _line() -> Column:
+    return F.ltrim(F.rtrim("line_text", F.lit("\r")), F.lit(BYTE_ORDER_MARK))
+
+
+def _fields() -> Column:
+    return F.split(_line(), "\t", len(FIELDS) + 1)
+
+
+def _number(name: str, kind: str) -> Column:
+    """Null unless the line has all mandatory fields, and a number in this one."""
+    return F.when(F.size(_fields()) >= len(FIELDS), F.get(_fields(), FIELDS.index(name)).try_cast(kind))
+
+
+def _is_header() -> Column:
+    """A record whose name begins with ``@``, against the format, is still a record."""
+    return _line().startswith("@") & _number("FLAG", "int").isNull()
+
+
+def _declaration() -> Column:
+    name, length = (F.get(F.regexp_extract_all(_line(), F.lit(rf"\t{tag}:([^\t]*)")), 0) for tag in ("SN", "LN"))
+    entry = F.struct(name.alias("contig"), length.try_cast("long").alias("contig_length"))
+    return F.when(_line().startswith("@SQ\t"), entry)
+
+
+def _columns() -> dict[str, Column]:
+    def optional(name: str) -> Column:
+        return F.nullif(F.get(_fields(), FIELDS.index(name)), F.lit(MISSING))
+
+    read_group = F.regexp_extract(F.get(_fields(), len(FIELDS)), r"(?:\A|\t)RG:Z:([^\t]*)", 1)
+    return {
+        "read_name": F.get(_fields(), 0),
+        "flag": _number("FLAG", "int"),
+        "contig": optional("RNAME"),
+        "start_pos": F.when(_number("POS", "long") > 0, _number("POS", "long") - 1),
+        "mapq": _number("MAPQ", "int"),
+        "cigar": optional("CIGAR"),
+        "seq": optional("SEQ"),
+        "qual": optional("QUAL"),
+        "read_group": F.nullif(read_group, F.lit("")),
+    }

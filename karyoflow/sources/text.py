@@ -1,18 +1,37 @@
 """Text files as numbered lines.
 
-A source is one file or, as Spark writes them, one folder of ``part-*`` files in name order.
+A source is one file or, as Spark writes them, one folder of ``part-*`` files in name order. Plain and
+block-gzipped (BGZF) files are read in splits; other compressed files by one task each.
 """
 
+import codecs
 import re
-from collections.abc import Iterable
+import zlib
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass, field
+from functools import partial
+from urllib.parse import quote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from karyoflow.errors import DamagedFileError
+from karyoflow.operators.sizing import Lookup, local_table
+from karyoflow.sources import bgzf
 from karyoflow.storage.files import Files, Paths
 from karyoflow.storage.scratch import materialize
+from karyoflow.storage.task_files import TaskFiles, task_files
+
+BYTE_ORDER_MARK = "﻿"
+# Text inflates to about eight times this.
+BGZF_SPLIT_BYTES = 16 * 1024 * 1024
 
 _PART = r"part-[0-9]{5}[^/]*"
+_HEAD_BYTES = 512
+_GZIP_MAGIC = b"\x1f\x8b"
+# The endings by which Spark's own reader decompresses a file.
+_CODEC_ENDINGS = (".gz", ".gzip", ".bz2", ".deflate", ".lz4", ".snappy", ".zst", ".zstd")
 
 
 def list_sources(spark: SparkSession, paths: Paths) -> list[str]:
@@ -25,54 +44,122 @@ def list_sources(spark: SparkSession, paths: Paths) -> list[str]:
     return list(dict.fromkeys(sources))
 
 
-def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
-    """``file_name``, ``line_no`` (from 1) and ``line_text`` of text files, plain or compressed."""
-    lines = numbered_lines(spark, list_sources(spark, paths))
-    return lines.select("file_name", "line_no", "line_text")
+def read_lines(spark: SparkSession, paths: Paths, columns: Mapping[str, Column] | None = None) -> DataFrame:
+    """``file_name``, ``line_no`` (from 1) and ``line_text`` of text files, plain or compressed.
+
+    ``columns`` are made from ``line_text`` and replace it, so that a large file is not stored whole.
+    """
+    return numbered_lines(spark, list_sources(spark, paths), columns).drop("source", "folder_name")
 
 
-def numbered_lines(spark: SparkSession, sources: Iterable[str]) -> DataFrame:
-    """Like `read_lines` for exact paths, with the ``folder_name`` that each source lies in.
+def numbered_lines(
+    spark: SparkSession, sources: Iterable[str], columns: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """Like `read_lines` for exact paths, with each ``source`` and the ``folder_name`` that it lies in.
 
     Lines are numbered without a shuffle, by adding the lines of earlier input splits to a line's
     place in its own. They are stored first: Spark sizes splits by the cores that it has at the
     moment, so a second scan might cut the files differently.
     """
-    lines = materialize(placed_lines(spark, sources))
+    columns = columns or {"line_text": F.col("line_text")}
+    lines = materialize(placed_lines(spark, sources).withColumns(columns).select("path", "split", "serial", *columns))
     earlier = Window.partitionBy(_source()).orderBy("path", "split").rowsBetween(Window.unboundedPreceding, -1)
     shift = F.coalesce(F.sum("n_lines").over(earlier), F.lit(0)) + 1 - F.col("first")
     splits = (
         lines.groupBy("path", "split")
         .agg(F.count("*").alias("n_lines"), F.min("serial").alias("first"))
-        .select("path", "split", *source_names(), shift.alias("shift"))
+        .select("path", "split", _source().alias("source"), *source_names(), shift.alias("shift"))
     )
-    # One row per input split: no larger than the list of tasks that Spark kept for the scan.
-    return lines.join(F.broadcast(splits), ["path", "split"]).select(
-        "folder_name", "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text"
+    return lines.join(Lookup(splits).side, ["path", "split"]).select(
+        "source", "folder_name", "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), *columns
     )
 
 
 def placed_lines(spark: SparkSession, sources: Iterable[str]) -> DataFrame:
-    """``line_text`` with the keys ``path``, ``split`` and ``serial``, which order lines within one scan."""
-    return scan_lines(spark, sources).select(
+    """``line_text`` with the keys ``path``, ``split`` and ``serial``, which order lines within one scan.
+
+    Only LF ends a line, and nothing is trimmed. A file that is no text raises `DamagedFileError`.
+    """
+    found = _inspect(Files(spark), sources)
+    escaped = [re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path) for path in found.ordinary]
+    lines = spark.read.schema("value string").text(escaped, lineSep="\n").select(
         F.col("value").alias("line_text"),
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("serial"),
     )
-
-
-def scan_lines(spark: SparkSession, sources: Iterable[str]) -> DataFrame:
-    """The lines of exact paths in a column ``value``. Only LF ends a line, and nothing is trimmed."""
-    escaped = [re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", source) for source in sources]
-    return spark.read.schema("value string").text(escaped, lineSep="\n")
+    if found.blocked:
+        lines = lines.union(_blocked_lines(spark, found.blocked))
+    lines = lines.withColumn("serial", F.monotonically_increasing_id())
+    return _with_marks(lines, found.marked) if found.marked else lines
 
 
 def source_names() -> list[Column]:
     """The ``folder_name`` and ``file_name`` of the source that a ``path`` of `placed_lines` belongs to."""
-    components = F.split(F.url_decode(F.replace(_source(), F.lit("+"), F.lit("%2B"))), "/")
+    components = F.split(_source(), "/")
     return [F.element_at(components, -2).alias("folder_name"), F.element_at(components, -1).alias("file_name")]
 
 
+def _file() -> Column:
+    """A ``path`` of `placed_lines`, which is a URI, in the form of `Files.qualify`."""
+    return F.regexp_replace(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))), r"\A(\w+):///", "$1:/")
+
+
 def _source() -> Column:
-    return F.regexp_replace("path", rf"/{_PART}\z", "")
+    return F.regexp_replace(_file(), rf"/{_PART}\z", "")
+
+
+@dataclass
+class _Inputs:
+    """Sources for Spark's reader, those of its files that begin with a byte-order mark, and BGZF files' sizes."""
+
+    ordinary: list[str] = field(default_factory=list)
+    marked: list[str] = field(default_factory=list)
+    blocked: dict[str, int] = field(default_factory=dict)
+
+
+def _inspect(files: Files, sources: Iterable[str]) -> _Inputs:
+    """Tell sources apart by their first bytes, since the names of BGZF files vary."""
+    found = _Inputs()
+    for source in sources:
+        parts = list(files.children(source).values()) if files.is_folder(source) else [files.qualify(source)]
+        head = files.head(parts[0], _HEAD_BYTES) if parts else b""
+        if bgzf.is_block(head):
+            found.blocked |= {part: files.size(part) for part in parts}
+            continue
+        if parts and parts[0].endswith(_CODEC_ENDINGS):
+            head = zlib.decompressobj(zlib.MAX_WBITS | 16).decompress(head) if head.startswith(_GZIP_MAGIC) else b""
+        if b"\0" in head and "�" in head.decode(errors="replace")[:-1]:
+            raise DamagedFileError(f"{source} is neither text nor compressed in a way that its name or BGZF explains")
+        found.ordinary.append(source)
+        if head.startswith(codecs.BOM_UTF8):
+            found.marked.append(parts[0])
+    return found
+
+
+def _with_marks(lines: DataFrame, marked: list[str]) -> DataFrame:
+    """Put back the byte-order marks that Spark's reader takes off the first lines of files."""
+    lines = materialize(lines)
+    firsts = lines.where((F.col("split") == 0) & _file().isin(marked)).groupBy("path")
+    firsts = Lookup(firsts.agg(F.min("serial").alias("serial"), F.lit(BYTE_ORDER_MARK).alias("mark")))
+    whole = F.concat_ws("", "mark", "line_text").alias("line_text")
+    return lines.join(firsts.side, ["path", "serial"], "left").select(whole, "path", "split", "serial")
+
+
+def _blocked_lines(spark: SparkSession, sizes: Mapping[str, int]) -> DataFrame:
+    starts = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(BGZF_SPLIT_BYTES)))
+    splits = local_table(spark, sizes.items(), "path string, size long").select("path", starts.alias("start"))
+    n_splits = sum(-(-size // BGZF_SPLIT_BYTES) for size in sizes.values())
+    read = partial(_read_splits, files=task_files(spark), split_bytes=BGZF_SPLIT_BYTES)
+    lines = splits.repartition(n_splits).mapInArrow(read, "line_text binary, path string, split long")
+    return lines.withColumn("line_text", F.col("line_text").cast("string"))
+
+
+def _read_splits(batches: Iterator[pa.RecordBatch], files: TaskFiles, split_bytes: int) -> Iterator[pa.RecordBatch]:
+    for path, start in (row.values() for batch in batches for row in batch.to_pylist()):
+        try:
+            with files.open(path) as file:
+                for lines in bgzf.lines_of_split(file, start, start + split_bytes):
+                    place = {"path": pa.repeat(quote(path, ":/"), len(lines)), "split": pa.repeat(start, len(lines))}
+                    yield pa.record_batch({"line_text": pa.array(lines, pa.binary()), **place})
+        except DamagedFileError as error:
+            raise DamagedFileError(f"{path}: {error}") from error

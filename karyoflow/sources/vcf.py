@@ -26,9 +26,20 @@ def field(name: str) -> Column:
     return F.get(F.split("line_text", "\t", len(FIELDS) + 1), FIELDS.index(name))
 
 
+def is_malformed() -> Column:
+    """Whether a line is neither a header nor a record."""
+    return ~F.col("line_text").startswith("#") & ~is_record()
+
+
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """The lines that are neither headers nor records."""
-    return lines.where(~F.col("line_text").startswith("#") & ~is_record())
+    return lines.where(is_malformed())
+
+
+def span_columns() -> dict[str, Column]:
+    """A record's ``chrom`` as written, and the 0-based ``start_pos`` and ``end_pos`` of its REF."""
+    start = field("POS").try_cast("long") - 1
+    return {"chrom": field("CHROM"), "start_pos": start, "end_pos": start + F.length(field("REF"))}
 
 
 def parse_records(lines: DataFrame) -> DataFrame:
@@ -37,13 +48,10 @@ def parse_records(lines: DataFrame) -> DataFrame:
     ``chrom``, ``variant_id`` and ``info_text`` are as written. ``contig``, ``start_pos`` and
     ``end_pos`` are the 0-based span of REF. ``ref`` and the array ``alts`` are in upper case.
     """
-    start = field("POS").try_cast("long") - 1
     return lines.where(is_record()).withColumns(
         {
-            "chrom": field("CHROM"),
+            **span_columns(),
             "contig": strip_chr(field("CHROM")),
-            "start_pos": start,
-            "end_pos": start + F.length(field("REF")),
             "variant_id": field("ID"),
             "ref": ascii_upper(field("REF")),
             "alts": F.split(ascii_upper(field("ALT")), ","),

@@ -49,29 +49,36 @@ class BatchFolder:
         return {batch.batch_id for batch in self.batches()}
 
     @contextmanager
-    def adding(self, batch_id: str, kind: str = _CHANGES) -> Iterator[str]:
-        """Yield a path to write a batch to. It joins the folder if the block ends without error."""
+    def adding(self, batch_id: str, earlier: Sequence[Batch], kind: str = _CHANGES) -> Iterator[str]:
+        """Yield a path to write a batch to. It follows the ``earlier`` ones if the block ends without error."""
         with self.files.staging(self.path) as staging:
-            number = max((batch.number for batch in self.batches()), default=-1) + 1
+            number = earlier[-1].number + 1 if earlier else 0
             name = f"batch={number:08d}.{kind}.{quote(batch_id, safe='')}"
             yield f"{staging}/batch"
             self.files.rename(f"{staging}/batch", f"{self.path}/{name}")
 
 
 class AppendTable(BatchFolder):
-    """A table that only grows. Filters on ``partition_by`` skip whole folders."""
+    """A table that only grows. Filters on ``partition_by`` skip folders, and on ``sort_by`` row groups and pages."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
+    ):
         super().__init__(spark, path)
         self.schema = schema
         self.partition_by = partition_by
+        self.sort_by = sort_by
 
     def append(self, batch_id: str, rows: DataFrame) -> bool:
         """Add rows unless this batch is in the table already. Returns whether they were added."""
-        if batch_id in self.applied():
+        earlier = self.batches()
+        if any(batch.batch_id == batch_id for batch in earlier):
             return False
-        with self.adding(batch_id) as path:
-            _columns(rows, self.schema).write.partitionBy(*self.partition_by).parquet(path)
+        rows = _columns(rows, self.schema)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        with self.adding(batch_id, earlier) as path:
+            rows.write.partitionBy(*self.partition_by).parquet(path)
         return True
 
     def read(self) -> DataFrame:
@@ -110,32 +117,34 @@ class MergeTable(BatchFolder):
 
     def merge(self, batch_id: str, changes: DataFrame) -> bool:
         """Apply changes unless this batch has been applied. Returns whether they were applied."""
-        if batch_id in self.applied():
+        earlier = self.batches()
+        if any(batch.batch_id == batch_id for batch in earlier):
             return False
         changes = _columns(changes, self.schema)
-        kind = _SNAPSHOT if self._needs_snapshot() else _CHANGES
-        rows = self.combine(self._stored().unionByName(changes)) if kind == _SNAPSHOT else changes
-        with self.adding(batch_id, kind) as path:
+        live = _live(earlier)
+        kind = _SNAPSHOT if self._needs_snapshot(live) else _CHANGES
+        rows = self.combine(self._stored(live).unionByName(changes)) if kind == _SNAPSHOT else changes
+        with self.adding(batch_id, earlier, kind) as path:
             rows.write.parquet(path)
         return True
 
     def read(self) -> DataFrame:
         """The table after all batches applied so far."""
-        return self.combine(self._stored())
-
-    def _live(self) -> list[Batch]:
-        batches = self.batches()
-        start = max((place for place, batch in enumerate(batches) if batch.kind == _SNAPSHOT), default=0)
-        return batches[start:]
+        return self.combine(self._stored(_live(self.batches())))
 
-    def _stored(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*(batch.path for batch in self._live()))
+    def _stored(self, live: Sequence[Batch]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*(batch.path for batch in live))
 
-    def _needs_snapshot(self) -> bool:
-        sizes = [self.files.size(batch.path) for batch in self._live()]
+    def _needs_snapshot(self, live: Sequence[Batch]) -> bool:
+        sizes = [self.files.size(batch.path) for batch in live]
         return len(sizes) > self.max_pending or sum(sizes[1:]) > sum(sizes[:1])
 
 
+def _live(batches: Sequence[Batch]) -> Sequence[Batch]:
+    """The last snapshot and the changes after it."""
+    return batches[max((place for place, batch in enumerate(batches) if batch.kind == _SNAPSHOT), default=0) :]
+
+
 def _columns(rows: DataFrame, schema: str) -> DataFrame:
     """Just the columns of a schema, in its order and with its types."""
     return rows.to(StructType.fromDDL(schema))

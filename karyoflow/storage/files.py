@@ -1,29 +1,24 @@
 """File operations on any filesystem that Spark can reach.
 
 Jobs list, check and rename through Hadoop, with the session's configuration. Tasks that need a
-file's raw bytes open it through Arrow, since Python workers have no JVM.
+file's raw bytes use `karyoflow.storage.task_files`.
 """
 
 import os
 import posixpath
-import re
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
-import pyarrow.fs
 from pyspark.sql import SparkSession
 
 DONE_MARKER = "_SUCCESS"
 
-# Hadoop's URI schemes that Arrow knows under another name.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-
 Paths = str | os.PathLike | Iterable[str | os.PathLike]
 
 
 class Files:
-    """Metadata operations. No file contents pass through here."""
+    """Metadata operations. Of a file's contents, only the first few bytes can be looked at."""
 
     def __init__(self, spark: SparkSession):
         self._jvm = spark._jvm
@@ -39,6 +34,17 @@ class Files:
         filesystem, resolved = self._resolve(path)
         return filesystem.makeQualified(resolved).toString()
 
+    def settings(self, pattern: str) -> dict[str, str]:
+        """The Hadoop settings whose names match a regular expression."""
+        entries = self._strings(self._configuration.getValByRegex(pattern).entrySet().toArray())
+        return dict(entry.split("=", 1) for entry in entries)
+
+    def head(self, path: str, n_bytes: int) -> bytes:
+        """The first bytes of a file, to tell its format by."""
+        filesystem, resolved = self._resolve(path)
+        with closing(filesystem.open(resolved)) as stream:
+            return bytes(stream.readNBytes(n_bytes))
+
     def exists(self, path: str) -> bool:
         """Whether a file or folder is there."""
         filesystem, resolved = self._resolve(path)
@@ -75,10 +81,12 @@ class Files:
         return list(dict.fromkeys(found))
 
     def _paths(self, statuses) -> list[str]:
-        # Joined within the JVM, so that a listing of any length costs the same few calls.
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
-        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
-        return sorted(filter(None, joined.split("\0")))
+        return sorted(self._strings(getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)))
+
+    def _strings(self, array) -> list[str]:
+        # Joined within the JVM, so that an array of any length costs the same few calls.
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(array).mkString("\0")
+        return list(filter(None, joined.split("\0")))
 
     def make_folder(self, folder: str) -> None:
         """Create a folder and its parents."""
@@ -122,15 +130,3 @@ class Files:
         filesystem.mkdirs(resolved)
         filesystem.deleteOnExit(resolved)
         return folder
-
-
-def task_filesystem(qualified_path: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """Inside a task: the Arrow filesystem of a path from `Files.qualify`, and the path within it."""
-    scheme, rest = re.fullmatch(r"(?s)(?:(\w+):)?(.*)", qualified_path).groups("file")
-    if not rest.startswith("/"):
-        raise ValueError(f"tasks need an absolute path or a URI, not {qualified_path}")
-    if scheme == "file":
-        return pyarrow.fs.LocalFileSystem(), "/" + rest.lstrip("/")
-    authority, _, path = rest[2:].partition("/") if rest.startswith("//") else rest.partition("/")
-    filesystem, root = pyarrow.fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")
-    return filesystem, f"{root.rstrip('/')}/{path}"

@@ -9,7 +9,6 @@ from karyoflow.operators.range_join import VariantIndex
 from karyoflow.operators.reads import mapped_reads
 from karyoflow.sources.bam import FILE_SCHEMA, scan_bam
 from karyoflow.storage.batches import AppendTable, MergeTable
-from karyoflow.storage.scratch import scratch_scope
 from karyoflow.streaming.job import StreamJob
 
 
@@ -29,11 +28,10 @@ class LiveAlleleCounts(StreamJob):
         # The list of files is extended last: until then a repeated batch finds the same files new.
         if str(number) in self._files.applied():
             return
-        with scratch_scope(self.spark):
-            scan = scan_bam(batch.dropDuplicates(["file_id"]).join(self._files.read(), "file_id", "left_anti"))
-            reads = mapped_reads(scan.alignments(["flag", "contig", "start_pos", "cigar", "seq"]))
-            self._counts.merge(str(number), allele_counts(reads, self._sites))
-            self._files.append(str(number), scan.files)
+        unseen = batch.dropDuplicates(["file_id"]).join(self._files.read(), "file_id", "left_anti")
+        scan = scan_bam(unseen, columns=["flag", "contig", "start_pos", "cigar", "seq"])
+        self._counts.merge(str(number), allele_counts(mapped_reads(scan.alignments()), self._sites))
+        self._files.append(str(number), scan.files)
 
     def result(self) -> DataFrame:
         return self._counts.read().withColumn("baf", baf())

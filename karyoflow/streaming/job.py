@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from karyoflow.storage.scratch import scratch_scope
+
 
 class StreamJob(ABC):
     """A streaming query whose checkpoint and results lie together under ``path``.
@@ -34,10 +36,15 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start or resume on any stream. Without a ``trigger`` it takes what is there and then ends."""
+
+        def store_and_clean_up(batch: DataFrame, number: int) -> None:
+            with scratch_scope(self.spark):
+                self.store(batch, number)
+
         return (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(lambda batch, number: self.store(batch, number))
+            .foreachBatch(store_and_clean_up)
             .option("checkpointLocation", f"{self.path}/checkpoint")
             .trigger(**(trigger or {"availableNow": True}))
             .start()

@@ -12,11 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from karyoflow.functions import cigar
 from karyoflow.functions.alignments import is_mapped
+from karyoflow.functions.contigs import bin_of
 from karyoflow.functions.ratios import log_ratio
-from karyoflow.operators.cohort import Cohort, of_samples, sample_ids_in
+from karyoflow.operators.cohort import Cohort, of_samples
 from karyoflow.operators.depth import LOCUS, depth_at
+from karyoflow.operators.ordering import TILE
 from karyoflow.operators.range_join import LocusIndex
 from karyoflow.operators.reads import mapped_reads
+from karyoflow.operators.sizing import Lookup
 from karyoflow.operators.targets import RANGE, Targets
 from karyoflow.sources.tables import SCHEMAS
 from karyoflow.storage.batches import AppendTable, MergeTable
@@ -24,6 +27,8 @@ from karyoflow.streaming.job import StreamJob, latest_by
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _SPAN = ["sample_id", "contig", "start_pos", "end_pos", "loaded_at"]
+# Hours since 1970. Rows without a time are filed with the first; Spark cannot skip files by the time itself.
+_HOUR = "coalesce(timestampdiff(HOUR, TIMESTAMP_NTZ '1970-01-01', sequenced_at), 0)"
 
 
 class LiveLogR(StreamJob):
@@ -60,36 +65,32 @@ class LiveLogR(StreamJob):
 class ReadLanding(StreamJob):
     """A table of alignment rows without redeliveries, which differ from a stored row only in ``loaded_at``.
 
-    Each row is stored with a SHA-256 digest of its values. A batch is compared with the digests
-    alone, and only with those of its own samples and period of sequencing.
+    Each row is stored with a SHA-256 digest of its values, in folders by sample and day of sequencing
+    and sorted by hour. A batch is compared with the digests alone, and only with those of its own
+    samples and hours. A redelivery has the hour of the original, however late it comes.
     """
 
     input_schema = SCHEMAS["aligned_reads"]
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        schema = self.input_schema.replace("loaded_at timestamp_ntz", "digest binary")
-        self._rows = AppendTable(spark, f"{path}/reads", schema, partition_by=["sample_id"])
+        schema = self.input_schema.replace("loaded_at timestamp_ntz", "digest binary, day long, hour long")
+        self._rows = AppendTable(spark, f"{path}/reads", schema, partition_by=["sample_id", "day"], sort_by=["hour"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.drop("loaded_at")
 
     def store(self, batch: DataFrame, number: int) -> None:
         values = F.to_json(F.array(*(F.col(name).cast("string") for name in batch.columns)))
-        arrived = batch.withColumn("digest", F.unhex(F.sha2(values, 256))).dropDuplicates(["digest"])
-        self._rows.append(str(number), arrived.join(self._stored_like(batch), "digest", "left_anti"))
+        arrived = batch.withColumns({"digest": F.unhex(F.sha2(values, 256)), "hour": F.expr(_HOUR)})
+        arrived = arrived.withColumn("day", bin_of("hour", 24))
+        stored, places = self._rows.read(), ["sample_id", "day", "hour"]
+        for name, present in zip(places, arrived.agg(*map(F.collect_set, places)).first(), strict=True):
+            stored = stored.where(F.col(name).isin(present))
+        self._rows.append(str(number), arrived.dropDuplicates(["digest"]).join(stored, "digest", "left_anti"))
 
     def result(self) -> DataFrame:
-        return self._rows.read().drop("digest")
-
-    def _stored_like(self, batch: DataFrame) -> DataFrame:
-        """The stored rows of a batch's samples and period, by filters that skip all other files."""
-        time = F.col("sequenced_at")
-        sample_ids, *period = batch.agg(
-            F.collect_set("sample_id"), F.min(time).cast("string"), F.max(time).cast("string")
-        ).first()
-        in_period = time.between(*(F.lit(moment).cast("timestamp_ntz") for moment in period))
-        return of_samples(self._rows.read(), sample_ids).where(time.isNull() | in_period)
+        return self._rows.read().drop("digest", "day", "hour")
 
 
 class HourlyYield(StreamJob):
@@ -142,7 +143,11 @@ class HourlyYield(StreamJob):
 
 
 class TargetReadiness(StreamJob):
-    """How many distinct fragments have reached each target of a sample, and since when there were enough."""
+    """How many distinct fragments have reached each target of a sample, and since when there were enough.
+
+    The status of a target is its count and its ``enough`` earliest fragments. To tell new fragments from
+    known ones, a batch looks only at those stored for its own samples and tiles of the genome.
+    """
 
     input_schema = SCHEMAS["aligned_reads"]
     _PLACE = ["sample_id", *RANGE]
@@ -153,31 +158,43 @@ class TargetReadiness(StreamJob):
         self._targets = targets
         self._index = targets.index
         self._enough = enough
-        fragments = f"{self._PLACE_SCHEMA}, read_name string, loaded_at timestamp_ntz"
-        status = f"{self._PLACE_SCHEMA}, n_fragments long, ready_at timestamp_ntz, batch_no long"
-        self._fragments = AppendTable(spark, f"{path}/fragments", fragments)
-        self._status = MergeTable(spark, f"{path}/status", status, latest_by(self._PLACE))
+        status = f"{self._PLACE_SCHEMA}, read_name string, loaded_at timestamp_ntz, n_new long"
+        self._fragments = AppendTable(spark, f"{path}/fragments", f"{status}, tile int", ["sample_id"], ["tile"])
+        self._status = MergeTable(spark, f"{path}/status", status, self._summarize)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return mapped_reads(stream).select(*_SPAN, "read_name")
 
     def store(self, batch: DataFrame, number: int) -> None:
-        self._fragments.append(str(number), self._first_arrivals(self._index.overlapping(batch)))
-        arrived = self._fragments.read_batch(str(number))
-        fragments = self._first_arrivals(of_samples(self._fragments.read(), sample_ids_in(arrived)))
-        # Spark cuts a ranking off at such a limit within each task, so a deep target is no burden.
-        rank = F.row_number().over(Window.partitionBy(*self._PLACE).orderBy("loaded_at"))
-        deciding = fragments.withColumn("rank", rank).where(F.col("rank") == self._enough)
-        # Counting the times, not the rows, lets both uses of the fragments share one shuffle.
-        status = (
-            fragments.unionByName(deciding.withColumnRenamed("loaded_at", "ready_at"), allowMissingColumns=True)
-            .groupBy(*self._PLACE)
-            .agg(F.count("loaded_at").alias("n_fragments"), F.max("ready_at").alias("ready_at"))
-        )
-        self._status.merge(str(number), status.withColumn("batch_no", F.lit(number)))
+        if str(number) not in self._fragments.applied():
+            self._fragments.append(str(number), self._news(batch))
+        self._status.merge(str(number), self._summarize(self._fragments.read_batch(str(number))))
 
     def result(self) -> DataFrame:
-        return self._targets.per_target(self._status.read()).select("sample_id", "target_id", "n_fragments", "ready_at")
+        ready_at = F.when(F.count("loaded_at") == self._enough, F.max("loaded_at"))
+        status = self._status.read().groupBy(*self._PLACE)
+        status = status.agg(F.sum("n_new").alias("n_fragments"), ready_at.alias("ready_at"))
+        return self._targets.per_target(status).select("sample_id", "target_id", "n_fragments", "ready_at")
+
+    def _news(self, batch: DataFrame) -> DataFrame:
+        """The fragments that reach a target for the first time (``n_new`` is 1) or earlier than was known (0)."""
+        fragment, tile = [*self._PLACE, "read_name"], F.hash("contig", bin_of("range_start", TILE))
+        arrived = self._first_arrivals(self._index.overlapping(batch)).withColumn("tile", tile)
+        arrived = Lookup(arrived, sample_ids=F.collect_set("sample_id"), tiles=F.collect_set("tile"))
+        nearby = of_samples(self._fragments.read(), arrived.measures["sample_ids"])
+        nearby = nearby.where(F.col("tile").isin(list(arrived.measures["tiles"])))
+        known = self._first_arrivals(nearby.join(arrived.side, fragment, "left_semi"))
+        compared = arrived.rows.join(known.withColumnRenamed("loaded_at", "known_at"), fragment, "left")
+        is_new = F.col("known_at").isNull()
+        return compared.where(is_new | (F.col("loaded_at") < F.col("known_at"))).withColumn("n_new", is_new.cast("long"))
+
+    def _summarize(self, rows: DataFrame) -> DataFrame:
+        """Per target, a row with just the sum of ``n_new``, and one without it for each of the earliest fragments."""
+        counts = rows.groupBy(*self._PLACE).agg(F.sum("n_new").alias("n_new"))
+        # Spark cuts a ranking off at such a limit within each task, so a deep target is no burden.
+        rank = F.row_number().over(Window.partitionBy(*self._PLACE).orderBy("loaded_at", "read_name"))
+        ranked = self._first_arrivals(rows.where(F.col("loaded_at").isNotNull())).withColumn("rank", rank)
+        return ranked.where(F.col("rank") <= self._enough).drop("rank").unionByName(counts, allowMissingColumns=True)
 
     def _first_arrivals(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self._PLACE, "read_name").agg(F.min("loaded_at").alias("loaded_at"))

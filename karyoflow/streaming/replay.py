@@ -11,14 +11,16 @@ def replay(job: StreamJob, rows: DataFrame, spread_by: str, n_deliveries: int =
     """Deliver all rows to ``<job.path>/inbox`` in several parts, and return the job's result.
 
     Rows are spread over the parts by a hash of ``spread_by``, so they arrive out of order. The job is
-    started anew for each part and resumes from its checkpoint, as it would under a scheduler.
+    started anew for each part and resumes from its checkpoint, as it would under a scheduler. After a
+    stop, call this again with the same rows: parts that are in the inbox are not delivered twice.
     """
     files = Files(job.spark)
     inbox = f"{job.path}/inbox"
     with files.staging(job.path) as staging:
         parts = rows.withColumn("delivery", F.pmod(F.xxhash64(spread_by), n_deliveries))
         parts.write.partitionBy("delivery").parquet(f"{staging}/parts")
-        for number, part in enumerate(files.children(f"{staging}/parts").values()):
-            files.rename(part, f"{inbox}/delivery-{number}")
+        for name, part in files.children(f"{staging}/parts").items():
+            if not files.exists(delivered := f"{inbox}/{name.replace('=', '-')}"):
+                files.rename(part, delivered)
             job.watch(inbox).awaitTermination()
     return job.result()

@@ -23,6 +23,7 @@ def spark(tmp_path_factory):
         # Sorts of more rows than this spill, as they do on real data.
         "spark.shuffle.spill.numElementsForceSpillThreshold": "20000",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.checkpoint.dir": f"file:{tmp_path_factory.mktemp('shared')}",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -70,6 +71,8 @@ def stop_at_rename():
 
 @pytest.fixture(scope="session")
 def stored_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.01")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

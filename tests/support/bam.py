@@ -16,7 +16,8 @@ _SIZES = {"A": 1, "c": 1, "C": 1, "s": 2, "S": 2, "i": 4, "I": 4, "f": 4}
 
 
 def operations(cigar):
-    return [(int(length), kind) for length, kind in re.findall(r"(\d+)(\D)", cigar or "")]
+    valid = cigar if re.fullmatch(r"([0-9]{1,9}[MIDNSHP=X])+", cigar or "") else ""
+    return [(int(length), kind) for length, kind in re.findall(r"(\d+)(\D)", valid)]
 
 
 def end_of(record):

@@ -76,6 +76,14 @@ def test_data_that_imitate_records_and_blocks_fool_no_split(spark, tmp_path):
     assert rows_of(found.alignments(), *bam.FIELDS) == values(records)
 
 
+def test_a_scan_reads_its_files_only_once(spark, tmp_path):
+    records = random_records(50)
+    scanned = scan(spark, tmp_path, {"a": bam.encode(CONTIGS, records)})
+    for file in tmp_path.glob("*.bam"):
+        file.write_bytes(b"")
+    assert scanned.alignments().count() == len(records)
+
+
 def test_rare_encodings(spark, tmp_path):
     steps_in_tag = b"CGBI" + struct.pack("<iIII", 3, 1 << 4, 5 << 4 | 2, 2 << 4)
     long_cigar = read(contig="chr1", cigar="3S8N", seq="ACG", tags=steps_in_tag)

@@ -5,14 +5,14 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from karyoflow.operators.sizing import BROADCAST_SETTING
-from karyoflow.queries import alleles, catalog, copy_number, coverage, loci, logr, quality, steps, streams
+from karyoflow.queries import alleles, bam, catalog, copy_number, coverage, loci, logr, quality, steps, streams
 from karyoflow.queries.definitions import sql_definitions
 from tests.support.compare import assert_same_rows, connect
 
 DEFINITIONS = sql_definitions()
 QUERIES = {
     name: function
-    for module in (alleles, catalog, copy_number, coverage, loci, logr, quality, steps, streams)
+    for module in (alleles, bam, catalog, copy_number, coverage, loci, logr, quality, steps, streams)
     for name, function in vars(module).items()
     if getattr(function, "__module__", None) == module.__name__
 }

@@ -90,6 +90,37 @@ def test_catalog_run_reports_what_it_sets_aside_and_its_loci_are_reused(spark, f
     assert run(spark, folder, "again", vcf=folder / "catalog.vcf", loci_file=loci_file)[1] == lines
 
 
+def test_a_run_stopped_after_its_loci_file_still_reports_malformed_lines(spark, folder, stop_at_rename):
+    (folder / "catalog.vcf").write_text(vcf_line("2", 11) + "\ncut off")
+    with stop_at_rename(2):
+        run(spark, folder, vcf=f"{folder}/catalog.vcf")
+    assert (folder / "out/catalog_loci.txt").exists()
+    report, lines = run(spark, folder, vcf=f"{folder}/catalog.vcf")
+    assert report.n_set_aside["malformed_line"] == 1 and lines == LINES[:1]
+
+
+def test_sam_bam_and_a_block_gzipped_catalog_on_a_mounted_default_filesystem(spark, configure, folder):
+    records = [(0, "2", 11, "3M"), (0, "chr2", 11, "2S3M"), (4, "*", 0, "*"), (0, "2", 11, "broken")]
+    lines = ["\t".join(map(str, ["r", *record[:3], 60, record[3], "*", 0, 0, "A", "*"])) for record in records]
+    (folder / "normal.sam").write_text("\n".join(["@HD\tVN:1.6", *lines, "cut off"]))
+    (folder / "catalog.vcf.bgz").write_bytes(bam.compress(f"{vcf_line('2', 11, 'AAA')}\n{vcf_line('2', 14)}".encode(), 9))
+    configure({"fs.viewfs.mounttable.lab.link./study": folder.as_uri(), "fs.defaultFS": "viewfs://lab/"})
+    report = preprocess(spark, "/study/tumor.bam", "/study/normal.sam", "/study/out", Options(vcf="/study/*.vcf.bgz"))
+    assert text_lines(folder / "out" / LOGR_OUTPUT) == LINES[:3]
+    assert rows_of(spark.read.parquet(report.set_aside), "problem", "line_no") == [
+        ("faulty_alignment", 5),
+        ("faulty_alignment", 6),
+        ("overrun", 2),
+    ]
+
+
+@pytest.mark.parametrize("content", [b"not\na catalog", bytes(range(256))])
+def test_an_unreadable_catalog_stops_the_run(spark, folder, content):
+    (folder / "catalog.vcf").write_bytes(content)
+    with pytest.raises(DamagedFileError):
+        run(spark, folder, vcf=f"{folder}/catalog.vcf")
+
+
 @pytest.mark.parametrize("token", ["2:9-3", "7:1-2", "2:99-101"])
 def test_a_strict_run_names_the_bad_token_and_writes_nothing(spark, folder, token):
     with pytest.raises(InvalidLociError, match=token):

@@ -18,10 +18,12 @@ from karyoflow.sinks.tracks import LOGR_OUTPUT
 from karyoflow.sources.bam import FILE_SCHEMA
 from karyoflow.sources.tables import SCHEMAS
 from karyoflow.storage.batches import MergeTable
+from karyoflow.storage.scratch import scratch_scope
 from karyoflow.streaming.deliveries import LiveAlleleCounts
+from karyoflow.streaming.job import StreamJob
 from karyoflow.streaming.reads import HourlyYield, LiveLogR, ReadLanding, TargetReadiness
 from tests.support import bam
-from tests.support.compare import close_to, rows_of, sql_rows
+from tests.support.compare import assert_same_rows, close_to, rows_of, sql_rows
 from tests.support.frames import (
     LOCI,
     NOON,
@@ -193,3 +195,18 @@ def test_allele_counts_from_the_delivered_files_of_a_study(spark, data_dir):
         ref, alt = map(seen.count, sites[key[1:]])
         expected.append((*key, len(seen), ref, alt, alt / (ref + alt) if ref + alt else None))
     assert rows_of(streams.stream_bam_allele_counts(spark, data_dir)) == close_to(expected)
+
+
+@pytest.mark.parametrize("name", [name for name in vars(streams) if name.startswith("stream_")])
+def test_a_stopped_stream_query_resumes_in_the_same_folder(spark, odd_dir, tmp_path, name):
+    query, watch, allowed = getattr(streams, name), StreamJob.watch, iter([True, False])
+
+    def watch_once(job, inbox):
+        if not next(allowed):
+            raise RuntimeError("stopped by the test")
+        return watch(job, inbox)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="stopped"), scratch_scope(spark):
+        patch.setattr(StreamJob, "watch", watch_once)
+        query(spark, odd_dir, str(tmp_path))
+    assert_same_rows(query(spark, odd_dir, str(tmp_path)).toArrow(), query(spark, odd_dir).toArrow())

@@ -1,18 +1,30 @@
 """Properties of the physical plans that small data would never reveal by their results."""
 
 import re
+from datetime import timedelta
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from karyoflow.errors import TooManyRowsError
+from karyoflow.operators.cohort import MAX_SAMPLES_SETTING, sample_ids_in
 from karyoflow.operators.depth import depth_at
-from karyoflow.operators.range_join import LocusIndex
-from karyoflow.operators.sizing import BROADCAST_SETTING, collect_bounded, local_table
+from karyoflow.operators.range_join import SPAN_BIN, LocusIndex, SpanIndex
+from karyoflow.operators.reads import mapped_reads
+from karyoflow.operators.sizing import BROADCAST_SETTING, DEFAULT_BROADCAST_BYTES, collect_bounded, local_table
+from karyoflow.operators.targets import Targets
+from karyoflow.plans.incremental import CatalogStore, DepthStore
+from karyoflow.plans.vcf_files import loci_from_vcf
 from karyoflow.queries import alleles, coverage, loci, logr, quality
+from karyoflow.sources.tables import SCHEMAS
+from karyoflow.sources.text import read_lines
+from karyoflow.storage import scratch
 from karyoflow.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_path
-from tests.support.frames import LOCI
+from karyoflow.streaming.reads import ReadLanding, TargetReadiness
+from tests.support.frames import LOCI, NOON, alignments, read, vcf_line
+from tests.support.metrics import output_rows
 
 
 def final_plan(frame):
@@ -88,3 +100,108 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         scratch_path(SimpleNamespace(sparkContext=context, conf={}), "table")
+
+
+def test_a_local_session_keeps_its_checkpoint_folder_unset():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    assert scratch._shared_folder(SimpleNamespace(sparkContext=context, conf={})).startswith("file:")
+
+
+def test_a_file_job_frees_its_scratch_space(spark, tmp_path):
+    (tmp_path / "a.vcf").write_text(vcf_line("1", 5))
+    shared = Path(spark.conf.get(CHECKPOINT_SETTING).removeprefix("file:"))
+    before = set(shared.glob("*/*"))
+    loci_from_vcf(spark, f"{tmp_path}/a.vcf", f"{tmp_path}/out")
+    assert set(shared.glob("*/*")) == before
+
+
+def test_the_number_of_samples_is_a_setting(spark, configure):
+    configure({MAX_SAMPLES_SETTING: "2"})
+    with pytest.raises(TooManyRowsError, match=MAX_SAMPLES_SETTING):
+        sample_ids_in(spark.range(3).toDF("sample_id"))
+
+
+def test_the_list_of_text_splits_is_broadcast_only_if_it_fits(spark, configure, tmp_path):
+    (tmp_path / "a.txt").write_text("line")
+    configure({BROADCAST_SETTING: "0"})
+    assert "Broadcast" not in final_plan(read_lines(spark, f"{tmp_path}/a.txt"))
+
+
+def test_records_without_an_id_bypass_the_join_with_updates(spark, tmp_path):
+    store = CatalogStore(spark, str(tmp_path))
+    lines = [("a.vcf", n, vcf_line("1", 5, name="." if n else "v1")) for n in range(100)]
+    store.load("release", local_table(spark, lines, SCHEMAS["vcf_lines"]))
+    store.update("a", local_table(spark, [(1, "v2", "withdraw", None, NOON)], SCHEMAS["vcf_updates"]))
+    with output_rows(spark, "", "LeftAnti") as joined:
+        assert len(store.read().collect()) == 100
+    assert joined == [1]
+
+
+def test_a_depth_track_sweeps_its_steps_once(spark, odd_dir):
+    assert len(re.findall(r"Window \[.*lead\(", final_plan(coverage.depth_track(spark, odd_dir)))) == 1
+
+
+def test_the_range_join_generates_few_rows_per_match(spark):
+    start, contig = F.col("id") * 37, F.lit("1").alias("contig")
+    index = LocusIndex(spark.range(2000).select(contig, (F.col("id") * 100).alias("pos")))
+    reads = spark.range(5000).select(contig, start.alias("start_pos"), (start + 100).alias("end_pos"))
+    with output_rows(spark, "Generate") as generated:
+        assert len(index.covering(reads).collect()) == 5000
+    assert 5000 <= sum(generated) <= 3 * 5000
+
+
+def test_ten_million_spans_across_a_genome_fit_the_default_broadcast(spark):
+    start = F.col("id") * 310
+    hundredth = spark.range(100_000).select(F.lit("1").alias("contig"), start.alias("start_pos"), (start + 1).alias("end_pos"))
+    index = SpanIndex(hundredth.withColumn("contig_length", F.lit(10**10)), ["contig_length"])
+    assert 100 * index._lookup.measures["n_bytes"] < DEFAULT_BROADCAST_BYTES
+
+
+def test_spans_clip_reads_to_their_union(spark):
+    edge = SPAN_BIN
+    spans = [(0, 5), (2, 3), (5, 8), (9, 9), (10, 12), (10, 12), (edge - 2, 2 * edge + 1)]
+    reads = [(1, 11), (8, 10), (edge - 5, edge + 3), (2 * edge, 3 * edge)]
+    spans, rows = (local_table(spark, each, "start_pos long, end_pos long").withColumn("contig", F.lit("1")) for each in (spans, reads))
+    found = sorted(row[:2] for row in SpanIndex(spans).clip(rows).collect())
+    assert found == [(1, 8), (10, 11), (edge - 2, edge), (edge, edge + 3), (2 * edge, 2 * edge + 1)]
+
+
+@pytest.mark.parametrize("kind", [ReadLanding, TargetReadiness])
+def test_a_small_batch_reads_no_more_history_after_many_unrelated_ones(spark, configure, tmp_path, kind):
+    configure({"spark.sql.shuffle.partitions": "1", "spark.sql.maxMetadataStringLength": "2000"})
+    targets = Targets(local_table(spark, [(n, str(n), 0, 5, None) for n in range(30)], SCHEMAS["capture_targets"]))
+    job = kind(spark, str(tmp_path), *[targets] * (kind is TargetReadiness))
+
+    def deliver(number, *places):
+        rows = [
+            read(contig=str(place), read_name=str(n), sequenced_at=NOON + timedelta(hours=place))
+            for place in places
+            for n in range(50)
+        ]
+        job.store(job.transform(alignments(spark, rows).coalesce(1)), number)
+
+    def rows_read_by_redelivery(number):
+        with output_rows(spark, "Scan parquet", tmp_path.name) as scanned:
+            deliver(number, 0, 29)
+        return sum(scanned)
+
+    deliver(0, 0)
+    deliver(1, 29)
+    early = rows_read_by_redelivery(2)
+    for number in range(3, 23):
+        deliver(number, number)
+    before = sorted(job.result().collect())
+    assert 100 <= rows_read_by_redelivery(23) <= early + 300 and sorted(job.result().collect()) == before
+
+
+def test_a_load_by_day_reads_no_earlier_load(spark, configure, tmp_path):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    rows = alignments(spark, [read(loaded_at=NOON + timedelta(days=n % 3)) for n in range(30)])
+    rows.withColumn("day", F.to_date("loaded_at")).write.partitionBy("day").parquet(f"{tmp_path}/loads")
+    reads = mapped_reads(spark.read.parquet(f"{tmp_path}/loads"))
+    store = DepthStore(spark, f"{tmp_path}/depths", LocusIndex(local_table(spark, [("1", 5)], LOCI)))
+    days = [NOON.date(), NOON.date(), NOON.date() + timedelta(days=2)]
+    assert [store.add_load(day, reads.where(F.col("day") == day)) for day in days] == [True, False, True]
+    with output_rows(spark, "Scan parquet", "/loads") as scanned:
+        store.add_loads(reads, "day")
+    assert scanned == [10] and store.read().first()[3:5] == (30, 3)

@@ -85,6 +85,7 @@ def test_order_survives_spills(spark, configure, tmp_path, concurrent_writers):
     number = F.col("number")
     write_text(rows, str(tmp_path), {key: str(key) for key in range(7)}, number % 7, [number], number.cast("string"))
     assert all(text_lines(tmp_path / str(key)) == [str(n) for n in range(key, 100_000, 7)] for key in range(7))
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == concurrent_writers
 
 
 @pytest.mark.parametrize("single_file", [False, True])
