@@ -128,10 +128,10 @@ class SpanIndex:
 
     def __init__(self, ranges: DataFrame, keys: Sequence[str] = ()):
         self._keys = ["bin", "contig", *keys]
-        edges = [(F.col(edge) - F.col("bin") * SPAN_BIN).cast("smallint").alias(edge) for edge in ("start_pos", "end_pos")]
-        pieces = F.collect_set(F.struct(*edges))
+        start, end = ((F.col(edge) - F.col("bin") * SPAN_BIN).cast("smallint") for edge in ("start_pos", "end_pos"))
+        pieces = F.collect_set(F.struct(start.alias("starts"), end.alias("ends")))
         bins = cut(ranges.where(width() > 0), SPAN_BIN, "bin").groupBy(*self._keys)
-        bins = bins.agg(F.sort_array(pieces["start_pos"]).alias("starts"), F.sort_array(pieces["end_pos"]).alias("ends"))
+        bins = bins.agg(*(F.sort_array(pieces[edges]).alias(edges) for edges in ("starts", "ends")))
         # With starts and ends sorted apart, the union has a gap wherever a start lies beyond the end before it.
         starts = F.filter("starts", lambda start, at: F.coalesce(start > F.get("ends", at - 1), F.lit(True)))
         ends = F.filter("ends", lambda end, at: F.coalesce(F.get("starts", at + 1) > end, F.lit(True)))
@@ -147,8 +147,9 @@ class SpanIndex:
             _first=("_ends", f"start_pos + 1 - bin * {SPAN_BIN}"),
             _last=("_starts", f"end_pos - bin * {SPAN_BIN}"),
         )
-        edge, end = F.col("bin") * SPAN_BIN, F.get("_ends", F.col("_first") + F.col("_place"))
-        narrowed = {"start_pos": F.greatest("start_pos", edge + F.col("_start")), "end_pos": F.least("end_pos", edge + end)}
+        edge = F.col("bin") * SPAN_BIN
+        start, end = edge + F.col("_start"), edge + F.get("_ends", F.col("_first") + F.col("_place"))
+        narrowed = {"start_pos": F.greatest("start_pos", start), "end_pos": F.least("end_pos", end)}
         spans = searched.select("*", _between_ranks("_starts").alias("_place", "_start"))
         return spans.withColumns(narrowed).select(*reads.columns)
 

@@ -3,7 +3,8 @@
 This is optimal partitioning with pruning (Killick et al., JASA 2012; Maidstone et al., Statistics
 and Computing 2017). It runs from a group's last point to its first and needs to remember only the
 cuts that can still turn out best. So a long group is taken one block per Spark pass, with
-those cuts handed from pass to pass, while all groups advance in parallel.
+those cuts handed from pass to pass, while all groups advance in parallel. Within a block, numpy
+takes dozens of points at a stride.
 """
 
 from collections.abc import Iterator, Sequence
@@ -22,6 +23,7 @@ from karyoflow.storage.scratch import materialize, materialize_measured
 # Total costs that differ by no more than this are equal.
 TIE = 1e-9
 _SAFE_MARGIN = 100 * TIE
+_STRIDE = 48
 _HANDOVER = "candidates array<double>, links map<long, long>, segments array<struct<start_pos: long, end_pos: long>>"
 
 
@@ -74,35 +76,16 @@ def _candidate_type(n_values: int) -> np.dtype:
 def _advance(block: Record, penalty: float) -> Iterator[Record]:
     """Take in one block. ``links`` maps a point to the end of the best segment that starts there."""
     points = block["points"]
-    kind = _candidate_type(len(points[0]["values"]))
+    values, here = np.array([point["values"] for point in reversed(points)]), points[-1]["ordinal"] + 1
+    kind = _candidate_type(values.shape[1])
     if block.get("candidates"):
-        handed, links = np.array(block["candidates"]).view(kind), dict(block["links"])
+        alive, links = np.array(block["candidates"]).view(kind), dict(block["links"])
     else:
-        handed, links = np.array([(points[-1]["ordinal"] + 1, 0, 0, 0, 0, 0)], kind), {}
-    room = np.concatenate([handed, np.zeros(len(points), kind)])
-    alive = room[: len(handed)]
-
-    for point in reversed(points):
-        here, value = point["ordinal"], np.array(point["values"])
-        cost, mean, size = alive["cost"], alive["mean"], alive["end"] - here
-        deviation = value - mean
-        mean += deviation / size[:, None]
-        cost += (deviation * (value - mean)).sum(axis=1)
-        cost -= cost.min()
-
-        best = min(alive[cost <= TIE], key=lambda tied: (tied["n_segments"], tied["end"]))
-        links[here] = int(best["end"])
-        cut_here = best["cost"] + penalty
-        rival_radius = (max(penalty - _SAFE_MARGIN, 0) / (best["end"] - here)) ** 0.5
-
-        # A candidate beats a cut here only for means near its own. If its rival beats it for all
-        # of those, no points to come can make it the best.
-        slack = cut_here + _SAFE_MARGIN - cost
-        distance = np.sqrt(((mean - alive["rival_mean"]) ** 2).sum(axis=1))
-        kept = alive[(slack >= 0) & (distance + np.sqrt(np.abs(slack) / size) >= alive["rival_radius"])]
-        alive = room[: len(kept) + 1]
-        alive[:-1] = kept
-        alive[-1] = (here, best["n_segments"] + 1, cut_here, rival_radius, 0, best["mean"])
+        alive, links = np.array([(here, 0, 0, 0, 0, 0)], kind), {}
+    for stride in np.split(values, range(_STRIDE, len(values), _STRIDE)):
+        alive, ends = _take_stride(alive, stride, here, penalty)
+        links.update(zip(range(here - 1, 0, -1), ends.tolist(), strict=False))
+        here -= len(stride)
 
     needed: dict[int, int] = {}
     for start in [1] if here == 1 else alive["end"].astype(int).tolist():
@@ -113,3 +96,66 @@ def _advance(block: Record, penalty: float) -> Iterator[Record]:
         yield {**block, "segments": list(needed.items())}
     else:
         yield {**block, "candidates": alive.view(float), "links": list(needed.items())}
+
+
+def _take_stride(alive: np.ndarray, values: np.ndarray, after: int, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+    """Go back from ordinal ``after`` over some values: the candidates then left, and each point's best end."""
+    n_old, taken = len(alive), np.arange(1, len(values) + 1)
+    means, errors = _stretches(values)
+    held = alive["end"] - after
+    apart = ((alive["mean"] - means[:, :1]) ** 2).sum(axis=2)
+    old_costs = alive["cost"] + errors[:, :1] + held * taken[:, None] / (held + taken[:, None]) * apart
+    contenders = np.flatnonzero((old_costs <= old_costs.min(axis=1, keepdims=True) + TIE).any(axis=0))
+
+    candidates = np.concatenate([alive, np.zeros(len(values), alive.dtype)])
+    cuts, options = candidates[n_old:], np.append(contenders, np.arange(n_old, len(candidates) - 1))
+    cuts["end"], cuts["cost"] = after - taken, np.inf
+    costs = np.hstack([old_costs[:, contenders], errors[:, 1:]])
+    # A cut depends only on those before it in the stride, so each turn settles at least one more segment.
+    while True:
+        costs[:, len(contenders) :] = cuts["cost"][:-1] + errors[:, 1:]
+        preferred = np.lexsort((candidates["end"][options], candidates["n_segments"][options]))
+        chosen = preferred[(costs <= costs.min(axis=1, keepdims=True) + TIE)[:, preferred].argmax(axis=1)]
+        best = options[chosen]
+        cost, n_segments = costs[taken - 1, chosen] + penalty, candidates["n_segments"][best] + 1
+        if (cost == cuts["cost"]).all() and (n_segments == cuts["n_segments"]).all():
+            break
+        cuts["cost"], cuts["n_segments"] = cost, n_segments
+
+    def open_means(rows: np.ndarray, members: np.ndarray) -> np.ndarray:
+        """The mean of the segment from a point of the stride to a candidate."""
+        inside = means[rows, np.maximum(members - n_old + 1, 0)]
+        beyond = np.maximum(candidates["end"][members] - after, 0)
+        return inside + (candidates["mean"][members] - inside) * (beyond / (beyond + rows + 1))[:, None]
+
+    ends = candidates["end"][best]
+    cuts["rival_mean"] = open_means(taken - 1, best)
+    cuts["rival_radius"] = np.sqrt(max(penalty - _SAFE_MARGIN, 0) / (ends - cuts["end"]))
+    earlier = candidates[:-1]
+    earlier["mean"] = open_means(np.full(len(earlier), len(values) - 1), np.arange(len(earlier)))
+    earlier["cost"] = np.append(old_costs[-1], costs[-1, len(contenders) :])
+    return _prune(candidates), ends.astype(np.int64)
+
+
+def _stretches(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """By last and first value: the mean of each stretch, and its squared deviations, infinite if it is empty."""
+    shifted = np.vstack([np.zeros_like(values[:1]), values - values[0]])
+    sums, squares = shifted.cumsum(axis=0), (shifted**2).sum(axis=1).cumsum()
+    sizes = np.arange(1, len(sums))[:, None] - np.arange(len(values))
+    means = (sums[1:, None] - sums[:-1]) / np.maximum(sizes, 1)[:, :, None]
+    errors = squares[1:, None] - squares[:-1] - sizes * (means**2).sum(axis=2)
+    return means + values[0], np.where(sizes > 0, errors, np.inf)
+
+
+def _prune(candidates: np.ndarray) -> np.ndarray:
+    """Drop what can no longer win, given that the last candidate is a cut at the current point.
+
+    A candidate beats that cut only for means near its own. If its rival beats it for all of those,
+    no points to come can make it the best.
+    """
+    candidates["cost"] -= candidates["cost"].min()
+    earlier, cut_here = candidates[:-1], candidates[-1]
+    slack = cut_here["cost"] + _SAFE_MARGIN - earlier["cost"]
+    distance = np.linalg.norm(earlier["mean"] - earlier["rival_mean"], axis=1)
+    reach = distance + np.sqrt(np.abs(slack) / (earlier["end"] - cut_here["end"]))
+    return candidates[np.append((slack >= 0) & (reach >= earlier["rival_radius"]), True)]

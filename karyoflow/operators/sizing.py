@@ -28,8 +28,14 @@ class Lookup:
 
     def __init__(self, rows: DataFrame, **aggregates: Column):
         self.rows, self.measures = materialize_measured(rows, n_bytes=F.sum(_row_bytes(rows)), **aggregates)
-        limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        self.side = self.rows.hint("broadcast" if (self.measures["n_bytes"] or 0) <= limit else "merge")
+        fits = (self.measures["n_bytes"] or 0) <= _broadcast_limit(rows.sparkSession)
+        self.side = self.rows.hint("broadcast" if fits else "merge")
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    """Building a broadcast takes several times its size, so by default a small heap lowers the limit."""
+    heap_bytes = getattr(spark._jvm, "java.lang.Runtime").getRuntime().maxMemory()
+    return int(spark.conf.get(BROADCAST_SETTING, str(min(DEFAULT_BROADCAST_BYTES, heap_bytes // 16))))
 
 
 def _row_bytes(rows: DataFrame) -> Column:

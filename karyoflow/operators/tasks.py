@@ -14,13 +14,19 @@ from pyspark.sql.types import StructType
 
 Record = dict[str, Any]
 
+_INPUT_BYTES_PER_TASK = 16 * 1024 * 1024
+
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition rows over all cores, by keys if any, for steps that compute much per byte.
 
-    Left to itself, adaptive execution sizes partitions by their bytes and would use too few.
+    Left to itself, adaptive execution sizes partitions by their bytes and would use too few. Large
+    inputs get more partitions than there are cores at the moment, up to the session's number for shuffles.
     """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    spark, leaves = rows.sparkSession, rows._jdf.queryExecution().analyzed().collectLeaves()
+    n_bytes = sum(leaves.apply(place).stats().sizeInBytes() for place in range(leaves.size()))
+    by_size = min(n_bytes // _INPUT_BYTES_PER_TASK, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(max(spark.sparkContext.defaultParallelism, by_size), *keys)
 
 
 def concurrently(*steps: Callable[[], Any]) -> list[Any]:

@@ -60,6 +60,6 @@ class CohortRun:
         pairs = self.cohort.members.where("is_tumor").select("tumor_id", "normal_id")
         manifest = with_pair_values(pairs, summarize_logr(spark, self.outputs.values())).fillna(0, LOGR_TOTALS)
         versions = BatchFolder(spark, f"{self.out_dir}/manifest")
-        with versions.adding(uuid.uuid4().hex, "manifest") as path:
+        with versions.adding(uuid.uuid4().hex, versions.batches(), "manifest") as path:
             manifest.write.parquet(path)
         return spark.read.schema(manifest.schema).parquet(versions.batches()[-1].path)

@@ -80,7 +80,9 @@ def heterozygous_sites(reads: DataFrame, genome: DataFrame, cohort: Cohort) -> D
 def read_sites(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     """The lines that `discover_cohort_sites` wrote, parsed, with their ``tumor_id`` and ``line_no``."""
     texts = {name: F.get(F.split("line_text", "\t"), place) for place, name in enumerate(_FIELDS)}
-    fields = {name: parse_value(text) if _FIELDS[name] == "double" else text.cast(_FIELDS[name]) for name, text in texts.items()}
+    fields = {
+        name: parse_value(texts[name]) if kind == "double" else texts[name].cast(kind) for name, kind in _FIELDS.items()
+    }
     lines = numbered_lines(spark, paths).withColumns({"tumor_id": F.col("folder_name").try_cast("long"), **fields})
     return lines.select("tumor_id", *LOCUS, "line_no", *list(_FIELDS)[len(LOCUS) :])
 
@@ -96,8 +98,8 @@ def _run(bam_files: DataFrame, cohort: Cohort, genome: Paths, out_dir: str, name
         running = cohort.with_samples(scan.sample_ids)
         set_aside, n_set_aside = write_findings([damaged_file_findings(scan.damaged())], out_dir)
         sites = heterozygous_sites(mapped_reads(scan.alignments()), chunks.side, running)
-        fields = (value_text(name) if kind == "double" else F.col(name).cast("string") for name, kind in _FIELDS.items())
+        texts = (value_text(name) if kind == "double" else F.col(name).cast("string") for name, kind in _FIELDS.items())
         outputs = {tumor_id: names[tumor_id] for tumor_id in running.pairs}
-        n_rows = write_text(sites, out_dir, outputs, "tumor_id", [*contig_order(), "pos"], tsv_line(*fields))
+        n_rows = write_text(sites, out_dir, outputs, "tumor_id", [*contig_order(), "pos"], tsv_line(*texts))
     skipped = sorted(cohort.pairs.keys() - running.pairs.keys())
     return Report({key: f"{out_dir}/{name}" for key, name in outputs.items()}, n_rows, skipped, set_aside, n_set_aside)

@@ -106,7 +106,8 @@ def _around_leads(costs: DataFrame) -> DataFrame:
     for name, (least, greatest, coarse, fine) in SEARCHED.items():
         center = F.round(F.col(name) * 100).cast("int")
         first, last = F.greatest(center - coarse + fine, F.lit(least)), F.least(center + coarse - fine, F.lit(greatest))
-        costs = costs.withColumn(name, F.explode(F.sequence(first, last, F.lit(fine)))).withColumn(name, F.col(name) / 100)
+        costs = costs.withColumn(name, F.explode(F.sequence(first, last, F.lit(fine))))
+        costs = costs.withColumn(name, F.col(name) / 100)
     return costs.select("tumor_id", *SEARCHED).distinct()
 
 

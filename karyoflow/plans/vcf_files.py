@@ -38,7 +38,7 @@ class CatalogSpans:
         self._lines = read_lines(spark, paths, columns)
 
     def alleles(self) -> DataFrame:
-        """``chrom``, ``start_pos`` and ``end_pos`` once per alternate allele, with its ``file_name`` and ``line_no``."""
+        """``chrom``, ``start_pos`` and ``end_pos`` once per alternate allele, with ``file_name`` and ``line_no``."""
         each = F.explode(F.array_repeat(F.lit(0), "span.n_alleles"))
         return self._lines.select("file_name", "line_no", "span.chrom", "span.start_pos", "span.end_pos", each)
 
@@ -47,15 +47,15 @@ class CatalogSpans:
         token = F.rtrim(interval_label(F.url_encode("chrom")), F.lit(","))
         return self.alleles().withColumns({"token": token, "kind": F.lit("range"), "contig": strip_chr("chrom")})
 
-    def store_malformed(self, folder: str) -> str:
+    def store_malformed(self, folder: str, is_whole_catalog: bool = True) -> str:
         """List the malformed lines in a new table under a folder and return its path.
 
-        If there are no other lines, the input is no VCF at all, and `DamagedFileError` is raised.
+        A whole catalog without any other lines is no VCF at all, and `DamagedFileError` is raised.
         """
         path, seen, is_sound = f"{folder}/{run_name()}", Observation(), F.col("malformed").isNull()
         malformed = self._lines.observe(seen, F.bool_or(is_sound).alias("any_sound")).where(~is_sound)
         malformed.select("file_name", "line_no", F.col("malformed").alias("line_text")).write.parquet(path)
-        if seen.get["any_sound"] is False:
+        if is_whole_catalog and seen.get["any_sound"] is False:
             raise DamagedFileError(f"the catalog has neither a header nor a record; see {path}")
         return path
 
@@ -99,7 +99,7 @@ def loci_from_vcf(spark: SparkSession, paths: Paths, out_dir: str, match: str =
     if pending:
         with scratch_scope(spark):
             catalog, names = CatalogSpans(spark, pending, match), _output_names(pending, LOCI_SUFFIX)
-            catalog.store_malformed(f"{out_dir}/_malformed")
+            catalog.store_malformed(f"{out_dir}/_malformed", is_whole_catalog=pending == sources)
             text = interval_label("chrom")
             write_text(catalog.alleles(), out_dir, names, "file_name", ["line_no"], text, single_file=True)
     return outputs

@@ -48,7 +48,8 @@ def strip_chr(spark: SparkSession, data_dir: str) -> DataFrame:
     for table in ("aligned_reads", "contig_dicts", "capture_targets", "array_genotypes"):
         mentions[table] = study.table(table).select("contig")
     names = reduce(DataFrame.union, (rows.select(F.lit(source), "*") for source, rows in mentions.items()))
-    spellings = names.toDF("source", "spelling").dropna().groupBy("source", "spelling").agg(F.count("*").alias("n_rows"))
+    names = names.toDF("source", "spelling").dropna()
+    spellings = names.groupBy("source", "spelling").agg(F.count("*").alias("n_rows"))
     return spellings.withColumn("contig", contigs.strip_chr("spelling"))
 
 

@@ -28,8 +28,11 @@ def write_sam(alignments: DataFrame, dictionaries: DataFrame, folder: str) -> Da
     headers = of_samples(dictionaries, sample_ids).select("sample_id", F.lit(0), F.concat_ws("\t", *entry))
     lines = headers.union(alignments.select("sample_id", F.lit(1), F.concat_ws("\t", *record)))
     names = {sample_id: f"{sample_id}.sam" for sample_id in sample_ids}
-    write_text(lines.toDF("sample_id", "section", "line"), folder, names, "sample_id", ["section", F.hash("line")], "line")
-    return local_table(alignments.sparkSession, [(key, key, f"{folder}/{name}") for key, name in names.items()], FILE_SCHEMA)
+    # Within a section any order is right, and that of a hash gives parts of even size.
+    order = ["section", F.hash("line")]
+    write_text(lines.toDF("sample_id", "section", "line"), folder, names, "sample_id", order, "line")
+    files = [(sample_id, sample_id, f"{folder}/{name}") for sample_id, name in names.items()]
+    return local_table(alignments.sparkSession, files, FILE_SCHEMA)
 
 
 def _value(name: str) -> Column:

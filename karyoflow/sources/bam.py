@@ -56,7 +56,9 @@ _SPLIT = (
 _ATTEMPT = ["file_id", "start", "entry"]
 
 
-def list_bam_files(spark: SparkSession, paths: Paths, sample_id: int, endings: tuple[str, ...] = (".bam",)) -> DataFrame:
+def list_bam_files(
+    spark: SparkSession, paths: Paths, sample_id: int, endings: tuple[str, ...] = (".bam",)
+) -> DataFrame:
     """One sample's files as input for `scan_bam`. A folder stands for what it holds with one of the ``endings``."""
     files = Files(spark)
     found = set()
@@ -181,7 +183,9 @@ def _inspect_file(file: Record, storage: TaskFiles) -> Iterator[Record]:
         yield {**file, "problem": str(error)}
 
 
-def _decode_split(handle: BinaryIO, split: Record, columns: Sequence[str], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _decode_split(
+    handle: BinaryIO, split: Record, columns: Sequence[str], schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
     names = pa.array([name for name, _ in read_header(BlockStream(handle, 0))], pa.string())
     outcome = {**split, "exit": None, "problem": None}
     if outcome["entry"] is None:

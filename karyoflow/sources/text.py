@@ -23,13 +23,12 @@ from karyoflow.storage.files import Files, Paths
 from karyoflow.storage.scratch import materialize
 from karyoflow.storage.task_files import TaskFiles, task_files
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 # Text inflates to about eight times this.
 BGZF_SPLIT_BYTES = 16 * 1024 * 1024
 
 _PART = r"part-[0-9]{5}[^/]*"
 _HEAD_BYTES = 512
-_GZIP_MAGIC = b"\x1f\x8b"
 # The endings by which Spark's own reader decompresses a file.
 _CODEC_ENDINGS = (".gz", ".gzip", ".bz2", ".deflate", ".lz4", ".snappy", ".zst", ".zstd")
 
@@ -127,8 +126,8 @@ def _inspect(files: Files, sources: Iterable[str]) -> _Inputs:
             found.blocked |= {part: files.size(part) for part in parts}
             continue
         if parts and parts[0].endswith(_CODEC_ENDINGS):
-            head = zlib.decompressobj(zlib.MAX_WBITS | 16).decompress(head) if head.startswith(_GZIP_MAGIC) else b""
-        if b"\0" in head and "�" in head.decode(errors="replace")[:-1]:
+            head = _gunzipped(head)
+        if b"\0" in head and "\ufffd" in head.decode(errors="replace")[:-1]:
             raise DamagedFileError(f"{source} is neither text nor compressed in a way that its name or BGZF explains")
         found.ordinary.append(source)
         if head.startswith(codecs.BOM_UTF8):
@@ -136,6 +135,14 @@ def _inspect(files: Files, sources: Iterable[str]) -> _Inputs:
     return found
 
 
+def _gunzipped(head: bytes) -> bytes:
+    """The text that a gzip file begins with. Other codecs, and damage, are left to Spark's reader."""
+    try:
+        return zlib.decompressobj(zlib.MAX_WBITS | 16).decompress(head)
+    except zlib.error:
+        return b""
+
+
 def _with_marks(lines: DataFrame, marked: list[str]) -> DataFrame:
     """Put back the byte-order marks that Spark's reader takes off the first lines of files."""
     lines = materialize(lines)

@@ -76,7 +76,7 @@ class AppendTable(BatchFolder):
             return False
         rows = _columns(rows, self.schema)
         if self.sort_by:
-            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+            rows = rows.hint("rebalance", *self.partition_by).sortWithinPartitions(*self.partition_by, *self.sort_by)
         with self.adding(batch_id, earlier) as path:
             rows.write.partitionBy(*self.partition_by).parquet(path)
         return True

@@ -9,7 +9,6 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
-from pathlib import Path
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -54,7 +53,7 @@ def _shared_folder(spark: SparkSession) -> str:
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     # A local master has one machine, so any folder is shared. The session's settings stay as they are.
-    return Path(tempfile.gettempdir()).as_uri()
+    return f"file:{tempfile.gettempdir()}"
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

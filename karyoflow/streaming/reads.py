@@ -186,7 +186,8 @@ class TargetReadiness(StreamJob):
         known = self._first_arrivals(nearby.join(arrived.side, fragment, "left_semi"))
         compared = arrived.rows.join(known.withColumnRenamed("loaded_at", "known_at"), fragment, "left")
         is_new = F.col("known_at").isNull()
-        return compared.where(is_new | (F.col("loaded_at") < F.col("known_at"))).withColumn("n_new", is_new.cast("long"))
+        changed = compared.where(is_new | (F.col("loaded_at") < F.col("known_at")))
+        return changed.withColumn("n_new", is_new.cast("long"))
 
     def _summarize(self, rows: DataFrame) -> DataFrame:
         """Per target, a row with just the sum of ``n_new``, and one without it for each of the earliest fragments."""

@@ -24,6 +24,11 @@ def pileup(sample_id, pos, letters, contig="1", **others):
     return [read(sample_id, contig, pos, "1M", seq=letter, **others) for letter in letters]
 
 
+def pileups(samples, letters):
+    """The reads of two samples, from a pair of their letters for each position from 0 on."""
+    return [row for pos, pair in enumerate(letters) for n in (0, 1) for row in pileup(samples[n], pos, pair[n])]
+
+
 def test_record_count_lists_a_pair_without_reads(run):
     reads = [*pileup(TUMOR, 0, "A"), *pileup(NORMAL, 0, "A"), *pileup(TUMOR, 1, "A")]
     sheet = [*SHEET, (4, 8, "tumor", 3, None), (5, 9, "tumor", None, None)]
@@ -66,7 +71,7 @@ def test_infer_sex_at_a_y_ratio_of_one_tenth(run):
 def test_sample_concordance_at_the_limits_of_genotypes(run):
     # Genotypes of the normal and the tumor: 1 and 1, 0 and 2, 0 and 1, none and 0.
     letters = [("A" * 9 + "C", "A" + "C" * 9), ("A" * 10, "C" * 10), ("A" * 10 + "C", "AC" * 5), ("A" * 9, "A" * 10)]
-    reads = [row for pos, (own, theirs) in enumerate(letters) for row in pileup(NORMAL, pos, own) + pileup(TUMOR, pos, theirs)]
+    reads = pileups((NORMAL, TUMOR), letters)
     found = run(quality.sample_concordance, reads, [vcf_line("1", pos) for pos in (1, 2, 3, 4)])
     assert found == close_to([(NORMAL, TUMOR, 3, 1, 1, 1 / 3, True, True)])
 
@@ -81,7 +86,7 @@ def test_contamination_uses_sites_from_a_baf_of_four_fifths(run):
 def test_somatic_candidates_at_each_threshold(run):
     tumor, normal = "CCC" + "A" * 27, "C" + "A" * 49
     letters = [(tumor, normal), (tumor + "A", normal), (tumor, normal[:-1]), ("GGG", "A" * 10), ("GGG", "A" * 9)]
-    reads = [row for pos, (own, theirs) in enumerate(letters) for row in pileup(TUMOR, pos, own) + pileup(NORMAL, pos, theirs)]
+    reads = pileups((TUMOR, NORMAL), letters)
     reads += [*pileup(TUMOR, 5, "TT"), *pileup(TUMOR, 5, "T", mapq=19), *pileup(NORMAL, 5, "A" * 10)]
     assert run(alleles.somatic_candidates, reads, [vcf_line("1", 1)], fasta_records=[(1, ">1\naaaaaa")]) == [
         (TUMOR, "1", 0, "C", "A", 3, 30, 1, 50, True),
@@ -105,7 +110,8 @@ def test_fragments_vote_once_from_quality_twenty(run):
     # Quality 20 is written as 5, and 19 as 4.
     votes = ["aA5", "aA5", "bC5", "bA4", "cA5", "cC5", "dG5", "eC4", "fC5"]
     reads = [read(cigar="1M", read_name=name, seq=letter, qual=mark) for name, letter, mark in votes]
-    assert run(alleles.fragment_allele_counts, reads, [vcf_line("1", 1)]) == close_to([(TUMOR, "1", 0, 1, 2, 1, 1, 2 / 3)])
+    found = run(alleles.fragment_allele_counts, reads, [vcf_line("1", 1)])
+    assert found == close_to([(TUMOR, "1", 0, 1, 2, 1, 1, 2 / 3)])
 
 
 def test_target_coverage_counts_uncovered_bases(run):

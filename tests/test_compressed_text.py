@@ -50,7 +50,7 @@ def test_a_block_gzipped_file_is_read_by_many_tasks(spark, tmp_path, monkeypatch
 
 
 def test_a_byte_order_mark_is_kept(spark, tmp_path):
-    lines = ["﻿##fileformat=VCFv4.2", "#CHROM"]
+    lines = ["\ufeff##fileformat=VCFv4.2", "#CHROM"]
     (tmp_path / "a b.vcf").write_text("\n".join(lines))
     (tmp_path / "c.vcf.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
     assert list(map(text_lines, write_filtered_vcf(spark, f"{tmp_path}/*.vcf*", f"{tmp_path}/out"))) == [lines] * 2

@@ -156,7 +156,8 @@ def test_pooled_copy_levels_come_within_a_tenth_of_the_optimum(spark):
 def test_iteration_finds_the_first_component_of_more_columns_than_it_holds(spark):
     matrix = np.random.default_rng(3).normal(size=(12, 5000))
     cells = [(row, column, value) for (row, column), value in np.ndenumerate(matrix)]
-    value, vector = leading_eigenvector(local_table(spark, cells, "target long, column int, value double"), "target", 5000)
+    table = local_table(spark, cells, "target long, column int, value double")
+    value, vector = leading_eigenvector(table, "target", 5000)
     _, singular, directions = np.linalg.svd(matrix, full_matrices=False)
     assert (value, abs(vector @ directions[0])) == pytest.approx((singular[0] ** 2, 1), rel=1e-10)
 

@@ -22,9 +22,11 @@ def test_mark_duplicates(spark, data_dir, tmp_path):
     rows, seen = pq.read_table(f"{data_dir}/aligned_reads.parquet").to_pylist(), defaultdict(set)
     for row in (row for row in rows if bam.end_of(row) and not row["flag"] & (256 | 2048)):
         direction = -1 if row["flag"] & 16 else 1
-        clips = sum(size for size, _ in takewhile(lambda step: step[1] in "SH", bam.operations(row["cigar"])[::direction]))
+        inward = bam.operations(row["cigar"])[::direction]
+        clips = sum(size for size, _ in takewhile(lambda step: step[1] in "SH", inward))
         outer = row["start_pos"] - clips if direction == 1 else bam.end_of(row) + clips
-        seen[row["sample_id"], row["read_name"]].add(((row["contig"].removeprefix("chr"), direction, outer), row["qual"]))
+        anchor = row["contig"].removeprefix("chr"), direction, outer
+        seen[row["sample_id"], row["read_name"]].add((anchor, row["qual"]))
     families = defaultdict(list)
     for (sample_id, name), reads in seen.items():
         score = sum(ord(mark) - 33 for _, marks in reads for mark in marks or "" if ord(mark) >= 48)
@@ -61,7 +63,7 @@ def test_haplotypes_are_locally_best_and_exact_without_errors(spark):
 
     def supports(sample_id, contig, phase):
         return [
-            Counter(int((letters == {"C"}) == phase[pos]) for pos, letters in calls.items() if pos in phase and len(letters) == 1)
+            Counter(int((calls[pos] == {"C"}) == phase[pos]) for pos in calls if pos in phase and len(calls[pos]) == 1)
             for key, calls in shown.items()
             if key[:2] == (sample_id, contig)
         ]
@@ -76,7 +78,8 @@ def test_haplotypes_are_locally_best_and_exact_without_errors(spark):
         phase = dict(members)
         assert phase[start] == 1 and n_errors == errors(contig, phase) and (contig == "2" or n_errors == 0)
         assert all(errors(contig, phase, flips) >= n_errors for pos in phase for flips in ([pos], range(pos, 60)))
-        assert balance == [sum(votes[copy] > votes[1 - copy] for votes in supports(TUMOR, contig, phase)) for copy in (0, 1)]
+        in_tumor = supports(TUMOR, contig, phase)
+        assert balance == [sum(votes[copy] > votes[1 - copy] for votes in in_tumor) for copy in (0, 1)]
 
 
 def test_discovered_sites_at_the_limits(spark, tmp_path):

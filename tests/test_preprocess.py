@@ -103,7 +103,8 @@ def test_sam_bam_and_a_block_gzipped_catalog_on_a_mounted_default_filesystem(spa
     records = [(0, "2", 11, "3M"), (0, "chr2", 11, "2S3M"), (4, "*", 0, "*"), (0, "2", 11, "broken")]
     lines = ["\t".join(map(str, ["r", *record[:3], 60, record[3], "*", 0, 0, "A", "*"])) for record in records]
     (folder / "normal.sam").write_text("\n".join(["@HD\tVN:1.6", *lines, "cut off"]))
-    (folder / "catalog.vcf.bgz").write_bytes(bam.compress(f"{vcf_line('2', 11, 'AAA')}\n{vcf_line('2', 14)}".encode(), 9))
+    catalog = "\n".join([vcf_line("2", 11, "AAA"), vcf_line("2", 14)])
+    (folder / "catalog.vcf.bgz").write_bytes(bam.compress(catalog.encode(), 9))
     configure({"fs.viewfs.mounttable.lab.link./study": folder.as_uri(), "fs.defaultFS": "viewfs://lab/"})
     report = preprocess(spark, "/study/tumor.bam", "/study/normal.sam", "/study/out", Options(vcf="/study/*.vcf.bgz"))
     assert text_lines(folder / "out" / LOGR_OUTPUT) == LINES[:3]

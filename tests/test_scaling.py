@@ -23,7 +23,7 @@ from karyoflow.sources.text import read_lines
 from karyoflow.storage import scratch
 from karyoflow.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_path
 from karyoflow.streaming.reads import ReadLanding, TargetReadiness
-from tests.support.frames import LOCI, NOON, alignments, read, vcf_line
+from tests.support.frames import LOCI, NOON, RANGES, alignments, read, vcf_line
 from tests.support.metrics import output_rows
 
 
@@ -152,7 +152,7 @@ def test_the_range_join_generates_few_rows_per_match(spark):
 
 def test_ten_million_spans_across_a_genome_fit_the_default_broadcast(spark):
     start = F.col("id") * 310
-    hundredth = spark.range(100_000).select(F.lit("1").alias("contig"), start.alias("start_pos"), (start + 1).alias("end_pos"))
+    hundredth = spark.range(100_000).withColumns({"contig": F.lit("1"), "start_pos": start, "end_pos": start + 1})
     index = SpanIndex(hundredth.withColumn("contig_length", F.lit(10**10)), ["contig_length"])
     assert 100 * index._lookup.measures["n_bytes"] < DEFAULT_BROADCAST_BYTES
 
@@ -161,8 +161,8 @@ def test_spans_clip_reads_to_their_union(spark):
     edge = SPAN_BIN
     spans = [(0, 5), (2, 3), (5, 8), (9, 9), (10, 12), (10, 12), (edge - 2, 2 * edge + 1)]
     reads = [(1, 11), (8, 10), (edge - 5, edge + 3), (2 * edge, 3 * edge)]
-    spans, rows = (local_table(spark, each, "start_pos long, end_pos long").withColumn("contig", F.lit("1")) for each in (spans, reads))
-    found = sorted(row[:2] for row in SpanIndex(spans).clip(rows).collect())
+    spans, rows = (local_table(spark, [("1", *span) for span in each], RANGES) for each in (spans, reads))
+    found = sorted(row[1:] for row in SpanIndex(spans).clip(rows).collect())
     assert found == [(1, 8), (10, 11), (edge - 2, edge), (edge, edge + 3), (2 * edge, 2 * edge + 1)]
 
 
@@ -185,13 +185,17 @@ def test_a_small_batch_reads_no_more_history_after_many_unrelated_ones(spark, co
             deliver(number, 0, 29)
         return sum(scanned)
 
+    def usual_rows_read(number):
+        # Now and then a batch also compacts the status table, but never two in a row.
+        return min(map(rows_read_by_redelivery, (number, number + 1)))
+
     deliver(0, 0)
     deliver(1, 29)
-    early = rows_read_by_redelivery(2)
-    for number in range(3, 23):
+    assert usual_rows_read(2) == 100
+    for number in range(4, 24):
         deliver(number, number)
     before = sorted(job.result().collect())
-    assert 100 <= rows_read_by_redelivery(23) <= early + 300 and sorted(job.result().collect()) == before
+    assert usual_rows_read(24) == 100 and sorted(job.result().collect()) == before
 
 
 def test_a_load_by_day_reads_no_earlier_load(spark, configure, tmp_path):
