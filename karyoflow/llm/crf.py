@@ -61,7 +61,12 @@ class LinearChainCrf:
 
 
 def fit_crf(
-    features: np.ndarray, labels: np.ndarray, offsets: np.ndarray, shape: tuple[int, int], penalty: float, max_steps: int
+    features: np.ndarray,
+    labels: np.ndarray,
+    offsets: np.ndarray,
+    shape: tuple[int, int],
+    penalty: float,
+    max_steps: int,
 ) -> LinearChainCrf:
     """Maximize the likelihood of the labels less an L2 ``penalty``. ``shape`` counts features and labels."""
     steps, (n_features, n_labels) = Steps(offsets), shape

@@ -22,7 +22,10 @@ def bounded_sample(rows: DataFrame, lot: Column, max_rows: int, size: Column, ma
 
 
 def minimize(
-    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], start: np.ndarray, max_steps: int, tolerance: float = 1e-6
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]],
+    start: np.ndarray,
+    max_steps: int,
+    tolerance: float = 1e-6,
 ) -> np.ndarray:
     """Where a smooth function, which returns its value and gradient, is least, by L-BFGS with backtracking."""
     point, (value, gradient) = start, objective(start)

@@ -20,7 +20,7 @@ LINKS_PER_TASK = 250_000
 
 
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """For links between the integers ``node`` and ``other``: each linked ``node`` and the least it reaches, ``root``."""
+    """For links between integers ``node`` and ``other``: each ``node`` and the least that it reaches, ``root``."""
     merges: list[DataFrame] = []
     while True:
         ends = links.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))

@@ -10,5 +10,5 @@ def vocabulary_path(path: str | os.PathLike | None, default_name: str) -> str:
     if path is not None:
         return os.fspath(path)
     if FOLDER_VARIABLE not in os.environ:
-        raise ValueError(f"give the path of a vocabulary file, or set {FOLDER_VARIABLE} to the folder of {default_name}")
+        raise ValueError(f"give a vocabulary file, or set {FOLDER_VARIABLE} to the folder of {default_name}")
     return os.path.join(os.environ[FOLDER_VARIABLE], default_name)

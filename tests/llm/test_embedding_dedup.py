@@ -14,14 +14,16 @@ SCHEMA = "vec_id long, embedding array<double>"
 def clustered(seed, n, dimensions, spread=0.25):
     chance = np.random.default_rng(seed)
     centers = np.random.default_rng(0).normal(size=(12, dimensions))
-    points = centers[chance.integers(0, 12, n)] + chance.normal(size=(n, dimensions)) * chance.uniform(0, spread, (n, 1))
+    noise = chance.normal(size=(n, dimensions)) * chance.uniform(0, spread, (n, 1))
+    points = centers[chance.integers(0, 12, n)] + noise
     return points / np.linalg.norm(points, axis=1, keepdims=True)
 
 
 @pytest.mark.parametrize("dimensions", [2, 5, 64])
 @pytest.mark.parametrize("min_cosine", [0.3, 0.95, 0.999])
 def test_dual_traversal_gives_exactly_the_close_pairs(dimensions, min_cosine):
-    (left, _), (right, _) = CoverTree.build(clustered(1, 700, dimensions)), CoverTree.build(clustered(2, 90, dimensions))
+    left, _ = CoverTree.build(clustered(1, 700, dimensions))
+    right, _ = CoverTree.build(clustered(2, 90, dimensions))
     for other in (left, right):
         close = left.points @ other.points.T >= min_cosine
         found = [pair for rows, columns, _ in close_pairs(left, other, min_cosine) for pair in np.c_[rows, columns]]
