@@ -88,7 +88,7 @@ def find_near_duplicates(
     same_set = ["n_shingles", "sum", "mixed_sum"]
     comparable = sketches.where(F.col("node").isNotNull() & (F.col("n_shingles") > 0))
     firsts = comparable.groupBy(*same_set).agg(F.min("node").alias("other"), F.count("*").alias("n_equal"))
-    twins = comparable.join(firsts.where("n_equal > 1"), same_set).where("node != other")
+    twins = comparable.join(Lookup(firsts.where("n_equal > 1")).side, same_set).where("node != other")
     twins = Lookup(twins.select("node", "sum", "other"))
     distinct = comparable.join(twins.side, ["node", "sum"], "left_anti")
 
@@ -183,10 +183,9 @@ def _branch(paths: DataFrame, levels: list[str], leaf_size: int) -> DataFrame:
 
 def _families(leaves: DataFrame) -> tuple[DataFrame, int]:
     """The distinct members of each family with its ``size``, and the size of the largest."""
-    members = leaves.distinct()
-    sizes = members.groupBy("family").agg(F.count("*").alias("size"))
-    members, seen = materialize_measured(members.join(sizes, "family"), largest=F.max("size"))
-    return members, seen["largest"] or 0
+    members = materialize(leaves.distinct())
+    sizes = Lookup(members.groupBy("family").agg(F.count("*").alias("size")), largest=F.max("size"))
+    return members.join(sizes.side, "family"), sizes.measures["largest"] or 0
 
 
 def _n_blocks(n_members: Column, settings: ChosenPaths) -> Column:
@@ -212,8 +211,8 @@ def _remaining_blocks(members: DataFrame, roots: DataFrame, settings: ChosenPath
     classes = cut.groupBy("family", "root").count()
     largest = classes.groupBy("family").agg(F.min_by("root", F.struct(-F.col("count"), "root")).alias("largest"))
     is_stray = F.col("root") != F.col("largest")
-    crowds = cut.join(largest, "family").select(F.col("largest").alias("family"), "node", is_stray.alias("stray"))
-    crowds = materialize(crowds.distinct())
+    crowds = cut.join(Lookup(largest).side, "family")
+    crowds = materialize(crowds.select(F.col("largest").alias("family"), "node", is_stray.alias("stray")).distinct())
 
     stray, n_stray, n_settled = F.col("stray"), F.col("n_stray"), F.col("n_settled")
     layout = crowds.groupBy("family").agg(
@@ -223,7 +222,7 @@ def _remaining_blocks(members: DataFrame, roots: DataFrame, settings: ChosenPath
     lot = F.xxhash64("node")
     own = F.when(stray, F.pmod(lot, n_stray)).otherwise(n_stray + F.pmod(lot, n_settled))
     partners = F.sequence(F.lit(0), F.when(stray, n_stray + n_settled).otherwise(n_stray) - 1)
-    meetings = crowds.join(layout.where(n_stray > 0), "family")
+    meetings = crowds.join(Lookup(layout.where(n_stray > 0)).side, "family")
     meetings = meetings.select("family", "node", own.alias("own"), F.explode(partners).alias("partner"))
     return meetings.select("family", "node", F.sort_array(F.array("own", "partner")).alias("block"))
 
