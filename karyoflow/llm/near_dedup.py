@@ -10,10 +10,12 @@ The method is that of Christiani, Pagh and Sivertsen, "Scalable and Robust Set S
 
 A crowd of near copies stays in one node however deep the tree. Its family is cut into blocks that
 share one document, which connects most of it in linear work. Whatever is then outside the family's
-largest class is still compared with every member, so no pair that shares a leaf is left undecided.
+largest class is still compared with every member, unless the shingles that only they have rule a link
+out. So no pair that shares a leaf is left undecided.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -31,11 +33,12 @@ from karyoflow.storage.scratch import materialize, materialize_measured
 
 # The most cells of a document-by-shingle matrix that a task holds at once.
 _MATRIX_CELLS = 2**22
+_STRAY, _HUB, _N_KINDS = 1, 2, 4
 
 
 @dataclass(frozen=True)
 class ChosenPaths:
-    """The settings of the join. Only the first three affect which documents are linked."""
+    """The settings of the join. The first three say what is to be found, and the others how."""
 
     shingle_words: int = 5
     threshold: float = 0.8
@@ -52,6 +55,11 @@ class ChosenPaths:
         if not (0 < self.threshold <= 1 and 0 < self.recall < 1 and self.shingle_words > 0):
             raise ValueError("threshold must be in (0, 1], recall in (0, 1), and shingle_words positive")
 
+    @property
+    def share(self) -> Fraction:
+        """The threshold as a fraction, so that pairs right at it are judged exactly."""
+        return Fraction(self.threshold).limit_denominator(10**6)
+
     @property
     def n_trees(self) -> int:
         """The fewest trees that reach ``recall``, given that they all draw from one signature."""
@@ -100,7 +108,7 @@ def find_near_duplicates(
     links = _compare(_first_blocks(members, settings), texts, settings)
     roots = connected_components(links.unionByName(twins.rows.drop("sum")))
     if n_largest > settings.block_size:
-        blocks, seen = materialize_measured(_remaining_blocks(members, roots, settings), n_rows=F.count("*"))
+        blocks, seen = materialize_measured(_remaining_blocks(members, roots, texts, settings), n_rows=F.count("*"))
         if seen["n_rows"]:
             roots = connected_components(_compare(blocks, texts, settings).union(roots))
 
@@ -200,8 +208,8 @@ def _first_blocks(members: DataFrame, settings: ChosenPaths) -> DataFrame:
     return members.select("family", "node", F.explode(blocks).alias("block"))
 
 
-def _remaining_blocks(members: DataFrame, roots: DataFrame, settings: ChosenPaths) -> DataFrame:
-    """For the families that were cut: pairs of blocks that bring every stray together with every member.
+def _remaining_blocks(members: DataFrame, roots: DataFrame, texts: DataFrame, settings: ChosenPaths) -> DataFrame:
+    """For the families that were cut: pairs of blocks in which every two members meet that include a stray and a hub.
 
     Strays are the members outside the family's largest class. Families with the same largest class
     are merged first, so that a crowd which several trees found is worked through once.
@@ -214,22 +222,52 @@ def _remaining_blocks(members: DataFrame, roots: DataFrame, settings: ChosenPath
     crowds = cut.join(Lookup(largest).side, "family")
     crowds = materialize(crowds.select(F.col("largest").alias("family"), "node", is_stray.alias("stray")).distinct())
 
-    stray, n_stray, n_settled = F.col("stray"), F.col("n_stray"), F.col("n_settled")
-    layout = crowds.groupBy("family").agg(
-        _n_blocks(F.count_if(stray), settings).alias("n_stray"),
-        _n_blocks(F.count_if(~stray), settings).alias("n_settled"),
+    kind, other_kind = F.col("kind"), F.col("other_kind")
+    crowds = crowds.join(_linkable(texts.join(crowds, "node", "left_semi"), settings), "node")
+    bits = F.col("stray").cast("int") * _STRAY + F.col("hub").cast("int") * _HUB
+    crowds = materialize(crowds.withColumn("kind", bits))
+    n_blocks = F.array(*(_n_blocks(F.count_if(kind == each), settings) for each in range(_N_KINDS)))
+    meetings = (
+        crowds.join(Lookup(crowds.groupBy("family").agg(n_blocks.alias("n_blocks"))).side, "family")
+        .select("*", F.posexplode("n_blocks").alias("other_kind", "n_other"))
+        .where((kind.bitwiseOR(other_kind) == _STRAY | _HUB) & (F.col("n_other") > 0))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_other") - 1)))
     )
-    lot = F.xxhash64("node")
-    own = F.when(stray, F.pmod(lot, n_stray)).otherwise(n_stray + F.pmod(lot, n_settled))
-    partners = F.sequence(F.lit(0), F.when(stray, n_stray + n_settled).otherwise(n_stray) - 1)
-    meetings = crowds.join(Lookup(layout.where(n_stray > 0)).side, "family")
-    meetings = meetings.select("family", "node", own.alias("own"), F.explode(partners).alias("partner"))
-    return meetings.select("family", "node", F.sort_array(F.array("own", "partner")).alias("block"))
+    own = F.pmod(F.xxhash64("node"), F.get("n_blocks", kind))
+    block = F.sort_array(F.array(own * _N_KINDS + kind, F.col("other") * _N_KINDS + other_kind))
+    return meetings.select("family", "node", block.alias("block"))
+
+
+def _linkable(texts: DataFrame, settings: ChosenPaths) -> DataFrame:
+    """Each ``node`` that could link with another of these texts, and whether it is a ``hub``.
+
+    Shingles that only one text has are in every union and in no intersection. The threshold leaves
+    room for so many of them; a text that has more links with nothing, and of two linked texts one
+    has at most half as many: a hub. So a million fillings of one template need no comparisons.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in (batch[rows] for batch in batches for rows in chunk_slices(batch["text"])):
+            shingles, offsets = _shingle_sets(chunk["text"], settings.shingle_words)
+            shingles, first, n_texts = np.unique(shingles.view(np.int64), return_index=True, return_counts=True)
+            rows = owners(offsets)[first]
+            yield pa.record_batch([shingles, n_texts, chunk["node"].take(rows), np.diff(offsets)[rows]], columns)
+
+    columns = ["shingle", "n_texts", "node", "size"]
+    uses = texts.mapInArrow(count, ", ".join(f"{name} long" for name in columns)).groupBy("shingle")
+    uses = uses.agg(F.sum("n_texts").alias("n_texts"), F.min("node").alias("node"), F.min("size").alias("size"))
+    private = uses.where("n_texts = 1").groupBy("node", "size").count()
+    spent = F.col("count") * settings.share.numerator
+    room = (F.col("size") - F.col("count")) * (settings.share.denominator - settings.share.numerator)
+    # The counts say nothing about a text without private shingles, nor about an id with several texts.
+    is_open = F.col("count").isNull() | (F.col("n_rows") > 1)
+    nodes = texts.groupBy("node").agg(F.count("*").alias("n_rows")).join(private, "node", "left")
+    return nodes.where(is_open | (spent <= room)).select("node", (is_open | (2 * spent <= room)).alias("hub"))
 
 
 def _compare(blocks: DataFrame, texts: DataFrame, settings: ChosenPaths) -> DataFrame:
     """Compare all documents within each block, and return just enough links to connect what is similar."""
-    share = Fraction(settings.threshold).limit_denominator(10**6)
+    share = settings.share
 
     def link(block: pa.Table) -> pa.Table:
         block = block.sort_by("node")

@@ -55,6 +55,21 @@ def test_a_crowd_loses_no_link_and_no_block_is_large(spark, monkeypatch):
     assert len(largest) == 2 and max(largest) < 64
 
 
+def test_fillings_of_a_template_are_compared_with_it_but_not_with_each_other(spark, monkeypatch):
+    template, n_rows, compare = text_of("template", 104), [], near_dedup._compare
+
+    def measured(blocks, *more):
+        n_rows.append(blocks.count())
+        return compare(blocks, *more)
+
+    monkeypatch.setattr(near_dedup, "_compare", measured)
+    # Twenty-five own words give a similarity of exactly 0.8 with the template, and one more is too many.
+    rows = list(enumerate([*(f"{template} {text_of(n, 25 + n % 2)}" for n in range(300)), template]))
+    settings = ChosenPaths(block_size=8)
+    found = find_near_duplicates(table(spark, rows), settings).drop("row_key").collect()
+    assert bag(found) == bag(brute_force(rows, settings)) and n_rows[1] < n_rows[0]
+
+
 def test_dropping_with_null_and_repeated_ids(spark):
     text = text_of(1, 200)
     docs = table(spark, [(1, text), (1, text), (2, text + " more"), (None, text), (3, None), (4, None)])
