@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from karyoflow.llm.arrays import list_array, owners, run_starts, struct_array
+from karyoflow.llm.arrays import list_array, mix, owners, run_starts, struct_array
 from karyoflow.llm.chaining import Match, align, collinear_chains, diagonal_runs
 from karyoflow.llm.rows import WHITE_SPACE, shuffle_partitions
 from karyoflow.llm.texts import TextChunk, clean_text, ngram_hashes, text_function
@@ -98,14 +98,19 @@ def _minimizers(texts: pa.Array, search: PassageSearch) -> pa.ListArray:
     chosen = _sliding(np.maximum, _sliding(np.minimum, spaced, search.window), search.window)[places] == hashes
 
     at = np.flatnonzero(chosen & (np.diff(words.offsets) >= search.min_words * search.min_identity)[texts_of])
-    # In a text that repeats itself, every position ties for the least hash. One seed per window is enough.
-    positions = at - offsets[texts_of[at]]
-    needed = run_starts(hashes[at]) | run_starts(texts_of[at]) | run_starts(positions // search.window)
-    at, positions = at[needed], positions[needed]
+    seeds, text, positions = hashes[at].view(np.int64), texts_of[at], at - offsets[texts_of[at]]
+
+    # Where a text repeats a few words over and over, one seed does too. It is needed only once per window,
+    # and is changed if the repeat is as long as a passage, lest a shorter one be taken for the first copy.
+    opens = run_starts(seeds) | run_starts(text)
+    repeats = np.append(np.flatnonzero(opens), len(at))
+    seeds += (at[repeats[1:] - 1] - at[repeats[:-1]] + search.seed_words >= search.min_words)[owners(repeats)]
+    needed = opens | run_starts(positions // search.window)
+    at, seeds, text, positions = at[needed], seeds[needed], text[needed], positions[needed]
+
     is_first = np.zeros(len(at), bool)
-    is_first[np.unique(hashes[at] + texts_of[at].view(np.uint64), return_index=True)[1]] = True
-    seeds = struct_array(seed=hashes[at].view(np.int64), at=positions, is_first=is_first)
-    return list_array(np.searchsorted(at, offsets), seeds)
+    is_first[np.unique(mix(seeds) + mix(text), return_index=True)[1]] = True
+    return list_array(np.searchsorted(at, offsets), struct_array(seed=seeds, at=positions, is_first=is_first))
 
 
 def _sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:

@@ -15,7 +15,7 @@ def around(seed, *parts):
 
 
 ROWS = [
-    (0, " ".join(PASSAGE[:20] + prose("owner of a part", 60))),
+    (0, " ".join(PASSAGE[:20] + prose("owner of a part", 60) + ["echo"] * 30)),
     (1, around(1, PASSAGE, prose("between", 40), OTHER)),
     (2, around(2, [word.replace("a", "A") for word in PASSAGE]).replace(" ", "\n\t")),
     (3, around(3, PASSAGE[:49])),
