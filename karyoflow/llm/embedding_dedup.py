@@ -96,12 +96,12 @@ def similar_vector_pairs(
     Equal vectors appear as one, under their least id.
     """
 
-    def list_links(meeting: pa.Table) -> pa.Table:
+    def list_links(trees: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        meeting = pa.Table.from_batches(list(trees))
         nodes = _joined(meeting, "nodes")
-        found = [(nodes[:0], nodes[:0], np.zeros(0))]
-        found += [(nodes[left], nodes[right], cosine) for left, right, cosine in _traverse(meeting, min_cosine)]
-        left, right, cosine = map(np.concatenate, zip(*found, strict=True))
-        return pa.table({"id": np.minimum(left, right), "other_id": np.maximum(left, right), "cosine": cosine})
+        for left, right, cosine in _traverse(meeting, min_cosine):
+            low, high = np.sort([nodes[left], nodes[right]], axis=0)
+            yield pa.record_batch({"id": low, "other_id": high, "cosine": cosine})
 
     _, meetings = _meetings(_usable_vectors(rows, id_col, vector_col), min_cosine, shard_vectors)
     return meetings.applyInArrow(list_links, "id long, other_id long, cosine double")
