@@ -9,7 +9,7 @@ from itertools import pairwise
 
 import numpy as np
 
-from karyoflow.llm.arrays import offsets_of, owners, ranges
+from karyoflow.llm.arrays import offsets_of, owners, ranges, segment_sums
 from karyoflow.llm.fitting import minimize
 
 
@@ -59,6 +59,17 @@ class LinearChainCrf:
         labels[steps.order] = path
         return labels
 
+    def margins(self, features: np.ndarray, labels: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """By how much per token each stretch of labels beats label 0 there, if label 0 stands on both sides."""
+        offsets = offsets_of(last - first + 1)
+        tokens = ranges(first, np.diff(offsets))
+        own, scores = labels[tokens], self.scores(features[:, tokens])
+        before = np.roll(own, 1)
+        before[offsets[:-1]] = 0
+        moves = self.transitions - self.transitions[0, 0]
+        gains = scores[np.arange(len(own)), own] - scores[:, 0] + moves[before, own]
+        return (segment_sums(gains, offsets) + moves[labels[last], 0]) / np.diff(offsets)
+
 
 def fit_crf(
     features: np.ndarray,

@@ -105,20 +105,28 @@ class _FeatureIndex:
 
 @dataclass(frozen=True)
 class PiiTagger:
-    """A fitted field. Label 0 is outside; ``2k + 1`` begins a span of kind k and ``2k + 2`` continues it."""
+    """A fitted field. Label 0 is outside; ``2k + 1`` begins a span of kind k and ``2k + 2`` continues it.
+
+    Among billions of ordinary words, a few always come out barely ahead as a span. So a span of the
+    best path counts only if its log odds against being no span reach ``min_margin`` per word.
+    """
 
     kinds: list[str]
     index: _FeatureIndex
     crf: LinearChainCrf
+    min_margin: float = 1.0
 
     def tag(self, texts: pa.Array) -> list[list[tuple[str, int, int]]]:
         """The kind, start and end of the spans in each text, in code points."""
         lines = _Lines(texts)
-        labels = self.crf.decode(self.index.features(lines), lines.offsets)
+        features = self.index.features(lines)
+        labels = self.crf.decode(features, lines.offsets)
         kinds = (labels - 1) // 2
         continues = np.append(labels == 2 * np.roll(kinds, 1) + 2, False) & np.append(labels > 0, False)
         continues[lines.offsets] = False
         first, last = np.flatnonzero((labels > 0) & ~continues[:-1]), np.flatnonzero((labels > 0) & ~continues[1:])
+        clear = self.crf.margins(features, labels, first, last) >= self.min_margin
+        first, last = first[clear], last[clear]
 
         spans: list[list[tuple[str, int, int]]] = [[] for _ in range(len(texts))]
         rows, starts, ends = lines.chunk.locate(lines.starts[first], lines.ends[last])
