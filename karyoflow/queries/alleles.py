@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from karyoflow.operators.tasks import concurrently
 from karyoflow.plans import alleles, haplotypes, models, somatic
 from karyoflow.queries.study import Study
 from karyoflow.sinks.tracks import write_loci
@@ -19,7 +20,8 @@ def reads_at_loci(spark: SparkSession, data_dir: str) -> DataFrame:
 def flat_map_pileups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The letters in each pair's pileups beside the genome's, computed through the pileup callback."""
     study = Study(spark, data_dir)
-    return somatic.base_counts(study.reads(), study.catalog_loci(), study.cohort(), study.genome())
+    inputs = concurrently(study.reads, study.catalog_loci, study.cohort, study.genome)
+    return somatic.base_counts(*inputs)
 
 
 def b_allele_frequency(spark: SparkSession, data_dir: str) -> DataFrame:

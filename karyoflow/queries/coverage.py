@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from karyoflow.operators import reads
+from karyoflow.operators.tasks import concurrently
 from karyoflow.plans import coverage, logr
 from karyoflow.plans.incremental import DepthStore
 from karyoflow.queries.study import Study
@@ -18,7 +19,8 @@ def contigs_from_reads(spark: SparkSession, data_dir: str) -> DataFrame:
 def locus_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The depth of every sample of the sheet at every catalog locus, uncovered ones included."""
     study = Study(spark, data_dir)
-    return coverage.locus_depth(study.reads(), study.catalog_index(), study.cohort().samples)
+    mapped, loci, cohort = concurrently(study.reads, study.catalog_index, study.cohort)
+    return coverage.locus_depth(mapped, loci, cohort.samples)
 
 
 def sample_depth(spark: SparkSession, data_dir: str) -> DataFrame:

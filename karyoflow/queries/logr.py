@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from karyoflow.operators.range_join import VariantIndex
+from karyoflow.operators.tasks import concurrently
 from karyoflow.plans import exports, logr
 from karyoflow.plans.cohort_run import CohortRun
 from karyoflow.queries.study import Study
@@ -14,7 +15,7 @@ from karyoflow.storage.scratch import materialize
 def tumor_normal_logr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both depths and logR of every pair at every covered base of a non-intronic variant."""
     study = Study(spark, data_dir)
-    return logr.tumor_normal_logr(study.reads(), study.catalog_index(), study.cohort())
+    return logr.tumor_normal_logr(*concurrently(study.reads, study.catalog_index, study.cohort))
 
 
 def whole_genome_logr(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
