@@ -1,6 +1,9 @@
 """From raw documents to token ids: filter, deduplicate, mix and encode a corpus.
 
-Each stage takes all that the one before it kept. All but the last return the columns of ``documents``.
+Each stage takes all that the one before it kept. All but the last return the columns of ``documents``,
+unchanged and whatever their names. A null text counts as empty, a null source is a source of its own,
+and a null id is carried along. Texts are used whole. Repeated rows leave the exact dedup once, ties go
+to the smallest id, and an empty table passes through every stage as an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession

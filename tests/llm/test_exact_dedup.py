@@ -13,7 +13,7 @@ ODD_ROWS = [
     (1, "a b"),
     (2, " a\t\nb "),
     (3, "a\v\fb\r "),
-    (4, "a b"),
+    (4, "a\u00a0b"),
     (5, "A b"),
     (6, None),
     (7, ""),

@@ -29,3 +29,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatc
     sizes = {doc_id: len(words_of(text)) for doc_id, text, _ in clean}
     assert sum(sizes[doc_id] for doc_id in mixed.elements()) == pytest.approx(1.5 * sum(sizes.values()), rel=0.03)
     assert Counter(row.doc_id for row in encoded) == mixed and all(row.lossless for row in encoded)
+
+
+@pytest.mark.parametrize("rows", [[], [(None, None, None)] * 2], ids=["empty", "all null"])
+def test_tables_without_any_text_give_no_tokens(spark, tmp_path, rows):
+    table(spark, rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    local_table(spark, [], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
