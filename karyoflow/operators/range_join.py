@@ -3,7 +3,7 @@
 Spark would compare every read with every locus of its contig. Both sides are put into bins
 instead, which makes it an equi-join. Where a bin holds many loci, a binary search finds those under
 the read. An index is stored when it is built and can serve any number of joins, such as one per
-batch of a stream.
+batch of a stream. One that is too large to broadcast shares the reads of very deep bins among tasks.
 """
 
 from collections.abc import Sequence
@@ -76,7 +76,8 @@ class LocusIndex:
 
     def mark(self, rows: DataFrame, name: str) -> DataFrame:
         """Add a boolean column that tells whether a row's ``contig`` and ``pos`` are among the loci."""
-        joined = rows.withColumn("bin", bin_of("pos", self._bin_width)).join(self._lookup.side, self._keys, "left")
+        probes = rows.withColumn("bin", bin_of("pos", self._bin_width))
+        joined = self._lookup.join(probes, self._keys, "left", spread_by=["pos"])
         offset = f"pos % {self._bin_width}"
         searched = _with_ranks(joined, self._lookup, _first=("_all_pos", offset))
         is_listed = F.get("_all_pos", "_first").eqNullSafe(F.expr(offset))
@@ -85,7 +86,7 @@ class LocusIndex:
 
     def _join(self, probes: DataFrame, start: str, end: str) -> DataFrame:
         first, last = (("_all_pos", f"{edge} - bin * {self._bin_width}") for edge in (start, end))
-        joined = probes.join(self._lookup.side, self._keys)
+        joined = self._lookup.join(probes, self._keys, spread_by=[start, end])
         return self._unpack(_with_ranks(joined, self._lookup, _first=first, _last=last))
 
     def _unpack(self, bins: DataFrame) -> DataFrame:
@@ -142,7 +143,7 @@ class SpanIndex:
         """The parts of reads within the union, as rows with a narrower ``start_pos`` and ``end_pos``."""
         probes = reads.withColumn("bin", F.explode(bins_of("start_pos", "end_pos", SPAN_BIN)))
         searched = _with_ranks(
-            probes.join(self._lookup.side, self._keys),
+            self._lookup.join(probes, self._keys, spread_by=["start_pos", "end_pos"]),
             self._lookup,
             _first=("_ends", f"start_pos + 1 - bin * {SPAN_BIN}"),
             _last=("_starts", f"end_pos - bin * {SPAN_BIN}"),
@@ -188,16 +189,11 @@ class RangeIndex:
         size = F.col("_size")
         probes = reads.withColumn("_size", self._sizes_to_probe())
         probes = probes.withColumn("bin", F.explode(bins_of("start_pos", "end_pos", size)))
-        theirs = {key: f"_range_{key}" for key in self._keys}
-        conditions = [
-            *(F.col(key) == F.col(their) for key, their in theirs.items()),
-            F.col("start_pos") < F.col("range_end"),
-            F.col("range_start") < F.col("end_pos"),
-            # Of all bins that the two share, only the one with their first common position counts.
-            bin_of(F.greatest("start_pos", "range_start"), size) == F.col("bin"),
-        ]
-        ranges = self._lookup.side.withColumnsRenamed(theirs)
-        return probes.join(ranges, conditions).drop("_size", "bin", *theirs.values())
+        overlaps = (F.col("start_pos") < F.col("range_end")) & (F.col("range_start") < F.col("end_pos"))
+        # Of all bins that the two share, only the one with their first common position counts.
+        is_first_bin = bin_of(F.greatest("start_pos", "range_start"), size) == F.col("bin")
+        joined = self._lookup.join(probes, self._keys, spread_by=["start_pos", "end_pos"])
+        return joined.where(overlaps & is_first_bin).drop("_size", "bin")
 
     def clip(self, reads: DataFrame) -> DataFrame:
         """Like `overlapping`, with ``start_pos`` and ``end_pos`` narrowed to the common positions."""

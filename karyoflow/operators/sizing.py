@@ -9,7 +9,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, AtomicType, BooleanType, DataType, NumericType, StructType
 
 from karyoflow.errors import TooManyRowsError
-from karyoflow.storage.scratch import materialize_measured
+from karyoflow.operators.salting import salted_join
+from karyoflow.storage.scratch import materialize, materialize_measured
 
 BROADCAST_SETTING = "spark.karyoflow.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
@@ -22,14 +23,36 @@ class Lookup:
 
     The planner cannot estimate a table that was parsed or exploded, and adaptive execution learns
     its size only after shuffling the reads too. So it is measured here: ``side`` is broadcast if it
-    fits `BROADCAST_SETTING`, and else sort-merge joined, where Spark splits hot keys. ``rows`` is
-    the same table without a hint, and ``measures`` holds any further ``aggregates``.
+    fits `BROADCAST_SETTING`, and else sort-merge joined. ``rows`` is the same table without a hint,
+    and ``measures`` holds any further ``aggregates``. Where keys can be hot, use `join`.
     """
 
     def __init__(self, rows: DataFrame, **aggregates: Column):
         self.rows, self.measures = materialize_measured(rows, n_bytes=F.sum(_row_bytes(rows)), **aggregates)
-        fits = (self.measures["n_bytes"] or 0) <= _broadcast_limit(rows.sparkSession)
-        self.side = self.rows.hint("broadcast" if fits else "merge")
+        self._fits = (self.measures["n_bytes"] or 0) <= _broadcast_limit(rows.sparkSession)
+        self.side = self.rows.hint("broadcast" if self._fits else "merge")
+
+    def join(
+        self,
+        probes: DataFrame,
+        keys: Sequence[str],
+        how: str = "inner",
+        *,
+        spread_by: Sequence[str],
+        count_col: str | None = None,
+    ) -> DataFrame:
+        """Join ``probes`` with this table, by broadcast if it fits and else by `salted_join`.
+
+        Salting takes a pass over the keys of the probes, unless this table has one row per key and
+        their number in ``count_col``. A stream cannot be counted ahead, and is joined without salt.
+        """
+        if self._fits or probes.isStreaming:
+            return probes.join(self.side, list(keys), how)
+        if count_col:
+            counts = self.rows.select(*keys, F.col(count_col).alias("count"))
+        else:
+            counts = materialize(probes.groupBy(*keys).count())
+        return salted_join(probes, self.rows, counts, spread_by, how)
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
