@@ -6,8 +6,11 @@
    million documents thus makes a million matches, all with the copy that stays.
 3. The matches of a document with each source are chained (see `chaining`).
 4. The stretch of the source around each chain is fetched and aligned with the document, word by word.
+5. First occurrences can mislead, since other texts may hold each piece of a passage but not the whole.
+   Stretches of ``min_words`` that remain although all their seeds are shared are therefore looked up
+   whole, at every occurrence of their leading seed, and those found become further chains.
 
-An exact repeat of ``min_words`` is always found, unless every one of its seeds first occurs elsewhere.
+So every word of every exact repeat of ``min_words`` is cut.
 """
 
 import re
@@ -16,22 +19,28 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import zip_longest
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from karyoflow.llm.arrays import list_array, mix, owners, run_starts, struct_array
+from karyoflow.llm.arrays import list_array, mix, offsets_of, owners, run_starts, struct_array
 from karyoflow.llm.chaining import Match, align, collinear_chains, diagonal_runs
 from karyoflow.llm.rows import WHITE_SPACE, shuffle_partitions
-from karyoflow.llm.texts import TextChunk, clean_text, ngram_hashes, text_function
+from karyoflow.llm.texts import TextChunk, chunk_slices, clean_text, ngram_hashes, text_function
 from karyoflow.operators.sizing import Lookup
 from karyoflow.operators.tasks import map_rows
 from karyoflow.storage.scratch import materialize, scratch_path, scratch_scope
 
 PASSAGES = "array<struct<start: long, end: long, n_words: long, source_id: long, source_word: long, identity: double>>"
-_CHAIN = "id long, source_id long, first int, last int, source_first int, source_last int, matches array<array<int>>"
+_CHAIN = (
+    "id long, source_id long, first int, last int, source_first int, source_last int,"
+    " matches array<array<int>>, island array<int>"
+)
+_RESULT = f"id long, n_passages long, removed_words long, passages {PASSAGES}, text string"
+_DOUBTS = "array<struct<at: int, seed: long, stretch: long>>"
 # A much-copied source is sent to one task for every so many chains that point to it.
 _CHAINS_PER_FETCH = 256
 _WORD = re.compile(f"[^{WHITE_SPACE}]+")
@@ -49,6 +58,10 @@ class PassageSearch:
     window: int = 15
     gap_cost: float = 0.1
 
+    def __post_init__(self):
+        if min(self.window, self.seed_words) < 1 or self.window + self.seed_words - 1 > self.min_words:
+            raise ValueError("window and seed_words must be positive, and a window of seeds must fit in min_words")
+
     @property
     def least_seeded(self) -> int:
         """The shortest stretch from the first seed of an exact repeat to the end of its last."""
@@ -68,27 +81,46 @@ def remove_repeated_passages(
     ids do not cut each other, and neither does a text cut its own repeats. Texts of any length are
     searched whole; an empty table gives no rows.
     """
-    spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("id"), clean_text(text_col).alias("text"))
-    path = scratch_path(spark, "chains")
-    with scratch_scope(spark):
-        map_rows(_shared_seeds(texts, search), partial(_chains, search=search), _CHAIN, 1024).write.parquet(path)
-    chains = spark.read.schema(_CHAIN).parquet(path)
-
-    suspects = Lookup(chains.select("id").distinct())
-    evidence = _fetch_sources(chains, texts).groupBy("id").agg(F.collect_list(F.struct("*")).alias("chains"))
-    schema = f"id long, n_passages long, removed_words long, passages {PASSAGES}, text string"
-    suspect_texts = texts.join(suspects.side, "id", "left_semi")
-    cut = map_rows(suspect_texts.join(evidence, "id"), partial(_cut, search=search), schema)
+    changed = _changed_texts(texts, search)
     none = F.lit(0).cast("long")
-    whole = texts.join(suspects.side, "id", "left_anti").select("id", none, none, F.array().cast(PASSAGES), "text")
-    return cut.union(whole).toDF(id_col, "n_passages", "removed_words", "passages", text_col)
+    whole = texts.join(Lookup(changed.select("id").distinct()).side, "id", "left_anti")
+    whole = whole.select("id", none, none, F.array().cast(PASSAGES), "text")
+    return changed.union(whole).toDF(id_col, "n_passages", "removed_words", "passages", text_col)
 
 
-def _minimizers(texts: pa.Array, search: PassageSearch) -> pa.ListArray:
+def _changed_texts(texts: DataFrame, search: PassageSearch) -> DataFrame:
+    """The stored results of the documents that have chains. The seeds, which are many more, are freed."""
+    spark = texts.sparkSession
+    seeds_of = text_function(partial(_minimizers, search=search), "array<struct<seed:long, at:int, is_first:boolean>>")
+    path = scratch_path(spark, "cut")
+    with scratch_scope(spark):
+        seeds = texts.where(F.col("id").isNotNull()).select("id", F.inline_outer(seeds_of("text")))
+        seeds = materialize(seeds).where(F.col("seed").isNotNull())
+        shared = _earlier_matches(seeds, seeds.where("is_first"), "seed")
+        chains = materialize(map_rows(shared, partial(_chains, search=search), _CHAIN, 1024))
+        cut = materialize(_cut_along(chains, texts, search))
+
+        doubts = cut.select("id", F.inline("doubts"))
+        repeats = _earlier_matches(doubts, _stretches_like(doubts, seeds, texts, search), "stretch")
+        missed = materialize(map_rows(repeats, partial(_exact_chains, search=search), _CHAIN, 1024))
+        if not missed.isEmpty():
+            again = Lookup(missed.select("id").distinct())
+            recut = _cut_along(chains.join(again.side, "id", "left_semi").union(missed), texts, search)
+            cut = cut.join(again.side, "id", "left_anti").union(recut)
+        cut.drop("doubts").write.parquet(path)
+    return spark.read.schema(_RESULT).parquet(path)
+
+
+def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     chunk = TextChunk(texts, lower_case=True)
     words = chunk.words()
-    hashes, offsets = ngram_hashes(chunk.hashes(words.starts, words.ends), words.offsets, search.seed_words)
+    return chunk.hashes(words.starts, words.ends), words.offsets
+
+
+def _minimizers(texts: pa.Array, search: PassageSearch) -> pa.ListArray:
+    words, word_offsets = _word_hashes(texts)
+    hashes, offsets = ngram_hashes(words, word_offsets, search.seed_words)
 
     # Texts are set apart by zeros, so windows that reach past an end of a text choose none of its k-mers.
     texts_of, padding = owners(offsets), search.window - 1
@@ -97,15 +129,12 @@ def _minimizers(texts: pa.Array, search: PassageSearch) -> pa.ListArray:
     spaced[places + padding] = hashes
     chosen = _sliding(np.maximum, _sliding(np.minimum, spaced, search.window), search.window)[places] == hashes
 
-    at = np.flatnonzero(chosen & (np.diff(words.offsets) >= search.min_words * search.min_identity)[texts_of])
+    at = np.flatnonzero(chosen & (np.diff(word_offsets) >= search.min_words * search.min_identity)[texts_of])
     seeds, text, positions = hashes[at].view(np.int64), texts_of[at], at - offsets[texts_of[at]]
 
-    # Where a text repeats a few words over and over, one seed does too. It is needed only once per window,
-    # and is changed if the repeat is as long as a passage, lest a shorter one be taken for the first copy.
+    # Where a text repeats a few words over and over, one seed does too. Its ends and one per k-mer length will do.
     opens = run_starts(seeds) | run_starts(text)
-    repeats = np.append(np.flatnonzero(opens), len(at))
-    seeds += (at[repeats[1:] - 1] - at[repeats[:-1]] + search.seed_words >= search.min_words)[owners(repeats)]
-    needed = opens | run_starts(positions // search.window)
+    needed = opens | np.roll(opens, -1) | run_starts(positions // search.seed_words)
     at, seeds, text, positions = at[needed], seeds[needed], text[needed], positions[needed]
 
     is_first = np.zeros(len(at), bool)
@@ -122,17 +151,17 @@ def _sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _shared_seeds(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """For each document, its seeds that an earlier one has: the position, that source and the position there."""
-    seeds_of = text_function(partial(_minimizers, search=search), "array<struct<seed:long, at:int, is_first:boolean>>")
-    seeds = texts.where(F.col("id").isNotNull()).select("id", F.inline_outer(seeds_of("text")))
-    seeds = materialize(seeds).where(F.col("seed").isNotNull())
+def _earlier_matches(places: DataFrame, occurrences: DataFrame, key: str) -> DataFrame:
+    """For each document, its places whose ``key`` an earlier one has: the position, that source and the position there.
+
+    The ``occurrences`` must include, for each of the places, one of the same document and key.
+    """
     origin = F.min("id").alias("source_id"), F.min_by("at", "id").alias("source_at")
-    firsts = seeds.where("is_first").groupBy("seed").agg(*origin, F.count("*").alias("n"))
-    # Spark splits the hot keys of a join only if neither side comes straight from an aggregate.
-    matches = seeds.join(materialize(firsts.where("n > 1")), "seed").where("id != source_id")
+    firsts = occurrences.groupBy(key).agg(*origin, F.count("*").alias("n")).where("n > 1")
+    matches = Lookup(firsts).join(places, [key], spread_by=["id"], count_col="n").where("id != source_id")
     matches = matches.select("id", F.array("at", "source_id", "source_at").alias("seed"))
-    return matches.repartition(shuffle_partitions(texts), "id").groupBy("id").agg(F.collect_list("seed").alias("seeds"))
+    by_document = matches.repartition(shuffle_partitions(places), "id").groupBy("id")
+    return by_document.agg(F.collect_list("seed").alias("seeds"))
 
 
 def _chains(document: dict, search: PassageSearch) -> Iterator[dict]:
@@ -167,7 +196,7 @@ def _chains(document: dict, search: PassageSearch) -> Iterator[dict]:
     taken = [0, island_ends[-1]]
     for *_, source_id, chain in ranked:
         head, tail = chain[0], chain[-1]
-        first, last = islands(head.start, tail.end)
+        first, last = island = islands(head.start, tail.end)
         before = head.start - max(first, taken[bisect_right(taken, head.start) - 1]) + search.min_words
         after = min(last, taken[bisect_left(taken, tail.end)]) - tail.end + search.min_words
         for match in chain:
@@ -182,9 +211,76 @@ def _chains(document: dict, search: PassageSearch) -> Iterator[dict]:
             "source_first": source_first,
             "source_last": tail.source_end + after,
             "matches": [[a - first, b - first, c - source_first, d - source_first] for a, b, c, d, _ in chain],
+            "island": island,
         }
 
 
+def _doubts(text: str, removed: np.ndarray, islands: set[tuple[int, int]], search: PassageSearch) -> list[tuple]:
+    """The stretches of ``min_words`` on islands of shared seeds that are not cut: position, leading seed and hash."""
+    length, margin = search.min_words, search.window - 1
+    n_left = offsets_of(~removed)
+    seeded = np.zeros(len(n_left[length:]), bool)
+    for start, end in islands:
+        seeded[max(start - margin, 0) : max(end + margin - length + 1, 0)] = True
+    at = np.flatnonzero(seeded & (n_left[length:] > n_left[:-length]))
+    if not len(at):
+        return []
+    words = _word_hashes(pa.array([text]))
+    leading = _sliding(np.minimum, ngram_hashes(*words, search.seed_words)[0], search.window)[at]
+    stretches = ngram_hashes(*words, length)[0][at]
+    return list(zip(at.tolist(), leading.view(np.int64).tolist(), stretches.view(np.int64).tolist(), strict=True))
+
+
+def _stretches_like(doubts: DataFrame, seeds: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
+    """Each ``stretch`` of ``min_words`` that has the leading seed of a doubt, once per document that holds it."""
+    shifts = np.arange(1 - search.window, search.seed_words)
+
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in (batch[rows] for batch in batches for rows in chunk_slices(batch["text"])):
+            words, word_offsets = _word_hashes(chunk["text"])
+            hashes, offsets = ngram_hashes(words, word_offsets, search.min_words)
+            rows = np.repeat(np.arange(len(chunk)), chunk["places"].value_lengths().to_numpy() * len(shifts))
+            at = np.add.outer(chunk["places"].flatten().to_numpy(), shifts).ravel()
+            inside = (at >= 0) & (at + search.min_words <= np.diff(word_offsets)[rows])
+            found = np.unique((offsets[rows] + at)[inside])
+            found = found[np.unique(hashes[found] + mix(owners(offsets)[found]), return_index=True)[1]]
+            rows = owners(offsets)[found]
+            columns = [chunk["id"].take(rows), (found - offsets[rows]).astype(np.int32), hashes[found].view(np.int64)]
+            yield pa.record_batch(columns, ["id", "at", "stretch"])
+
+    places = Lookup(doubts.select("seed").distinct()).join(seeds, ["seed"], spread_by=["id"])
+    places = Lookup(places.groupBy("id").agg(F.collect_list("at").alias("places")))
+    return texts.join(places.side, "id").mapInArrow(stretches, "id long, at int, stretch long")
+
+
+def _exact_chains(document: dict, search: PassageSearch) -> Iterator[dict]:
+    """A few chains that cover all the stretches of one document which an earlier one has, word for word."""
+    repeats, reach, by_source = sorted(document["seeds"]), 0, defaultdict(list)
+    for (at, source_id, source_at), following in zip_longest(repeats, repeats[1:]):
+        if following is None or following[0] > reach:
+            by_source[source_id].append((at, source_at))
+            reach = at + search.min_words
+    for source_id, starts in by_source.items():
+        for run in diagonal_runs(starts, search.min_words, search.min_words):
+            yield {
+                "id": document["id"],
+                "source_id": source_id,
+                "first": run.start,
+                "last": run.end,
+                "source_first": run.source_start,
+                "source_last": run.source_end,
+                "matches": [[0, run.end - run.start] * 2],
+                "island": [run.start, run.end],
+            }
+
+
+def _cut_along(chains: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
+    """The result of each document that has chains, and the ``doubts`` that they leave."""
+    evidence = _fetch_sources(chains, texts).groupBy("id").agg(F.collect_list(F.struct("*")).alias("chains"))
+    suspects = texts.join(Lookup(chains.select("id").distinct()).side, "id", "left_semi")
+    return map_rows(suspects.join(evidence, "id"), partial(_cut, search=search), f"{_RESULT}, doubts {_DOUBTS}")
+
+
 def _fetch_sources(chains: DataFrame, texts: DataFrame) -> DataFrame:
     """Add to each chain the ``source_words`` of its stretch."""
 
@@ -236,4 +332,5 @@ def _cut(document: dict, search: PassageSearch) -> Iterator[dict]:
         "removed_words": int(removed.sum()),
         "passages": [(starts[start], spans[end - 1][1], end - start, *origin) for start, end, origin in sorted(found)],
         "text": "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2], strict=True)),
+        "doubts": _doubts(text, removed, {tuple(chain["island"]) for chain in document["chains"]}, search),
     }

@@ -1,3 +1,6 @@
+import random
+import re
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -70,6 +73,32 @@ def test_periodic_whole_and_much_copied_repeats(results):
     assert all(results[n].text == f"a{n} z{n}" for n in range(100, 700))
 
 
+def test_a_repeat_is_cut_though_all_its_seeds_first_occur_elsewhere(spark):
+    scraps = [(at, around(at, PASSAGE[at : at + 20])) for at in range(31)]
+    rows = [*scraps, (40, around(40, PASSAGE)), (41, around(41, PASSAGE)), (41, around(42, OTHER))]
+    cut = remove_repeated_passages(table(spark, rows)).where("removed_words > 0").collect()
+    assert [(row.doc_id, row.passages[0].source_id, row.text) for row in cut] == [(41, 40, around(41))]
+
+
+def test_every_word_of_every_exact_repeat_is_cut(spark):
+    chance = random.Random(0)
+    stock = [OTHER, prose("more", 120), ["echo"] * 120, *((prose(period, period) * 60)[:120] for period in (2, 7, 14))]
+
+    def scrap():
+        at = chance.randrange(60)
+        return chance.choice(stock)[at : at + chance.randint(5, 75)] + prose(chance.random(), chance.choice([0, 1, 30]))
+
+    rows = [(n, " ".join(word for _ in range(chance.randint(1, 5)) for word in scrap())) for n in range(150)]
+    found = {row.doc_id: row.passages for row in remove_repeated_passages(table(spark, rows)).collect()}
+    seen = set()
+    for doc_id, text in rows:
+        words, starts = words_of(text), [word.start() for word in re.finditer("[^ ]+", text)]
+        stretches = [tuple(words[at : at + 50]) for at in range(len(words) - 49)]
+        repeated = {start for at, stretch in enumerate(stretches) if stretch in seen for start in starts[at : at + 50]}
+        assert repeated <= {place for passage in found[doc_id] for place in range(passage.start, passage.end)}
+        seen.update(stretches)
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(table(spark, [])).collect() == []
 
