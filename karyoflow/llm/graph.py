@@ -2,7 +2,7 @@
 
 Each pass merges every node into the neighbor with the least random priority, which shrinks the graph
 by a constant factor (Lacki, Mirrokni and Wlodarczyk, "Connected Components at Scale via Local
-Contractions", 2018). It takes only aggregates and equi-joins, so a node may have any number of links.
+Contractions", 2018). It takes only aggregates and salted joins, so a node may have any number of links.
 Once a counted, bounded number of links is left, union-find finishes the job.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from karyoflow.llm.arrays import unite
+from karyoflow.operators.sizing import Lookup
 from karyoflow.storage.scratch import materialize, materialize_measured
 
 LINKS_PER_TASK = 250_000
@@ -21,22 +22,24 @@ LINKS_PER_TASK = 250_000
 
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """For links between integers ``node`` and ``other``: each ``node`` and the least that it reaches, ``root``."""
-    merges: list[DataFrame] = []
+    merges: list[Lookup] = []
     while True:
         ends = links.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
         links, seen = materialize_measured(ends.where("node != other").distinct(), n_links=F.count("*"))
         if seen["n_links"] <= links_per_task:
             break
-        merges.append(materialize(_choose_hosts(links, len(merges))))
-        links = _follow(_follow(links, "node", merges[-1]), "other", merges[-1])
+        merges.append(Lookup(_choose_hosts(links, len(merges))))
+        links = _follow(materialize(_follow(links, "node", merges[-1])), "other", merges[-1])
 
-    roots = materialize(links.coalesce(1).mapInArrow(_union_find, "node long, root long"))
+    roots = links.coalesce(1).mapInArrow(_union_find, "node long, root long")
+    for merge in reversed(merges):
+        roots = _follow(merge.rows, "root", Lookup(roots))
+    roots = materialize(roots)
     if not merges:
         return roots
-    for merge in reversed(merges):
-        roots = materialize(_follow(merge, "root", roots))
-    least = roots.groupBy("root").agg(F.min("node").alias("least"))
-    return materialize(roots.join(least, "root").select("node", F.col("least").alias("root")))
+    least = Lookup(roots.groupBy("root").agg(F.min("node").alias("least"), F.count("*").alias("size")))
+    named = least.join(roots, ["root"], spread_by=["node"], count_col="size")
+    return materialize(named.select("node", F.col("least").alias("root")))
 
 
 def _choose_hosts(links: DataFrame, seed: int) -> DataFrame:
@@ -48,10 +51,11 @@ def _choose_hosts(links: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy(F.col("end").alias("node")).agg(best.alias("root"))
 
 
-def _follow(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their roots, where they have one."""
-    lookup = roots.select(F.col("node").alias(column), F.col("root").alias("found"))
-    return rows.join(lookup, column, "left").withColumn(column, F.coalesce("found", column)).drop("found")
+def _follow(pairs: DataFrame, column: str, roots: Lookup) -> DataFrame:
+    """Replace the nodes in one of two columns by their roots, where they have one."""
+    (fixed,) = pairs.drop(column).columns
+    found = roots.join(pairs.select(column, fixed).toDF("node", "fixed"), ["node"], "left", spread_by=["fixed"])
+    return found.select(F.coalesce("root", "node").alias(column), F.col("fixed").alias(fixed)).select(*pairs.columns)
 
 
 def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -33,6 +33,8 @@ from karyoflow.storage.scratch import materialize, materialize_measured
 
 # The most cells of a document-by-shingle matrix that a task holds at once.
 _MATRIX_CELLS = 2**22
+# A document takes one more of a block's places for every so many bytes, which bounds the text in a block.
+_BYTES_PER_PLACE = 64 * 1024
 _STRAY, _HUB, _N_KINDS = 1, 2, 4
 
 
@@ -48,6 +50,7 @@ class ChosenPaths:
     # Node sizes are counted at these depths; the last is the depth of the trees.
     depths: tuple[int, ...] = (4, 7)
     leaf_size: int = 32
+    # The places in a block of documents that are compared together. Long documents take several.
     block_size: int = 256
     seed: int = 0
 
@@ -90,19 +93,21 @@ def find_near_duplicates(
     sketch = text_function(
         lambda texts: _sketch(texts, settings), "n_shingles long, sum long, mixed_sum long, tokens array<int>"
     )
-    sketches = docs.select(row_key(id_col, text_col).alias("row_key"), sketch(text_col).alias("sketch"))
-    sketches = materialize(sketches.select("row_key", F.col("row_key.id").cast("long").alias("node"), "sketch.*"))
+    places = F.least(F.ceil(F.octet_length(text_col) / _BYTES_PER_PLACE), F.lit(settings.block_size)).alias("places")
+    node = F.col(id_col).cast("long").alias("node")
+    sketches = docs.select(row_key(id_col, text_col).alias("row_key"), node, places, sketch(text_col).alias("sketch"))
+    sketches = materialize(sketches.select("row_key", "node", "places", "sketch.*"))
 
     same_set = ["n_shingles", "sum", "mixed_sum"]
     comparable = sketches.where(F.col("node").isNotNull() & (F.col("n_shingles") > 0))
     firsts = comparable.groupBy(*same_set).agg(F.min("node").alias("other"), F.count("*").alias("n_equal"))
-    twins = comparable.join(Lookup(firsts.where("n_equal > 1")).side, same_set).where("node != other")
-    twins = Lookup(twins.select("node", "sum", "other"))
+    twins = Lookup(firsts.where("n_equal > 1")).join(comparable, same_set, spread_by=["node"], count_col="n_equal")
+    twins = Lookup(twins.where("node != other").select("node", "sum", "other"))
     distinct = comparable.join(twins.side, ["node", "sum"], "left_anti")
 
     members, n_largest = _families(_leaves(distinct, settings))
     needed = Lookup(members.select("node").distinct())
-    texts = docs.select(F.col(id_col).cast("long").alias("node"), clean_text(text_col).alias("text"))
+    texts = docs.select(node, clean_text(text_col).alias("text"))
     texts = materialize(texts.join(needed.side, "node", "left_semi"))
 
     links = _compare(_first_blocks(members, settings), texts, settings)
@@ -167,7 +172,8 @@ def _leaves(sketches: DataFrame, settings: ChosenPaths) -> DataFrame:
     shuffle, and only the hashes of the tree nodes at the counted depths travel.
     """
     trees = F.explode(F.sequence(F.lit(1), F.lit(settings.n_trees))).alias("tree")
-    paths = sketches.select("node", "tokens", trees).withColumn("at", F.xxhash64(F.lit(settings.seed), "tree"))
+    paths = sketches.select("node", "places", "tokens", trees)
+    paths = paths.withColumn("at", F.xxhash64(F.lit(settings.seed), "tree"))
     for depth in range(1, settings.depths[-1] + 1):
         chosen = F.get("tokens", F.pmod("at", F.lit(settings.n_tokens)).cast("int"))
         paths = paths.withColumn("at", F.xxhash64("at", chosen))
@@ -180,24 +186,25 @@ def _branch(paths: DataFrame, levels: list[str], leaf_size: int) -> DataFrame:
     level, *deeper = levels
     sizes = paths.groupBy(level).agg(F.count("*").alias("size"), F.min("node").alias("family"))
     crowded = Lookup(sizes.where("size > 1"), largest=F.max("size"))
-    placed = paths.join(crowded.side, level).select("family", "node", "size", *deeper)
+    placed = crowded.join(paths, [level], spread_by=["node"], count_col="size")
+    member = ["family", "node", "places"]
     if not deeper or (crowded.measures["largest"] or 0) <= leaf_size:
-        return placed.select("family", "node")
-    placed = materialize(placed)
+        return placed.select(*member)
+    placed = materialize(placed.select(*member, "size", *deeper))
     is_leaf = F.col("size") <= leaf_size
-    below = _branch(placed.where(~is_leaf).select("node", *deeper), deeper, leaf_size)
-    return placed.where(is_leaf).select("family", "node").union(below)
+    below = _branch(placed.where(~is_leaf).select("node", "places", *deeper), deeper, leaf_size)
+    return placed.where(is_leaf).select(*member).union(below)
 
 
 def _families(leaves: DataFrame) -> tuple[DataFrame, int]:
-    """The distinct members of each family with its ``size``, and the size of the largest."""
-    members = materialize(leaves.distinct())
-    sizes = Lookup(members.groupBy("family").agg(F.count("*").alias("size")), largest=F.max("size"))
-    return members.join(sizes.side, "family"), sizes.measures["largest"] or 0
+    """The distinct members of each family with its ``size`` in places, and the size of the largest."""
+    members = materialize(leaves.groupBy("family", "node").agg(F.max("places").alias("places")))
+    sizes = Lookup(members.groupBy("family").agg(F.sum("places").alias("size")), largest=F.max("size"))
+    return sizes.join(members, ["family"], spread_by=["node"], count_col="size"), sizes.measures["largest"] or 0
 
 
-def _n_blocks(n_members: Column, settings: ChosenPaths) -> Column:
-    return F.ceil(n_members / settings.block_size)
+def _n_blocks(n_places: Column, settings: ChosenPaths) -> Column:
+    return F.ceil(n_places / settings.block_size)
 
 
 def _first_blocks(members: DataFrame, settings: ChosenPaths) -> DataFrame:
@@ -215,20 +222,22 @@ def _remaining_blocks(members: DataFrame, roots: DataFrame, texts: DataFrame, se
     are merged first, so that a crowd which several trees found is worked through once.
     """
     cut = members.where(F.col("size") > settings.block_size).join(roots, "node", "left")
-    cut = materialize(cut.select("family", "node", F.coalesce("root", "node").alias("root")))
+    cut = materialize(cut.select("family", "node", "places", F.coalesce("root", "node").alias("root")))
     classes = cut.groupBy("family", "root").count()
     largest = classes.groupBy("family").agg(F.min_by("root", F.struct(-F.col("count"), "root")).alias("largest"))
-    is_stray = F.col("root") != F.col("largest")
-    crowds = cut.join(Lookup(largest).side, "family")
-    crowds = materialize(crowds.select(F.col("largest").alias("family"), "node", is_stray.alias("stray")).distinct())
+    is_stray = (F.col("root") != F.col("largest")).alias("stray")
+    crowds = Lookup(largest).join(cut, ["family"], spread_by=["node"])
+    crowds = materialize(crowds.select(F.col("largest").alias("family"), "node", "places", is_stray).distinct())
 
     kind, other_kind = F.col("kind"), F.col("other_kind")
     crowds = crowds.join(_linkable(texts.join(crowds, "node", "left_semi"), settings), "node")
     bits = F.col("stray").cast("int") * _STRAY + F.col("hub").cast("int") * _HUB
     crowds = materialize(crowds.withColumn("kind", bits))
-    n_blocks = F.array(*(_n_blocks(F.count_if(kind == each), settings) for each in range(_N_KINDS)))
+    n_places = (F.sum(F.when(kind == each, F.col("places")).otherwise(0)) for each in range(_N_KINDS))
+    n_blocks = F.array(*(_n_blocks(n, settings) for n in n_places)).alias("n_blocks")
     meetings = (
-        crowds.join(Lookup(crowds.groupBy("family").agg(n_blocks.alias("n_blocks"))).side, "family")
+        Lookup(crowds.groupBy("family").agg(n_blocks))
+        .join(crowds, ["family"], spread_by=["node"])
         .select("*", F.posexplode("n_blocks").alias("other_kind", "n_other"))
         .where((kind.bitwiseOR(other_kind) == _STRAY | _HUB) & (F.col("n_other") > 0))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_other") - 1)))

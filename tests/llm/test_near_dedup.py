@@ -6,7 +6,7 @@ import pytest
 from karyoflow.llm import near_dedup
 from karyoflow.llm.graph import connected_components
 from karyoflow.llm.near_dedup import ChosenPaths, drop_near_duplicates, find_near_duplicates
-from karyoflow.operators.sizing import local_table
+from karyoflow.operators.sizing import BROADCAST_SETTING, local_table
 from tests.llm.support import bag, least_reachable, prose, table, text_of
 
 
@@ -70,6 +70,28 @@ def test_fillings_of_a_template_are_compared_with_it_but_not_with_each_other(spa
     assert bag(found) == bag(brute_force(rows, settings)) and n_rows[1] < n_rows[0]
 
 
+def test_long_near_copies_are_compared_a_few_at_a_time(spark, monkeypatch):
+    long_text, largest, compare = text_of("long", 45_000), [], near_dedup._compare
+
+    def measured(blocks, *more):
+        largest.append(blocks.groupBy("family", "block").count().agg({"count": "max"}).first()[0])
+        return compare(blocks, *more)
+
+    monkeypatch.setattr(near_dedup, "_compare", measured)
+    rows = [(n, f"{long_text} end{n}") for n in range(30)]
+    found = find_near_duplicates(table(spark, rows), ChosenPaths(block_size=32)).collect()
+    assert [row.component_id for row in found] == [0] * 30 and max(largest) < 15
+
+
+def test_a_crowd_is_classed_alike_when_nothing_can_be_broadcast(spark, configure):
+    configure({BROADCAST_SETTING: "0"})
+    chance, words = random.Random(4), prose("crowd", 150)
+    texts = [edited(words, chance.choice([0, 1, 2, 3]), chance) for _ in range(90)]
+    rows, settings = list(enumerate(texts)), ChosenPaths(block_size=16)
+    found = find_near_duplicates(table(spark, rows), settings).drop("row_key").collect()
+    assert bag(found) == bag(brute_force(rows, settings))
+
+
 def test_dropping_with_null_and_repeated_ids(spark):
     text = text_of(1, 200)
     docs = table(spark, [(1, text), (1, text), (2, text + " more"), (None, text), (3, None), (4, None)])
@@ -88,7 +110,9 @@ def test_more_recall_takes_more_trees():
         ChosenPaths(recall=1)
 
 
-def test_contraction_finds_the_components_of_chains_and_stars(spark):
+@pytest.mark.parametrize("broadcast_bytes", ["0", "1000000"])
+def test_contraction_finds_the_components_of_chains_and_stars(spark, configure, broadcast_bytes):
+    configure({BROADCAST_SETTING: broadcast_bytes})
     order = random.Random(3).sample(range(200), 200)
     links = [*zip(order, order[1:], strict=False), *((999, n) for n in range(500, 600)), (-1, 700), (700, -1)]
     found = connected_components(local_table(spark, links, "node long, other long"), links_per_task=60)
