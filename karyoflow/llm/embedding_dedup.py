@@ -21,6 +21,7 @@ from karyoflow.llm.arrays import matrix_of, offsets_of, owners, unite
 from karyoflow.llm.cover_tree import SLACK, CoverTree, chord, close_pairs
 from karyoflow.llm.graph import connected_components
 from karyoflow.llm.rows import shuffle_partitions
+from karyoflow.operators.salting import salted_join
 from karyoflow.operators.sizing import collect_bounded, local_table
 from karyoflow.storage.scratch import materialize, materialize_measured
 
@@ -67,12 +68,14 @@ def find_similar_vectors(
     distinct, meetings = _meetings(vectors, min_cosine, shard_vectors)
     links = materialize(meetings.applyInArrow(count_links, "node long, tag long, other long, n_links long"))
     totals = links.groupBy("node", "tag").agg(F.sum("n_links").alias("n_links"))
-    members = materialize(vectors.join(distinct, "vector").drop("vector"))
+    copies = distinct.select("vector", F.col("weight").alias("count"))
+    counted = distinct.join(totals, ["node", "tag"], "left")
+    members = materialize(salted_join(vectors, counted, copies, spread_by=["id"]).drop("vector"))
     twins = members.select("node", F.col("id").alias("other"))
     roots = connected_components(links.select("node", "other").union(twins))
 
     n_links = F.coalesce("n_links", F.lit(0)) + F.col("weight") - 1
-    linked = members.join(totals, ["node", "tag"], "left").select(F.col("id").alias("node"), n_links.alias("n_links"))
+    linked = members.select(F.col("id").alias("node"), n_links.alias("n_links"))
     unusable = vectors.where(F.col("vector").isNull()).select("id", F.lit(0))
     component = F.coalesce("root", "node")
     return (
