@@ -61,7 +61,8 @@ def plan_mix(
     targets = Lookup(_share_out(sources.withColumn("weight", _weight(weights)), budget, max_repeats))
 
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    rows = sizes.join(targets.side, "source").withColumn("expected", F.round(rate * UNIT).cast(_LENGTH))
+    rows = targets.join(sizes, ["source"], spread_by=["row_key"])
+    rows = rows.withColumn("expected", F.round(rate * UNIT).cast(_LENGTH))
     offset = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(UNIT))
     past_integer = F.pmod(F.col("start") + offset, F.lit(UNIT))
     return _lay_out(rows, seed).select(
