@@ -30,6 +30,7 @@ from karyoflow.llm.arrays import list_array, mix, offsets_of, owners, run_starts
 from karyoflow.llm.chaining import Match, align, collinear_chains, diagonal_runs
 from karyoflow.llm.rows import WHITE_SPACE, shuffle_partitions
 from karyoflow.llm.texts import TextChunk, chunk_slices, clean_text, ngram_hashes, text_function
+from karyoflow.operators.salting import salted_join
 from karyoflow.operators.sizing import Lookup
 from karyoflow.operators.tasks import map_rows
 from karyoflow.storage.scratch import materialize, scratch_path, scratch_scope
@@ -157,8 +158,8 @@ def _earlier_matches(places: DataFrame, occurrences: DataFrame, key: str) -> Dat
     The ``occurrences`` must include, for each of the places, one of the same document and key.
     """
     origin = F.min("id").alias("source_id"), F.min_by("at", "id").alias("source_at")
-    firsts = occurrences.groupBy(key).agg(*origin, F.count("*").alias("n")).where("n > 1")
-    matches = Lookup(firsts).join(places, [key], spread_by=["id"], count_col="n").where("id != source_id")
+    firsts = materialize(occurrences.groupBy(key).agg(*origin, F.count("*").alias("count")).where("count > 1"))
+    matches = salted_join(places, firsts, firsts.select(key, "count"), spread_by=["id"]).where("id != source_id")
     matches = matches.select("id", F.array("at", "source_id", "source_at").alias("seed"))
     by_document = matches.repartition(shuffle_partitions(places), "id").groupBy("id")
     return by_document.agg(F.collect_list("seed").alias("seeds"))
@@ -168,15 +169,18 @@ def _chains(document: dict, search: PassageSearch) -> Iterator[dict]:
     """The chains of one document that are worth aligning, each with the stretches that it may grow into.
 
     A passage can run on where its seeds point to other sources, so a chain's room is the whole
-    island of shared seeds around it, up to any better chain, and a margin.
+    island of shared seeds around it, up to any better chain, and a margin. Chains that lie inside
+    a better one's passages are not aligned, and a seed that follows itself starts no chain of its own.
     """
-    island_starts, island_ends, by_source = [], [], defaultdict(list)
+    island_starts, island_ends, by_source, previous = [], [], defaultdict(list), None
     for at, source_id, source_at in sorted(document["seeds"]):
         if not island_ends or at > island_ends[-1] + search.window:
             island_starts.append(at)
             island_ends.append(at)
         island_ends[-1] = at + search.seed_words
-        by_source[source_id].append((at, source_at))
+        if at == island_starts[-1] or (source_id, source_at) != previous:
+            by_source[source_id].append((at, source_at))
+        previous = source_id, source_at
 
     def islands(start: int, end: int) -> tuple[int, int]:
         return island_starts[bisect_right(island_starts, start) - 1], island_ends[bisect_left(island_ends, end)]
@@ -193,8 +197,12 @@ def _chains(document: dict, search: PassageSearch) -> Iterator[dict]:
         for score, chain in collinear_chains(diagonal_runs(seeds, search.seed_words, search.window), search.gap_cost)
         if is_promising(chain[0].start, chain[-1].end)
     )
-    taken = [0, island_ends[-1]]
+    taken, claimed = [0, island_ends[-1]], np.zeros(island_ends[-1], bool)
     for *_, source_id, chain in ranked:
+        if all(claimed[match.start : match.end].all() for match in chain):
+            continue
+        for start, end in _dense_stretches(chain, search):
+            claimed[start:end] = True
         head, tail = chain[0], chain[-1]
         first, last = island = islands(head.start, tail.end)
         before = head.start - max(first, taken[bisect_right(taken, head.start) - 1]) + search.min_words
@@ -215,6 +223,19 @@ def _chains(document: dict, search: PassageSearch) -> Iterator[dict]:
         }
 
 
+def _dense_stretches(chain: list[Match], search: PassageSearch) -> Iterator[tuple[int, int]]:
+    """The stretches of a chain that are as long as a passage, and whose gaps have no room for another."""
+    start = chain[0].start
+    for match, following in zip_longest(chain, chain[1:]):
+        if following:
+            gap, source_gap = following.start - match.end, following.source_start - match.source_end
+            if gap < search.min_words and abs(gap - source_gap) <= search.max_gap:
+                continue
+        if match.end - start >= search.min_words:
+            yield start, match.end
+        start = following and following.start
+
+
 def _doubts(text: str, removed: np.ndarray, islands: set[tuple[int, int]], search: PassageSearch) -> list[tuple]:
     """The stretches of ``min_words`` on islands of shared seeds that are not cut: position, leading seed and hash."""
     length, margin = search.min_words, search.window - 1
