@@ -71,7 +71,7 @@ def pair_depth_runs_within(
     """
     normals = lengths.select(F.col("sample_id").alias("normal_id"), "contig", "contig_length")
     bounds = Lookup(normals.join(F.broadcast(cohort.members), "normal_id").drop("normal_id"))
-    placed = cohort.paired(reads).join(bounds.side, ["sample_id", "contig"])
+    placed = bounds.join(cohort.paired(reads), ["sample_id", "contig"], spread_by=["start_pos"])
     if ranges is None:
         inside = placed.where(F.col("start_pos") < F.col("contig_length"))
         inside = inside.withColumn("end_pos", F.least("end_pos", "contig_length"))

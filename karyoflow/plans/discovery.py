@@ -12,7 +12,6 @@ from karyoflow.operators.cohort import Cohort, of_samples
 from karyoflow.operators.depth import LOCUS
 from karyoflow.operators.range_join import ALLELES, VariantIndex
 from karyoflow.operators.reads import mapped_reads
-from karyoflow.operators.sizing import Lookup
 from karyoflow.operators.tasks import concurrently
 from karyoflow.plans.findings import Report, damaged_file_findings, write_findings
 from karyoflow.plans.preprocess import require_pair, single_pair
@@ -22,7 +21,7 @@ from karyoflow.sources.bam import scan_bam
 from karyoflow.sources.fasta import read_genome
 from karyoflow.sources.text import numbered_lines
 from karyoflow.storage.files import Files, Paths
-from karyoflow.storage.scratch import scratch_scope
+from karyoflow.storage.scratch import materialize, scratch_scope
 
 SITES_OUTPUT = "heterozygous_sites.txt"
 MIN_ALLELE_DEPTH = 10
@@ -93,11 +92,11 @@ def _run(bam_files: DataFrame, cohort: Cohort, genome: Paths, out_dir: str, name
     with scratch_scope(spark):
         scan, chunks = concurrently(
             lambda: scan_bam(bam_files, columns=["flag", "contig", "start_pos", "cigar", "seq"]),
-            lambda: Lookup(read_genome(spark, genome)),
+            lambda: materialize(read_genome(spark, genome)),
         )
         running = cohort.with_samples(scan.sample_ids)
         set_aside, n_set_aside = write_findings([damaged_file_findings(scan.damaged())], out_dir)
-        sites = heterozygous_sites(mapped_reads(scan.alignments()), chunks.side, running)
+        sites = heterozygous_sites(mapped_reads(scan.alignments()), chunks, running)
         texts = (value_text(name) if kind == "double" else F.col(name).cast("string") for name, kind in _FIELDS.items())
         outputs = {tumor_id: names[tumor_id] for tumor_id in running.pairs}
         n_rows = write_text(sites, out_dir, outputs, "tumor_id", [*contig_order(), "pos"], tsv_line(*texts))

@@ -43,7 +43,8 @@ def duplicate_families(alignments: DataFrame) -> DataFrame:
     best = F.min_by("read_name", F.struct(-F.col("score"), "read_name"))
     families = fragments.groupBy(*family).agg(F.count("*").alias("family_size"), best.alias("original_name"))
     original = F.coalesce("original_name", "read_name")
-    return fragments.join(Lookup(families.where("family_size > 1")).side, family, "left").select(
+    copied = Lookup(families.where("family_size > 1"))
+    return copied.join(fragments, family, "left", spread_by=["read_name"], count_col="family_size").select(
         *FRAGMENT,
         "score",
         F.coalesce("family_size", F.lit(1)).alias("family_size"),

@@ -40,7 +40,7 @@ def with_verdicts(alignments: DataFrame, declared: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     named = alignments.withColumn("bare_name", strip_chr("contig"))
-    placed = named.join(lengths.side, ["sample_id", "bare_name"], "left")
+    placed = lengths.join(named, ["sample_id", "bare_name"], "left", spread_by=["start_pos"])
     return placed.select(*alignments.columns, verdict.alias("verdict"))
 
 

@@ -12,6 +12,7 @@ from karyoflow.operators.genome import CHUNK
 from karyoflow.operators.pileups import count_reads, flat_map_pileups, pair_pileups
 from karyoflow.operators.range_join import ALLELES, LocusIndex
 from karyoflow.operators.reads import read_pieces
+from karyoflow.operators.sizing import Lookup
 from karyoflow.storage.scratch import materialize
 
 _STRETCH = 10
@@ -47,7 +48,7 @@ def mismatch_counts(reads: DataFrame, genome: DataFrame) -> DataFrame:
     chunk = byte_per_letter(F.col("bases"), F.lit(CHUNK))
     chunks = genome.select("contig", bin_of("chunk_start", CHUNK).alias("bin"), chunk.alias("chunk"))
     expected = F.substr("chunk", (F.col("piece_start") % CHUNK + 1).cast("int"), F.length("piece_seq"))
-    pieces = read_pieces(reads, CHUNK).join(chunks, ["bin", "contig"])
+    pieces = Lookup(chunks).join(read_pieces(reads, CHUNK), ["bin", "contig"], spread_by=["sample_id", "piece_start"])
     parts = pieces.withColumns({"pos": F.col("piece_start"), "ref": expected, "alt": F.col("piece_seq")})
     for size in (_STRETCH, 1):
         offset = F.col("offset")

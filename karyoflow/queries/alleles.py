@@ -52,7 +52,7 @@ def allelic_imbalance_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 def somatic_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Letters anywhere in the known genome that a tumor shows and its normal lacks."""
     study = Study(spark, data_dir)
-    return somatic.somatic_candidates(study.reads(), study.genome(), study.variants(), study.cohort())
+    return somatic.somatic_candidates(study.reads(), study.genome_chunks(), study.variants(), study.cohort())
 
 
 def select_snp_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

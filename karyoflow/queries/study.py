@@ -74,9 +74,13 @@ class Study:
         """Each pair's logR at the autosomal targets that both its samples cover."""
         return target_points(self.reads(), self.targets(), self.cohort())
 
+    def genome_chunks(self) -> DataFrame:
+        """The known genome in chunks of a fixed width."""
+        return genome_from_records(self.table("fasta_records"))
+
     def genome(self) -> DataFrame:
         """The genome's chunks, ready to be joined."""
-        return Lookup(genome_from_records(self.table("fasta_records"))).side
+        return Lookup(self.genome_chunks()).side
 
     def bam_files(self, folder: str | None = None) -> DataFrame:
         """The delivered BAM files, unpacked to a folder or else to scratch space."""

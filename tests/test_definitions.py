@@ -42,7 +42,17 @@ def test_on_the_stored_study(spark, stored_dir, name):
     check(spark, name, stored_dir)
 
 
-@pytest.mark.parametrize("name", ["tumor_normal_logr", "snp_mask", "somatic_candidates", "alignment_summary"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "tumor_normal_logr",
+        "whole_genome_logr",
+        "snp_mask",
+        "somatic_candidates",
+        "alignment_summary",
+        "validate_alignments",
+    ],
+)
 def test_when_nothing_fits_a_broadcast(spark, configure, odd_dir, name):
     configure({BROADCAST_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     check(spark, name, odd_dir)
