@@ -1,7 +1,9 @@
 """Chaining the seeds that two texts share, and aligning the texts along a chain. Positions count words."""
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from heapq import heappop, heappush
 from typing import NamedTuple
 
 # An extension past an edit must win back this many words, and gives up this far below its best score.
@@ -23,6 +25,11 @@ class Match(NamedTuple):
         """The share of the longer stretch that needs no edit."""
         return 1 - self.edits / max(self.end - self.start, self.source_end - self.source_start)
 
+    def moved(self, by: int, source_by: int) -> "Match":
+        """The same match, with its positions counted from other words."""
+        start, end, source_start, source_end, edits = self
+        return Match(start + by, end + by, source_start + source_by, source_end + source_by, edits)
+
 
 class FenwickMaximum:
     """The greatest value at the first so many places, where values only rise. Both take logarithmic time."""
@@ -125,6 +132,50 @@ def align(words: Sequence, source: Sequence, chain: Sequence[Match], max_gap: in
     yield passage
 
 
+def widen(
+    words: Sequence, source: Sequence, core: Match, max_gap: int, max_edits: int, holds: Callable[[Match], bool]
+) -> Match | None:
+    """The best passage that ``holds`` around an exact match, with up to ``max_edits`` on either side.
+
+    Unlike `align`, this also crosses edits that do not pay, so it finds a passage that is long enough
+    only with its edited ends. The best has the most agreeing words beyond its edits.
+    """
+    lefts = _agreeing_ends(words[: core.start][::-1], source[: core.source_start][::-1], max_gap, max_edits)
+    rights = _agreeing_ends(words[core.end :], source[core.source_end :], max_gap, max_edits)
+    passages = (
+        Match(core.start - a, core.end + b, core.source_start - source_a, core.source_end + source_b, edits + more)
+        for a, source_a, edits in lefts
+        for b, source_b, more in rights
+    )
+    return max(filter(holds, passages), key=lambda found: found.end - found.start - 2 * found.edits, default=None)
+
+
+def _agreeing_ends(words: Sequence, source: Sequence, max_gap: int, max_edits: int) -> list[tuple[int, int, int]]:
+    """The alignments of two beginnings that end where a run of equal words does: words of each, and edits."""
+    places = defaultdict(list)
+    for place, word in enumerate(source):
+        places[word].append(place)
+    ends, queue = {}, [(0, 0, 0)]
+    while queue:
+        edits, at, source_at = heappop(queue)
+        while at < len(words) and source_at < len(source) and words[at] == source[source_at]:
+            at, source_at = at + 1, source_at + 1
+        if (at, source_at) in ends:
+            continue
+        ends[at, source_at] = edits
+        gap = min(max_gap, max_edits - edits)
+        for skipped, word in enumerate(words[at : at + gap + 1]):
+            if equal := places.get(word):
+                for place in equal[bisect_left(equal, source_at) : bisect_right(equal, source_at + gap)]:
+                    heappush(queue, (edits + max(skipped, place - source_at), at + skipped, place))
+    useful, furthest = [], (-1, -1)
+    for (at, source_at), edits in ends.items():
+        if at > furthest[0] or source_at > furthest[1]:
+            useful.append((at, source_at, edits))
+            furthest = max(furthest, (at, source_at))
+    return useful
+
+
 def edit_distance(first: Sequence, second: Sequence) -> int:
     """The fewest insertions, deletions and replacements that make two sequences equal."""
     row = list(range(len(second) + 1))

@@ -1,7 +1,6 @@
 """Passages that repeat across documents, exactly or with edits: seed, chain and align.
 
-1. Of every ``window`` consecutive word k-mers, the one with the least hash is a seed, so texts that
-   share ``window + seed_words - 1`` words share a seed.
+1. Every word k-mer is a seed, and k is so small that no passage can have an edit in all its k-mers.
 2. Each seed is joined with its first occurrence in the corpus, and with no other. A passage in a
    million documents thus makes a million matches, all with the copy that stays.
 3. The matches of a document with each source are chained (see `chaining`).
@@ -18,7 +17,7 @@ from bisect import bisect_left, bisect_right, insort
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import zip_longest
 
 import numpy as np
@@ -27,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from karyoflow.llm.arrays import list_array, mix, offsets_of, owners, run_starts, struct_array
-from karyoflow.llm.chaining import Match, align, collinear_chains, diagonal_runs
+from karyoflow.llm.chaining import Match, align, collinear_chains, diagonal_runs, widen
 from karyoflow.llm.rows import WHITE_SPACE, shuffle_partitions
 from karyoflow.llm.texts import TextChunk, chunk_slices, clean_text, ngram_hashes, text_function
 from karyoflow.operators.salting import salted_join
@@ -55,18 +54,44 @@ class PassageSearch:
     min_identity: float = 0.8
     # A longer stretch without agreement is never part of a passage.
     max_gap: int = 12
-    seed_words: int = 6
-    window: int = 15
     gap_cost: float = 0.1
 
     def __post_init__(self):
-        if min(self.window, self.seed_words) < 1 or self.window + self.seed_words - 1 > self.min_words:
-            raise ValueError("window and seed_words must be positive, and a window of seeds must fit in min_words")
+        if self.min_words < 1 or not 0 < self.min_identity <= 1:
+            raise ValueError("min_words must be positive, and min_identity above 0 and at most 1")
+
+    def holds(self, passage: Match) -> bool:
+        """Whether an aligned stretch is long and similar enough to be cut."""
+        length, source_length = passage.end - passage.start, passage.source_end - passage.source_start
+        return length >= self.min_words and passage.edits <= self.most_edits(max(length, source_length))
+
+    def most_edits(self, length: int) -> int:
+        """The edits that a passage of this length may have."""
+        return int(length * (1 - self.min_identity) + 1e-9)
+
+    @property
+    def reach(self) -> int:
+        """A passage of this length can be halved, and one half is at least as similar as the whole."""
+        return 2 * self.min_words
+
+    def least_shared(self, n: int) -> int:
+        """The fewest word n-grams that a passage shares with its source within `reach`. An edit spoils up to n."""
+        return min(length - n + 1 - n * self.most_edits(length) for length in range(self.min_words, self.reach))
+
+    @cached_property
+    def seed_words(self) -> int:
+        """The longest run of unedited words that every passage has."""
+        return max(n for n in range(1, self.min_words + 1) if self.least_shared(n) > 0)
 
     @property
+    def window(self) -> int:
+        """No unedited run need be longer than a seed, so no k-mer can be left out."""
+        return 1
+
+    @cached_property
     def least_seeded(self) -> int:
-        """The shortest stretch from the first seed of an exact repeat to the end of its last."""
-        return self.min_words - 2 * (self.window - 1)
+        """The shortest stretch from the first seed of a passage to the end of its last."""
+        return self.least_shared(self.seed_words) + self.seed_words - 1
 
 
 def remove_repeated_passages(
@@ -174,7 +199,7 @@ def _chains(document: dict, search: PassageSearch) -> Iterator[dict]:
     """
     island_starts, island_ends, by_source, previous = [], [], defaultdict(list), None
     for at, source_id, source_at in sorted(document["seeds"]):
-        if not island_ends or at > island_ends[-1] + search.window:
+        if not island_ends or at > island_ends[-1] + search.min_words:
             island_starts.append(at)
             island_ends.append(at)
         island_ends[-1] = at + search.seed_words
@@ -322,6 +347,26 @@ def _words(text: str) -> list[bytes]:
     return text.encode().lower().split()
 
 
+def _passages(own: list, source: list, chain: list[Match], gone: np.ndarray, search: PassageSearch) -> Iterator[Match]:
+    """The passages along a chain, and then those around each of its matches that is not ``gone`` by that time."""
+    yield from filter(search.holds, align(own, source, chain, search.max_gap))
+    for match in chain:
+        if not gone[match.start : match.end].all() and (passage := _passage_around(own, source, match, search)):
+            yield passage
+
+
+def _passage_around(own: list, source: list, match: Match, search: PassageSearch) -> Match | None:
+    """The best passage within reach of a match, if the words of the match do agree."""
+    start, end, source_start, source_end, _ = match
+    if own[start:end] != source[source_start:source_end]:
+        return None
+    first, source_first = max(start - search.reach, 0), max(source_start - search.reach, 0)
+    own, source = own[first : end + search.reach], source[source_first : source_end + search.reach]
+    core = match.moved(-first, -source_first)
+    passage = widen(own, source, core, search.max_gap, search.most_edits(search.reach), search.holds)
+    return passage and passage.moved(first, source_first)
+
+
 def _cut(document: dict, search: PassageSearch) -> Iterator[dict]:
     """Align the chains of one document, longest first, and take the passages that hold out of its text."""
     text, words = document["text"], _words(document["text"])
@@ -337,9 +382,8 @@ def _cut(document: dict, search: PassageSearch) -> Iterator[dict]:
         fits = matches[-1].end <= len(own) and matches[-1].source_end <= len(source)
         if not fits or gone.all():
             continue
-        for passage in align(own, source, matches, search.max_gap):
-            holds = passage.end - passage.start >= search.min_words and passage.identity >= search.min_identity
-            if holds and not gone[passage.start : passage.end].all():
+        for passage in _passages(own, source, matches, gone, search):
+            if not gone[passage.start : passage.end].all():
                 gone[passage.start : passage.end] = True
                 origin = chain["source_id"], chain["source_first"] + passage.source_start, passage.identity
                 found.append((room.start + passage.start, room.start + passage.end, origin))

@@ -99,6 +99,46 @@ def test_every_word_of_every_exact_repeat_is_cut(spark):
         seen.update(stretches)
 
 
+def edited(passage, percent, chance):
+    """A made-up copy with words replaced, added or dropped on purpose. It keeps both ends and 50 words."""
+    copy, spare = list(passage), len(passage) - 50
+    for at in sorted(chance.sample(range(1, len(passage) - 1), len(passage) * percent // 100), reverse=True):
+        change = chance.choice([["edit"], ["edit"], ["edit", copy[at]], [] if spare else ["edit"]])
+        copy[at : at + 1], spare = change, spare - (not change)
+    return copy
+
+
+def planted_copies(n_each):
+    """Passages with their made-up copies: edited at random, or at every fifth or eighth word."""
+    chance = random.Random(1)
+    for length in (50, 60, 100):
+        for percent in (5, 10, 15, 20) * n_each:
+            passage = prose(chance.random(), length)
+            yield passage, edited(passage, percent, chance)
+        for step in (5, 8):
+            passage = prose(chance.random(), length)
+            yield passage, ["edit" if at % step == 2 else word for at, word in enumerate(passage)]
+
+
+def assert_only_the_copies_are_cut(spark, rows, copies):
+    cut = {row.doc_id: row for row in remove_repeated_passages(table(spark, rows)).where("n_passages > 0").collect()}
+    assert len(cut) == len(copies)
+    for doc_id, source_id in copies.items():
+        assert cut[doc_id].removed_words >= 50
+        assert cut[doc_id].text.startswith(f"a{doc_id} ") and cut[doc_id].text.endswith(f" z{doc_id}")
+        assert all(found.source_id == source_id and found.identity >= 0.8 for found in cut[doc_id].passages)
+
+
+def test_copies_with_up_to_a_fifth_of_their_words_edited_are_cut(spark):
+    rows, copies = [], {}
+    for n, (passage, copy) in enumerate(planted_copies(25)):
+        too_far = [f"other{n}" if at % 4 == 2 else word for at, word in enumerate(passage)]
+        rows += [(n, around(n, passage)), (n + 1000, f"a{n + 1000} {' '.join(copy)} z{n + 1000}")]
+        rows.append((n + 2000, " ".join(too_far)))
+        copies[n + 1000] = n
+    assert_only_the_copies_are_cut(spark, rows, copies)
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(table(spark, [])).collect() == []
 
