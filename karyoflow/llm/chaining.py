@@ -6,6 +6,8 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from heapq import heappop, heappush
 from typing import NamedTuple
 
+import numpy as np
+
 # An extension past an edit must win back this many words, and gives up this far below its best score.
 EDIT_PENALTY = 4
 GIVE_UP = 16
@@ -53,15 +55,15 @@ class FenwickMaximum:
         return best
 
 
-def diagonal_runs(seeds: Iterable[tuple[int, int]], seed_words: int, max_step: int) -> list[Match]:
-    """Unite the (position, source position) pairs that follow each other closely at the same offset."""
+def diagonal_runs(stretches: Iterable[tuple[int, int, int]], max_gap: int) -> list[Match]:
+    """Unite the (position, source position, length) stretches that follow each other closely at the same offset."""
     runs: list[list[int]] = []
-    for offset, start in sorted((source_start - start, start) for start, source_start in seeds):
-        if runs and runs[-1][0] == offset and start - runs[-1][2] <= max_step:
-            runs[-1][2] = start
+    for offset, start, end in sorted((source_at - at, at, at + length) for at, source_at, length in stretches):
+        if runs and runs[-1][0] == offset and start - runs[-1][2] <= max_gap:
+            runs[-1][2] = max(runs[-1][2], end)
         else:
-            runs.append([offset, start, start])
-    return [Match(first, last + seed_words, first + offset, last + seed_words + offset) for offset, first, last in runs]
+            runs.append([offset, start, end])
+    return [Match(start, end, start + offset, end + offset) for offset, start, end in runs]
 
 
 def collinear_chains(matches: Sequence[Match], gap_cost: float) -> list[tuple[float, list[Match]]]:
@@ -155,7 +157,7 @@ def _agreeing_ends(words: Sequence, source: Sequence, max_gap: int, max_edits: i
     places = defaultdict(list)
     for place, word in enumerate(source):
         places[word].append(place)
-    ends, queue = {}, [(0, 0, 0)]
+    ends, queued, queue = {}, {}, [(0, 0, 0)]
     while queue:
         edits, at, source_at = heappop(queue)
         while at < len(words) and source_at < len(source) and words[at] == source[source_at]:
@@ -167,7 +169,11 @@ def _agreeing_ends(words: Sequence, source: Sequence, max_gap: int, max_edits: i
         for skipped, word in enumerate(words[at : at + gap + 1]):
             if equal := places.get(word):
                 for place in equal[bisect_left(equal, source_at) : bisect_right(equal, source_at + gap)]:
-                    heappush(queue, (edits + max(skipped, place - source_at), at + skipped, place))
+                    cost, start = edits + max(skipped, place - source_at), (at + skipped, place)
+                    is_within_run = skipped and place > source_at and words[at + skipped - 1] == source[place - 1]
+                    if not is_within_run and cost < queued.get(start, max_edits + 1):
+                        queued[start] = cost
+                        heappush(queue, (cost, *start))
     useful, furthest = [], (-1, -1)
     for (at, source_at), edits in ends.items():
         if at > furthest[0] or source_at > furthest[1]:
@@ -176,6 +182,35 @@ def _agreeing_ends(words: Sequence, source: Sequence, max_gap: int, max_edits: i
     return useful
 
 
+def extension_costs(words: np.ndarray, source: np.ndarray, max_edits: int, edit: int, skip: int) -> np.ndarray:
+    """For many pairs of beginnings, a column each: the least cost of aligning so many words, the last one unedited.
+
+    A word that only the source has costs ``skip``, and any other edit costs ``edit``. Costs beyond that of
+    ``max_edits`` are not told apart. The last row is beyond it for all pairs, and stands for all further rows.
+    """
+    (length, n_pairs), too_much = words.shape, edit * max_edits + 1
+    kind = np.min_scalar_type(2 * too_much + edit).type
+    words, source = (np.ascontiguousarray(np.vstack([text[:1], text])) for text in (words, source))
+    # The table is filled by antidiagonals, whose cells do not depend on each other.
+    older, old, new = np.full((3, length + 3, n_pairs), too_much, kind)
+    least = np.full((length + 2, n_pairs), too_much, kind)
+    ceiling = least.copy()
+    least[0] = old[1] = 0
+    for total in range(1, 2 * length + 1):
+        start = max(0, total - length, (total - max_edits + 1) // 2)
+        end = min(total, length, (total + max_edits) // 2) + 1
+        differs = (words[start:end] != source[total - end + 1 : total - start + 1][::-1]).view(np.uint8)
+        np.minimum(least[start:end], older[start:end] + differs * kind(too_much), out=least[start:end])
+        costs = np.minimum(old[start:end] + kind(edit), old[start + 1 : end + 1] + kind(skip))
+        np.minimum(costs, older[start:end] + differs * kind(edit), out=costs)
+        np.minimum(costs, ceiling[start:end], out=new[start + 1 : end + 1])
+        new[start] = new[end + 1] = too_much
+        if min(new[start : end + 1].min(), old[start : end + 1].min()) == too_much:
+            break
+        older, old, new = old, new, older
+    return least[: np.flatnonzero(least.min(axis=1) < too_much)[-1] + 2]
+
+
 def edit_distance(first: Sequence, second: Sequence) -> int:
     """The fewest insertions, deletions and replacements that make two sequences equal."""
     row = list(range(len(second) + 1))

@@ -1,23 +1,22 @@
 """Passages that repeat across documents, exactly or with edits: seed, chain and align.
 
 1. Every word k-mer is a seed, and k is so small that no passage can have an edit in all its k-mers.
-2. Each seed is joined with its first occurrence in the corpus, and with no other. A passage in a
+2. Each seed is first joined with its first occurrence in the corpus (see `seeds`). A passage in a
    million documents thus makes a million matches, all with the copy that stays.
-3. The matches of a document with each source are chained (see `chaining`).
+3. Where a document has many matches with one source, they are chained (see `chaining`).
 4. The stretch of the source around each chain is fetched and aligned with the document, word by word.
 5. First occurrences can mislead, since other texts may hold each piece of a passage but not the whole.
-   Stretches of ``min_words`` that remain although all their seeds are shared are therefore looked up
-   whole, at every occurrence of their leading seed, and those found become further chains.
+   The shared seeds that stay uncut are therefore doubts, and meet all the earlier documents that hold
+   them (see `passages`). Those that hold a passage around them become further chains.
 
-So every word of every exact repeat of ``min_words`` is cut.
+So every word of every exact repeat of ``min_words`` is cut, and no edited repeat stays whole.
 """
 
 import re
 from bisect import bisect_left, bisect_right, insort
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 from itertools import zip_longest
 
 import numpy as np
@@ -25,11 +24,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from karyoflow.llm.arrays import list_array, mix, offsets_of, owners, run_starts, struct_array
-from karyoflow.llm.chaining import Match, align, collinear_chains, diagonal_runs, widen
+from karyoflow.llm.arrays import offsets_of
+from karyoflow.llm.chaining import Match, align, collinear_chains, diagonal_runs
+from karyoflow.llm.passages import Holders, PassageSearch, word_codes
 from karyoflow.llm.rows import WHITE_SPACE, shuffle_partitions
-from karyoflow.llm.texts import TextChunk, chunk_slices, clean_text, ngram_hashes, text_function
-from karyoflow.operators.salting import salted_join
+from karyoflow.llm.seeds import shared_runs, word_hashes
+from karyoflow.llm.texts import chunk_slices, clean_text
 from karyoflow.operators.sizing import Lookup
 from karyoflow.operators.tasks import map_rows
 from karyoflow.storage.scratch import materialize, scratch_path, scratch_scope
@@ -37,63 +37,19 @@ from karyoflow.storage.scratch import materialize, scratch_path, scratch_scope
 PASSAGES = "array<struct<start: long, end: long, n_words: long, source_id: long, source_word: long, identity: double>>"
 _CHAIN = (
     "id long, source_id long, first int, last int, source_first int, source_last int,"
-    " matches array<array<int>>, island array<int>"
+    " matches array<array<int>>, is_late boolean"
 )
 _RESULT = f"id long, n_passages long, removed_words long, passages {PASSAGES}, text string"
-_DOUBTS = "array<struct<at: int, seed: long, stretch: long>>"
+_STRETCH = "source_id long, source_at int, n_blocks int, id long, at int, n_seeds int, is_doubt boolean, stretch binary"
+# Seeds are grouped by the tile of the text in which they first occur. A tile's seeds are bits of one integer.
+_TILE = 62
+# The holders of a tile meet in blocks of about this many, two blocks to a task.
+_HOLDERS_PER_BLOCK = 8192
 # A much-copied source is sent to one task for every so many chains that point to it.
 _CHAINS_PER_FETCH = 256
 _WORD = re.compile(f"[^{WHITE_SPACE}]+")
 
 
-@dataclass(frozen=True)
-class PassageSearch:
-    """What counts as a repeated passage, and how it is looked for. All lengths are in words."""
-
-    min_words: int = 50
-    min_identity: float = 0.8
-    # A longer stretch without agreement is never part of a passage.
-    max_gap: int = 12
-    gap_cost: float = 0.1
-
-    def __post_init__(self):
-        if self.min_words < 1 or not 0 < self.min_identity <= 1:
-            raise ValueError("min_words must be positive, and min_identity above 0 and at most 1")
-
-    def holds(self, passage: Match) -> bool:
-        """Whether an aligned stretch is long and similar enough to be cut."""
-        length, source_length = passage.end - passage.start, passage.source_end - passage.source_start
-        return length >= self.min_words and passage.edits <= self.most_edits(max(length, source_length))
-
-    def most_edits(self, length: int) -> int:
-        """The edits that a passage of this length may have."""
-        return int(length * (1 - self.min_identity) + 1e-9)
-
-    @property
-    def reach(self) -> int:
-        """A passage of this length can be halved, and one half is at least as similar as the whole."""
-        return 2 * self.min_words
-
-    def least_shared(self, n: int) -> int:
-        """The fewest word n-grams that a passage shares with its source within `reach`. An edit spoils up to n."""
-        return min(length - n + 1 - n * self.most_edits(length) for length in range(self.min_words, self.reach))
-
-    @cached_property
-    def seed_words(self) -> int:
-        """The longest run of unedited words that every passage has."""
-        return max(n for n in range(1, self.min_words + 1) if self.least_shared(n) > 0)
-
-    @property
-    def window(self) -> int:
-        """No unedited run need be longer than a seed, so no k-mer can be left out."""
-        return 1
-
-    @cached_property
-    def least_seeded(self) -> int:
-        """The shortest stretch from the first seed of a passage to the end of its last."""
-        return self.least_shared(self.seed_words) + self.seed_words - 1
-
-
 def remove_repeated_passages(
     docs: DataFrame, search: PassageSearch = PassageSearch(), *, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -117,135 +73,81 @@ def remove_repeated_passages(
 
 def _changed_texts(texts: DataFrame, search: PassageSearch) -> DataFrame:
     """The stored results of the documents that have chains. The seeds, which are many more, are freed."""
-    spark = texts.sparkSession
-    seeds_of = text_function(partial(_minimizers, search=search), "array<struct<seed:long, at:int, is_first:boolean>>")
+    spark, texts = texts.sparkSession, texts.where(F.col("id").isNotNull())
     path = scratch_path(spark, "cut")
     with scratch_scope(spark):
-        seeds = texts.where(F.col("id").isNotNull()).select("id", F.inline_outer(seeds_of("text")))
-        seeds = materialize(seeds).where(F.col("seed").isNotNull())
-        shared = _earlier_matches(seeds, seeds.where("is_first"), "seed")
-        chains = materialize(map_rows(shared, partial(_chains, search=search), _CHAIN, 1024))
+        least_words = search.min_words - search.most_edits(search.min_words)
+        runs = materialize(shared_runs(texts, search.seed_words, least_words))
+        chains = materialize(map_rows(_by_id(runs), partial(_chains, search=search), _CHAIN, 1024))
         cut = materialize(_cut_along(chains, texts, search))
 
-        doubts = cut.select("id", F.inline("doubts"))
-        repeats = _earlier_matches(doubts, _stretches_like(doubts, seeds, texts, search), "stretch")
-        missed = materialize(map_rows(repeats, partial(_exact_chains, search=search), _CHAIN, 1024))
+        uncut = _by_id(runs).join(cut.select("id", "removed").hint("merge"), "id", "left")
+        doubts = materialize(map_rows(uncut, partial(_doubts, search=search), "id long, run array<long>", 1024))
+        found = _by_id(_other_sources(doubts, runs, texts, search)).groupBy("id")
+        found = found.agg(F.collect_list("run").alias("runs"))
+        missed = materialize(map_rows(found, partial(_late_chains, search=search), _CHAIN, 1024))
         if not missed.isEmpty():
             again = Lookup(missed.select("id").distinct())
             recut = _cut_along(chains.join(again.side, "id", "left_semi").union(missed), texts, search)
             cut = cut.join(again.side, "id", "left_anti").union(recut)
-        cut.drop("doubts").write.parquet(path)
+        cut.drop("removed").write.parquet(path)
     return spark.read.schema(_RESULT).parquet(path)
 
 
-def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    chunk = TextChunk(texts, lower_case=True)
-    words = chunk.words()
-    return chunk.hashes(words.starts, words.ends), words.offsets
-
-
-def _minimizers(texts: pa.Array, search: PassageSearch) -> pa.ListArray:
-    words, word_offsets = _word_hashes(texts)
-    hashes, offsets = ngram_hashes(words, word_offsets, search.seed_words)
-
-    # Texts are set apart by zeros, so windows that reach past an end of a text choose none of its k-mers.
-    texts_of, padding = owners(offsets), search.window - 1
-    places = np.arange(len(hashes)) + padding * texts_of
-    spaced = np.zeros(len(hashes) + padding * (len(texts) + 1), np.uint64)
-    spaced[places + padding] = hashes
-    chosen = _sliding(np.maximum, _sliding(np.minimum, spaced, search.window), search.window)[places] == hashes
-
-    at = np.flatnonzero(chosen & (np.diff(word_offsets) >= search.min_words * search.min_identity)[texts_of])
-    seeds, text, positions = hashes[at].view(np.int64), texts_of[at], at - offsets[texts_of[at]]
-
-    # Where a text repeats a few words over and over, one seed does too. Its ends and one per k-mer length will do.
-    opens = run_starts(seeds) | run_starts(text)
-    needed = opens | np.roll(opens, -1) | run_starts(positions // search.seed_words)
-    at, seeds, text, positions = at[needed], seeds[needed], text[needed], positions[needed]
-
-    is_first = np.zeros(len(at), bool)
-    is_first[np.unique(mix(seeds) + mix(text), return_index=True)[1]] = True
-    return list_array(np.searchsorted(at, offsets), struct_array(seed=seeds, at=positions, is_first=is_first))
-
-
-def _sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
-    """The least or greatest of every ``width`` consecutive values, by doubling."""
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values, covered = pick(values[:-step], values[step:]), covered + step
-    return values
-
-
-def _earlier_matches(places: DataFrame, occurrences: DataFrame, key: str) -> DataFrame:
-    """For each document, its places whose ``key`` an earlier one has: the position, that source and the position there.
-
-    The ``occurrences`` must include, for each of the places, one of the same document and key.
-    """
-    origin = F.min("id").alias("source_id"), F.min_by("at", "id").alias("source_at")
-    firsts = materialize(occurrences.groupBy(key).agg(*origin, F.count("*").alias("count")).where("count > 1"))
-    matches = salted_join(places, firsts, firsts.select(key, "count"), spread_by=["id"]).where("id != source_id")
-    matches = matches.select("id", F.array("at", "source_id", "source_at").alias("seed"))
-    by_document = matches.repartition(shuffle_partitions(places), "id").groupBy("id")
-    return by_document.agg(F.collect_list("seed").alias("seeds"))
+def _by_id(rows: DataFrame) -> DataFrame:
+    """Spread rows that are small for the work they cause, which adaptive execution would put into few tasks."""
+    return rows.repartition(shuffle_partitions(rows), "id")
 
 
 def _chains(document: dict, search: PassageSearch) -> Iterator[dict]:
-    """The chains of one document that are worth aligning, each with the stretches that it may grow into.
+    """The chains of one document that are likely passages, each with the stretches that it may grow into.
 
-    A passage can run on where its seeds point to other sources, so a chain's room is the whole
-    island of shared seeds around it, up to any better chain, and a margin. Chains that lie inside
-    a better one's passages are not aligned, and a seed that follows itself starts no chain of its own.
+    A chain's room is the island of seeds from its source around it, up to any better chain, and a margin.
+    Chains that lie inside a better one's passages are not aligned, and a run that follows itself starts no
+    chain of its own. Whatever is passed over here and stays uncut comes up again among the doubts.
     """
-    island_starts, island_ends, by_source, previous = [], [], defaultdict(list), None
-    for at, source_id, source_at in sorted(document["seeds"]):
-        if not island_ends or at > island_ends[-1] + search.min_words:
-            island_starts.append(at)
-            island_ends.append(at)
-        island_ends[-1] = at + search.seed_words
-        if at == island_starts[-1] or (source_id, source_at) != previous:
-            by_source[source_id].append((at, source_at))
-        previous = source_id, source_at
-
-    def islands(start: int, end: int) -> tuple[int, int]:
-        return island_starts[bisect_right(island_starts, start) - 1], island_ends[bisect_left(island_ends, end)]
-
-    def is_promising(start: int, end: int) -> bool:
-        first, last = islands(start, end)
-        return last - first >= search.least_seeded
+    islands, latest = [], {}
+    for at, source_id, source_at, n_seeds in sorted(run for run in document["runs"] if run[1] != document["id"]):
+        length, island = n_seeds + search.seed_words - 1, latest.get(source_id)
+        if not island or at > island["end"] + 2 * search.max_gap:
+            island = latest[source_id] = {"source_id": source_id, "start": at, "end": at, "runs": []}
+            islands.append(island)
+        island["end"] = max(island["end"], at + length)
+        if not island["runs"] or island["runs"][-1][1:] != (source_at, length):
+            island["runs"].append((at, source_at, length))
 
     # Ties are broken in a scattered order, so that the rooms of equal chains shrink by halves.
     ranked = sorted(
-        (-score, hash(chain[0]), source_id, chain)
-        for source_id, seeds in by_source.items()
-        if is_promising(seeds[0][0], seeds[-1][0] + search.seed_words)
-        for score, chain in collinear_chains(diagonal_runs(seeds, search.seed_words, search.window), search.gap_cost)
-        if is_promising(chain[0].start, chain[-1].end)
+        (-score, hash(chain[0]), island["source_id"], island["start"], island["end"], chain)
+        for island in islands
+        if island["end"] - island["start"] >= search.min_words
+        for score, chain in collinear_chains(diagonal_runs(island["runs"], search.seed_words), search.gap_cost)
     )
-    taken, claimed = [0, island_ends[-1]], np.zeros(island_ends[-1], bool)
-    for *_, source_id, chain in ranked:
+    n_words = max((island["end"] for island in islands), default=0)
+    taken, claimed = [0, n_words], np.zeros(n_words, bool)
+    for *_, source_id, first, last, chain in ranked:
         if all(claimed[match.start : match.end].all() for match in chain):
             continue
         for start, end in _dense_stretches(chain, search):
             claimed[start:end] = True
         head, tail = chain[0], chain[-1]
-        first, last = island = islands(head.start, tail.end)
-        before = head.start - max(first, taken[bisect_right(taken, head.start) - 1]) + search.min_words
-        after = min(last, taken[bisect_left(taken, tail.end)]) - tail.end + search.min_words
+        before = head.start - max(first, taken[bisect_right(taken, head.start) - 1]) + search.reach
+        after = min(last, taken[bisect_left(taken, tail.end)]) - tail.end + search.reach
         for match in chain:
             insort(taken, match.start)
             insort(taken, match.end)
-        first, source_first = max(head.start - before, 0), max(head.source_start - before, 0)
-        yield {
-            "id": document["id"],
-            "source_id": source_id,
-            "first": first,
-            "last": tail.end + after,
-            "source_first": source_first,
-            "source_last": tail.source_end + after,
-            "matches": [[a - first, b - first, c - source_first, d - source_first] for a, b, c, d, _ in chain],
-            "island": island,
-        }
+        yield {"id": document["id"], "source_id": source_id, "is_late": False, **_with_room(chain, before, after)}
+
+
+def _with_room(chain: list[Match], before: int, after: int) -> dict:
+    first, source_first = max(chain[0].start - before, 0), max(chain[0].source_start - before, 0)
+    return {
+        "first": first,
+        "last": chain[-1].end + after,
+        "source_first": source_first,
+        "source_last": chain[-1].source_end + after,
+        "matches": [match.moved(-first, -source_first)[:4] for match in chain],
+    }
 
 
 def _dense_stretches(chain: list[Match], search: PassageSearch) -> Iterator[tuple[int, int]]:
@@ -261,70 +163,130 @@ def _dense_stretches(chain: list[Match], search: PassageSearch) -> Iterator[tupl
         start = following and following.start
 
 
-def _doubts(text: str, removed: np.ndarray, islands: set[tuple[int, int]], search: PassageSearch) -> list[tuple]:
-    """The stretches of ``min_words`` on islands of shared seeds that are not cut: position, leading seed and hash."""
-    length, margin = search.min_words, search.window - 1
-    n_left = offsets_of(~removed)
-    seeded = np.zeros(len(n_left[length:]), bool)
-    for start, end in islands:
-        seeded[max(start - margin, 0) : max(end + margin - length + 1, 0)] = True
-    at = np.flatnonzero(seeded & (n_left[length:] > n_left[:-length]))
-    if not len(at):
-        return []
-    words = _word_hashes(pa.array([text]))
-    leading = _sliding(np.minimum, ngram_hashes(*words, search.seed_words)[0], search.window)[at]
-    stretches = ngram_hashes(*words, length)[0][at]
-    return list(zip(at.tolist(), leading.view(np.int64).tolist(), stretches.view(np.int64).tolist(), strict=True))
-
-
-def _stretches_like(doubts: DataFrame, seeds: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """Each ``stretch`` of ``min_words`` that has the leading seed of a doubt, once per document that holds it."""
-    shifts = np.arange(1 - search.window, search.seed_words)
-
-    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in (batch[rows] for batch in batches for rows in chunk_slices(batch["text"])):
-            words, word_offsets = _word_hashes(chunk["text"])
-            hashes, offsets = ngram_hashes(words, word_offsets, search.min_words)
-            rows = np.repeat(np.arange(len(chunk)), chunk["places"].value_lengths().to_numpy() * len(shifts))
-            at = np.add.outer(chunk["places"].flatten().to_numpy(), shifts).ravel()
-            inside = (at >= 0) & (at + search.min_words <= np.diff(word_offsets)[rows])
-            found = np.unique((offsets[rows] + at)[inside])
-            found = found[np.unique(hashes[found] + mix(owners(offsets)[found]), return_index=True)[1]]
-            rows = owners(offsets)[found]
-            columns = [chunk["id"].take(rows), (found - offsets[rows]).astype(np.int32), hashes[found].view(np.int64)]
-            yield pa.record_batch(columns, ["id", "at", "stretch"])
-
-    places = Lookup(doubts.select("seed").distinct()).join(seeds, ["seed"], spread_by=["id"])
-    places = Lookup(places.groupBy("id").agg(F.collect_list("at").alias("places")))
-    return texts.join(places.side, "id").mapInArrow(stretches, "id long, at int, stretch long")
-
-
-def _exact_chains(document: dict, search: PassageSearch) -> Iterator[dict]:
-    """A few chains that cover all the stretches of one document which an earlier one has, word for word."""
-    repeats, reach, by_source = sorted(document["seeds"]), 0, defaultdict(list)
-    for (at, source_id, source_at), following in zip_longest(repeats, repeats[1:]):
-        if following is None or following[0] > reach:
-            by_source[source_id].append((at, source_at))
-            reach = at + search.min_words
-    for source_id, starts in by_source.items():
-        for run in diagonal_runs(starts, search.min_words, search.min_words):
-            yield {
-                "id": document["id"],
-                "source_id": source_id,
-                "first": run.start,
-                "last": run.end,
-                "source_first": run.source_start,
-                "source_last": run.source_end,
-                "matches": [[0, run.end - run.start] * 2],
-                "island": [run.start, run.end],
-            }
+def _spans(mask: np.ndarray) -> list[list[int]]:
+    """The start and end of each stretch that a mask marks."""
+    return np.flatnonzero(np.diff(mask, prepend=False, append=False)).reshape(-1, 2).tolist()
+
+
+def _doubts(document: dict, search: PassageSearch) -> Iterator[dict]:
+    """The runs of seeds that an earlier document has, and that still have an uncut word.
+
+    Short runs are left out as long as any passage that has them must have the seed of a doubt too.
+    That is not done next to a cut or within what may be an exact repeat, where every word counts.
+    """
+    runs, k = [run for run in document["runs"] if run[1] != document["id"]], search.seed_words
+    n_words = max((at + n_seeds for at, _, _, n_seeds in runs), default=0) + k
+    removed, shared, needed = np.zeros((3, n_words), bool)
+    for start, end in document["removed"] or []:
+        removed[start:end] = needed[max(start - search.min_words, 0) : end + search.min_words] = True
+    n_left, doubts, left_out = offsets_of(~removed), [], []
+    for at, source_id, source_at, n_seeds in runs:
+        shared[at : at + n_seeds] = True
+        n_uncut = n_left[at + n_seeds + k - 1] - n_left[at]
+        if n_uncut == n_seeds + k - 1:
+            doubts.append((n_seeds, at, source_id, source_at))
+        elif n_uncut:
+            spans = _spans(n_left[at + k : at + k + n_seeds] > n_left[at : at + n_seeds])
+            doubts += [(end - start, at + start, source_id, source_at + start) for start, end in spans]
+    for start, end in _spans(shared):
+        needed[start:end] |= end - start + k - 1 >= search.min_words
+    for n_seeds, at, source_id, source_at in sorted(doubts):
+        seeds = range(at, at + n_seeds)
+        near = slice(bisect_left(left_out, at - search.reach), bisect_left(left_out, seeds.stop + search.reach))
+        if needed[at] or _suffice(together := sorted([*left_out[near], *seeds]), search):
+            yield {"id": document["id"], "run": [at, source_id, source_at, n_seeds]}
+        else:
+            left_out[near] = together
+
+
+def _suffice(seeds: list[int], search: PassageSearch) -> bool:
+    """Whether a passage could share no seeds with its source but some at these sorted positions."""
+    least = search.least_seeds
+    return any(
+        (length := seeds[last] - seeds[first] + search.seed_words) < len(least) and last - first + 1 >= least[length]
+        for first in range(len(seeds))
+        for last in range(first + least[0] - 1, len(seeds))
+    )
+
+
+def _other_sources(doubts: DataFrame, runs: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
+    """Each ``run`` that a doubt shares with an earlier document which holds a passage around it."""
+    tile, place = ["source_id", "tile"], ["source_id", "source_at", "n_blocks", "id", "at", "n_seeds"]
+    doubts, held = _tiled(doubts, is_doubt=True), _tiled(runs.select("id", F.explode("runs").alias("run")), False)
+    wanted = Lookup(doubts.groupBy(*tile).agg(F.bit_or("seeds").alias("wanted"), F.max("id").alias("last_id")))
+    held = wanted.join(held, tile, spread_by=["id"]).where("(seeds & wanted) != 0 AND id < last_id")
+    holders = materialize(doubts.union(held.select(*doubts.columns)).drop("seeds"))
+    counts = Lookup(holders.groupBy(*tile).agg(F.count_distinct("id", "at").alias("n_holders")))
+    places = (
+        counts.join(holders, tile, spread_by=["id"], count_col="n_holders")
+        .withColumn("n_blocks", F.ceil(F.col("n_holders") / _HOLDERS_PER_BLOCK).cast("int"))
+        .groupBy(*place)
+        .agg(F.max("is_doubt").alias("is_doubt"))
+    )
+    places = Lookup(places.groupBy("id").agg(F.collect_list(F.struct("*")).alias("places")))
+    stretches = texts.join(places.side, "id").mapInArrow(partial(_stretches, search=search), _STRETCH)
+
+    block, other = F.pmod(F.xxhash64("id"), "n_blocks"), F.col("other")
+    cell = {"tile": F.floor(F.col("source_at") / _TILE), "low": F.least(block, other), "high": F.greatest(block, other)}
+    cells = (
+        stretches.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        .withColumns(cell)
+        .repartition(shuffle_partitions(texts), "source_id", *cell)
+        .groupBy("source_id", *cell)
+        .agg(F.collect_list(F.struct("id", "at", "source_at", "n_seeds", "is_doubt", "stretch")).alias("rows"))
+    )
+    return map_rows(cells, lambda cell: Holders(cell["rows"], search).sources(), "id long, run array<long>", 8)
+
+
+def _tiled(runs: DataFrame, is_doubt: bool) -> DataFrame:
+    """Cut each ``run`` where the tiles of its seeds' first occurrences end, and mark those ``seeds`` as bits."""
+    at, source_id, source_at, n_seeds = (F.col("run")[field] for field in range(4))
+    tiles = F.sequence(F.floor(source_at / _TILE), F.floor((source_at + n_seeds - 1) / _TILE))
+    start = F.greatest(source_at, F.col("tile") * _TILE)
+    end = F.least(source_at + n_seeds, (F.col("tile") + 1) * _TILE)
+    piece = {"at": at + start - source_at, "source_at": start, "n_seeds": end - start}
+    pieces = runs.withColumn("tile", F.explode(tiles)).select(
+        "id", source_id.alias("source_id"), "tile", *(value.cast("int").alias(name) for name, value in piece.items())
+    )
+    seeds = F.expr(f"shiftleft(shiftleft(1L, n_seeds) - 1, source_at % {_TILE})")
+    return pieces.withColumns({"seeds": seeds, "is_doubt": F.lit(is_doubt)})
+
+
+def _stretches(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[pa.RecordBatch]:
+    """A row for each of a text's ``places``, with the ``stretch`` of words around it that `Holders` asks for."""
+    margin = np.zeros(search.reach, "<u2")
+    for chunk in (batch[rows] for batch in batches for rows in chunk_slices(batch["text"])):
+        hashes, offsets = word_hashes(chunk["text"])
+        texts = [np.concatenate([margin, codes, margin]) for codes in np.split(word_codes(hashes), offsets[1:-1])]
+        places = pa.RecordBatch.from_struct_array(chunk["places"].flatten())
+        rows = np.repeat(np.arange(len(chunk)), chunk["places"].value_lengths().to_numpy())
+        starts = places["at"].to_numpy()
+        ends = starts + places["n_seeds"].to_numpy() + search.seed_words - 1
+        spans = zip(rows.tolist(), starts.tolist(), (ends + 2 * search.reach).tolist(), strict=True)
+        stretches = pa.array([texts[row][start:end].tobytes() for row, start, end in spans], pa.binary())
+        # Where rows share an id but not their text, a place may belong to the other row.
+        yield places.append_column("stretch", stretches).filter(pa.array(ends <= np.diff(offsets)[rows]))
+
+
+def _late_chains(document: dict, search: PassageSearch) -> Iterator[dict]:
+    """Chains that cover all the doubts of one document for which a source was found."""
+    by_source, seen = defaultdict(list), set()
+    for at, source_id, source_at, n_seeds in sorted(document["runs"]):
+        if (at, n_seeds) not in seen:
+            seen.add((at, n_seeds))
+            by_source[source_id].append((at, source_at, n_seeds + search.seed_words - 1))
+    for source_id, runs in by_source.items():
+        for _, chain in collinear_chains(diagonal_runs(runs, 0), search.gap_cost):
+            room = _with_room(chain, search.reach, search.reach)
+            yield {"id": document["id"], "source_id": source_id, "is_late": True, **room}
 
 
 def _cut_along(chains: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """The result of each document that has chains, and the ``doubts`` that they leave."""
+    """The result of each document that has chains, and the spans of words that they have ``removed``."""
     evidence = _fetch_sources(chains, texts).groupBy("id").agg(F.collect_list(F.struct("*")).alias("chains"))
     suspects = texts.join(Lookup(chains.select("id").distinct()).side, "id", "left_semi")
-    return map_rows(suspects.join(evidence, "id"), partial(_cut, search=search), f"{_RESULT}, doubts {_DOUBTS}")
+    schema = f"{_RESULT}, removed array<array<int>>"
+    return map_rows(suspects.join(evidence, "id"), partial(_cut, search=search), schema)
 
 
 def _fetch_sources(chains: DataFrame, texts: DataFrame) -> DataFrame:
@@ -351,29 +313,19 @@ def _passages(own: list, source: list, chain: list[Match], gone: np.ndarray, sea
     """The passages along a chain, and then those around each of its matches that is not ``gone`` by that time."""
     yield from filter(search.holds, align(own, source, chain, search.max_gap))
     for match in chain:
-        if not gone[match.start : match.end].all() and (passage := _passage_around(own, source, match, search)):
+        if not gone[match.start : match.end].all() and (passage := search.around(own, source, match)):
             yield passage
 
 
-def _passage_around(own: list, source: list, match: Match, search: PassageSearch) -> Match | None:
-    """The best passage within reach of a match, if the words of the match do agree."""
-    start, end, source_start, source_end, _ = match
-    if own[start:end] != source[source_start:source_end]:
-        return None
-    first, source_first = max(start - search.reach, 0), max(source_start - search.reach, 0)
-    own, source = own[first : end + search.reach], source[source_first : source_end + search.reach]
-    core = match.moved(-first, -source_first)
-    passage = widen(own, source, core, search.max_gap, search.most_edits(search.reach), search.holds)
-    return passage and passage.moved(first, source_first)
-
-
 def _cut(document: dict, search: PassageSearch) -> Iterator[dict]:
     """Align the chains of one document, longest first, and take the passages that hold out of its text."""
     text, words = document["text"], _words(document["text"])
     removed, found = np.zeros(len(words), bool), []
 
+    # Late chains come last, so that they only add to what the others cut.
     def longest_first(chain: dict) -> tuple:
-        return chain["matches"][0][0] - chain["matches"][-1][1], chain["source_id"], chain["first"], chain["matches"]
+        length = chain["matches"][-1][1] - chain["matches"][0][0]
+        return chain["is_late"], -length, chain["source_id"], chain["first"], chain["matches"]
 
     for chain in sorted(document["chains"], key=longest_first):
         matches, room = [Match(*match) for match in chain["matches"]], slice(chain["first"], chain["last"])
@@ -397,5 +349,5 @@ def _cut(document: dict, search: PassageSearch) -> Iterator[dict]:
         "removed_words": int(removed.sum()),
         "passages": [(starts[start], spans[end - 1][1], end - start, *origin) for start, end, origin in sorted(found)],
         "text": "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2], strict=True)),
-        "doubts": _doubts(text, removed, {tuple(chain["island"]) for chain in document["chains"]}, search),
+        "removed": _spans(removed),
     }

@@ -1,11 +1,13 @@
 import random
 import re
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from karyoflow.llm.chaining import Match, align, collinear_chains, edit_distance
+from karyoflow.llm.passages import Holders, PassageSearch
 from karyoflow.llm.substring_dedup import remove_repeated_passages
 from tests.llm.support import prose, table, text_of, words_of
 
@@ -139,6 +141,52 @@ def test_copies_with_up_to_a_fifth_of_their_words_edited_are_cut(spark):
     assert_only_the_copies_are_cut(spark, rows, copies)
 
 
+def test_edited_copies_are_cut_though_all_their_seeds_first_occur_elsewhere(spark, monkeypatch):
+    monkeypatch.setattr("karyoflow.llm.substring_dedup._HOLDERS_PER_BLOCK", 100, raising=False)
+    rows, copies = [], {}
+    for n, (passage, copy) in enumerate([(PASSAGE, [*PASSAGE[:25], "edit", *PASSAGE[26:]]), *planted_copies(8)]):
+        scraps = [passage[at : at + 20] for at in range(0, len(passage) - 10, 10)]
+        rows += [(-20 * n - at - 1, f"{text_of(f'{n} {at}', 30)} {' '.join(part)}") for at, part in enumerate(scraps)]
+        rows += [(n, around(n, passage)), (n + 1000, f"a{n + 1000} {' '.join(copy)} z{n + 1000}")]
+        copies[n + 1000] = n
+    # So many texts quote the first passage that its holders take several blocks.
+    rows += [(-5000 - n, around(n + 200, PASSAGE[n % 31 :][:20])) for n in range(310)]
+    assert_only_the_copies_are_cut(spark, rows, copies)
+
+
+@pytest.mark.parametrize("repeats", [1, 25])
+@pytest.mark.parametrize("seed", range(8))
+def test_holders_find_a_source_for_each_seed_that_has_one_among_all_pairs(seed, repeats):
+    chance, search = random.Random(seed), PassageSearch()
+
+    def codes(count):
+        runs = ([3 + int(chance.paretovariate(0.25)) % 5000] * chance.randint(1, repeats) for _ in range(count))
+        return sum(runs, [])[:count]
+
+    def flank(model):
+        kept = (chance.choice([[], codes(1), [code, *codes(1)], *[[code]] * 7]) for code in model)
+        return [*sum(kept, [])[: chance.randrange(40)], *codes(chance.choice([0, 100])), *[0] * 100][:100]
+
+    left, right, line, rows, texts = codes(50), codes(50), codes(chance.randint(4, 44)), [], []
+    for n in range(20 if repeats == 1 else 4):
+        core = line if repeats == 1 else [2] * chance.randint(4, 14)
+        texts.append(flank(left)[::-1] + core + flank(right))
+        for at, n_seeds in [(0, len(core) - 3)] if repeats == 1 else [(at, 1) for at in range(len(core) - 3)]:
+            stretch = np.array(texts[n][at : at + n_seeds + 203], "<u2").tobytes()
+            rows.append(dict(id=n, at=100 + at, source_at=0, n_seeds=n_seeds, is_doubt=True, stretch=stretch))
+
+    def aligns(row, other):
+        length = row["n_seeds"] + 3
+        match = Match(row["at"], row["at"] + length, other["at"], other["at"] + length)
+        return search.around(texts[row["id"]], [code or 1 for code in texts[other["id"]]], match)
+
+    runs = [(found["id"], *found["run"]) for found in Holders(rows, search).sources()]
+    settled = {(doc_id, at + step) for doc_id, at, _, _, n_seeds in runs for step in range(n_seeds)}
+    for row in rows:
+        has_source = any(aligns(row, other) for other in rows if other["id"] < row["id"])
+        assert ((row["id"], row["at"]) in settled) == has_source
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(table(spark, [])).collect() == []
 
