@@ -1,11 +1,15 @@
 import random
 import re
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 
+from karyoflow.llm import substring_dedup
 from karyoflow.llm.chaining import Match, align, collinear_chains, edit_distance
 from karyoflow.llm.passages import Holders, PassageSearch
 from karyoflow.llm.substring_dedup import remove_repeated_passages
@@ -154,6 +158,36 @@ def test_edited_copies_are_cut_though_all_their_seeds_first_occur_elsewhere(spar
     assert_only_the_copies_are_cut(spark, rows, copies)
 
 
+def test_holders_meet_in_waves_that_leave_no_shuffle_files(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "_HOLDERS_PER_BLOCK", 20)
+    monkeypatch.setattr(substring_dedup, "_LEAST_WAVE_BYTES", 50_000, raising=False)
+    folders = [Path(folder.getPath()) for folder in spark._jsc.sc().env().blockManager().diskBlockManager().localDirs()]
+    waves, write = [], DataFrameWriter.parquet
+
+    def shuffle_files():
+        return {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
+
+    def watched_write(writer, path, **options):
+        before = shuffle_files()
+        write(writer, path, **options)
+        if "/found-" in path:
+            waves.append(shuffle_files() - before)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched_write)
+    rows = [(n, around(n, PASSAGE[n % 4 * 10 :][:20])) for n in range(80)]
+    rows += [(100, around(100, PASSAGE)), (101, f"a101 {' '.join(PASSAGE)} z101")]
+    assert_only_the_copies_are_cut(spark, rows, {101: 100})
+    assert len(waves) > 1 and not set.union(*waves) & shuffle_files()
+
+
+def test_a_task_takes_the_holders_of_one_cell_at_a_time():
+    stretch = np.arange(2, 206, dtype="<u2").tobytes()
+    row = dict(source_id=0, source_at=0, at=100, n_seeds=1, is_doubt=True, low=0, high=0, stretch=stretch)
+    cells = (pa.RecordBatch.from_pylist([{**row, "tile": tile, "id": n} for n in (0, 1)]) for tile in range(10))
+    assert next(substring_dedup._meet(cells, PassageSearch()))["id"].to_pylist() == [1]
+    assert len(list(cells)) == 8
+
+
 @pytest.mark.parametrize("repeats", [1, 25])
 @pytest.mark.parametrize("seed", range(8))
 def test_holders_find_a_source_for_each_seed_that_has_one_among_all_pairs(seed, repeats):
