@@ -59,7 +59,10 @@ class BatchFolder:
 
 
 class AppendTable(BatchFolder):
-    """A table that only grows. Filters on ``partition_by`` skip folders, and on ``sort_by`` row groups and pages."""
+    """A table that only grows. Filters on ``partition_by`` skip folders, and on ``sort_by`` row groups and pages.
+
+    Rows are not shuffled: each task sorts its own and writes a file to each folder that it has rows for.
+    """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
@@ -76,9 +79,9 @@ class AppendTable(BatchFolder):
             return False
         rows = _columns(rows, self.schema)
         if self.sort_by:
-            rows = rows.hint("rebalance", *self.partition_by).sortWithinPartitions(*self.partition_by, *self.sort_by)
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         with self.adding(batch_id, earlier) as path:
-            rows.write.partitionBy(*self.partition_by).parquet(path)
+            rows.write.partitionBy(*self.partition_by).parquet(path, compression="zstd")
         return True
 
     def read(self) -> DataFrame:

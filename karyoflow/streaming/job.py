@@ -8,8 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from karyoflow.session import temporary_settings
 from karyoflow.storage.scratch import scratch_scope
 
+# Reads take many times more room in memory than in files. Tasks of this size sort and group them without spilling.
+_TASK_SIZES = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
+
 
 class StreamJob(ABC):
     """A streaming query whose checkpoint and results lie together under ``path``.
@@ -41,14 +45,16 @@ class StreamJob(ABC):
             with scratch_scope(self.spark):
                 self.store(batch, number)
 
-        return (
-            self.transform(stream)
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(store_and_clean_up)
-            .option("checkpointLocation", f"{self.path}/checkpoint")
-            .trigger(**(trigger or {"availableNow": True}))
-            .start()
-        )
+        # A query keeps the settings that it starts with.
+        with temporary_settings(self.spark, _TASK_SIZES):
+            return (
+                self.transform(stream)
+                .writeStream.outputMode(self.output_mode)
+                .foreachBatch(store_and_clean_up)
+                .option("checkpointLocation", f"{self.path}/checkpoint")
+                .trigger(**(trigger or {"availableNow": True}))
+                .start()
+            )
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job. Columns that it drops are never read."""

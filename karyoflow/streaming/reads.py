@@ -29,6 +29,8 @@ _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _SPAN = ["sample_id", "contig", "start_pos", "end_pos", "loaded_at"]
 # Hours since 1970. Rows without a time are filed with the first; Spark cannot skip files by the time itself.
 _HOUR = "coalesce(timestampdiff(HOUR, TIMESTAMP_NTZ '1970-01-01', sequenced_at), 0)"
+# The keys of a batch with at most so many rows are sent to the stored rows, which spares shuffling those.
+_SMALL_BATCH = 50_000
 
 
 class LiveLogR(StreamJob):
@@ -65,32 +67,48 @@ class LiveLogR(StreamJob):
 class ReadLanding(StreamJob):
     """A table of alignment rows without redeliveries, which differ from a stored row only in ``loaded_at``.
 
-    Each row is stored with a SHA-256 digest of its values, in folders by sample and day of sequencing
-    and sorted by hour. A batch is compared with the digests alone, and only with those of its own
-    samples and hours. A redelivery has the hour of the original, however late it comes.
+    Rows are stored in folders by sample and day of sequencing, and sorted by hour. A batch is compared
+    only with those of its own samples and hours: a redelivery has the hour of the original, however
+    late it comes. A row whose checksum no other has is new, and is stored without being shuffled.
+    The others are compared value by value.
     """
 
     input_schema = SCHEMAS["aligned_reads"]
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        schema = self.input_schema.replace("loaded_at timestamp_ntz", "digest binary, day long, hour long")
+        schema = self.input_schema.replace("loaded_at timestamp_ntz", "day long, hour long")
         self._rows = AppendTable(spark, f"{path}/reads", schema, partition_by=["sample_id", "day"], sort_by=["hour"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.drop("loaded_at")
 
     def store(self, batch: DataFrame, number: int) -> None:
-        values = F.to_json(F.array(*(F.col(name).cast("string") for name in batch.columns)))
-        arrived = batch.withColumns({"digest": F.unhex(F.sha2(values, 256)), "hour": F.expr(_HOUR)})
-        arrived = arrived.withColumn("day", bin_of("hour", 24))
-        stored, places = self._rows.read(), ["sample_id", "day", "hour"]
-        for name, present in zip(places, arrived.agg(*map(F.collect_set, places)).first(), strict=True):
-            stored = stored.where(F.col(name).isin(present))
-        self._rows.append(str(number), arrived.dropDuplicates(["digest"]).join(stored, "digest", "left_anti"))
+        if str(number) not in self._rows.applied():
+            self._rows.append(str(number), self._news(batch))
 
     def result(self) -> DataFrame:
-        return self._rows.read().drop("digest", "day", "hour")
+        return self._rows.read().drop("day", "hour")
+
+    def _news(self, batch: DataFrame) -> DataFrame:
+        """The distinct rows of a batch that are not stored yet."""
+        arrived = batch.withColumn("hour", F.expr(_HOUR)).withColumn("day", bin_of("hour", 24))
+        stored, places = self._rows.read().select(*arrived.columns), ["sample_id", "day", "hour"]
+        n_rows, *present = arrived.agg(F.count("*"), *map(F.collect_set, places)).first()
+        for name, values in zip(places, present, strict=True):
+            stored = stored.where(F.col(name).isin(values))
+        arrived, stored = (rows.withColumn("checksum", F.xxhash64(*batch.columns)) for rows in (arrived, stored))
+        suspects = arrived.select("checksum").distinct() if n_rows <= _SMALL_BATCH else self._repeated(arrived, stored)
+        suspects = Lookup(suspects).side
+        doubtful, known = (rows.join(suspects, "checksum", "left_semi") for rows in (arrived, stored))
+        return arrived.join(suspects, "checksum", "left_anti").union(doubtful.subtract(known))
+
+    @staticmethod
+    def _repeated(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+        """The checksums that an arrived row has in common with any other row."""
+        both = arrived.select("checksum", F.lit(True).alias("arrived")).union(stored.select("checksum", F.lit(False)))
+        counted = both.groupBy("checksum").agg((F.max("arrived") & (F.count("*") > 1)).alias("is_repeated"))
+        return counted.where("is_repeated").select("checksum")
 
 
 class HourlyYield(StreamJob):

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from karyoflow.storage.files import Files
 from karyoflow.streaming.job import StreamJob
 
+# A task reads whole row groups, so these must not be larger than a task should be.
+_FORMAT = {"compression": "zstd", "parquet.block.size": 8 * 1024 * 1024}
+
 
 def replay(job: StreamJob, rows: DataFrame, spread_by: str, n_deliveries: int = 3) -> DataFrame:
     """Deliver all rows to ``<job.path>/inbox`` in several parts, and return the job's result.
@@ -16,11 +19,12 @@ def replay(job: StreamJob, rows: DataFrame, spread_by: str, n_deliveries: int =
     """
     files = Files(job.spark)
     inbox = f"{job.path}/inbox"
-    with files.staging(job.path) as staging:
-        parts = rows.withColumn("delivery", F.pmod(F.xxhash64(spread_by), n_deliveries))
-        parts.write.partitionBy("delivery").parquet(f"{staging}/parts")
-        for name, part in files.children(f"{staging}/parts").items():
-            if not files.exists(delivered := f"{inbox}/{name.replace('=', '-')}"):
-                files.rename(part, delivered)
-            job.watch(inbox).awaitTermination()
+    delivery = F.pmod(F.xxhash64(spread_by), n_deliveries)
+    for (number,) in sorted(rows.select(delivery).distinct().collect()):
+        if not files.exists(delivered := f"{inbox}/delivery-{number}"):
+            # Writing all parts at once would sort all rows by part.
+            with files.staging(job.path) as staging:
+                rows.where(delivery == number).write.options(**_FORMAT).parquet(f"{staging}/part")
+                files.rename(f"{staging}/part", delivered)
+        job.watch(inbox).awaitTermination()
     return job.result()

@@ -24,3 +24,19 @@ def output_rows(spark, node_name, mentioning=""):
             if node.name().startswith(node_name) and mentioning in node.desc():
                 keys = [each.accumulatorId() for each in as_list(node.metrics()) if each.name().endswith("output rows")]
                 counts.extend(int(values.get(key, "0").replace(",", "")) for key in keys)
+
+
+@contextmanager
+def stages(spark):
+    """Yield a list that afterwards holds the figures of each stage that ran within the block."""
+    context, found = spark._jsc.sc(), []
+
+    def next_stage():
+        spark.range(1).collect()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().jobsList(None).head().stageIds().head()
+
+    first = next_stage() + 1
+    yield found
+    attempts = (context.statusStore().lastStageAttempt(stage) for stage in range(first, next_stage()))
+    found.extend(stage for stage in attempts if stage.numCompleteTasks())
