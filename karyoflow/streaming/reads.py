@@ -177,8 +177,9 @@ class TargetReadiness(StreamJob):
         self._index = targets.index
         self._enough = enough
         status = f"{self._PLACE_SCHEMA}, read_name string, loaded_at timestamp_ntz, n_new long"
-        self._fragments = AppendTable(spark, f"{path}/fragments", f"{status}, tile int", ["sample_id"], ["tile"])
-        self._status = MergeTable(spark, f"{path}/status", status, self._summarize)
+        order = ["tile", *RANGE]
+        self._fragments = AppendTable(spark, f"{path}/fragments", f"{status}, tile int", ["sample_id"], order)
+        self._status = MergeTable(spark, f"{path}/status", status, self._combine)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return mapped_reads(stream).select(*_SPAN, "read_name")
@@ -186,7 +187,8 @@ class TargetReadiness(StreamJob):
     def store(self, batch: DataFrame, number: int) -> None:
         if str(number) not in self._fragments.applied():
             self._fragments.append(str(number), self._news(batch))
-        self._status.merge(str(number), self._summarize(self._fragments.read_batch(str(number))))
+        news = self._fragments.read_batch(str(number))
+        self._status.merge(str(number), self._summarize(news, news))
 
     def result(self) -> DataFrame:
         ready_at = F.when(F.count("loaded_at") == self._enough, F.max("loaded_at"))
@@ -197,23 +199,29 @@ class TargetReadiness(StreamJob):
     def _news(self, batch: DataFrame) -> DataFrame:
         """The fragments that reach a target for the first time (``n_new`` is 1) or earlier than was known (0)."""
         fragment, tile = [*self._PLACE, "read_name"], F.hash("contig", bin_of("range_start", TILE))
-        arrived = self._first_arrivals(self._index.overlapping(batch)).withColumn("tile", tile)
-        arrived = Lookup(arrived, sample_ids=F.collect_set("sample_id"), tiles=F.collect_set("tile"))
-        nearby = of_samples(self._fragments.read(), arrived.measures["sample_ids"])
-        nearby = nearby.where(F.col("tile").isin(list(arrived.measures["tiles"])))
-        known = self._first_arrivals(nearby.join(arrived.side, fragment, "left_semi"))
-        compared = arrived.rows.join(known.withColumnRenamed("loaded_at", "known_at"), fragment, "left")
+        arrived = self._index.overlapping(batch).select(*fragment, "loaded_at")
+        n_rows, sample_ids, tiles = arrived.agg(F.count("*"), F.collect_set("sample_id"), F.collect_set(tile)).first()
+        nearby = of_samples(self._fragments.read(), sample_ids).where(F.col("tile").isin(tiles))
+        known = nearby.select(*fragment, F.col("loaded_at").alias("known_at"))
+        if n_rows <= _SMALL_BATCH:
+            known = known.join(Lookup(arrived.select(*fragment)).side, fragment, "left_semi")
+        both = arrived.withColumn("arrived", F.lit(True)).unionByName(known, allowMissingColumns=True)
+        least = (F.min(name).alias(name) for name in ("arrived", "loaded_at", "known_at"))
+        compared = both.groupBy(*fragment).agg(*least).where("arrived")
         is_new = F.col("known_at").isNull()
         changed = compared.where(is_new | (F.col("loaded_at") < F.col("known_at")))
-        return changed.withColumn("n_new", is_new.cast("long"))
+        return changed.withColumns({"n_new": is_new.cast("long"), "tile": tile})
 
-    def _summarize(self, rows: DataFrame) -> DataFrame:
-        """Per target, a row with just the sum of ``n_new``, and one without it for each of the earliest fragments."""
+    def _summarize(self, rows: DataFrame, fragments: DataFrame) -> DataFrame:
+        """Per target, a row with just the sum of ``n_new``, and one for each of the earliest distinct ``fragments``."""
         counts = rows.groupBy(*self._PLACE).agg(F.sum("n_new").alias("n_new"))
         # Spark cuts a ranking off at such a limit within each task, so a deep target is no burden.
         rank = F.row_number().over(Window.partitionBy(*self._PLACE).orderBy("loaded_at", "read_name"))
-        ranked = self._first_arrivals(rows.where(F.col("loaded_at").isNotNull())).withColumn("rank", rank)
+        ranked = fragments.select(*self._PLACE, "read_name", "loaded_at", rank.alias("rank"))
         return ranked.where(F.col("rank") <= self._enough).drop("rank").unionByName(counts, allowMissingColumns=True)
 
-    def _first_arrivals(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self._PLACE, "read_name").agg(F.min("loaded_at").alias("loaded_at"))
+    def _combine(self, summaries: DataFrame) -> DataFrame:
+        """Summaries have few rows per target, so one shuffle by target serves to unite fragments and to rank them."""
+        listed = summaries.where(F.col("loaded_at").isNotNull()).repartition(*self._PLACE)
+        fragments = listed.groupBy(*self._PLACE, "read_name").agg(F.min("loaded_at").alias("loaded_at"))
+        return self._summarize(summaries, fragments)

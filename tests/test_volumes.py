@@ -2,8 +2,11 @@
 
 from pyspark.sql import functions as F
 
+from karyoflow.operators.sizing import local_table
+from karyoflow.operators.targets import Targets
+from karyoflow.sources.tables import SCHEMAS
 from karyoflow.storage.scratch import materialize
-from karyoflow.streaming.reads import ReadLanding
+from karyoflow.streaming.reads import ReadLanding, TargetReadiness
 from tests.support.frames import alignments, read
 from tests.support.metrics import stages
 
@@ -28,3 +31,16 @@ def test_landing_a_large_batch_shuffles_only_the_rows_that_repeat(spark, monkeyp
             job.store(job.transform(batch), number)
     assert job.result().count() == job.result().distinct().count() == 6002
     assert sum(stage.shuffleWriteBytes() for stage in ran) < 40 * 6000
+
+
+def test_readiness_shuffles_each_fragment_once_per_large_batch(spark, configure, monkeypatch, tmp_path):
+    monkeypatch.setattr("karyoflow.streaming.reads._SMALL_BATCH", 100, raising=False)
+    targets = Targets(local_table(spark, [(7, "1", 0, 200_000, None)], SCHEMAS["capture_targets"]))
+    job = TargetReadiness(spark, str(tmp_path), targets)
+    first, second = many_reads(spark, 0, 3000), many_reads(spark, 2000, 5000)
+    configure({"spark.karyoflow.broadcastBytes": "0", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    job.store(job.transform(first), 0)
+    with stages(spark) as ran:
+        job.store(job.transform(second), 1)
+    assert job.result().first().n_fragments == 5000
+    assert sum(stage.shuffleWriteRecords() for stage in ran) < 6100
