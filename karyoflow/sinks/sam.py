@@ -4,18 +4,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from karyoflow.functions.alignments import UNKNOWN_MAPQ
+from karyoflow.functions.contigs import bin_of
 from karyoflow.operators.cohort import of_samples, sample_ids_in
 from karyoflow.operators.sizing import local_table
 from karyoflow.sinks.text import write_text
 from karyoflow.sources.bam import FILE_SCHEMA
 from karyoflow.sources.sam import MISSING
 
+_NEIGHBORHOOD = 256
+_MOST_PARTS_PER_NEIGHBORHOOD = 256
+
 
 def write_sam(alignments: DataFrame, dictionaries: DataFrame, folder: str) -> DataFrame:
-    """Write ``<sample_id>.sam`` for each sample with alignments; return ``file_id``, ``sample_id`` and ``path``.
+    """Write ``<sample_id>.sam.gz`` for each sample with alignments; return ``file_id``, ``sample_id`` and ``path``.
 
-    Each is a folder of parts that begins with the sample's ``@SQ`` lines. Mates are not recorded. Tabs and
-    line ends within values, which SAM cannot hold, become spaces, and a negative start becomes unknown.
+    Each is a folder of gzipped parts that begins with the sample's ``@SQ`` lines. Mates are not recorded. Tabs
+    and line ends within values, which SAM cannot hold, become spaces, and a negative start becomes unknown.
     """
     sample_ids = sample_ids_in(alignments)
     entry = [F.lit("@SQ"), F.concat(F.lit("SN:"), _value("contig")), F.concat(F.lit("LN:"), "contig_length")]
@@ -25,15 +29,20 @@ def write_sam(alignments: DataFrame, dictionaries: DataFrame, folder: str) -> Da
         *(_value("cigar"), F.lit(f"{MISSING}\t0\t0"), _value("seq"), _value("qual")),
         F.when(F.col("read_group").isNotNull(), F.concat(F.lit("RG:Z:"), _value("read_group"))),
     ]
-    headers = of_samples(dictionaries, sample_ids).select("sample_id", F.lit(0), F.concat_ws("\t", *entry))
-    lines = headers.union(alignments.select("sample_id", F.lit(1), F.concat_ws("\t", *record)))
-    names = {sample_id: f"{sample_id}.sam" for sample_id in sample_ids}
-    # Within a section any order is right, and that of a hash gives parts of even size.
-    order = ["section", F.hash("line")]
-    write_text(lines.toDF("sample_id", "section", "line"), folder, names, "sample_id", order, "line")
+    headers = of_samples(dictionaries, sample_ids).select("sample_id", F.lit(-1), F.concat_ws("\t", *entry))
+    lines = headers.union(alignments.select("sample_id", _neighborhood(), F.concat_ws("\t", *record)))
+    names = {sample_id: f"{sample_id}.sam.gz" for sample_id in sample_ids}
+    # The last key divides a very deep neighborhood, so that parts are of even size.
+    order = ["section", F.pmod(F.hash("line"), _MOST_PARTS_PER_NEIGHBORHOOD)]
+    write_text(lines.toDF("sample_id", "section", "line"), folder, names, "sample_id", order, "line", gzipped=True)
     files = [(sample_id, sample_id, f"{folder}/{name}") for sample_id, name in names.items()]
     return local_table(alignments.sparkSession, files, FILE_SCHEMA)
 
 
+def _neighborhood() -> Column:
+    """A non-negative key that nearby reads share. Any order is right, but side by side their bases compress."""
+    return F.pmod(F.hash("contig", bin_of("start_pos", _NEIGHBORHOOD)), 2**31 - 1)
+
+
 def _value(name: str) -> Column:
     return F.coalesce(F.regexp_replace(name, "[\t\r\n]", " "), F.lit(MISSING))

@@ -24,6 +24,8 @@ logger = logging.getLogger(__name__)
 # Spark numbers part files with five digits; with more parts their names would sort out of order.
 _MAX_PARTS = 100_000
 _CONCURRENT_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+# On reads, higher levels take several times as long for a little less room.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 _changing_writers = threading.Lock()
 
 
@@ -36,6 +38,7 @@ def write_text(
     text: Column | str,
     single_file: bool = False,
     n_lines: Column | None = None,
+    gzipped: bool = False,
 ) -> int:
     """Write each row's ``text`` to the output ``<out_dir>/<names[key]>`` and return the line count.
 
@@ -43,6 +46,7 @@ def write_text(
     ``single_file``. Every name gets its output, if need be an empty one, and none may exist yet.
     Outputs are prepared out of sight and renamed when complete, so a stopped run leaves nothing
     that looks finished. ``n_lines`` says how many lines a row's text holds, if not one.
+    With ``gzipped``, each task compresses its parts as it writes them.
     """
     spark = rows.sparkSession
     files = Files(spark)
@@ -52,7 +56,7 @@ def write_text(
         return 0
 
     with files.staging(out_dir) as staging:
-        count = _write_sorted_parts(rows, f"{staging}/parts", [key, *order], text, n_lines)
+        count = _write_sorted_parts(rows, f"{staging}/parts", [key, *order], text, n_lines, gzipped)
         staged = {unquote(name.partition("=")[2]): path for name, path in files.children(f"{staging}/parts").items()}
         if unnamed := staged.keys() - targets.keys():
             raise ValueError(f"no output is named for the keys {sorted(unnamed)}")
@@ -70,7 +74,7 @@ def write_text(
 
 
 def _write_sorted_parts(
-    rows: DataFrame, path: str, order: Sequence[Column | str], text: Column | str, n_lines: Column | None
+    rows: DataFrame, path: str, order: Sequence[Column | str], text: Column | str, n_lines: Column | None, gzipped: bool
 ) -> int:
     """Sort all rows and write a folder of parts for each value of the first sort key."""
     spark = rows.sparkSession
@@ -85,7 +89,7 @@ def _write_sorted_parts(
         .select("key_0", as_column(text).alias("text"))
     )
     with _one_writer_per_task(spark):
-        lines.write.partitionBy("key_0").text(path)
+        lines.write.options(**(_GZIP if gzipped else {})).partitionBy("key_0").text(path)
     return written.get["n_lines"] or 0
 
 

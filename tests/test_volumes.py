@@ -1,13 +1,17 @@
 """How much the jobs over all reads shuffle and write, and how much of it one task gets."""
 
+import gzip
+
 from pyspark.sql import functions as F
 
 from karyoflow.operators.sizing import local_table
 from karyoflow.operators.targets import Targets
+from karyoflow.sinks.sam import write_sam
+from karyoflow.sources.sam import read_sam
 from karyoflow.sources.tables import SCHEMAS
 from karyoflow.storage.scratch import materialize
 from karyoflow.streaming.reads import ReadLanding, TargetReadiness
-from tests.support.frames import alignments, read
+from tests.support.frames import TUMOR, alignments, read
 from tests.support.metrics import stages
 
 
@@ -44,3 +48,13 @@ def test_readiness_shuffles_each_fragment_once_per_large_batch(spark, configure,
         job.store(job.transform(second), 1)
     assert job.result().first().n_fragments == 5000
     assert sum(stage.shuffleWriteRecords() for stage in ran) < 6100
+
+
+def test_sam_parts_are_compressed_and_begin_with_the_dictionary(spark, tmp_path):
+    reads, dictionary = many_reads(spark, 0, 3000), local_table(spark, [(TUMOR, "1", 99)], SCHEMAS["contig_dicts"])
+    path = write_sam(reads, dictionary, str(tmp_path)).first().path
+    packed = b"".join(part.read_bytes() for part in sorted(tmp_path.glob("*/part-*")))
+    text = gzip.decompress(packed)
+    assert text.startswith(b"@SQ\tSN:1\tLN:99\n") and len(packed) < 0.6 * len(text)
+    columns = ["read_name", "start_pos", "seq"]
+    assert sorted(read_sam(spark, path, TUMOR).select(columns).collect()) == sorted(reads.select(columns).collect())
