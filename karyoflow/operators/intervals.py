@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from karyoflow.functions.contigs import bins_of
 from karyoflow.operators.ordering import TILE
+from karyoflow.operators.tasks import in_small_tasks
 
 # The end of a range that runs to the end of its contig, however long that is.
 OPEN_END = 2**63 - 1
@@ -40,17 +41,15 @@ def positions(ranges: DataFrame) -> DataFrame:
 def depth_steps(ranges: DataFrame, keys: Sequence[str], weight: Column | None = None) -> DataFrame:
     """Where, per ``tile``, the number of covering ranges changes: ``pos`` and a non-zero ``step``.
 
-    Steps are added up before the shuffle, so a stack of any height costs one row per position.
+    Steps are added up by position before a tile is brought together, so a stack of any height
+    costs the sweep one row per position.
     """
     weighted = cut(ranges.withColumn("step", F.lit(1) if weight is None else weight))
     rise = F.struct(F.col("start_pos").alias("pos"), F.col("step"))
     fall = F.struct(F.col("end_pos").alias("pos"), (-F.col("step")).alias("step"))
-    return (
-        weighted.select(*keys, "contig", "tile", F.inline(F.array(rise, fall)))
-        .groupBy(*keys, "contig", "tile", "pos")
-        .agg(F.sum("step").alias("step"))
-        .where(F.col("step") != 0)
-    )
+    place = [*keys, "contig", "tile", "pos"]
+    steps = in_small_tasks(weighted.select(*keys, "contig", "tile", F.inline(F.array(rise, fall))), *place)
+    return steps.groupBy(*place).agg(F.sum("step").alias("step")).where(F.col("step") != 0)
 
 
 def sweep(steps: DataFrame, keys: Sequence[str], levels: Mapping[str, Column]) -> DataFrame:
@@ -61,7 +60,7 @@ def sweep(steps: DataFrame, keys: Sequence[str], levels: Mapping[str, Column]) -
     """
     window = Window.partitionBy("tile", *keys, "contig").orderBy("pos")
     so_far = window.rowsBetween(Window.unboundedPreceding, 0)
-    runs = steps.select(
+    runs = in_small_tasks(steps, "tile", *keys, "contig").select(
         *keys,
         "contig",
         "tile",

@@ -15,6 +15,9 @@ from pyspark.sql.types import StructType
 Record = dict[str, Any]
 
 _INPUT_BYTES_PER_TASK = 16 * 1024 * 1024
+# Grouped by position, the reads in so many bytes of Parquet take a few hundred MB of memory.
+_GROUPED_BYTES_PER_TASK = 8 * 1024 * 1024
+_UNKNOWN_BYTES = 2**63 - 1
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -23,12 +26,29 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     Left to itself, adaptive execution sizes partitions by their bytes and would use too few. Large
     inputs get more partitions than there are cores at the moment, up to the session's number for shuffles.
     """
-    spark, leaves = rows.sparkSession, rows._jdf.queryExecution().analyzed().collectLeaves()
-    n_bytes = sum(leaves.apply(place).stats().sizeInBytes() for place in range(leaves.size()))
-    by_size = min(n_bytes // _INPUT_BYTES_PER_TASK, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    spark = rows.sparkSession
+    by_size = min(_input_bytes(rows) // _INPUT_BYTES_PER_TASK, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return rows.repartition(max(spark.sparkContext.defaultParallelism, by_size), *keys)
 
 
+def in_small_tasks(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows by keys, for a grouping or window that holds most of them in memory.
+
+    Such rows are far larger there than in the files and shuffles by whose bytes Spark sizes its tasks.
+    Here the number of tasks grows with the input, and what each holds does not. The step that follows
+    needs no shuffle of its own if its keys include these. An input of unknown size is `spread`.
+    """
+    if (n_bytes := _input_bytes(rows)) >= _UNKNOWN_BYTES:
+        return spread(rows, *keys)
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(n_cores, n_bytes // _GROUPED_BYTES_PER_TASK), *keys)
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(leaves.apply(place).stats().sizeInBytes() for place in range(leaves.size()))
+
+
 def concurrently(*steps: Callable[[], Any]) -> list[Any]:
     """Submit the Spark jobs of independent steps together, so that neither leaves the cluster idle.
 

@@ -4,14 +4,16 @@ import gzip
 
 from pyspark.sql import functions as F
 
+from karyoflow.operators.reads import mapped_reads
 from karyoflow.operators.sizing import local_table
 from karyoflow.operators.targets import Targets
+from karyoflow.plans.logr import whole_genome_runs
 from karyoflow.sinks.sam import write_sam
 from karyoflow.sources.sam import read_sam
 from karyoflow.sources.tables import SCHEMAS
 from karyoflow.storage.scratch import materialize
 from karyoflow.streaming.reads import ReadLanding, TargetReadiness
-from tests.support.frames import TUMOR, alignments, read
+from tests.support.frames import NORMAL, TUMOR, alignments, one_pair, read
 from tests.support.metrics import stages
 
 
@@ -58,3 +60,20 @@ def test_sam_parts_are_compressed_and_begin_with_the_dictionary(spark, tmp_path)
     assert text.startswith(b"@SQ\tSN:1\tLN:99\n") and len(packed) < 0.6 * len(text)
     columns = ["read_name", "start_pos", "seq"]
     assert sorted(read_sam(spark, path, TUMOR).select(columns).collect()) == sorted(reads.select(columns).collect())
+
+
+def most_rows_per_task(ran):
+    """The greatest mean, over the stages, of the shuffled rows that a task takes."""
+    return max(stage.shuffleReadRecords() / stage.numTasks() for stage in ran)
+
+
+def test_the_tasks_of_a_whole_genome_do_not_grow_with_the_reads(spark, monkeypatch):
+    per_task = 200_000 // spark.sparkContext.defaultParallelism
+    monkeypatch.setattr("karyoflow.operators.tasks._GROUPED_BYTES_PER_TASK", per_task, raising=False)
+    lengths, loads = local_table(spark, [(NORMAL, "1", 10**12)], SCHEMAS["contig_dicts"]), []
+    for n_reads in (2000, 8000):
+        reads = mapped_reads(many_reads(spark, 0, n_reads).withColumn("start_pos", F.col("start_pos") * 1024))
+        with stages(spark) as ran:
+            assert len(whole_genome_runs(reads, lengths, one_pair(spark)).toArrow()) == n_reads
+        loads.append(most_rows_per_task(ran))
+    assert loads[1] < 1.5 * loads[0]
