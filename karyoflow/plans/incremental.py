@@ -6,14 +6,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from karyoflow.functions.contigs import bin_of
 from karyoflow.operators.catalog import mentions_intron
 from karyoflow.operators.depth import LOCUS
 from karyoflow.operators.range_join import LocusIndex
+from karyoflow.operators.tasks import in_small_tasks
 from karyoflow.sources import vcf
 from karyoflow.sources.tables import SCHEMAS
 from karyoflow.storage.batches import AppendTable, MergeTable
 from karyoflow.storage.scratch import materialize, scratch_scope
 
+# The reads of a sample and load that start within so many positions are counted together.
+_START_BIN = 256
+
 
 class CatalogStore:
     """A variant catalog under ``path`` that takes published updates in any order and batching.
@@ -117,8 +122,12 @@ class DepthStore:
         return days
 
     def _depths(self, reads: DataFrame) -> DataFrame:
-        loci = self._loci.covering(reads).groupBy("sample_id", *LOCUS, "last_load")
-        return loci.agg(F.count("*").alias("depth"), F.lit(1).alias("n_loads"))
+        """Nearby reads are counted first and the counts added up, so no row per read and locus is shuffled."""
+        nearby, keys = ["sample_id", "contig", "start_bin", "last_load"], ["sample_id", *LOCUS, "last_load"]
+        spans = reads.withColumn("start_bin", bin_of("start_pos", _START_BIN)).select(*nearby, "start_pos", "end_pos")
+        counts = self._loci.covering(in_small_tasks(spans, *nearby)).groupBy(*nearby, "pos").count()
+        loci = in_small_tasks(counts.drop("start_bin"), *keys).groupBy(*keys)
+        return loci.agg(F.sum("count").alias("depth"), F.lit(1).alias("n_loads"))
 
     def read(self) -> DataFrame:
         """``depth``, the number of loads that added to it, and the last of them."""
@@ -126,6 +135,7 @@ class DepthStore:
 
     @staticmethod
     def _add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("sample_id", *LOCUS).agg(
+        loci = in_small_tasks(rows, "sample_id", *LOCUS).groupBy("sample_id", *LOCUS)
+        return loci.agg(
             F.sum("depth").alias("depth"), F.sum("n_loads").alias("n_loads"), F.max("last_load").alias("last_load")
         )

@@ -4,9 +4,11 @@ import gzip
 
 from pyspark.sql import functions as F
 
+from karyoflow.operators.range_join import LocusIndex
 from karyoflow.operators.reads import mapped_reads
 from karyoflow.operators.sizing import local_table
 from karyoflow.operators.targets import Targets
+from karyoflow.plans.incremental import DepthStore
 from karyoflow.plans.logr import whole_genome_runs
 from karyoflow.sinks.sam import write_sam
 from karyoflow.sources.sam import read_sam
@@ -77,3 +79,16 @@ def test_the_tasks_of_a_whole_genome_do_not_grow_with_the_reads(spark, monkeypat
             assert len(whole_genome_runs(reads, lengths, one_pair(spark)).toArrow()) == n_reads
         loads.append(most_rows_per_task(ran))
     assert loads[1] < 1.5 * loads[0]
+
+
+def test_the_tasks_of_a_depth_table_do_not_grow_with_the_reads(spark, monkeypatch, tmp_path):
+    per_task = 200_000 // spark.sparkContext.defaultParallelism
+    monkeypatch.setattr("karyoflow.operators.tasks._GROUPED_BYTES_PER_TASK", per_task, raising=False)
+    loci, loads = LocusIndex(spark.range(8000).select(F.lit("1").alias("contig"), (F.col("id") * 20).alias("pos"))), []
+    for n_reads in (2000, 8000):
+        store, reads = DepthStore(spark, f"{tmp_path}/{n_reads}", loci), mapped_reads(many_reads(spark, 0, n_reads))
+        with stages(spark) as ran:
+            store.add_loads(reads)
+        assert store.read().where("depth = 1 AND n_loads = 1").count() == n_reads
+        loads.append(most_rows_per_task(ran))
+    assert loads[1] < 1.5 * loads[0]
