@@ -7,11 +7,12 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameWriter, GroupedData
 
 from karyoflow.llm import substring_dedup
 from karyoflow.llm.chaining import Match, align, collinear_chains, edit_distance
 from karyoflow.llm.passages import Holders, PassageSearch
+from karyoflow.llm.seeds import shared_runs
 from karyoflow.llm.substring_dedup import remove_repeated_passages
 from tests.llm.support import prose, table, text_of, words_of
 
@@ -221,6 +222,68 @@ def test_holders_find_a_source_for_each_seed_that_has_one_among_all_pairs(seed,
         assert ((row["id"], row["at"]) in settled) == has_source
 
 
+def test_a_word_repeated_over_and_over_is_not_shuffled_once_per_repeat(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "_LEAST_WAVE_BYTES", 100_000)
+    paths, write = [], DataFrameWriter.parquet
+
+    def watched_write(writer, path, **options):
+        paths.append(path)
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched_write)
+    # The stuttering texts are made up for the test. One id has a second row, in which the stutter ends early.
+    rows = [(n, around(n, ["écho"] * (30 + n % 15))) for n in range(40)]
+    rows += [(100, around(100, ["écho"] * 70)), (101, f"a101 {'écho ' * 60}z101"), (101, "a101" + " écho" * 20)]
+    assert_only_the_copies_are_cut(spark, rows, {101: 100})
+    assert sum("/found-" in path for path in paths) == 1
+
+
+def test_shared_seeds_are_not_scattered_over_the_square_of_the_partitions(spark, configure, monkeypatch):
+    n_cores, steps, apply = spark.sparkContext.defaultParallelism, [], GroupedData.applyInArrow
+    configure({"spark.sql.shuffle.partitions": str(2 * n_cores)})
+    monkeypatch.setattr(GroupedData, "applyInArrow", lambda *call: steps.append(apply(*call)) or steps[-1])
+    texts = spark.createDataFrame([(n, " ".join(PASSAGE)) for n in range(300)], "id long, text string")
+    assert dict(shared_runs(texts, 4, 40).collect()) == {n: [[0, 0, 0, 47]] for n in range(300)}
+    assert steps[0].select("bucket").distinct().count() <= n_cores
+
+
+def echo_rows(texts, at_once):
+    """The holders of the seed 2 2 2 2, with a row for so many of its copies that follow each other."""
+    for n, text in enumerate(texts):
+        codes = np.array([0] * 100 + text + [0] * 100, "<u2")
+        for echo in re.finditer("x{4,}", "".join("x" if code == 2 else "." for code in text)):
+            for at in range(echo.start(), echo.end() - 3, at_once):
+                stretch = codes[at : min(at + at_once + 3, echo.end()) + 200].tobytes()
+                yield dict(id=n, at=at, source_at=0, n_seeds=1, is_doubt=n % 5 > 0, stretch=stretch)
+
+
+@pytest.mark.parametrize("seed", range(12))
+def test_whole_echoes_find_the_same_sources_as_their_single_seeds(seed):
+    chance, search = random.Random(seed), PassageSearch()
+
+    def stutter():
+        return [chance.choice([2, 2, 3, 4, chance.randrange(5, 50)])] * chance.randint(1, chance.choice([4, 30, 60]))
+
+    texts = [sum((stutter() for _ in range(chance.randint(1, 6))), []) for _ in range(25)]
+    single, *folded = (list(Holders(list(echo_rows(texts, n)), search).sources()) for n in (1, 7, 1000))
+    assert single and folded == [single, single]
+
+
+def test_echoes_that_cannot_be_passages_are_not_looked_up_seed_by_seed(monkeypatch):
+    looked_up, candidates = [], Holders._candidates
+    monkeypatch.setattr(Holders, "_candidates", lambda *call: looked_up.append(call) or candidates(*call))
+    texts = [[100 + n] * 30 + [2] * 45 + [200 + n] * 30 for n in range(50)]
+    assert not list(Holders(list(echo_rows(texts, 1000)), PassageSearch()).sources())
+    assert len(looked_up) <= len(texts)
+
+
+@given(*[st.lists(st.integers(0, 2), max_size=12)] * 4)
+def test_a_match_is_in_a_passage_if_a_best_one_exists(left, right, source_left, source_right):
+    search, match = PassageSearch(8, 0.7, 2), Match(len(left), len(left) + 1, len(source_left), len(source_left) + 1)
+    texts = [*left, 0, *right], [*source_left, 0, *source_right]
+    assert search.is_in_passage(*texts, match) == (search.around(*texts, match) is not None)
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(table(spark, [])).collect() == []
 
