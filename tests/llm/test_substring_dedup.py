@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import DataFrameWriter, GroupedData
 
-from karyoflow.llm import substring_dedup
+from karyoflow.llm import passages, seeds, substring_dedup
 from karyoflow.llm.chaining import Match, align, collinear_chains, edit_distance
 from karyoflow.llm.passages import Holders, PassageSearch
 from karyoflow.llm.seeds import shared_runs
@@ -247,6 +247,14 @@ def test_shared_seeds_are_not_scattered_over_the_square_of_the_partitions(spark,
     assert steps[0].select("bucket").distinct().count() <= n_cores
 
 
+@given(st.lists(st.tuples(st.integers(0, 2**32 - 1), st.integers(-(2**63), 2**63 - 1), st.integers(-1, 1))))
+def test_seeds_are_ordered_by_digits_as_by_whole_numbers(rows):
+    records = np.array(rows, "<u4,<i8,<i4")
+    keys = [records[name] for name in records.dtype.names]
+    for some in (keys, keys[:1]):
+        assert seeds._radix_order(*some).tolist() == np.lexsort(some).tolist()
+
+
 def echo_rows(texts, at_once):
     """The holders of the seed 2 2 2 2, with a row for so many of its copies that follow each other."""
     for n, text in enumerate(texts):
@@ -277,6 +285,49 @@ def test_echoes_that_cannot_be_passages_are_not_looked_up_seed_by_seed(monkeypat
     assert len(looked_up) <= len(texts)
 
 
+def test_an_echo_is_not_looked_up_because_its_own_text_has_another(monkeypatch):
+    looked_up, candidates = [], Holders._candidates
+    monkeypatch.setattr(Holders, "_candidates", lambda *call: looked_up.append(call) or candidates(*call))
+    texts = [*([100 + n] * 30 + [2] * 20 for n in range(11)), [2] * 200 + [3] * 30 + [2] * 200]
+    assert not list(Holders(list(echo_rows(texts, 1000)), PassageSearch()).sources())
+    assert not looked_up
+
+
+def line_rows(texts):
+    """The holders of a line of 13 words, which has 100 words on either side in each text."""
+    row = dict(at=100, source_at=0, n_seeds=10, is_doubt=True)
+    return [{**row, "id": n, "stretch": np.array(text, "<u2").tobytes()} for n, text in enumerate(texts)]
+
+
+def test_the_holders_of_a_common_line_are_looked_up_many_at_a_time(monkeypatch):
+    calls, word_pairs = [], passages._word_pairs
+    monkeypatch.setattr(passages, "_word_pairs", lambda codes: calls.append(codes) or word_pairs(codes))
+    texts = np.random.default_rng(0).integers(2, 2**16, (1000, 213))
+    texts[:, 100:113] = texts[0, 100:113]
+    texts[999, 70:130] = texts[500, 70:130]
+    texts[999, 90] = 2
+    assert list(Holders(line_rows(texts), PassageSearch()).sources()) == [{"id": 999, "run": [100, 500, 100, 26]}]
+    assert len(calls) < 20
+
+
+def test_a_few_holders_are_ruled_out_only_below_the_pairs_of_a_passage():
+    search, texts = PassageSearch(), np.arange(2, 428).reshape(2, 213)
+    texts[:, :60] = 0
+    for n_pairs in (search.least_pairs - 1, search.least_pairs):
+        texts[1, 100 : 101 + n_pairs] = texts[0, 100 : 101 + n_pairs]
+        assert passages.could_share(line_rows(texts), search) == (n_pairs == search.least_pairs)
+
+
+@pytest.mark.parametrize(("length", "runs", "n_aligned"), [(49, [], 1), (50, [[100, 0, 100, 16]], 0)])
+def test_an_exact_repeat_as_long_as_a_passage_needs_no_alignment(monkeypatch, length, runs, n_aligned):
+    aligned, can_widen = [], passages.can_widen
+    monkeypatch.setattr(passages, "can_widen", lambda *call: aligned.append(call) or can_widen(*call))
+    texts = np.arange(2, 428).reshape(2, 213)
+    texts[1, 70 : 70 + length] = texts[0, 70 : 70 + length]
+    assert [found["run"] for found in Holders(line_rows(texts), PassageSearch()).sources()] == runs
+    assert len(aligned) == n_aligned
+
+
 @given(*[st.lists(st.integers(0, 2), max_size=12)] * 4)
 def test_a_match_is_in_a_passage_if_a_best_one_exists(left, right, source_left, source_right):
     search, match = PassageSearch(8, 0.7, 2), Match(len(left), len(left) + 1, len(source_left), len(source_left) + 1)
